@@ -1,0 +1,76 @@
+"""A Parquet sink that takes upserts and deletes from ``foreachBatch`` exactly once."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from relaylens.operators.ranking import latest_per_key
+from relaylens.storage.files import Folder
+
+
+@dataclass(frozen=True)
+class UpsertSink:
+    """A table with one folder per batch, which holds only the rows that the batch changed.
+
+    Reading takes the newest row of each of the ``keys``; a table without keys is append-only. A
+    batch costs as much as it changes, where rewriting partitions would cost the whole table when
+    keys are scattered. A folder counts once its write has finished, and a replayed batch replaces
+    just its own. Every ``snapshot_every`` batches the whole table is written as a snapshot, and
+    older folders are no longer read.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str] = ()
+    snapshot_every: int = 50
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Store the changes of a batch. Rows with a true column ``deleted`` remove their key."""
+        self._store("changes", batch, rows.withColumn("batch", F.lit(batch).cast("long")))
+        if (batch + 1) % self.snapshot_every == 0:
+            folders = [*self._live_folders(before=batch), self._folder("changes", batch)]
+            self._store("snapshots", batch, self._current(folders))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a batch, which are the same when it is replayed."""
+        return self._current(self._live_folders(before)).drop("deleted", "batch")
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._load([self._folder("changes", batch)]).drop("deleted", "batch")
+
+    def _folder(self, part: str, batch: int) -> str:
+        return f"{self.path}/{part}/{batch:012d}"
+
+    def _store(self, part: str, batch: int, rows: DataFrame) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(part, batch), mode="overwrite")
+
+    def _finished(self, part: str, before: int | None) -> Iterator[int]:
+        """The batches whose ``part`` is completely written, newest first."""
+        folder = Folder(self.spark, f"{self.path}/{part}")
+        for name in filter(str.isdigit, reversed(folder.names())):
+            if (before is None or int(name) < before) and folder.holds(f"{name}/_SUCCESS"):
+                yield int(name)
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        snapshot = next(self._finished("snapshots", before), -1)
+        later = takewhile(lambda batch: batch > snapshot, self._finished("changes", before))
+        changes = [self._folder("changes", batch) for batch in later]
+        return changes if snapshot < 0 else [*changes, self._folder("snapshots", snapshot)]
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, deleted BOOLEAN, batch BIGINT"
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._load(folders)
+        if not self.keys:
+            return rows
+        return latest_per_key(rows, self.keys, ["batch"]).where("deleted IS NOT TRUE")

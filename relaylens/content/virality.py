@@ -80,11 +80,12 @@ def heavy_targets(sightings: DataFrame, one_in: int = 1000) -> DataFrame:
         named.withColumn("merger", merger)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(target, {tracked}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
+        # With a group, a task without rows emits nothing. Spark cannot combine an empty sketch.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
     )
     return (
-        sketch.where("total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total")
+        sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total")
         .where(f"count * {one_in:d} >= total")
         .toDF("target_id", "estimated_references", "total_references")
     )

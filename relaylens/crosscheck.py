@@ -1,32 +1,32 @@
 """Independent statements of the jobs in DuckDB's SQL, against which their results are tested.
 
-Each area keeps them in its ``duckdb`` folder, one file per job. A file may read any other by its
-name; those under ``sources`` parse the payloads. Nothing in the library's own work uses them.
+Each area keeps them in its ``duckdb`` folder, one file per job, for the default settings. A file
+may read any other by its name; those under ``sources`` parse the payloads. Sketches and learned
+models have none. The library's own work never uses them.
 """
 
 import re
-from functools import cache
 from pathlib import Path
 
 
-@cache
-def _files() -> dict[str, str]:
-    paths = sorted(Path(__file__).parent.glob("*/duckdb/*.sql"))
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
+def statements(*more_areas: Path) -> dict[str, str]:
+    """Every file as one whole query over views named after the source tables.
 
+    ``more_areas`` are further folders that are laid out like this package.
+    """
+    files = {
+        path.stem: path.read_text(encoding="utf-8").strip()
+        for root in (Path(__file__).parent, *more_areas)
+        for path in sorted(root.glob("*/duckdb/*.sql"))
+    }
 
-def _with_inputs(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _files()[name])
-    inputs = [step for other in read if other in _files() for step in _with_inputs(other)]
-    return list(dict.fromkeys([*inputs, name]))
+    def with_inputs(name: str) -> list[str]:
+        read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", files[name])
+        inputs = [step for other in read if other in files for step in with_inputs(other)]
+        return list(dict.fromkeys([*inputs, name]))
 
+    def whole(name: str) -> str:
+        steps = ",\n".join(f"{step} AS (\n{files[step]}\n)" for step in with_inputs(name))
+        return f"WITH {steps}\nSELECT * FROM {name}"
 
-def has_statement(name: str) -> bool:
-    """Whether SQL states the job ``name``. It cannot for sketches and learned models."""
-    return name in _files()
-
-
-def statement(name: str) -> str:
-    """One query for ``name`` with default settings, over views named after the source tables."""
-    steps = ",\n".join(f"{step} AS (\n{_files()[step]}\n)" for step in _with_inputs(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return {name: whole(name) for name in files}

@@ -1,10 +1,15 @@
-"""Topics learned from the words of notes by latent Dirichlet allocation."""
+"""Topics learned from the words of notes.
+
+The model is a mixture of multinomials: each note has one topic, which suits short texts better
+than a blend. It is fitted by classification EM: starting from arbitrary topics, a naive Bayes
+classifier is trained on all notes and relabels them, again and again. Topics that the texts do not
+support lose their notes and vanish.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +18,13 @@ from relaylens.entities import created_until, engagements
 from relaylens.functions.sql import weight_of
 from relaylens.functions.tags import hashtags
 from relaylens.kinds import NOTE
-from relaylens.operators.training import training_layout
+from relaylens.operators.joins import stack
 from relaylens.settings import DEFAULTS, Settings
-from relaylens.storage.scratch import materialize_measuring
+from relaylens.storage.scratch import materialize
 
 # The distinct words of the whole text, in any script. Links and hashtags are not words, so notes
 # with and without hashtags are judged alike.
-_WORDS = (
+WORDS = (
     r"array_distinct(regexp_extract_all(regexp_replace(lower(coalesce(content, '')),"
     r" r'https?://\S+|#\S+', ' '), r'\p{L}[\p{L}\p{M}\p{N}]*', 0))"
 )
@@ -30,54 +35,57 @@ class TopicOptions:
     """The size of the model and the effort spent on it.
 
     The vocabulary holds the commonest words that occur in ``min_notes`` notes or more and in at
-    most ``max_share`` of all notes, which leaves out the filler words of every language.
+    most ``max_share`` of all notes, which leaves out the filler words of every language. The model
+    that is sent to the tasks has ``max_topics`` times ``vocabulary_size`` numbers at most.
     """
 
-    topics: int = 20
+    max_topics: int = 24
     vocabulary_size: int = 30_000
     min_notes: int = 3
     max_share: float = 0.1
-    iterations: int = 20
-    notes_per_iteration: int = 100_000
+    iterations: int = 8
     words_shown: int = 8
     seed: int = 1
 
 
-def _vocabulary(notes: DataFrame, note_count: int, options: TopicOptions) -> list[str]:
+def _vocabulary(notes: DataFrame, options: TopicOptions) -> list[str]:
     frequencies = notes.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = frequencies.where(F.col("count").between(options.min_notes, options.max_share * note_count))
-    commonest = usable.orderBy(F.desc("count"), "word").limit(options.vocabulary_size)
+    usable = F.col("count").between(options.min_notes, options.max_share * notes.count())
+    commonest = frequencies.where(usable).orderBy(F.desc("count"), "word").limit(options.vocabulary_size)
     return [row.word for row in commonest.collect()]
 
 
-def with_topics(notes: DataFrame, note_count: int, options: TopicOptions) -> DataFrame:
-    """Add each note's strongest ``topic`` and that topic's ``top_words``.
+def _fit(vectors: DataFrame, options: TopicOptions) -> NaiveBayesModel:
+    learner = NaiveBayes(predictionCol="topic", probabilityCol="", rawPredictionCol="")
+    arbitrary = F.pmod(F.xxhash64(F.lit(options.seed), "id"), F.lit(options.max_topics))
+    model = learner.fit(vectors.withColumn("label", arbitrary))
+    for _ in range(options.iterations - 1):
+        model = learner.fit(model.transform(vectors).withColumnRenamed("topic", "label"))
+    return model
+
+
+def with_topics(notes: DataFrame, options: TopicOptions = TopicOptions()) -> DataFrame:
+    """Replace the ``words`` of stored notes, which need an ``id``, with ``topic`` and ``top_words``.
 
-    ``notes`` are stored rows with an ``id`` and ``words``. Both new columns are null for a note
-    without any word of the vocabulary.
+    Both are null for a note without any word of the vocabulary.
     """
-    vocabulary = _vocabulary(notes, note_count, options)
+    kept = notes.drop("words").columns
+    vocabulary = _vocabulary(notes, options)
     if not vocabulary:
-        return notes.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS top_words")
+        return notes.selectExpr(*kept, "int(NULL) AS topic", "string(NULL) AS top_words")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    model = LDA(
-        k=options.topics,
-        maxIter=options.iterations,
-        subsamplingRate=min(1.0, options.notes_per_iteration / note_count),
-        learningOffset=1.0,
-        seed=options.seed,
-    ).fit(counter.transform(training_layout(notes.select("id", "words"), ["id"], note_count)))
-    described = model.describeTopics(options.words_shown).orderBy("topic").collect()
-    top_words = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-    return (
-        model.transform(counter.transform(notes))
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .selectExpr(
-            *notes.columns,
-            "if(array_max(mix) > 0, int(array_position(mix, array_max(mix)) - 1), NULL) AS topic",
-        )
-        .withColumn("top_words", F.get(F.lit(top_words), "topic"))
+    vectors = materialize(counter.transform(notes).drop("words"))
+    has_words = F.size(F.unwrap_udt("features").getField("values")) > 0
+    model = _fit(vectors.where(has_words), options)
+    top_words = [
+        " ".join(vocabulary[word] for word in (-weights).argsort(kind="stable")[: options.words_shown])
+        for weights in model.theta.toArray()
+    ]
+    topic = F.col("topic").cast("int")
+    placed = model.transform(vectors.where(has_words)).select(
+        *kept, topic.alias("topic"), F.get(F.lit(top_words), topic).alias("top_words")
     )
+    return stack(placed, vectors.where(~has_words).select(*kept))
 
 
 def topic_trends(
@@ -88,13 +96,12 @@ def topic_trends(
     ``untagged_notes`` are those that hashtag trends cannot see. ``note_share`` is the topic's part
     of the day's notes. Notes that fit no topic are counted under a null one, so the days are whole.
     """
-    events, counts = materialize_measuring(
+    events = materialize(
         content_events(
             sightings,
-            f"if(kind = {NOTE}, {_WORDS}, NULL) AS words",
+            f"if(kind = {NOTE}, {WORDS}, NULL) AS words",
             f"size({hashtags('tags')}) = 0 AS untagged",
-        ),
-        notes=F.expr(f"count_if(kind = {NOTE})"),
+        )
     )
     notes = created_until(events.where(f"kind = {NOTE}"), settings.today)
     points = (
@@ -103,7 +110,7 @@ def topic_trends(
         .agg(F.expr(f"sum({weight_of('kind', settings.engagement_points)}) AS points"))
     )
     daily = (
-        with_topics(notes, counts["notes"], options)
+        with_topics(notes.select("id", "pubkey", "created_date", "untagged", "words"), options)
         .join(points, "id", "left")
         .fillna({"points": 0})
         .groupBy(F.col("created_date").alias("topic_date"), "topic", "top_words")

@@ -7,7 +7,7 @@ and hand back objects and arrays as if they were strings.
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from relaylens.functions.sql import identifier, let, literal
 
@@ -18,25 +18,29 @@ _STRICT_OPTIONS = (
 _PATH = re.compile(r"""\$(?:\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\])(.*)""")
 
 
-def parse_whole(text: str, schema: str) -> str:
-    """``text`` as a value of type ``schema``; null unless all of it is one such JSON value.
+def parse_enveloped(text: str, schema: str) -> str:
+    """Parse ``text`` inside an envelope, whose ``body`` is an array of values of type ``schema``.
 
-    The parser stops after the first value that it meets. The text is therefore put inside an
-    envelope, whose last field is reached only if nothing is left over.
+    The parser stops after the first value that it meets and ignores what follows. The envelope's
+    last field is reached only if nothing does; :func:`is_intact` tells.
     """
     envelope = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
     envelope_schema = literal(f"body ARRAY<{schema}>, closed BOOLEAN, error STRING")
-    return let(
-        "_parsed",
-        f"from_json({envelope}, {envelope_schema}, {_STRICT_OPTIONS})",
-        "if(_parsed.closed AND _parsed.error IS NULL AND size(_parsed.body) = 1,"
-        " get(_parsed.body, 0), NULL)",
-    )
+    return f"from_json({envelope}, {envelope_schema}, {_STRICT_OPTIONS})"
+
 
+def is_intact(envelope: str) -> str:
+    """True where an envelope holds exactly one valid value."""
+    return f"({envelope}.closed AND {envelope}.error IS NULL AND size({envelope}.body) = 1)"
 
-def looks_nested(text: str) -> str:
-    """True where ``text`` starts the way a JSON object or array does."""
-    return f"substr({text}, 1, 1) IN ('[', '{{')"
+
+def parse_whole(text: str, schema: str, accept: Callable[[str], str] | None = None) -> str:
+    """``text`` as a value of type ``schema``; null unless all of it is one such JSON value.
+
+    ``accept`` gives a further condition that the value must meet.
+    """
+    condition = is_intact("_parsed") + (f" AND {accept('get(_parsed.body, 0)')}" if accept else "")
+    return f"get(get(filter(array({parse_enveloped(text, schema)}), _parsed -> {condition}), 0).body, 0)"
 
 
 def json_type(variant: str) -> str:
@@ -60,27 +64,26 @@ def integer(text: str) -> str:
     return rf"if({text} RLIKE r'\A[+-]?[0-9]+\z', try_cast({text} AS BIGINT), NULL)"
 
 
-def object_fields(text: str, fields: Mapping[str, str], holding_json: Collection[str] = ()) -> str:
-    """A struct of ``is_object`` and top-level scalars; ``fields`` maps output names to JSON keys.
+def object_type(keys: Iterable[str], typed: Collection[str] = ()) -> str:
+    """The schema to parse an object's ``keys`` with: strings, but variants for those in ``typed``.
 
-    Reading a field as a string is fastest, but cannot tell an array from a string that spells one,
-    so a value that looks nested is checked by a second parse. Keys whose strings usually do hold
-    JSON belong in ``holding_json``; they are read with their type in the first parse.
+    Strings are much faster, and are read with :func:`string_field`. Keys whose values are often
+    JSON text should be typed, and are read with :func:`scalar_text`.
     """
-    types, values = [], ["'is_object', _doc IS NOT NULL"]
-    for name, key in fields.items():
-        field = identifier(key)
-        if key in holding_json:
-            types.append(f"{field}: VARIANT")
-            value = scalar_text(f"_doc.{field}")
-        else:
-            types.append(f"{field}: STRING")
-            typed = f"from_json({text}, {literal(f'{field} VARIANT')}).{field}"
-            nested = f"{looks_nested(f'_doc.{field}')} AND NOT schema_of_variant({typed}) <=> 'STRING'"
-            value = f"if({nested}, NULL, _doc.{field})"
-        values.append(f"{literal(name)}, {value}")
-    document = parse_whole(text, f"STRUCT<{', '.join(types)}>")
-    return let("_doc", document, f"named_struct({', '.join(values)})")
+    fields = (f"{identifier(key)}: {'VARIANT' if key in typed else 'STRING'}" for key in keys)
+    return f"STRUCT<{', '.join(fields)}>"
+
+
+def string_field(document: str, key: str, text: str) -> str:
+    """The scalar under ``key`` in a ``document`` that was parsed from ``text`` with string fields.
+
+    Such a parse cannot tell an array from a string that spells one. The rare value that starts like
+    an array or object is therefore parsed again, with its type.
+    """
+    field = identifier(key)
+    value, typed = f"{document}.{field}", f"from_json({text}, {literal(f'{field} VARIANT')}).{field}"
+    checked = f"if(schema_of_variant({typed}) = 'STRING', {value}, NULL)"
+    return f"if(startswith({value}, '[') OR startswith({value}, '{{'), {checked}, {value})"
 
 
 def path_scalars(text: str, paths: Mapping[str, str]) -> str:
@@ -88,16 +91,15 @@ def path_scalars(text: str, paths: Mapping[str, str]) -> str:
 
     ``paths`` maps output names to paths. The document is parsed once for all of them.
     """
-    types, values = {}, []
+    keys, values = [], []
     for name, path in paths.items():
         steps = _PATH.fullmatch(path)
         if steps is None:
             raise ValueError(f"a JSON path starts with $ and a key, unlike {path!r}")
-        field = identifier(steps[1] or steps[2] or steps[3])
-        types[field] = f"{field}: VARIANT"
-        value = f"try_variant_get(_doc.{field}, {literal('$' + steps[4])})"
+        keys.append(steps[1] or steps[2] or steps[3])
+        value = f"try_variant_get(_doc.{identifier(keys[-1])}, {literal('$' + steps[4])})"
         values.append(f"{literal(name)}, {scalar_text(value)}")
-    document = parse_whole(text, f"STRUCT<{', '.join(types.values())}>")
+    document = parse_whole(text, object_type(dict.fromkeys(keys), typed=keys))
     return let("_doc", document, f"named_struct({', '.join(values)})")
 
 

@@ -1,6 +1,6 @@
 """The profile document in the content of a profile event."""
 
-from relaylens.functions.documents import object_fields
+from relaylens.functions.documents import object_type, parse_whole, string_field
 from relaylens.functions.sql import let
 
 # Output column and the JSON key that it is read from.
@@ -16,10 +16,8 @@ _BLANK_IF_MISSING = ("username", "description")
 
 def profile_fields(content: str) -> str:
     """A struct of the profile's fields. A missing username or description is the empty string."""
-    values = ", ".join(
-        f"coalesce(_profile.{name}, '') AS {name}"
-        if name in _BLANK_IF_MISSING
-        else f"_profile.{name} AS {name}"
-        for name in PROFILE_FIELDS
-    )
-    return let("_profile", object_fields(content, PROFILE_FIELDS), f"struct({values})")
+    values = {name: string_field("_doc", key, content) for name, key in PROFILE_FIELDS.items()}
+    for name in _BLANK_IF_MISSING:
+        values[name] = f"coalesce({values[name]}, '')"
+    fields = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    return let("_doc", parse_whole(content, object_type(PROFILE_FIELDS.values())), f"named_struct({fields})")

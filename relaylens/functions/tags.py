@@ -1,6 +1,6 @@
 """Event tags: an array of arrays, each with a name first, a value second and maybe more."""
 
-from relaylens.functions.documents import looks_nested, parse_whole, scalar_text
+from relaylens.functions.documents import parse_whole, scalar_text
 from relaylens.functions.sql import let, one_of
 
 TAGS_TYPE = "ARRAY<ARRAY<STRING>>"
@@ -10,14 +10,11 @@ def decode_tags(text: str) -> str:
     """Tags from their JSON text; null unless it is a valid array.
 
     An entry that is no array and an element that is no scalar become null without harming their
-    neighbours. Nearly all lists hold plain strings and are read directly. Only the others take the
+    neighbours. Most lists hold plain strings and are read directly. Only the others take the
     slower way, which looks at the type of every element.
     """
-    plain = let(
-        "_tags",
-        parse_whole(text, TAGS_TYPE),
-        f"if(exists(_tags, _tag -> exists(_tag, _item -> {looks_nested('_item')})), NULL, _tags)",
-    )
+    no_arrays = "NOT exists(flatten({}), _item -> startswith(_item, '['))".format
+    plain = f"if(contains({text}, '{{'), NULL, {parse_whole(text, TAGS_TYPE, accept=no_arrays)})"
     typed = (
         f"transform({parse_whole(text, 'ARRAY<VARIANT>')}, _tag ->"
         f" transform(try_cast(_tag AS ARRAY<VARIANT>), _item -> {scalar_text('_item')}))"

@@ -7,11 +7,9 @@ from relaylens.graph.numbering import both_ways
 from relaylens.operators.joins import lookup, stack
 from relaylens.storage.scratch import materialize, materialize_measuring
 
-_SWEEPS_PER_LEVEL = 4
 
-
-def communities(edges: DataFrame, min_gain: float = 0.05, max_levels: int | None = None) -> DataFrame:
-    """A community ``label`` for each ``node`` of stored undirected edges, each (src, dst) once.
+def communities(edges: DataFrame, min_gain: float = 0.02, max_levels: int | None = None) -> DataFrame:
+    """A community ``label`` for each ``node`` of undirected edges, given as one (src, dst) each.
 
     Nodes move to the neighbouring community that raises modularity most. Then each community
     becomes a node of a smaller graph and the same is done there, until a level adds less than
@@ -32,10 +30,8 @@ def communities(edges: DataFrame, min_gain: float = 0.05, max_levels: int | None
     level, best = 0, float("-inf")
     while graph["weight"] and level != max_levels:
         nodes = _singletons(links)
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            # Neighbours that move at once would swap places, so two halves of the nodes take turns.
-            turn = f"(xxhash64(src, {level}, {sweep // 2}) & 1) = {sweep & 1}"
-            nodes = _move(links.where(f"src = dst OR {turn}"), nodes, graph["weight"])
+        for open_links in _sweeps(level):
+            nodes = _move(links.where(f"src = dst OR ({open_links})"), nodes, graph["weight"])
         links, modularity = _contract(links, nodes, graph["weight"])
         if modularity > best:
             merged = nodes.selectExpr("node AS label", "label AS merged")
@@ -43,7 +39,20 @@ def communities(edges: DataFrame, min_gain: float = 0.05, max_levels: int | None
         if modularity - best <= min_gain:
             break
         level, best = level + 1, modularity
-    return materialize(labels)
+    return labels
+
+
+def _sweeps(level: int) -> list[str]:
+    """For each sweep of a level, the links along which a node may move.
+
+    Neighbours that move at once would swap places. So one half of the nodes first joins nodes of the
+    other half, then that half has its turn, and then a new half may think again.
+    """
+
+    def drawn(node: str, draw: int) -> str:
+        return f"(xxhash64({node}, {level}, {draw}) & 1) = 1"
+
+    return [f"{drawn('src', 0)} AND NOT {drawn('dst', 0)}", f"NOT {drawn('src', 0)}", drawn("src", 1)]
 
 
 def _singletons(links: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         doubled = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
         labels = materialize(
             _smallest_upstream(doubled, undirected=False)
-            .selectExpr("node DIV 2 AS node", "label DIV 2 AS label", "node & 1 = 0 AS forward")
+            .selectExpr("node >> 1 AS node", "label >> 1 AS label", "node & 1 = 0 AS forward")
             .groupBy("node")
             .agg(
                 F.expr("min(if(forward, label, NULL)) AS upstream"),

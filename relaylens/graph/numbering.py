@@ -1,40 +1,63 @@
-"""Numbers in place of keys: iterating on 8 bytes instead of 64 shrinks every shuffle."""
+"""Numbers in place of keys: working on 8 bytes instead of 64 shrinks every shuffle."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.operators.joins import lookup
-from relaylens.operators.sequences import with_position
-from relaylens.storage.scratch import materialize
+from relaylens.storage.scratch import materialize, materialize_measuring
 
 
 @dataclass(frozen=True)
 class NumberedGraph:
-    """Stored ``nodes`` (key, node) and ``edges`` (src, dst). A number is its key's place in order."""
+    """Stored ``nodes`` (key, node) and ``edges`` (src, dst). No two keys have the same number."""
 
     nodes: DataFrame
     edges: DataFrame
 
     def with_key(self, rows: DataFrame, node: str, key: str) -> DataFrame:
         """Replace the numbers in the column ``node`` with their keys, in the column ``key``."""
-        names = self.nodes.select(F.col("node").alias(node), F.col("key").alias(key))
-        return lookup(rows, names, node).drop(node)
+        return lookup(rows, self.nodes.toDF(key, node), node).drop(node)
 
     def name_groups(self, labels: DataFrame, group_id: str, group_size: str) -> DataFrame:
-        """For stored (node, label) rows, each ``key`` with its group's smallest key and size."""
-        groups = labels.groupBy("label").agg(
-            F.min("node").alias("smallest"), F.count("*").alias(group_size)
+        """For (node, label) rows, each ``key`` with the smallest key and the size of its group."""
+        members = materialize(self.with_key(labels, "node", "key"))
+        groups = members.groupBy("label").agg(F.min("key").alias(group_id), F.count("*").alias(group_size))
+        return lookup(members, groups, "label").drop("label")
+
+
+def _keys(edges: DataFrame, source: str, destination: str) -> DataFrame:
+    return edges.select(F.explode(F.array(source, destination)).alias("key")).distinct()
+
+
+def _hashed(key: str, seed: int) -> Column:
+    # One bit is left free, so that an algorithm can double the numbers.
+    return F.shiftright(F.xxhash64(F.lit(seed), key), 1)
+
+
+def number_by_hash(edges: DataFrame, source: str, destination: str) -> NumberedGraph:
+    """Number the ends of stored ``edges`` by a hash of their keys, which takes no join.
+
+    The numbers are the same in every run. Should two keys collide, the next seed is tried.
+    """
+    seed = 0
+    while True:
+        nodes, found = materialize_measuring(
+            _keys(edges, source, destination).withColumn("node", _hashed("key", seed)),
+            collisions=F.count("*") - F.count_distinct("node"),
         )
-        named = lookup(labels, self.with_key(groups, "smallest", group_id), "label")
-        return self.with_key(named, "node", "key").select("key", group_id, group_size)
+        if not found["collisions"]:
+            numbered = edges.select(_hashed(source, seed), _hashed(destination, seed))
+            return NumberedGraph(nodes, materialize(numbered.toDF("src", "dst")))
+        seed += 1
 
 
-def number_nodes(edges: DataFrame, source: str, destination: str) -> NumberedGraph:
-    """Number the keys at the ends of ``edges``, which are read twice and should be stored."""
-    keys = edges.select(F.explode(F.array(source, destination)).alias("key")).distinct()
-    nodes = materialize(with_position(keys, [], ["key"], "node"))
+def number_in_order(edges: DataFrame, source: str, destination: str) -> NumberedGraph:
+    """Number the ends of stored ``edges`` so that the numbers sort as the keys do."""
+    # The keys are unique and sorted, so a retried task gives them the same numbers again.
+    in_order = _keys(edges, source, destination).orderBy("key")
+    nodes = materialize(in_order.withColumn("node", F.monotonically_increasing_id()))
     numbered = edges.select(source, destination)
     for end, number in ((source, "src"), (destination, "dst")):
         numbered = lookup(numbered, nodes.toDF(end, number), end)

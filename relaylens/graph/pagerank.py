@@ -1,5 +1,6 @@
-"""PageRank by power iteration."""
+"""PageRank by power iteration with Anderson acceleration (Walker and Ni, 2011)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +8,8 @@ from relaylens.graph.numbering import NumberedGraph
 from relaylens.operators.joins import lookup, stack
 from relaylens.storage.scratch import materialize, materialize_measuring
 
-_STEPS_PER_WRITE = 8
+_STEPS_PER_WRITE = 4
+_STATES_KEPT = 4
 
 
 def pagerank(graph: NumberedGraph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -17,29 +19,64 @@ def pagerank(graph: NumberedGraph, damping: float = 0.85, tolerance: float = 0.0
     scale the solution of ``mass = 1 + damping * inflow``, so that is iterated and normalised at the
     end, and no step needs a total over the graph. The run stops once the mass still on its way, a
     geometric series that starts with the last step's gain, is small for every single node.
+
+    After every few steps the iteration goes on from the blend of its last states that would have
+    the smallest gain. That costs a pass over the nodes and saves over half the passes over the edges.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    links = materialize(
-        stack(
-            lookup(graph.edges, graph.edges.groupBy("src").count(), "src").select(
-                "src", "dst", (damping / F.col("count")).alias("share")
-            ),
-            graph.nodes.selectExpr("node AS src", "node AS dst", "0D AS share"),
-        )
-    )
-    state = graph.nodes.selectExpr("node AS src", "1D AS mass", "1D AS gain")
+    links = _links(graph, damping)
+    history = graph.nodes.selectExpr("node AS src", "array(struct(1D AS mass, 1D AS gain)) AS states")
+    blend, steps = [1.0], 0
     while True:
+        state = history.selectExpr("src", _blended("mass", blend), _blended("gain", blend))
         for _ in range(_STEPS_PER_WRITE):
-            state = (
-                links.join(state, "src")
-                .groupBy("dst")
-                .agg(F.expr("1 + sum(share * mass)"), F.expr("sum(share * gain)"))
-                .toDF("src", "mass", "gain")
-            )
-        state, measures = materialize_measuring(
-            state, total=F.sum("mass"), growth=F.expr("coalesce(max(gain / mass), 0)")
+            state = _step(links, state)
+        steps, kept = steps + _STEPS_PER_WRITE, min(len(blend) + 1, _STATES_KEPT)
+        gains = [f"states[{at}].gain / greatest(states[0].mass, 1)" for at in range(kept)]
+        history, measures = materialize_measuring(
+            state.join(history, "src").selectExpr(
+                "src", f"slice(concat(array(struct(mass, gain)), states), 1, {kept}) AS states"
+            ),
+            total=F.expr("sum(states[0].mass)"),
+            growth=F.expr(f"coalesce(max(abs({gains[0]})), 0)"),
+            mean_gain=F.expr("avg(abs(states[0].gain))"),
+            products=F.array(*(F.expr(f"sum(({one}) * ({other}))") for one in gains for other in gains)),
         )
-        if measures["growth"] * damping / (1 - damping) <= tolerance / 2:
-            rank = F.col("mass") / F.lit(measures["total"])
-            return state.select(F.col("src").alias("node"), rank.alias("rank"))
+        if measures["growth"] * damping / (1 - damping) <= tolerance / 4:
+            rank = F.expr("states[0].mass") / F.lit(measures["total"])
+            return history.select(F.col("src").alias("node"), rank.alias("rank"))
+        # Plain steps are sure to shrink the gain by the damping. Blending must keep up with that.
+        on_pace = measures["mean_gain"] <= damping**steps * (1 + tolerance)
+        blend = _best_blend(measures["products"], kept) if on_pace else [1.0] + [0.0] * (kept - 1)
+
+
+def _links(graph: NumberedGraph, damping: float) -> DataFrame:
+    """The edges with the ``share`` of mass that they pass on, and an empty loop that keeps each node."""
+    degrees = graph.edges.groupBy("src").count()
+    shares = lookup(graph.edges, degrees, "src").select("src", "dst", (damping / F.col("count")).alias("share"))
+    loops = graph.nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
+    # Catalyst would add this filter in all steps but the last, which could then not reuse the shuffle.
+    return materialize(stack(shares, loops)).where("src IS NOT NULL AND dst IS NOT NULL")
+
+
+def _step(links: DataFrame, state: DataFrame) -> DataFrame:
+    # The state is already partitioned by node, and a hash join spares sorting the links.
+    return (
+        links.join(state.hint("shuffle_hash"), "src")
+        .groupBy("dst")
+        .agg(F.expr("1 + sum(share * mass)"), F.expr("sum(share * gain)"))
+        .toDF("src", "mass", "gain")
+    )
+
+
+def _blended(field: str, weights: list[float]) -> str:
+    terms = (f"{weight!r}D * states[{at}].{field}" for at, weight in enumerate(weights))
+    return f"{' + '.join(terms)} AS {field}"
+
+
+def _best_blend(products: list[float], states: int) -> list[float]:
+    """The weights, adding up to 1, whose blend of gains is shortest, given their inner products."""
+    gram = np.reshape(products, (states, states))
+    weights = np.linalg.solve(gram + 1e-10 * np.diag(gram.diagonal()), np.ones(states))
+    return (weights / weights.sum()).tolist()

@@ -12,7 +12,7 @@ from relaylens.operators.joins import stack
 from relaylens.operators.ranking import latest_per_key
 from relaylens.operators.training import training_layout
 from relaylens.settings import DEFAULTS, Settings
-from relaylens.storage.scratch import materialize_measuring
+from relaylens.storage.scratch import materialize, materialize_measuring
 
 _COPIED_FIELDS = ("folded_name", "description", "display_name", "picture")
 _FEATURES = (
@@ -66,9 +66,9 @@ def impersonation_risk(
     if train["impersonators"] in (0, train["size"]):
         base_rate = (train["impersonators"] + 1) / (train["size"] + 2)
         return accounts.select("pubkey", "label", "split", F.lit(base_rate).alias("risk"))
-    examples = with_sharing(accounts, _COPIED_FIELDS, "followers").select(
-        "pubkey", "label", "split", array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features")
-    )
+    features = array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features")
+    compared = with_sharing(accounts, _COPIED_FIELDS, "followers")
+    examples = materialize(compared.select("pubkey", "label", "split", features))
     lessons = examples.where("split = 'train'").withColumn("label", F.col("label").cast("double"))
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(
         training_layout(lessons, ["pubkey"], train["size"])

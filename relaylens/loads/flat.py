@@ -52,7 +52,7 @@ def flat_table(spark: SparkSession, path: str) -> PartitionedTable:
 def full_refresh(table: PartitionedTable, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Replace the whole table with the raw rows of the last ``settings.full_refresh_days`` days."""
     since = settings.days_ago(settings.full_refresh_days)
-    table.replace_all(flatten(raw.where(F.col("ingestion_date") >= since)))
+    table.replace_all(raw.where(F.col("ingestion_date") >= since), flatten)
 
 
 def newest_day(table: PartitionedTable) -> date | None:
@@ -75,7 +75,7 @@ def load_incremental(
     journal = _Journal(table)
     since = journal.unfinished_since or newest_day(table) or _BEGINNING
     journal.begin(since)
-    write(flatten(raw.where(F.col("ingestion_date") >= since)))
+    write(raw.where(F.col("ingestion_date") >= since), flatten)
     journal.finish()
     return since
 
@@ -95,7 +95,7 @@ def backfill(table: PartitionedTable, raw: DataFrame) -> DataFrame:
     )
     differing = counts.where("rows_before != rows_in_source").collect()
     if reload := [day.ingestion_date for day in differing if day.rows_in_source]:
-        table.replace_partitions(flatten(dated.where(F.col("ingestion_date").isin(reload))))
+        table.replace_partitions(dated.where(F.col("ingestion_date").isin(reload)), flatten)
     for day in differing:
         if not day.rows_in_source:
             table.empty_partition(day.ingestion_date)

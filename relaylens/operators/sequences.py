@@ -61,6 +61,10 @@ def with_running_total(
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
+    within = Window.partitionBy(*keys, "_range").orderBy(*order)
+    so_far = F.coalesce(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    if len(ranged.inputFiles()) <= 1:
+        return ranged.withColumn(name, so_far).drop("_range")
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first key of a range can have begun earlier, so this has at most one row per range.
     carried = (
@@ -69,11 +73,9 @@ def with_running_total(
         .select(*keys, "_range", F.sum("_subtotal").over(earlier).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    within = Window.partitionBy(*keys, "_range").orderBy(*order)
-    so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         lookup(ranged, F.broadcast(carried), *keys, "_range")
-        .withColumn(name, F.coalesce(so_far, F.lit(0)) + F.coalesce("_carried", F.lit(0)))
+        .withColumn(name, so_far + F.coalesce("_carried", F.lit(0)))
         .drop("_range", "_carried")
     )
 

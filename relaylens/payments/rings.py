@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.graph.components import strong_components
-from relaylens.graph.numbering import number_nodes
+from relaylens.graph.numbering import number_by_hash
 from relaylens.operators.joins import lookup
 from relaylens.storage.scratch import materialize
 
@@ -18,12 +18,11 @@ def payment_rings(payments: DataFrame) -> DataFrame:
     pairs = materialize(
         payments.where("payer != payee").groupBy("payer", "payee").agg(F.try_sum("msats").alias("msats"))
     )
-    graph = number_nodes(pairs, "payer", "payee")
-    members = materialize(
-        graph.name_groups(strong_components(graph.edges), "ring_id", "ring_size").where("ring_size > 1")
-    )
+    graph = number_by_hash(pairs, "payer", "payee")
+    members = graph.name_groups(strong_components(graph.edges), "ring_id", "ring_size")
     paid = lookup(pairs, members.withColumnRenamed("key", "payer"), "payer", how="inner")
     payees = members.selectExpr("key AS payee", "ring_id")
+    # A component of one key has no payment within it, and drops out here.
     return (
         lookup(paid, payees, "payee", "ring_id", how="inner")
         .groupBy(F.col("payer").alias("pubkey"), "ring_id", "ring_size")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relaylens.graph.communities import communities
 from relaylens.graph.components import connected_components
-from relaylens.graph.numbering import number_nodes
+from relaylens.graph.numbering import number_by_hash
 from relaylens.storage.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def friendships(edges: DataFrame) -> DataFrame:
 
 
 def _groups(friends: DataFrame, divide: Callable[[DataFrame], DataFrame], noun: str) -> DataFrame:
-    graph = number_nodes(friends, "low", "high")
+    graph = number_by_hash(friends, "low", "high")
     groups = graph.name_groups(divide(graph.edges), f"{noun}_id", f"{noun}_size")
     return groups.withColumnRenamed("key", "pubkey")
 

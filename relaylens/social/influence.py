@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from relaylens.content.notes import note_engagements
 from relaylens.entities import actions, follow_edges
 from relaylens.functions.sql import weight_of
-from relaylens.graph.numbering import number_nodes
+from relaylens.graph.numbering import number_by_hash
 from relaylens.graph.pagerank import pagerank
 from relaylens.graph.paths import nearest_sources
 from relaylens.operators.joins import lookup, stack
@@ -57,7 +57,7 @@ def influence_scores(events: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def follow_pagerank(edges: DataFrame) -> DataFrame:
     """Every key's PageRank in the follow graph as ``influence``, and its number of followers."""
-    graph = number_nodes(edges, "follower", "followee")
+    graph = number_by_hash(edges, "follower", "followee")
     followers = graph.edges.groupBy(F.col("dst").alias("node")).count()
     ranked = pagerank(graph).join(followers, "node", "left")
     return graph.with_key(ranked, "node", "pubkey").selectExpr(

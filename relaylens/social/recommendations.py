@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from relaylens.content.notes import attention
 from relaylens.functions.times import midnight
 from relaylens.graph.communities import communities
-from relaylens.graph.numbering import number_nodes
+from relaylens.graph.numbering import number_by_hash
 from relaylens.operators.joins import lookup, stack
 from relaylens.operators.ranking import top_per_key
 from relaylens.operators.sequences import with_position
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.storage.scratch import materialize
 
-# Communities are labelled with node numbers, which start at 1.
-_EVERYONE = 0
 _COMMUNITY_LEVELS = 2
 
 
@@ -41,24 +39,25 @@ def recommend_authors(
         .select("pubkey", "author")
         .distinct()
     )
-    graph = number_nodes(pairs, "pubkey", "author")
+    graph = number_by_hash(pairs, "pubkey", "author")
     seen = graph.edges.toDF("account", "author")
-    famous = seen.groupBy("author").count().orderBy(F.desc("count"), "author").limit(celebrities)
+    audiences = seen.groupBy("author").count().join(graph.nodes.toDF("key", "author"), "author")
+    famous = audiences.orderBy(F.desc("count"), "key").limit(celebrities)
     # Everyone engages with the famous, so those pairs say nothing about taste.
     telling = materialize(seen.join(famous, "author", "left_anti"))
     ties = telling.selectExpr("least(account, author) AS src", "greatest(account, author) AS dst")
-    labels = communities(ties.distinct(), max_levels=_COMMUNITY_LEVELS).toDF("account", "community")
+    labels = communities(ties.distinct(), max_levels=_COMMUNITY_LEVELS)
+    members = materialize(labels.toDF("account", "community"))
 
-    charts = _author_charts(telling, labels)
-    # An account skips itself and the authors it knows, so it reads that much further down a chart.
-    readers = lookup(seen.groupBy("account").count(), labels, "account").selectExpr(
-        "account", "count", f"explode(array_compact(array(community, {_EVERYONE}))) AS community"
-    )
-    places = readers.selectExpr(
-        "account", "community", f"explode(sequence(1, count + {limit + 1:d})) AS place"
+    # An account reads the chart of its community and that of everyone. It skips itself and the
+    # authors that it knows, so it has to read that much further down.
+    places = (
+        lookup(seen.groupBy("account").count(), members, "account")
+        .selectExpr("account", "count", "explode(array_distinct(array(community, NULL))) AS community")
+        .selectExpr("account", "community", f"explode(sequence(1, count + {limit + 1:d})) AS place")
     )
     offers = (
-        stack(lookup(places, charts, "community", "place", how="inner"), seen)
+        stack(lookup(places, _author_charts(telling, members), "community", "place", how="inner"), seen)
         .groupBy("account", "author")
         .agg(F.max("score").alias("score"), F.expr("any(score IS NULL) AS known"))
         .where("NOT known AND account != author")
@@ -68,12 +67,9 @@ def recommend_authors(
     return named.select("pubkey", "recommendation_rank", "author_pubkey", "score")
 
 
-def _author_charts(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The authors of each community, and of everyone, by ``score`` with their ``place`` from 1."""
+def _author_charts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The authors of each community, and under null of everyone, with ``score`` and ``place``."""
     overall = pairs.groupBy("author").agg(F.expr("count(*) / (count(*) + 1) AS score"))
-    local = lookup(pairs, labels, "account").groupBy("community", "author").count()
-    scores = stack(
-        lookup(local, overall, "author").selectExpr("community", "author", "count + score AS score"),
-        overall.selectExpr("*", f"{_EVERYONE}L AS community"),
-    )
-    return with_position(scores, ["community"], [F.desc("score"), "author"], "place")
+    local = lookup(pairs, members, "account").groupBy("community", "author").count()
+    scores = lookup(local, overall, "author").selectExpr("community", "author", "count + score AS score")
+    return with_position(stack(scores, overall), ["community"], [F.desc("score"), "author"], "place")

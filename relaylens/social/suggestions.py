@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaylens.graph.numbering import number_nodes
+from relaylens.graph.numbering import number_in_order
 from relaylens.operators.joins import lookup, stack
 from relaylens.operators.ranking import top_per_key
 from relaylens.operators.sequences import with_position
@@ -19,7 +19,7 @@ def suggest_follows(edges: DataFrame, limit: int = 10, hub_degree: int = 200) ->
     where both exceed ``hub_degree``, those paths are not listed per account: accounts that follow
     the same hubs share one count. All other keys lie on at most ``hub_degree`` paths per edge.
     """
-    graph = number_nodes(edges, "follower", "followee")
+    graph = number_in_order(edges, "follower", "followee")
     first, second = graph.edges.toDF("account", "via"), graph.edges.toDF("via", "candidate")
     hubs, found = materialize_measuring(
         graph.edges.selectExpr("stack(2, src, true, dst, false) AS (via, outgoing)")

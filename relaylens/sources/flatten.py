@@ -4,7 +4,14 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from relaylens.functions.documents import as_columns, integer, object_fields
+from relaylens.functions.documents import (
+    integer,
+    is_intact,
+    object_type,
+    parse_enveloped,
+    scalar_text,
+    string_field,
+)
 from relaylens.functions.sql import select_from
 from relaylens.functions.tags import TAGS_TYPE, decode_tags
 from relaylens.functions.times import instant
@@ -29,30 +36,37 @@ SIGHTINGS_SCHEMA = f"""
     payload_hash BIGINT, arrived_at TIMESTAMP, ingestion_date DATE
 """
 
-# Output column and the payload key that it is read from.
-_HEADER = {
-    "id": "id",
-    "kind": "kind",
-    "npub": "npub",
-    "pubkey": "pubkey",
-    "created_at": "createdAt",
-    "relay_url": "relayUrl",
-    "sig": "sig",
-}
-_CONVERSIONS = {"kind": integer, "created_at": instant, "tags": decode_tags}
-
+# The short fields of a payload, and its two long ones, whose strings often hold JSON.
+_HEADER = ("id", "kind", "npub", "pubkey", "createdAt", "relayUrl", "sig")
 BODY = ("content", "tags")
 
 
 def flatten_sql(raw: str, body: Collection[str] = BODY) -> str:
     """The statement behind :func:`flatten`, over the relation ``raw``."""
-    fields = _HEADER | {name: name for name in body}
-    columns = ", ".join(f"{_CONVERSIONS.get(name, str)(f'parsed.{name}')} AS {name}" for name in fields)
+    columns = {
+        "id": string_field("doc", "id", "payload"),
+        "kind": integer("doc.kind"),
+        "npub": string_field("doc", "npub", "payload"),
+        "pubkey": string_field("doc", "pubkey", "payload"),
+        "created_at": instant("doc.createdAt"),
+        "relay_url": string_field("doc", "relayUrl", "payload"),
+        "sig": string_field("doc", "sig", "payload"),
+    }
+    long_fields = {"content": scalar_text("doc.content"), "tags": scalar_text("doc.tags")}
+    columns |= {name: long_fields[name] for name in body}
+    envelope = parse_enveloped("payload", object_type([*_HEADER, *body], typed=body))
+    # The generator keeps filters from being pushed below the parse, which would repeat it.
+    texts = f"""
+        SELECT {", ".join(f"{value} AS {name}" for name, value in columns.items())},
+               doc IS NOT NULL AS readable, payload, arrived_at, ingestion_date
+        FROM (SELECT *, {envelope} AS envelope FROM {raw})
+        LATERAL VIEW OUTER explode(if({is_intact("envelope")}, envelope.body, NULL)) AS doc
+    """
+    decoded = (f"{decode_tags(name)} AS tags" if name == "tags" else name for name in columns)
     return f"""
-        SELECT {columns}, parsed.is_object AS readable, payload AS raw_payload,
+        SELECT {", ".join(decoded)}, readable, payload AS raw_payload,
                xxhash64(payload) AS payload_hash, arrived_at, ingestion_date
-        FROM {raw}
-        LATERAL VIEW {as_columns(object_fields("payload", fields, holding_json=body))} parsed
+        FROM ({texts})
     """
 
 

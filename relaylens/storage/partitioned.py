@@ -1,6 +1,6 @@
 """A Parquet table with one partition column."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +10,8 @@ from relaylens.storage.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+type Conversion = Callable[[DataFrame], DataFrame] | None
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -17,6 +19,9 @@ class PartitionedTable:
 
     Spark stages the output of every write and publishes it only once all tasks have succeeded, so
     a lost executor or a failed job leaves no half-written files in the table.
+
+    A write shuffles the rows to their partitions. A step that makes rows larger can be passed as
+    ``convert``, and then runs after that shuffle.
     """
 
     spark: SparkSession
@@ -51,13 +56,13 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in: one value per day or bucket."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, convert: Conversion = None) -> None:
         """Make ``rows`` the whole table."""
-        self._writer(rows).parquet(self.path, mode="overwrite")
+        self._writer(rows, convert).parquet(self.path, mode="overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, convert: Conversion = None) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others unwritten."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, convert).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
     def empty_partition(self, value: object) -> None:
@@ -66,13 +71,14 @@ class PartitionedTable:
         writer = self._no_rows().drop(self.partition_by).write
         writer.parquet(f"{self.path}/{folder}", mode="overwrite")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, convert: Conversion = None) -> None:
         """Add ``rows`` and remove nothing."""
-        self._writer(rows).parquet(self.path, mode="append")
+        self._writer(rows, convert).parquet(self.path, mode="append")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, convert: Conversion) -> DataFrameWriter:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(
+        spread = rows.hint("rebalance", self.partition_by)
+        arranged = (convert(spread) if convert else spread).sortWithinPartitions(
             self.partition_by, self.cluster_by
         )
         return arranged.write.partitionBy(self.partition_by).option("partitionOverwriteMode", "static")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relaylens.kinds import ACTION_COLUMNS
 from relaylens.operators.training import training_layout
-from relaylens.storage.scratch import materialize_measuring
+from relaylens.storage.scratch import materialize
 
 
 def _with_position(counts: DataFrame) -> DataFrame:
@@ -23,18 +23,21 @@ def segment_accounts(actions: DataFrame, segments: int = 5, seed: int = 1) -> Da
     activity of their centres, which keeps their meaning from one run to the next.
     """
     columns = list(ACTION_COLUMNS.values())
-    accounts, totals = materialize_measuring(
-        actions.groupBy("pubkey").agg(
-            *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in ACTION_COLUMNS.items())
-        ),
-        accounts=F.count("*"),
-    )
-    if not totals["accounts"]:
+    counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in ACTION_COLUMNS.items())
+    accounts = materialize(actions.groupBy("pubkey").agg(*counts))
+    points = accounts.groupBy(*columns).count()
+    size = points.count()
+    if size <= 1:
         return accounts.withColumn("segment", F.lit(0))
-    points = training_layout(accounts.groupBy(*columns).count(), columns, totals["accounts"])
+    # MLlib fails if it starts with fewer than k centres. Drawing from distinct points rules that out.
     model = KMeans(
-        k=segments, seed=seed, featuresCol="position", weightCol="count", predictionCol="centre"
-    ).fit(_with_position(points))
+        k=min(segments, size),
+        initMode="random",
+        seed=seed,
+        featuresCol="position",
+        weightCol="count",
+        predictionCol="centre",
+    ).fit(_with_position(training_layout(points, columns, size)))
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("centre")) - 1

@@ -16,6 +16,9 @@ _STRICT_OPTIONS = (
     " 'columnNameOfCorruptRecord', 'error')"
 )
 _PATH = re.compile(r"""\$(?:\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\])(.*)""")
+# A JSON string. It may lack its closing quote, so that a cut payload is scanned only once.
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def parse_enveloped(text: str, schema: str) -> str:
@@ -43,17 +46,6 @@ def parse_whole(text: str, schema: str, accept: Callable[[str], str] | None = No
     return f"get(get(filter(array({parse_enveloped(text, schema)}), _parsed -> {condition}), 0).body, 0)"
 
 
-def json_type(variant: str) -> str:
-    """The JSON name of a variant's type: string, number, boolean, null, array or object."""
-    return let(
-        "_type",
-        f"substring_index(schema_of_variant({variant}), '<', 1)",
-        "CASE _type WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'"
-        " WHEN 'VOID' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'"
-        " ELSE 'number' END",
-    )
-
-
 def scalar_text(variant: str) -> str:
     """The text of a variant that is a string, number or boolean."""
     return f"if(contains(schema_of_variant({variant}), '<'), NULL, CAST({variant} AS STRING))"
@@ -104,11 +96,17 @@ def path_scalars(text: str, paths: Mapping[str, str]) -> str:
 
 
 def field_types(text: str) -> str:
-    """Each top-level key once, as an array of ``(field, json_type)``; null if not an object."""
-    entry = f"named_struct('field', _key, 'json_type', {json_type('_doc[_key]')})"
+    """Each top-level key once, as an array of ``(field, json_type)``; null if not an object.
+
+    An s is put at the start of every string, so that a value's first character tells its type.
+    """
+    marked = f"regexp_replace({text}, {literal(_JSON_STRING)}, '\"s$1')"
+    cases = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _TYPE_BY_START.items())
+    json_type = f"CASE substr(coalesce(_doc[_key], 'null'), 1, 1) {cases} ELSE 'number' END"
+    entry = f"named_struct('field', substr(_key, 2), 'json_type', {json_type})"
     return let(
         "_doc",
-        parse_whole(text, "MAP<STRING, VARIANT>"),
+        parse_whole(marked, "MAP<STRING, STRING>"),
         f"transform(array_distinct(map_keys(_doc)), _key -> {entry})",
     )
 

@@ -1,5 +1,6 @@
 """Quoting and small building blocks for Spark SQL text."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from decimal import Decimal
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 def literal(value: str | int | date | Decimal) -> str:
     """``value`` as a SQL literal of the matching type."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would replace ${name} with a variable, even inside quotes.
+        return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, Decimal):

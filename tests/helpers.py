@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from relaylens import flatten
+from relaylens.crosscheck import statements
 
 _INSTANT = pa.timestamp("us", "UTC")
 SCHEMAS = {
@@ -92,6 +93,12 @@ def duckdb_query(data_dir, statement):
         return result.columns, result.fetchall()
 
 
+def exact(data_dir, name, columns="*"):
+    """The rows of one of the library's DuckDB statements, as dictionaries."""
+    names, rows = duckdb_query(data_dir, f"SELECT {columns} FROM ({statements()[name]})")
+    return [dict(zip(names, row)) for row in rows]
+
+
 def assert_matches_duckdb(result, data_dir, statement):
     columns, rows = duckdb_query(data_dir, statement)
     assert result.columns == columns

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylens.content.notes import scored_notes
-from relaylens.entities import created_until, distinct_events, follow_edges
+from relaylens.entities import LINKS, created_until, distinct_events, follow_edges
 from relaylens.functions.tags import hashtags, targets
 from relaylens.graph.paths import chain_roots
 from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS, NOTE
@@ -52,9 +52,7 @@ def home_feeds(
     Two exact reductions keep the join small. Only an author's ``length`` best notes can be in any
     feed. And only the ``length`` followees whose best note ranks highest can contribute to one.
     """
-    events = materialize(
-        distinct_events(sightings, [CONTACT_LIST, *ENGAGEMENT_COLUMNS], tags=["e", "p"])
-    )
+    events = materialize(distinct_events(sightings, [CONTACT_LIST, *ENGAGEMENT_COLUMNS], LINKS))
     fresh = (
         created_until(scored_notes(events, settings, "pubkey", "created_at"), settings.today)
         .where(F.col("created_date") >= settings.days_ago(days))

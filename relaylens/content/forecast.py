@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relaylens.content.notes import content_events, note_engagements
 from relaylens.content.performance import NOTE_TRAITS, TRAIT_COLUMNS
-from relaylens.functions.times import midnight
+from relaylens.functions.times import elapsed, midnight
 from relaylens.kinds import NOTE, REPOST
 from relaylens.operators.joins import lookup
 from relaylens.settings import DEFAULTS, Settings
@@ -38,12 +38,7 @@ def _observed_notes(sightings: DataFrame) -> DataFrame:
     events = materialize(content_events(sightings, *TRAIT_COLUMNS))
     counts = (
         note_engagements(events)
-        .where("created_at >= published_at")
-        .selectExpr(
-            "target AS note_id",
-            "kind",
-            "(unix_micros(created_at) - unix_micros(published_at)) DIV 60000000 AS minutes",
-        )
+        .selectExpr("target AS note_id", "kind", f"{elapsed('published_at', 'created_at', 60)} AS minutes")
         .groupBy("note_id")
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items()))
     )

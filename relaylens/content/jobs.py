@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.content import discovery, forecast, performance, topics, virality
+from relaylens.kinds import NOTE
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.tables import read_sightings
 
@@ -38,12 +39,12 @@ def heavy_targets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's hashtags, those that rose most against the week before first."""
-    return discovery.hashtag_trends(read_sightings(spark, data_dir, body=["tags"]), settings)
+    return discovery.hashtag_trends(read_sightings(spark, data_dir, body=["tags"], kinds=[NOTE]), settings)
 
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversation that each note belongs to, and how deep in it the note lies."""
-    return discovery.reply_threads(read_sightings(spark, data_dir, body=["tags"]))
+    return discovery.reply_threads(read_sightings(spark, data_dir, body=["tags"], kinds=[NOTE]))
 
 
 def home_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaylens.entities import distinct_events, engagements
+from relaylens.entities import LINKS, distinct_events, engagements
 from relaylens.functions.sql import one_of, weight_of
-from relaylens.functions.tags import targets
 from relaylens.kinds import ENGAGEMENT_COLUMNS, NOTE, ZAP
 from relaylens.operators.joins import lookup
 from relaylens.settings import Settings
@@ -13,7 +12,7 @@ from relaylens.settings import Settings
 
 def content_events(sightings: DataFrame, *columns: str) -> DataFrame:
     """The notes and the events that can engage with them, with further ``columns``."""
-    return distinct_events(sightings, ENGAGEMENT_COLUMNS, *columns, tags=["e"])
+    return distinct_events(sightings, ENGAGEMENT_COLUMNS, LINKS, *columns)
 
 
 def by_note(events: DataFrame) -> DataFrame:
@@ -22,10 +21,10 @@ def by_note(events: DataFrame) -> DataFrame:
     ``is_note`` marks the latter rows. Grouping by ``note_id`` then brings a note and its engagement
     together without a join, and a viral note is added up in the map tasks.
     """
-    ids = f"array_prepend(array_distinct({targets('tags')}), if(kind = {NOTE}, id, NULL))"
+    ids = f"array_prepend(links, if(kind = {NOTE}, id, NULL))"
     return (
         events.where(one_of("kind", ENGAGEMENT_COLUMNS))
-        .selectExpr("* EXCEPT (tags)", f"posexplode({ids}) AS (place, note_id)")
+        .selectExpr("* EXCEPT (links)", f"posexplode({ids}) AS (place, note_id)")
         .where("note_id IS NOT NULL")
         .selectExpr("* EXCEPT (place)", "place = 0 AS is_note")
     )

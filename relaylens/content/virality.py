@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from relaylens.content.notes import content_events, note_engagements
 from relaylens.functions.sql import one_of
 from relaylens.functions.tags import targets
+from relaylens.functions.times import elapsed
 from relaylens.kinds import ENGAGEMENT_COLUMNS
 from relaylens.operators.sequences import minute_of
 from relaylens.storage.scratch import materialize
@@ -33,7 +34,7 @@ def engagement_velocity(sightings: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"{minute_of('instant')} AS minute",
-            "(unix_micros(instant) - unix_micros(published_at)) DIV 3600000000 AS hours",
+            f"{elapsed('published_at', 'instant', 3600)} AS hours",
         )
     )
     level_in_minute = F.sum("step").over(Window.partitionBy(*note, "minute").orderBy("instant"))

@@ -13,24 +13,23 @@ from pyspark.sql import functions as F
 from relaylens.functions.documents import as_columns
 from relaylens.functions.profiles import profile_fields
 from relaylens.functions.sql import one_of
-from relaylens.functions.tags import contacts, tag_value, tags_named, targets
+from relaylens.functions.tags import contacts, tag_value, targets
 from relaylens.functions.times import midnight, utc_day
 from relaylens.functions.zaps import request_fields
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST, ENGAGEMENT_COLUMNS, PROFILE, ZAP
 from relaylens.operators.ranking import latest_per_key
 
+# What an event points to, each once: the contacts of a contact list, the targets of anything else.
+LINKS = f"if(kind = {CONTACT_LIST}, {contacts('tags', 'pubkey')}, array_distinct({targets('tags')})) AS links"
 
-def distinct_events(
-    sightings: DataFrame, kinds: Collection[int] | None, *columns: str, tags: Collection[str] = ()
-) -> DataFrame:
+
+def distinct_events(sightings: DataFrame, kinds: Collection[int] | None, *columns: str) -> DataFrame:
     """One row per kind and non-null id: the copy that was ingested last. ``kinds=None`` takes all.
 
-    Events have ``id``, ``kind``, ``pubkey`` and ``created_at``, further ``columns`` given as SQL
-    expressions, and ``tags`` with the given names. Nothing else enters the shuffle.
+    Events have ``id``, ``kind``, ``pubkey``, ``created_at`` and further ``columns``, given as SQL
+    expressions such as :data:`LINKS`. Nothing else enters the shuffle.
     """
     version = ("ingestion_date", "payload_hash")
-    if tags:
-        columns = (*columns, f"{tags_named('tags', *tags)} AS tags")
     wanted = "kind IS NOT NULL" if kinds is None else one_of("kind", kinds)
     copies = sightings.where(f"id IS NOT NULL AND {wanted}").selectExpr(
         "id", "kind", "pubkey", "created_at", *columns, *version
@@ -52,22 +51,19 @@ def actions(events: DataFrame, today: date) -> DataFrame:
 
 
 def engagements(events: DataFrame) -> DataFrame:
-    """One row per reply, repost, reaction or zap and distinct ``target``. Needs the e tags."""
-    return (
-        events.where(one_of("kind", ENGAGEMENT_COLUMNS))
-        .selectExpr("*", f"explode(array_distinct({targets('tags')})) AS target")
-        .drop("tags")
-    )
+    """One row per reply, repost, reaction or zap and distinct ``target``. Needs the links."""
+    engaging = events.where(one_of("kind", ENGAGEMENT_COLUMNS))
+    return engaging.selectExpr("* EXCEPT (links)", "explode(links) AS target")
 
 
-def with_payment(events: DataFrame) -> DataFrame:
+def with_payment(sightings: DataFrame) -> DataFrame:
     """Add ``payer``, ``payee`` and ``msats``; the amount is null unless the row is a payment.
 
     A payment is a receipt with both parties and a positive amount. The payer is the author of the
-    request, since receipts are often signed by a wallet service. Needs the p and description tags.
+    request, since receipts are often signed by a wallet service.
     """
     return (
-        events.selectExpr("*", as_columns(f"if(kind = {ZAP}, {request_fields('tags')}, NULL)"))
+        sightings.selectExpr("*", as_columns(f"if(kind = {ZAP}, {request_fields('tags')}, NULL)"))
         .selectExpr("*", f"if(kind = {ZAP}, {tag_value('tags', 'p')}, NULL) AS payee")
         .selectExpr(
             "* EXCEPT (msats_by_position, msats_by_name)",
@@ -109,19 +105,10 @@ def profiles(events: DataFrame) -> DataFrame:
 
 
 def contact_lists(events: DataFrame) -> DataFrame:
-    """Every ``follower`` with the ``followees`` on its newest list. Needs the p tags."""
-    return newest_per_account(events, CONTACT_LIST).selectExpr(
-        "pubkey AS follower", f"{contacts('tags', 'pubkey')} AS followees"
-    )
+    """Every ``follower`` with the ``followees`` on its newest list. Needs the links."""
+    return newest_per_account(events, CONTACT_LIST).selectExpr("pubkey AS follower", "links AS followees")
 
 
 def follow_edges(events: DataFrame) -> DataFrame:
-    """The follow graph, one row per ``follower`` and ``followee``. Needs the p tags."""
-    return newest_per_account(events, CONTACT_LIST).selectExpr(
-        "pubkey AS follower", f"explode({contacts('tags', 'pubkey')}) AS followee"
-    )
-
-
-def contact_events(sightings: DataFrame) -> DataFrame:
-    """The contact list events, for jobs that need no others."""
-    return distinct_events(sightings, [CONTACT_LIST], tags=["p"])
+    """The follow graph, one row per ``follower`` and ``followee``. Needs the links."""
+    return contact_lists(events).selectExpr("follower", "explode(followees) AS followee")

@@ -19,6 +19,12 @@ def time_slot(timestamp: str, seconds: int) -> str:
     return f"floor(unix_seconds({timestamp}) / {seconds:d})"
 
 
+def elapsed(start: str, end: str, seconds: int) -> str:
+    """The whole spans of ``seconds`` from ``start`` to ``end``; null if the end comes first."""
+    micros = f"unix_micros({end}) - unix_micros({start})"
+    return f"if({start} <= {end}, ({micros}) DIV {seconds * 10**6:d}, NULL)"
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC date of ``timestamp``."""
     return f"date_from_unix_date(CAST({time_slot(timestamp, 86400)} AS INT))"

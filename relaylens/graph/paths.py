@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from relaylens.operators.joins import lookup, stack
 from relaylens.storage.scratch import materialize, materialize_measuring
 
+# Beyond this many, the tables of a search's layers are merged, so that its plan stays small.
+_MAX_LAYER_TABLES = 16
+
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``node`` that stored (src, dst) edges lead to from the nodes in ``sources``.
@@ -14,12 +17,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     breadth-first: each step sends only the nodes that the step before reached for the first time.
     """
     frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))
-    layers = [frontier]
+    layers, hops = [frontier], 0
     while True:
+        hops += 1
+        if len(layers) > _MAX_LAYER_TABLES:
+            layers = [materialize(stack(*layers))]
         reached = (
             lookup(edges, frontier.selectExpr("node AS src", "source"), "src", how="inner")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(len(layers)).alias("hops"), F.min("source").alias("source"))
+            .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
         )
         frontier, new = materialize_measuring(
             reached.join(stack(*layers), "node", "left_anti"), nodes=F.count("*")

@@ -50,7 +50,7 @@ def impersonation_risk(
 
     A logistic regression weighs how much of the profile is shared with better followed accounts,
     and the account's following, activity and age. It learns from the train split only. Without both
-    verdicts there, every risk is the same. ``events`` need content and p tags, and should be stored.
+    verdicts there, every risk is the same. ``events`` need content and links, and should be stored.
     """
     decided = verdicts.where("is_impersonator IS NOT NULL AND pubkey IS NOT NULL")
     labels = latest_per_key(decided, ["pubkey"], ["reviewed_at", "review_id"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylens.entities import distinct_events
+from relaylens.entities import LINKS, distinct_events
 from relaylens.identity import classifier, flags, lookalikes, versions
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST, PROFILE
 from relaylens.models.jobs import follower_counts, latest_profiles
@@ -10,15 +10,12 @@ from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.tables import read_sightings, read_verdicts
 from relaylens.storage.scratch import materialize
 
-_PROFILES_AND_LISTS = (
-    f"if(kind = {PROFILE}, content, NULL) AS content",
-    f"if(kind = {CONTACT_LIST}, tags, NULL) AS tags",
-)
+_PROFILE_CONTENT = f"if(kind = {PROFILE}, content, NULL) AS content"
 
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every profile said and when, which shows renames."""
-    return versions.profile_versions(read_sightings(spark, data_dir, body=["content"]))
+    return versions.profile_versions(read_sightings(spark, data_dir, body=["content"], kinds=[PROFILE]))
 
 
 def profile_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +33,8 @@ def impersonator_flags(
 
 def lookalike_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small accounts whose name is a near miss of a big one's, each with that original."""
-    sightings = read_sightings(spark, data_dir)
-    events = distinct_events(sightings, [PROFILE, CONTACT_LIST], *_PROFILES_AND_LISTS)
+    kinds = [PROFILE, CONTACT_LIST]
+    events = distinct_events(read_sightings(spark, data_dir, kinds=kinds), kinds, _PROFILE_CONTENT, LINKS)
     return lookalikes.lookalike_usernames(lookalikes.followed_profiles(materialize(events)))
 
 
@@ -45,5 +42,5 @@ def impersonator_classifier(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A learned risk of impersonation for every profile, to order the moderators' queue."""
-    events = distinct_events(read_sightings(spark, data_dir), ACTION_COLUMNS, *_PROFILES_AND_LISTS)
+    events = distinct_events(read_sightings(spark, data_dir), ACTION_COLUMNS, _PROFILE_CONTENT, LINKS)
     return classifier.impersonation_risk(materialize(events), read_verdicts(spark, data_dir), settings)

@@ -56,8 +56,9 @@ def full_refresh(table: PartitionedTable, raw: DataFrame, settings: Settings = D
 
 
 def newest_day(table: PartitionedTable) -> date | None:
-    """The last stored ingestion day. No data file is opened to find it."""
-    return max((date.fromisoformat(day) for day in table.stored_partitions() if day), default=None)
+    """The last ingestion day that has rows, found from the folder names without a table scan."""
+    days = sorted((date.fromisoformat(day) for day in table.stored_partitions() if day), reverse=True)
+    return next(filter(table.has_rows, days), None)
 
 
 def load_incremental(

@@ -7,6 +7,7 @@ has one, and returns what is stored. To maintain a lasting table, use ``relaylen
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relaylens.kinds import CONTACT_LIST, PROFILE
 from relaylens.loads import flat, upserts
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import FLAT_COLUMNS
@@ -52,7 +53,7 @@ def flat_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat table with the latest copy of every event, after the delivery is merged in."""
     table = flat.flat_table(spark, scratch_path(spark, "merged-events"))
     for source in (HISTORY, DELIVERY):
-        upserts.merge_events(table, read_sightings(spark, data_dir, source))
+        upserts.merge_events(table, read_sightings(spark, data_dir, table=source))
     return table.read().select(
         "id", "kind", "npub", "created_at", "content", "relay_url", "ingestion_date", "arrived_at"
     )
@@ -62,7 +63,7 @@ def latest_profiles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles after the delivery is merged in."""
     table = upserts.profile_table(spark, scratch_path(spark, "profiles"))
     for source in (HISTORY, DELIVERY):
-        upserts.merge_profiles(table, read_sightings(spark, data_dir, source, body=["content"]))
+        upserts.merge_profiles(table, read_sightings(spark, data_dir, ["content"], [PROFILE], source))
     return upserts.stored_profiles(table)
 
 
@@ -70,7 +71,7 @@ def follows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored follow graph after the delivery's contact lists are merged in."""
     table = upserts.follow_table(spark, scratch_path(spark, "follows"))
     for source in (HISTORY, DELIVERY):
-        upserts.merge_follows(table, read_sightings(spark, data_dir, source, body=["tags"]))
+        upserts.merge_follows(table, read_sightings(spark, data_dir, ["tags"], [CONTACT_LIST], source))
     return upserts.stored_follows(table)
 
 
@@ -81,5 +82,6 @@ def user_activity_upsert(
     table = upserts.activity_table(spark, scratch_path(spark, "activity"))
     ledger = upserts.activity_ledger(spark, scratch_path(spark, "activity-ledger"))
     for source in (HISTORY, DELIVERY):
-        upserts.merge_activity(table, ledger, read_sightings(spark, data_dir, source, body=[]), settings)
+        sightings = read_sightings(spark, data_dir, body=[], table=source)
+        upserts.merge_activity(table, ledger, sightings, settings)
     return upserts.stored_activity(table)

@@ -8,9 +8,8 @@ is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.entities import distinct_events, newest_per_account
+from relaylens.entities import LINKS, distinct_events, newest_per_account
 from relaylens.functions.sql import one_of, weighted_sum
-from relaylens.functions.tags import contacts
 from relaylens.functions.times import utc_day
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST
 from relaylens.models.staging import PROFILE_SCHEMA, latest_profiles
@@ -103,11 +102,7 @@ def follow_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS)
 def merge_follows(table: BucketedTable, sightings: DataFrame) -> None:
     """Replace all edges of every account for which the delivery holds a newer contact list."""
     events = distinct_events(
-        sightings,
-        [CONTACT_LIST],
-        "ingestion_date AS ingested_on",
-        "payload_hash AS copy_hash",
-        f"{contacts('tags', 'pubkey')} AS followees",
+        sightings, [CONTACT_LIST], LINKS, "ingestion_date AS ingested_on", "payload_hash AS copy_hash"
     )
     lists = newest_per_account(events, CONTACT_LIST).selectExpr(
         "pubkey AS follower", "id AS source_event_id", "* EXCEPT (pubkey, id, kind)"
@@ -134,7 +129,7 @@ def stored_follows(table: BucketedTable) -> DataFrame:
 
 
 def _edge_rows(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("* EXCEPT (followees)", "explode_outer(followees) AS followee")
+    return lists.selectExpr("* EXCEPT (links)", "explode_outer(links) AS followee")
 
 
 def activity_table(spark: SparkSession, path: str) -> PartitionedTable:

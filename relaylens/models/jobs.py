@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relaylens.kinds import CONTACT_LIST, PROFILE, ZAP
 from relaylens.models import activity, engagement, reports, staging
 from relaylens.models import follows as follow_models
 from relaylens.settings import DEFAULTS, Settings
@@ -16,7 +17,7 @@ def dedup_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's current profile."""
-    return staging.latest_profiles(read_sightings(spark, data_dir, body=["content"]))
+    return staging.latest_profiles(read_sightings(spark, data_dir, body=["content"], kinds=[PROFILE]))
 
 
 def latest_contact_lists(
@@ -28,7 +29,7 @@ def latest_contact_lists(
 
 def zap_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last month's payment receipts, taken apart into columns."""
-    return staging.zap_events(read_sightings(spark, data_dir), settings)
+    return staging.zap_events(read_sightings(spark, data_dir, kinds=[ZAP]), settings)
 
 
 def follows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,7 +39,8 @@ def follows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 
 def unfollows_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which keys lost followers on which day, and to whom."""
-    return follow_models.unfollows_daily(read_sightings(spark, data_dir, body=["tags"]), settings)
+    lists = read_sightings(spark, data_dir, body=["tags"], kinds=[CONTACT_LIST])
+    return follow_models.unfollows_daily(lists, settings)
 
 
 def user_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,10 +87,8 @@ def follower_counts(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def kind_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent events with the readable name of their kind."""
-    events = staging.dedup_events(read_sightings(spark, data_dir), settings)
-    return reports.with_kind_names(
-        events.select("id", "kind", "npub", "created_at"), read_kinds(spark, data_dir)
-    )
+    events = dedup_events(spark, data_dir, settings).select("id", "kind", "npub", "created_at")
+    return reports.with_kind_names(events, read_kinds(spark, data_dir))
 
 
 def contact_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -46,16 +46,18 @@ def balances(payments: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(payments: DataFrame, accuracy: int = 2000) -> DataFrame:
+def amount_quantiles(payments: DataFrame, sketch_size: int = 4000) -> DataFrame:
     """Per day, the number and total of the payments and estimated quantiles of their size.
 
-    The rank of each estimate is off by at most ``1 / accuracy`` of the day's payments.
+    Estimates come from a KLL sketch and are amounts that were really paid. They are exact up to
+    ``sketch_size`` payments a day; beyond that, the default keeps their rank within about 0.1%.
     """
     days = payments.groupBy(F.expr(_FLOW_DATE)).agg(
         F.count("*").alias("payment_count"),
         F.try_sum("msats").alias("total_msats"),
-        F.percentile_approx("msats", list(QUANTILES.values()), accuracy).alias("quantiles"),
+        F.expr(f"kll_sketch_agg_bigint(msats, {sketch_size:d}) AS sketch"),
     )
     return days.selectExpr(
-        "* EXCEPT (quantiles)", *(f"quantiles[{at}] AS {name}" for at, name in enumerate(QUANTILES))
+        "* EXCEPT (sketch)",
+        *(f"kll_sketch_get_quantile_bigint(sketch, {rank}D) AS {name}" for name, rank in QUANTILES.items()),
     )

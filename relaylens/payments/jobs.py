@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.entities import payments
+from relaylens.kinds import ZAP
 from relaylens.payments import flows, rings
 from relaylens.sources.tables import read_sightings
 
 
 def _read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payments(read_sightings(spark, data_dir, body=["tags"]))
+    return payments(read_sightings(spark, data_dir, body=["tags"], kinds=[ZAP]))
 
 
 def zap_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,4 +103,4 @@ def inspect_published(
 def _input_of(model: Model, target: Target) -> str:
     if model.reads:
         return published_name(MODELS[model.reads], target)
-    return f"({flatten_sql(_SOURCE, model.body)})"
+    return f"({flatten_sql(_SOURCE, model.body, model.kinds)})"

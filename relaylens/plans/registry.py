@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from relaylens.kinds import CONTACT_LIST, PROFILE, ZAP
 from relaylens.models import activity, engagement, follows, staging
 from relaylens.settings import Settings
 from relaylens.sources.flatten import BODY
@@ -14,8 +15,8 @@ class Model:
 
     ``view`` gives its statement from the relation that it reads and the settings; the flat table
     has none. ``reads`` names the upstream model. Without one a model reads the source, because the
-    flat table is filed by ingestion day and lacks old, undated and backfilled rows. ``body`` names
-    the long payload fields that it then needs.
+    flat table is filed by ingestion day and lacks old, undated and backfilled rows. ``body`` and
+    ``kinds`` then say how much of it has to be parsed.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Model:
     view: Callable[[str, Settings], str] | None = None
     reads: str | None = None
     body: tuple[str, ...] = BODY
+    kinds: tuple[int, ...] | None = None
     not_null: tuple[str, ...] = ()
 
     @property
@@ -42,6 +44,7 @@ MODELS = {
             "staging",
             lambda rows, _: staging.latest_profiles_sql(rows),
             body=("content",),
+            kinds=(PROFILE,),
         ),
         Model(
             "latest_contact_lists",
@@ -49,14 +52,14 @@ MODELS = {
             lambda rows, _: staging.latest_contact_lists_sql(rows),
             reads="dedup_events",
         ),
-        Model("zap_events", "staging", staging.zap_events_sql),
+        Model("zap_events", "staging", staging.zap_events_sql, kinds=(ZAP,)),
         Model(
             "follows",
             "marts",
             lambda rows, _: follows.follows_sql(rows),
             reads="latest_contact_lists",
         ),
-        Model("unfollows_daily", "marts", follows.unfollows_daily_sql, body=("tags",)),
+        Model("unfollows_daily", "marts", follows.unfollows_daily_sql, body=("tags",), kinds=(CONTACT_LIST,)),
         Model(
             "user_activity",
             "marts",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relaylens.entities import distinct_events, engagements
-from relaylens.functions.times import utc_day
+from relaylens.entities import LINKS, distinct_events, engagements
+from relaylens.functions.times import elapsed, utc_day
 from relaylens.kinds import ENGAGEMENT_COLUMNS
 from relaylens.operators.sequences import exact_percentiles
 from relaylens.settings import DEFAULTS, Settings
@@ -30,7 +30,7 @@ def id_conflicts(sightings: DataFrame) -> DataFrame:
 
 def orphan_targets(sightings: DataFrame) -> DataFrame:
     """The ids that were engaged with but never sighted, with how often, by how many and when."""
-    events = distinct_events(sightings, ENGAGEMENT_COLUMNS, tags=["e"])
+    events = distinct_events(sightings, ENGAGEMENT_COLUMNS, LINKS)
     wanted = (
         engagements(events)
         .groupBy(F.col("target").alias("target_id"))
@@ -85,10 +85,7 @@ def arrival_lag(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     rows = sightings.where("arrived_at IS NOT NULL").selectExpr(
         "*", f"{utc_day('arrived_at')} AS arrival_date"
     )
-    lag = (
-        "if(created_at <= arrived_at,"
-        " (unix_micros(arrived_at) - unix_micros(created_at)) DIV 1000000, NULL)"
-    )
+    lag = elapsed("created_at", "arrived_at", 1)
     conditions = {
         "row_count": "true",
         "undated_count": "created_at IS NULL",

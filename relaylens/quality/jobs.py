@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relaylens.kinds import ZAP
 from relaylens.quality import audit, collection, payloads
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.tables import read_raw, read_sightings
@@ -54,7 +55,7 @@ def tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zap_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both readings of every receipt's amount, which show where the positional one goes wrong."""
-    return payloads.amount_readings(read_sightings(spark, data_dir, body=["tags"]))
+    return payloads.amount_readings(read_sightings(spark, data_dir, body=["tags"], kinds=[ZAP]))
 
 
 def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

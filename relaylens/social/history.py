@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from relaylens.content.notes import attention
 from relaylens.entities import timeline
-from relaylens.functions.tags import contacts
 from relaylens.functions.times import utc_day
 from relaylens.kinds import CONTACT_LIST
 from relaylens.operators.joins import stack
@@ -19,7 +18,7 @@ def follow_changes(events: DataFrame) -> DataFrame:
     a hundred versions of a list is not shuffled as a hundred rows.
     """
     lists = timeline(events, CONTACT_LIST).selectExpr(
-        "pubkey AS follower", "created_at AS changed_at", f"{contacts('tags', 'pubkey')} AS listed"
+        "pubkey AS follower", "created_at AS changed_at", "links AS listed"
     )
     pairs = with_previous(lists, "follower", "changed_at", "listed", [minute_of("changed_at")])
     return pairs.selectExpr(

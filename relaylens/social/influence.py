@@ -25,7 +25,7 @@ def influence_scores(events: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     The score is the mean over the four measures of x / (x + h), where x is the logarithm of the
     measure and h that of its halfway value. It rises with each measure, no single one can dominate
-    it, and it does not depend on other accounts. ``events`` need e and p tags, payee and msats.
+    it, and it does not depend on other accounts. ``events`` need links, payee and msats.
     """
     engaged = (
         note_engagements(events)

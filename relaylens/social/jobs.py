@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylens.entities import contact_events, contact_lists, distinct_events, follow_edges, with_payment
+from relaylens.entities import LINKS, contact_lists, distinct_events, follow_edges, with_payment
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST, NOTE, REACTION, REPOST
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.social import friendships, history, influence, recommendations, similarity, suggestions
@@ -14,24 +14,29 @@ def _read_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, data_dir, body=["tags"])
 
 
+def _read_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    sightings = read_sightings(spark, data_dir, body=["tags"], kinds=[CONTACT_LIST])
+    return distinct_events(sightings, [CONTACT_LIST], LINKS)
+
+
 def _read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follow_edges(contact_events(_read_tagged(spark, data_dir)))
+    return follow_edges(_read_lists(spark, data_dir))
 
 
 def social_graph_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each account followed each other one."""
-    return history.follow_intervals(contact_events(_read_tagged(spark, data_dir)))
+    return history.follow_intervals(_read_lists(spark, data_dir))
 
 
 def follower_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's daily gains and losses of followers, and where they left it."""
-    return history.follower_growth(contact_events(_read_tagged(spark, data_dir)))
+    return history.follower_growth(_read_lists(spark, data_dir))
 
 
 def follower_engagement_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an author's engagement comes from followers or from strangers."""
     kinds = [NOTE, CONTACT_LIST, REPOST, REACTION]
-    events = distinct_events(_read_tagged(spark, data_dir), kinds, tags=["e", "p"])
+    events = distinct_events(_read_tagged(spark, data_dir), kinds, LINKS)
     return history.engagement_from_followers(materialize(events))
 
 
@@ -55,7 +60,7 @@ def user_influence_score(
 ) -> DataFrame:
     """One number per account for its following, its reception and its income."""
     sightings = with_payment(_read_tagged(spark, data_dir))
-    events = distinct_events(sightings, ACTION_COLUMNS, "payee", "msats", tags=["e", "p"])
+    events = distinct_events(sightings, ACTION_COLUMNS, "payee", "msats", LINKS)
     return influence.influence_scores(materialize(events), settings)
 
 
@@ -81,12 +86,12 @@ def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_follow_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that follow almost the same keys, as the accounts of a farm do."""
-    return similarity.similar_lists(contact_lists(contact_events(_read_tagged(spark, data_dir))))
+    return similarity.similar_lists(contact_lists(_read_lists(spark, data_dir)))
 
 
 def author_recommendations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each account, ten authors that are popular with accounts like it."""
-    events = distinct_events(_read_tagged(spark, data_dir), [NOTE, REPOST, REACTION], tags=["e"])
+    events = distinct_events(_read_tagged(spark, data_dir), [NOTE, REPOST, REACTION], LINKS)
     return recommendations.recommend_authors(materialize(events), settings)

@@ -12,7 +12,7 @@ from relaylens.functions.documents import (
     scalar_text,
     string_field,
 )
-from relaylens.functions.sql import select_from
+from relaylens.functions.sql import one_of, select_from
 from relaylens.functions.tags import TAGS_TYPE, decode_tags
 from relaylens.functions.times import instant
 
@@ -41,8 +41,22 @@ _HEADER = ("id", "kind", "npub", "pubkey", "createdAt", "relayUrl", "sig")
 BODY = ("content", "tags")
 
 
-def flatten_sql(raw: str, body: Collection[str] = BODY) -> str:
+def _may_be_one_of(kinds: Collection[int]) -> str:
+    """False for payloads that plainly open with another kind, which is far cheaper than parsing.
+
+    It recognises only compact JSON in which simple strings precede a numeric kind. All other
+    payloads are left to the parser.
+    """
+    simple_fields = r'(?:"[^"\\]*+":"[^"\\]*+",)*+'
+    wanted = "|".join(f"{kind:d}" for kind in kinds)
+    return rf"""NOT payload RLIKE r'\A\{{{simple_fields}"kind":(?!(?:{wanted}),)\d++,'"""
+
+
+def flatten_sql(raw: str, body: Collection[str] = BODY, kinds: Collection[int] | None = None) -> str:
     """The statement behind :func:`flatten`, over the relation ``raw``."""
+    if kinds is not None:
+        candidates = f"(SELECT * FROM {raw} WHERE {_may_be_one_of(kinds)})"
+        return f"SELECT * FROM ({flatten_sql(candidates, body)}) WHERE {one_of('kind', kinds)}"
     columns = {
         "id": string_field("doc", "id", "payload"),
         "kind": integer("doc.kind"),
@@ -70,14 +84,14 @@ def flatten_sql(raw: str, body: Collection[str] = BODY) -> str:
     """
 
 
-def flatten(raw: DataFrame, body: Collection[str] = BODY) -> DataFrame:
+def flatten(raw: DataFrame, body: Collection[str] = BODY, kinds: Collection[int] | None = None) -> DataFrame:
     """One typed sighting per raw row, from a single parse of its payload.
 
     A field that is missing or cannot be converted is null; no row is lost and none raises.
     ``readable`` is false where the payload is not a JSON object. ``payload_hash`` lets later steps
     choose among tied copies the same way in every run without carrying the payload along.
 
-    ``body`` names which of the two long fields to read. Leaving out those that a job does not use
-    lets the parser skip most of each payload.
+    A job saves most of the parsing by naming what it needs: in ``body`` which of the two long
+    fields, and in ``kinds`` which rows.
     """
-    return select_from(raw, flatten_sql, body)
+    return select_from(raw, flatten_sql, body, kinds)

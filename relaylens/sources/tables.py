@@ -30,10 +30,14 @@ def read_with_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sightings(
-    spark: SparkSession, data_dir: str, table: str = HISTORY, body: Collection[str] = BODY
+    spark: SparkSession,
+    data_dir: str,
+    body: Collection[str] = BODY,
+    kinds: Collection[int] | None = None,
+    table: str = HISTORY,
 ) -> DataFrame:
-    """A raw table as typed sightings. See :func:`flatten` for ``body``."""
-    return flatten(read_raw(spark, data_dir, table), body)
+    """A raw table as typed sightings. See :func:`flatten` for ``body`` and ``kinds``."""
+    return flatten(read_raw(spark, data_dir, table), body, kinds)
 
 
 def stream_raw(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:

@@ -52,6 +52,10 @@ class PartitionedTable:
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return [None if value == _NULL_PARTITION else value for value in values]
 
+    def has_rows(self, partition: object) -> bool:
+        """Whether one of the stored partitions holds any row. The others are not even listed."""
+        return not self.spark.read.schema(self.schema).parquet(self._folder(partition)).isEmpty()
+
     def partitions_of(self, rows: DataFrame) -> set[object]:
         """The partitions that ``rows`` fall in: one value per day or bucket."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
@@ -65,11 +69,9 @@ class PartitionedTable:
         writer = self._writer(rows, convert).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
-    def empty_partition(self, value: object) -> None:
+    def empty_partition(self, partition: object) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
-        folder = f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-        writer = self._no_rows().drop(self.partition_by).write
-        writer.parquet(f"{self.path}/{folder}", mode="overwrite")
+        self._no_rows().drop(self.partition_by).write.parquet(self._folder(partition), mode="overwrite")
 
     def append(self, rows: DataFrame, convert: Conversion = None) -> None:
         """Add ``rows`` and remove nothing."""
@@ -83,6 +85,9 @@ class PartitionedTable:
         )
         return arranged.write.partitionBy(self.partition_by).option("partitionOverwriteMode", "static")
 
+    def _folder(self, partition: object) -> str:
+        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
+
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from relaylens.content.notes import by_note
-from relaylens.functions.sql import one_of, weight_of
+from relaylens.entities import LINKS
+from relaylens.functions.sql import weight_of
 from relaylens.functions.tags import targets
+from relaylens.functions.times import elapsed
 from relaylens.kinds import ENGAGEMENT_COLUMNS
 from relaylens.operators.joins import lookup
 from relaylens.operators.ranking import top_per_key
@@ -40,8 +42,8 @@ class NoteEngagementStream(StreamJob):
         )
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        dated = flatten(raw, body=["tags"]).where("id IS NOT NULL AND created_at IS NOT NULL")
-        return by_note(dated.select("id", "kind", "created_at", "tags")).writeStream.foreachBatch(self.apply)
+        sightings = flatten(raw, ["tags"], ENGAGEMENT_COLUMNS).selectExpr("id", "kind", "created_at", LINKS)
+        return by_note(sightings.dropna(subset=["id", "created_at"])).writeStream.foreachBatch(self.apply)
 
     def apply(self, sighted: DataFrame, batch: int) -> None:
         """File a batch's rows and count the notes that they concern."""
@@ -55,7 +57,7 @@ class NoteEngagementStream(StreamJob):
         )
         counts = (
             lookup(filed.where("NOT is_note"), notes, "note_id", how="inner")
-            .where("created_at >= published_at AND unix_micros(created_at) - unix_micros(published_at) < 86400000000")
+            .where(f"{elapsed('published_at', 'created_at', 3600)} < 24")
             .select("note_id", "published_at", "kind", "id")
             .distinct()
             .groupBy("note_id", "published_at")
@@ -86,8 +88,7 @@ class TrendingNotesStream(StreamJob):
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         points = self.settings.trending_points
         scores = (
-            flatten(raw, body=["tags"])
-            .where(one_of("kind", points))
+            flatten(raw, ["tags"], points)
             .selectExpr("arrived_at", "kind", f"explode({targets('tags')}) AS target_id")
             .groupBy(F.window("arrived_at", "24 hours", "6 hours").start.alias("window_start"), "target_id")
             .agg(F.expr(f"sum({weight_of('kind', points)}) AS engagement_score"))

@@ -22,8 +22,7 @@ class LatestProfilesStream(StreamJob):
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         event = F.struct("created_at", "id", "ingestion_date", "payload_hash", "npub", "pubkey", "content")
         profiles = (
-            flatten(raw, body=["content"])
-            .where(f"kind = {PROFILE}")
+            flatten(raw, ["content"], [PROFILE])
             .groupBy(F.expr(PROFILE_KEY).alias("account"))
             .agg(F.max(event).alias("newest"))
             .select("account", "newest.*")

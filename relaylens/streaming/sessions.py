@@ -12,7 +12,6 @@ from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
 from relaylens.streaming.base import StreamJob, first_occurrences
 from relaylens.streaming.sink import UpsertSink
-from relaylens.storage.scratch import materialize
 
 _ACTION = ["pubkey", "id", "kind", "created_at"]
 _SESSION_SCHEMA = """
@@ -43,10 +42,13 @@ class UserSessionsStream(StreamJob):
 
     def apply(self, actions: DataFrame, batch: int) -> None:
         """Upsert the sessions that a batch's new actions open or change, and delete those absorbed."""
-        spans = materialize(self._spans(actions))
-        stored = self.sessions.read(before=batch).join(spans, "pubkey", "left_semi")
-        pieces = stack(spans.selectExpr("*", "true AS is_new"), stored.selectExpr("*", "false AS is_new"))
-        self.sessions.write(batch, self._merge(pieces))
+        spans = self._spans(actions).persist()
+        try:
+            stored = self.sessions.read(before=batch).join(spans, "pubkey", "left_semi")
+            pieces = stack(stored.selectExpr("*", "false AS is_new"), spans.selectExpr("*", "true AS is_new"))
+            self.sessions.write(batch, self._merge(pieces))
+        finally:
+            spans.unpersist()
 
     def result(self) -> DataFrame:
         return self.sessions.read()

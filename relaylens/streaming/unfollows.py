@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from relaylens.functions.tags import contacts
 from relaylens.kinds import CONTACT_LIST
 from relaylens.models.follows import LIST_SLICINGS
-from relaylens.operators.joins import stack
+from relaylens.operators.joins import lookup, stack
 from relaylens.operators.ranking import latest_per_key
 from relaylens.operators.sequences import with_previous
 from relaylens.sources.flatten import flatten
@@ -32,8 +32,7 @@ class UnfollowsStream(StreamJob):
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         sighted = (
-            flatten(raw, body=["tags"])
-            .where(f"kind = {CONTACT_LIST}")
+            flatten(raw, ["tags"], [CONTACT_LIST])
             .selectExpr("pubkey AS follower", "created_at", "id", f"{contacts('tags', 'pubkey')} AS listed")
             .dropna(subset=_LIST)
         )
@@ -46,9 +45,10 @@ class UnfollowsStream(StreamJob):
         new = self.lists.written_by(batch).selectExpr(*_LIST, "true AS is_new")
 
         # Neighbours are found on the keys alone. Only the lists to compare are then fetched.
-        sequences = stack(new, known.join(new.select("follower").distinct(), "follower", "left_semi"))
+        sequences = stack(new, lookup(known, new.select("follower").distinct(), "follower", how="left_semi"))
+        neighbour = "struct(created_at, id, is_new)"
         pairs = (
-            with_previous(sequences, "follower", "created_at, id", "struct(created_at, id, is_new)", LIST_SLICINGS)
+            with_previous(sequences, "follower", "created_at, id", neighbour, LIST_SLICINGS)
             .where("previous IS NOT NULL AND (is_new OR previous.is_new)")
             .selectExpr(*_LIST, "previous.created_at AS previous_at", "previous.id AS previous_id")
         )

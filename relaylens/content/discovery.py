@@ -8,7 +8,6 @@ from relaylens.entities import LINKS, created_until, distinct_events, follow_edg
 from relaylens.functions.tags import hashtags, targets
 from relaylens.graph.paths import chain_roots
 from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS, NOTE
-from relaylens.operators.joins import lookup
 from relaylens.operators.ranking import top_per_key
 from relaylens.operators.sequences import with_position
 from relaylens.settings import DEFAULTS, Settings

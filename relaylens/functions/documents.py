@@ -17,7 +17,7 @@ _STRICT_OPTIONS = (
 )
 _PATH = re.compile(r"""\$(?:\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\])(.*)""")
 # A JSON string. It may lack its closing quote, so that a cut payload is scanned only once.
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_JSON_STRING = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 

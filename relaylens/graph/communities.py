@@ -32,7 +32,7 @@ def communities(edges: DataFrame, min_gain: float = 0.02, max_levels: int | None
         nodes = _singletons(links)
         for open_links in _sweeps(level):
             nodes = _move(links.where(f"src = dst OR ({open_links})"), nodes, graph["weight"])
-        links, modularity = _contract(links, nodes, graph["weight"])
+        links, modularity = _coarsen(links, nodes, graph["weight"])
         if modularity > best:
             merged = nodes.selectExpr("node AS label", "label AS merged")
             labels = lookup(labels, merged, "label").selectExpr("node", "merged AS label")
@@ -76,7 +76,7 @@ def _move(links: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
     return lookup(moved.drop("degree"), volumes, "label")
 
 
-def _contract(links: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
+def _coarsen(links: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
     """The links between communities, and the modularity of the division."""
     sources = nodes.selectExpr("node AS src", "label AS src_label", "volume")
     destinations = nodes.selectExpr("node AS dst", "label AS dst_label")

@@ -1,3 +1,6 @@
 SELECT field, value, count(*) AS account_count
-FROM (SELECT unnest(['username', 'description']) AS field, unnest([username, description]) AS value FROM latest_profiles)
+FROM (
+    SELECT unnest(['username', 'description']) AS field, unnest([username, description]) AS value
+    FROM latest_profiles
+)
 WHERE value <> '' GROUP BY ALL

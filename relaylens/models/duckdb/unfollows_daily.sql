@@ -1,5 +1,6 @@
 WITH lists AS (
-    SELECT *, lag(p_values) OVER (PARTITION BY npub ORDER BY created_at NULLS FIRST, id NULLS FIRST, p_values) AS earlier
+    SELECT *, lag(p_values) OVER (PARTITION BY npub ORDER BY created_at NULLS FIRST, id NULLS FIRST, p_values)
+              AS earlier
     FROM sightings WHERE kind = 3 AND arrived_at >= DATE '2024-01-27'
 )
 SELECT created_at::DATE AS date, entry AS npub, count(*) AS unfollows,

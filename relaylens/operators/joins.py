@@ -6,6 +6,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaylens.storage.scratch import materialize
+
 _TILE_ROWS = 1000
 
 
@@ -36,11 +38,16 @@ def tiled_join(
 ) -> DataFrame:
     """A many-to-many inner join whose work for a large key is shared by many tasks.
 
-    Both sides carry ``key_size``, the same upper bound on the number of left rows with the key.
-    Those are dealt into tiles of bounded size by a hash of ``spread_by``, and the right rows are
-    sent to each tile. Adaptive execution cannot do this: it sees a join's input, not its output.
+    The left rows of a large key are dealt into tiles of bounded size by a hash of ``spread_by``, and
+    its right rows are sent to each tile. Adaptive execution cannot do this, as it sees only a join's
+    input and not how much larger its output will be. ``left`` is read twice and should be stored.
     """
-    tiles = f"ceil(key_size / {_TILE_ROWS})"
-    dealt = left.selectExpr("* EXCEPT (key_size)", f"pmod(xxhash64({spread_by}), {tiles}) AS _tile")
-    copied = right.selectExpr("* EXCEPT (key_size)", f"explode(sequence(0, {tiles} - 1)) AS _tile")
-    return dealt.join(copied, [key, "_tile"]).where(condition).drop("_tile")
+    large = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")).where("_tiles > 1")
+    if large.isEmpty():
+        return left.join(right, key).where(condition)
+    large, tiles = materialize(large), "coalesce(_tiles, 1)"
+    dealt = lookup(left, large, key).withColumn("_tile", F.expr(f"pmod(xxhash64({spread_by}), {tiles})"))
+    copied = lookup(right, large, key).withColumn("_tile", F.expr(f"explode(sequence(0, {tiles} - 1))"))
+    # A broadcast join would leave all tiles in the few tasks that read the left side.
+    joined = dealt.drop("_tiles").hint("merge").join(copied.drop("_tiles"), [key, "_tile"])
+    return joined.where(condition).drop("_tile")

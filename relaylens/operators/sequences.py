@@ -10,6 +10,8 @@ from relaylens.functions.times import time_slot
 from relaylens.operators.joins import lookup
 from relaylens.storage.scratch import materialize
 
+_RUN_LENGTH = 1000
+
 
 def minute_of(timestamp: str) -> str:
     """The usual way to slice a timeline: fine enough for a bot, and only 1,440 slices a day."""
@@ -87,6 +89,13 @@ def with_position(
     return with_running_total(rows, keys, order, F.lit(1), name)
 
 
+def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:
+    """Each row once for every number from 1 to its column ``last``. Long runs go to many tasks."""
+    runs = rows.selectExpr("*", f"explode(sequence(1, {last}, {_RUN_LENGTH})) AS _from").hint("rebalance")
+    numbers = f"sequence(_from, least(_from + {_RUN_LENGTH - 1}, {last}))"
+    return runs.selectExpr("* EXCEPT (_from)", f"explode({numbers}) AS {name}")
+
+
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], value: str, count: str, percents: Mapping[str, int]
 ) -> DataFrame:

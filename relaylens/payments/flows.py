@@ -46,6 +46,20 @@ def balances(payments: DataFrame) -> DataFrame:
     )
 
 
+def signers(payments: DataFrame) -> DataFrame:
+    """Per key that signs receipts: its payments, how many of them it made itself, and for whom.
+
+    The published models credit a zap to its signer. A signer with many payers is a wallet service,
+    whose activity score and count as a zapper belong to others.
+    """
+    return payments.groupBy(F.col("pubkey").alias("signer")).agg(
+        F.count("*").alias("payment_count"),
+        F.expr("count_if(payer = pubkey) AS own_payments"),
+        F.count_distinct("payer").alias("payers"),
+        F.try_sum("msats").alias("total_msats"),
+    )
+
+
 def amount_quantiles(payments: DataFrame, sketch_size: int = 4000) -> DataFrame:
     """Per day, the number and total of the payments and estimated quantiles of their size.
 

@@ -22,6 +22,11 @@ def zap_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.balances(_read_payments(spark, data_dir))
 
 
+def zap_signers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who signs the receipts, which tells wallet services from people who pay for themselves."""
+    return flows.signers(_read_payments(spark, data_dir))
+
+
 def zap_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the large payment sizes of each day, estimated in bounded memory."""
     return flows.amount_quantiles(_read_payments(spark, data_dir))

@@ -1,5 +1,6 @@
 SELECT *, list_avg([ln(1 + part[1]) / (ln(1 + part[1]) + ln(1 + part[2]))
-                    FOR part IN [[followers, 100], [points_received, 500], [engagers, 100], [received_msats, 10000000]]])
+                    FOR part IN [[followers, 100], [points_received, 500],
+                                 [engagers, 100], [received_msats, 10000000]]])
               AS influence_score
 FROM (
     SELECT pubkey, (SELECT count(*) FROM follow_edges WHERE followee = a.pubkey) AS followers,

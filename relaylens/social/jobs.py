@@ -89,6 +89,11 @@ def similar_follow_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_lists(contact_lists(_read_lists(spark, data_dir)))
 
 
+def follow_list_farms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected account farms: groups with almost the same follows, one row per member."""
+    return similarity.list_farms(contact_lists(_read_lists(spark, data_dir)))
+
+
 def author_recommendations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from relaylens.graph.communities import communities
 from relaylens.graph.numbering import number_by_hash
 from relaylens.operators.joins import lookup, stack
 from relaylens.operators.ranking import top_per_key
-from relaylens.operators.sequences import with_position
+from relaylens.operators.sequences import count_up_to, with_position
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.storage.scratch import materialize
 
@@ -51,11 +51,12 @@ def recommend_authors(
 
     # An account reads the chart of its community and that of everyone. It skips itself and the
     # authors that it knows, so it has to read that much further down.
-    places = (
-        lookup(seen.groupBy("account").count(), members, "account")
-        .selectExpr("account", "count", "explode(array_distinct(array(community, NULL))) AS community")
-        .selectExpr("account", "community", f"explode(sequence(1, count + {limit + 1:d})) AS place")
+    readers = lookup(seen.groupBy("account").count(), members, "account").selectExpr(
+        "account",
+        f"count + {limit + 1:d} AS needed",
+        "explode(array_distinct(array(community, NULL))) AS community",
     )
+    places = count_up_to(readers, "needed", "place")
     offers = (
         stack(lookup(places, _author_charts(telling, members), "community", "place", how="inner"), seen)
         .groupBy("account", "author")

@@ -5,6 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relaylens.graph.components import connected_components
+from relaylens.graph.numbering import number_by_hash
 from relaylens.operators.joins import lookup, stack, tiled_join
 from relaylens.storage.scratch import materialize
 
@@ -14,37 +16,18 @@ _BITMAP_WORDS = 2
 def similar_lists(lists: DataFrame, threshold: float = 0.8, min_followees: int = 10) -> DataFrame:
     """All pairs of accounts whose ``followees`` have a Jaccard similarity of ``threshold`` or more.
 
-    Accounts with identical lists are compared as one and only taken apart in the result. No pair is
-    missed, so a farm of n accounts yields all its n(n - 1)/2 rows; they are written by many tasks.
+    No pair is missed, so a farm of n accounts yields all its n(n - 1)/2 rows, which many tasks
+    share. :func:`list_farms` says the same in n rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    accounts = materialize(
-        lists.where(F.size("followees") >= min_followees).withColumn(
-            "list", F.expr("unhex(sha2(to_json(sort_array(followees)), 256))")
-        )
-    )
-    distinct = materialize(
-        accounts.groupBy("list").agg(F.first("followees").alias("followees"), F.count("*").alias("holders"))
-    )
-    bound = Fraction(str(threshold))
+    accounts, distinct = _group_identical(lists, min_followees)
     matches = stack(
-        _verified(_candidates(distinct, bound), distinct, bound),
+        _matches(distinct, threshold),
         distinct.where("holders > 1").selectExpr(
-            "list", "list AS other", "holders", "size(followees) AS shared", "1D AS similarity"
+            "list", "list AS other", "size(followees) AS shared", "1D AS similarity"
         ),
     )
-    holders = lookup(
-        accounts.select("list", "follower"), distinct.selectExpr("list", "holders AS key_size"), "list"
-    )
-    one_side = matches.join(accounts.selectExpr("list AS other", "follower AS partner"), "other")
-    pairs = tiled_join(
-        holders,
-        one_side.withColumnRenamed("holders", "key_size"),
-        "list",
-        spread_by="follower",
-        condition="list != other OR follower < partner",
-    )
+    partners = matches.join(accounts.selectExpr("list AS other", "follower AS partner"), "other")
+    pairs = tiled_join(accounts, partners, "list", "follower", "list != other OR follower < partner")
     return pairs.selectExpr(
         "least(follower, partner) AS pubkey_a",
         "greatest(follower, partner) AS pubkey_b",
@@ -53,6 +36,29 @@ def similar_lists(lists: DataFrame, threshold: float = 0.8, min_followees: int =
     )
 
 
+def list_farms(lists: DataFrame, threshold: float = 0.8, min_followees: int = 10) -> DataFrame:
+    """Every account that has a similar one, with its farm: all that a chain of such pairs leads to.
+
+    ``farm_id`` is the farm's smallest key and ``farm_size`` its number of accounts.
+    """
+    accounts, distinct = _group_identical(lists, min_followees)
+    repeated = distinct.where("holders > 1").selectExpr("list", "list AS other")
+    linked = materialize(stack(_matches(distinct, threshold).select("list", "other"), repeated))
+    graph = number_by_hash(linked, "list", "other")
+    labels = graph.with_key(connected_components(graph.edges), "node", "list")
+    members = materialize(lookup(accounts, labels, "list", how="inner").selectExpr("follower AS pubkey", "label"))
+    farms = members.groupBy("label").agg(F.min("pubkey").alias("farm_id"), F.count("*").alias("farm_size"))
+    return lookup(members, farms, "label").drop("label")
+
+
+def _group_identical(lists: DataFrame, min_followees: int) -> tuple[DataFrame, DataFrame]:
+    """Each follower with a digest of its ``list``, and each such list once, to be compared as one."""
+    digest = F.expr("unhex(sha2(to_json(sort_array(followees)), 256))")
+    accounts = materialize(lists.where(F.size("followees") >= min_followees).withColumn("list", digest))
+    distinct = accounts.groupBy("list").agg(F.first("followees").alias("followees"), F.count("*").alias("holders"))
+    return accounts.select("list", "follower"), materialize(distinct)
+
+
 def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different lists that can reach the threshold, by prefix filtering.
 
@@ -73,17 +79,17 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("list", "followees", "bigint(size(followees)) AS size", *bitmaps)
         .selectExpr("* EXCEPT (followees)", "explode(followees) AS followee")
     )
-    popularity = entries.groupBy("followee").agg(F.count("*").alias("key_size"))
+    popularity = entries.groupBy("followee").agg(F.count("*").alias("listings"))
     # The window holds one contact list, which came from a single row.
-    rarest_first = Window.partitionBy("list").orderBy("key_size", "followee")
+    rarest_first = Window.partitionBy("list").orderBy("listings", "followee")
     starts = materialize(
         lookup(entries, popularity, "followee")
         .withColumn("remaining", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where(f"remaining * {q} >= size * {p} AND key_size > 1")
+        .where(f"remaining * {q} >= size * {p} AND listings > 1")
     )
     # The smaller list of a pair needs a greater share of its entries in common: its start is shorter.
     smaller = starts.where(f"remaining * {p + q} >= size * {2 * p}").selectExpr(
-        "followee", "key_size", "struct(* EXCEPT (followee, key_size)) AS small"
+        "followee", "struct(* EXCEPT (followee, listings)) AS small"
     )
     differing = " + ".join(f"bit_count(bits{word} ^ small.bits{word})" for word in words)
     feasible = f"""
@@ -95,12 +101,16 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     return met.selectExpr("list", "small.list AS other").distinct()
 
 
-def _verified(candidates: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+def _matches(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of different lists that reach the threshold, with what they share, counted exactly."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    bound = Fraction(threshold).limit_denominator(10_000)
     others = distinct.selectExpr("list AS other", "followees AS other_followees")
     return (
-        lookup(lookup(candidates, distinct, "list"), others, "other")
+        lookup(lookup(_candidates(distinct, bound), distinct, "list"), others, "other")
         .selectExpr("*", "size(array_intersect(followees, other_followees)) AS shared")
         .selectExpr("*", "size(followees) + size(other_followees) - shared AS either")
-        .where(f"shared * {threshold.denominator}L >= either * {threshold.numerator}L")
-        .selectExpr("list", "other", "holders", "shared", "shared / either AS similarity")
+        .where(f"shared * {bound.denominator}L >= either * {bound.numerator}L")
+        .selectExpr("list", "other", "shared", "shared / either AS similarity")
     )

@@ -1,84 +1,95 @@
 """Whom to follow next: the keys that most of an account's followees follow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.graph.numbering import number_in_order
-from relaylens.operators.joins import lookup, stack
+from relaylens.operators.joins import lookup, stack, tiled_join
 from relaylens.operators.ranking import top_per_key
-from relaylens.operators.sequences import with_position
-from relaylens.storage.scratch import materialize, materialize_measuring
+from relaylens.operators.sequences import count_up_to, with_position
+from relaylens.storage.scratch import materialize
 
-_BEST_FIRST = ("-via_count", "candidate")
+# With more hubs than this, hardly two accounts would follow the same ones.
+_MAX_HUBS = 12
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("via_count"), F.asc("candidate")]
 
 
 def suggest_follows(edges: DataFrame, limit: int = 10, hub_degree: int = 200) -> DataFrame:
     """Each account's ``limit`` best candidates by ``via_count``, exactly. ``edges`` should be stored.
 
-    A key with many followers and a long list lies on followers times entries paths. For a *hub*,
-    where both exceed ``hub_degree``, those paths are not listed per account: accounts that follow
-    the same hubs share one count. All other keys lie on at most ``hub_degree`` paths per edge.
+    A key lies on as many paths as it has followers times followees. *Hubs* are the few keys with
+    most paths among those where both numbers exceed ``hub_degree``. Their paths are not listed per
+    account: accounts that follow the same hubs share one count. All other paths are listed.
     """
     graph = number_in_order(edges, "follower", "followee")
     first, second = graph.edges.toDF("account", "via"), graph.edges.toDF("via", "candidate")
-    hubs, found = materialize_measuring(
-        graph.edges.selectExpr("stack(2, src, true, dst, false) AS (via, outgoing)")
-        .groupBy("via")
-        .agg(F.expr("least(count_if(outgoing), count_if(NOT outgoing)) AS degree"))
-        .where(F.col("degree") > hub_degree),
-        hubs=F.count("*"),
-    )
+    hubs = _hubs(graph.edges, hub_degree)
+    paths = tiled_join(first.where(~F.col("via").isin(hubs)), second, "via", spread_by="account")
     # Keys that are followed already join the count with a mark, which saves a join to remove them.
     counts = (
-        stack(
-            first.join(second.join(hubs, "via", "left_anti"), "via"),
-            graph.edges.toDF("account", "candidate"),
-        )
+        stack(paths, graph.edges.toDF("account", "candidate"))
         .groupBy("account", "candidate")
         .agg(F.count("via").alias("via_count"), F.expr("any(via IS NULL) AS followed"))
     )
-    if found["hubs"]:
+    if hubs:
         counts = _add_hub_paths(counts, first, second, hubs, limit)
     allowed = counts.where("NOT followed AND account != candidate")
-    best = top_per_key(allowed, ["account"], list(map(F.expr, _BEST_FIRST)), limit, "suggestion_rank")
+    best = top_per_key(allowed, ["account"], _best_first(), limit, "suggestion_rank")
     named = graph.with_key(graph.with_key(best, "account", "pubkey"), "candidate", "suggested_pubkey")
     return named.select("pubkey", "suggested_pubkey", "via_count", "suggestion_rank")
 
 
+def _hubs(edges: DataFrame, hub_degree: int) -> list[int]:
+    busiest = (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
+        .groupBy("node")
+        .agg(F.expr("count_if(outgoing) AS followees"), F.expr("count_if(NOT outgoing) AS followers"))
+        .where(F.least("followees", "followers") > hub_degree)
+        .orderBy(F.expr("followees * followers").desc(), "node")
+        .limit(_MAX_HUBS)
+    )
+    return [row.node for row in busiest.collect()]
+
+
 def _add_hub_paths(
-    counts: DataFrame, first: DataFrame, second: DataFrame, hubs: DataFrame, limit: int
+    counts: DataFrame, first: DataFrame, second: DataFrame, hubs: list[int], limit: int
 ) -> DataFrame:
     """``counts`` with the paths through hubs, for every candidate that can be among the best.
 
-    A *circle* is a set of hubs. Candidates that an account has anyway look up their count in its
-    circle. Of those that only hubs lead to, it needs just the circle's best: ``limit`` of them, and
-    one more for itself and for each key that it follows.
+    A *circle* is a set of hubs, one bit each. Candidates that an account has anyway look up their
+    count in its circle. Of those that only hubs lead to, it needs just the circle's best: ``limit``
+    of them, and one more for itself and for each key that it follows.
     """
-    hubs_followed = F.sort_array(F.collect_list(F.when(F.col("degree").isNotNull(), F.col("via"))))
+    bit = F.try_element_at(
+        F.map_from_arrays(F.lit(hubs).cast("array<long>"), F.lit([1 << at for at in range(len(hubs))])), "via"
+    )
     members = materialize(
-        first.join(hubs, "via", "left")
-        .groupBy("account")
-        .agg(hubs_followed.alias("hubs"), (F.count("*") + limit + 1).alias("needed"))
-        .where("size(hubs) > 0")
-        .withColumn("circle", F.expr("unhex(sha2(to_json(hubs), 256))"))
+        first.groupBy("account")
+        .agg(F.bit_or(bit).alias("circle"), (F.count("*") + limit + 1).alias("needed"))
+        .where("circle IS NOT NULL")
     )
+    bits = f"explode(transform(sequence(0, {len(hubs) - 1}), at -> circle & (1 << at))) AS bit"
     shared = (
-        members.select("circle", F.explode("hubs").alias("via"))
+        members.select("circle")
         .distinct()
-        .join(second, "via")
+        .selectExpr("circle", bits)
+        .join(second.select(bit.alias("bit"), "candidate"), "bit")
         .groupBy("circle", "candidate")
         .agg(F.count("*").alias("via_count"))
     )
-    ranked = materialize(with_position(shared, ["circle"], list(map(F.expr, _BEST_FIRST)), "place"))
-    places = members.selectExpr("account", "circle", "explode(sequence(1, needed)) AS place")
+    ranked = materialize(with_position(shared, ["circle"], _best_first(), "place"))
     known = lookup(
         counts.join(members.select("account", "circle"), "account", "left"),
         ranked.selectExpr("circle", "candidate", "via_count AS through_hubs"),
         "circle",
         "candidate",
     ).withColumn("via_count", F.expr("via_count + coalesce(through_hubs, 0)"))
+    leading = lookup(count_up_to(members, "needed", "place"), ranked, "circle", "place", how="inner")
     return (
-        stack(known, lookup(places, ranked, "circle", "place", how="inner"))
+        stack(known, leading)
         .groupBy("account", "candidate")
         .agg(F.max("via_count").alias("via_count"), F.expr("any(followed IS TRUE) AS followed"))
     )

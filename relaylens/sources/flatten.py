@@ -47,9 +47,9 @@ def _may_be_one_of(kinds: Collection[int]) -> str:
     It recognises only compact JSON in which simple strings precede a numeric kind. All other
     payloads are left to the parser.
     """
-    simple_fields = r'(?:"[^"\\]*+":"[^"\\]*+",)*+'
+    simple_fields = r'(?:"[^"\\]*":"[^"\\]*",)*+'
     wanted = "|".join(f"{kind:d}" for kind in kinds)
-    return rf"""NOT payload RLIKE r'\A\{{{simple_fields}"kind":(?!(?:{wanted}),)\d++,'"""
+    return rf"""NOT payload RLIKE r'\A\{{{simple_fields}"kind":(?!(?:{wanted}),)\d+,'"""
 
 
 def flatten_sql(raw: str, body: Collection[str] = BODY, kinds: Collection[int] | None = None) -> str:

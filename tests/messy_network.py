@@ -11,10 +11,12 @@ from datetime import UTC, date, datetime, timedelta, timezone
 ACCOUNTS = [f"{number:02x}" for number in range(40)]
 NAMES = ["ana", "ana", "ana", "Ana", "anna", "an", "äna", "an😀", "ana ", "bob", "b0b", " ", "", None, 7, True, ["x"]]
 ABOUTS = ["hi", "hi", "{hi}", "[hi]", "", None, {"long": "text"}]
+HASHTAGS = ["Art", "art", "ÉTÉ", "été", "cats", "", " "]
 TEXTS = ["plain words", "see HTTPS://a.example", "http:/ no link", "😀" * 300, "[1]", "", None, {"a": 1}]
 AMOUNTS = ["1000", "21005", 5000, "50", "+15", "0", "-30050", "1.5", "n/a", " 7", "9" * 20, None, [1]]
 RELAYS = ["wss://a.example", "WSS://A.example//", "wss://b.example/", "wss://c.example", "/", None]
 ODD_TAGS = [None, 5, "e", {"e": "x"}, [], ["e"], ["p"], ["p", None], ["p", ""], ["E", "x"], ["e", ["x"]], [1, True]]
+KINDS = [(1, "Note", ""), (1, "Memo", 'a "b",\r\nc'), (7, None, "NULL"), (None, "None", None), (None, None, None)]
 BROKEN_PAYLOADS = [None, "", "null", "[]", "keepalive", '{"id":"cut', '{"id":"x","kind":1} tail', "{'id':'x'}", "{}"]
 BROKEN_TIMES = [None, "", "soon", 1706600000, "2024-02-30T10:00:00Z", "2024-01-29", "2024-01-29T25:00:00Z"]
 
@@ -58,9 +60,10 @@ class _Generator(random.Random):
             fields = {"name": self.choice(NAMES), "about": self.choice(ABOUTS), "nip05": self.choice([None, "a@b"])}
             content = self.choice([json.dumps(fields)] * 6 + ['{"name":"ana"}'] * 3 + ["{bad", "[]", None])
         elif kind == 1:
-            tags += [["t", self.choice(["Art", "art", "ÉTÉ", "été", "cats", "", " "])] for _ in range(self.randrange(3))]
+            tags += [["t", self.choice(HASHTAGS)] for _ in range(self.randrange(3))]
         elif kind == 3:
-            tags = [["p", key, self.choice(["", "wss://a.example"]), "pal"][: self.randint(2, 4)] for key in self.contacts(owner)]
+            hints = ["", "wss://a.example"]
+            tags = [["p", key, self.choice(hints), "pal"][: self.randint(2, 4)] for key in self.contacts(owner)]
         elif kind == 9735:
             payer = self.randrange(30)
             payee = payer // 5 * 5 + self.randrange(6)
@@ -91,7 +94,8 @@ class _Generator(random.Random):
         for variant in range(self.choice([1, 1, 1, 2])):
             filed = arrived.date() + timedelta(self.choice([0] * 8 + [1, -1]))
             for _ in range(self.choice([1, 1, 2, 3])):
-                payload = json.dumps({**event, "relayUrl": self.choice(RELAYS)}, ensure_ascii=self.chance(0.5))
+                style = {} if self.chance(0.5) else {"ensure_ascii": False, "separators": (",", ":")}
+                payload = json.dumps({**event, "relayUrl": self.choice(RELAYS)}, **style)
                 undated = variant == 0 and self.chance(0.04)
                 yield payload, None if self.chance(0.03) else arrived, None if undated else filed
             arrived += timedelta(days=self.choice([3, 4]))
@@ -114,13 +118,14 @@ def tables(seed, events=1200):
     for row in rows:
         later = row[2] is not None and row[2] > date(2024, 1, 30)
         (delivery if later or generator.chance(0.1) else history).append(row)
+    pick = generator.choice
     verdicts = [
-        (number, generator.choice([*ACCOUNTS, None]), generator.choice([True, False, None]), generator.choice([None, generator.instant()]))
+        (number, pick([*ACCOUNTS, None]), pick([True, False, None]), pick([None, generator.instant()]))
         for number in range(80)
     ]
     return {
         "raw_events": history,
         "raw_delivery": delivery,
-        "event_kinds": [(1, "Note", ""), (1, "Memo", 'a "b",\nc'), (7, None, "NULL"), (None, "None", None), (None, None, None)],
+        "event_kinds": KINDS,
         "account_reviews": verdicts,
     }

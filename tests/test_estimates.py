@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relaylens.activity import active_users
 from relaylens.cli import jobs
 from relaylens.content.virality import heavy_targets
+from relaylens.payments.flows import amount_quantiles
 from relaylens.social.influence import audience_reach
 from tests.helpers import configured, exact
 
@@ -58,6 +59,13 @@ def test_amount_quantiles(spark, data_dir):
             assert sum(msats <= estimate for msats in paid) >= (quantile - 0.005) * len(paid) - 1
 
 
+def test_quantiles_of_very_many_very_large_amounts_were_really_paid(spark):
+    payments = spark.range(200_000).selectExpr("timestamp(NULL) AS created_at", f"{2**60 + 1} + 2 * id AS msats")
+    [day] = amount_quantiles(payments).collect()
+    assert day[:3] == (None, 200_000, None) and all(msats % 2 for msats in day[3:])
+    assert [(msats - 2**60) / 400_000 for msats in day[3:]] == pytest.approx([0.5, 0.9, 0.99], abs=0.005)
+
+
 def assert_heavy(found, counts):
     total = counts.total()
     assert {row.target_id for row in found} >= {target for target in counts if counts[target] * 1000 >= total}

@@ -66,6 +66,11 @@ def test_nearest_source_is_the_smallest_at_the_least_distance(spark):
     assert set(bag(found)) == {(1, 0, 1), (2, 0, 2), (3, 1, 1), (4, 1, 2), (5, 2, 2)}
 
 
+def test_a_search_has_no_limit_on_its_depth(spark):
+    found = nearest_sources(stored(spark, circle(range(20))), spark.range(1).toDF("node"))
+    assert bag(found) == bag((node, node, 0) for node in range(20))
+
+
 def test_chains_end_at_a_root_at_a_missing_parent_or_never(spark):
     deep = [(0, None), *((node, node - 1) for node in range(1, 130))]
     orphans = [(200, 999), (201, 200)]

@@ -145,12 +145,12 @@ def test_forecast_knows_nothing_after_the_first_hour(spark, past_notes):
 
 def test_topics_separate_planted_vocabularies(spark):
     chance, subjects = random.Random(6), ["sea", "код", "食"]
+
+    def text(subject):
+        return "The #tag https://a.example/x " + " ".join(f"{subject}{n}" for n in chance.sample(range(30), 8))
+
     rows = [
-        sighting(
-            f"{subject}{number}",
-            at=january(day),
-            content=" ".join(["The", "#tag", "https://a.example/x", *(f"{subject}{n}" for n in chance.sample(range(30), 8))]),
-        )
+        sighting(f"{subject}{number}", at=january(day), content=text(subject))
         for day, subject in enumerate(subjects, 1)
         for number in range(120)
     ]

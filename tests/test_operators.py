@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from relaylens.operators.joins import lookup, tiled_join
 from relaylens.operators.ranking import top_per_key
-from relaylens.operators.sequences import exact_percentiles, with_position, with_previous, with_running_total
+from relaylens.operators.sequences import (
+    count_up_to,
+    exact_percentiles,
+    with_position,
+    with_previous,
+    with_running_total,
+)
 from tests.helpers import bag, configured, executed_plan
 
 MANY_PARTITIONS = {
@@ -65,6 +71,12 @@ def test_positions_start_at_one_for_every_key(rows):
     assert bag(with_position(rows, ["key"], ["id"], "place")) == bag(plain)
 
 
+def test_counting_up_crosses_runs_without_gaps(spark):
+    lasts = [1, 1000, 1001, 2500]
+    counted = count_up_to(spark.createDataFrame(zip(lasts), "n BIGINT"), "n", "number")
+    assert bag(counted) == bag((last, number) for last in lasts for number in range(1, last + 1))
+
+
 def test_percentiles_are_values_that_occur(spark):
     histogram = spark.createDataFrame(
         [(None, 1, 9), (None, 50, 1), ("b", 1, 1), ("b", 2, 1), ("b", 3, 1)], "key STRING, value INT, n INT"
@@ -93,8 +105,8 @@ def test_lookup_lets_spark_split_a_hot_key_against_fresh_aggregates(spark):
 
 
 def test_tiled_join_equals_a_join_and_shares_out_a_large_key(spark):
-    left = spark.range(8000).selectExpr("'k' AS key", "8000 AS key_size", "id")
-    right = spark.range(3).selectExpr("'k' AS key", "8000 AS key_size", "id AS other")
+    left = spark.range(8000).selectExpr("'k' AS key", "id")
+    right = spark.range(3).selectExpr("'k' AS key", "id AS other")
     joined = tiled_join(left, right, "key", spread_by="id", condition="id != other")
     assert bag(joined) == bag(("k", id, other) for id in range(8000) for other in range(3) if id != other)
     assert largest_task(joined) < 12_000

@@ -86,6 +86,23 @@ def test_only_one_whole_strict_object_has_fields(spark):
     )
 
 
+def test_asking_for_kinds_loses_no_spelling_of_them(spark):
+    payloads = [
+        '{"id":"plain","kind":3,"sig":""}',
+        '{"id":"quoted","kind":"03","sig":""}',
+        '{"id": "spaced", "kind": 3}',
+        '{"meta":{"kind":1,"a":1},"id":"nested","kind":3}',
+        '{"content":"\\",\\"kind\\":1,","id":"decoy","kind":3}',
+        '{"id":"escaped","\\u006bind":3}',
+        '{"id":"other","kind":30,"sig":""}',
+        '{"id":"other","kind":"1","sig":""}',
+        '{"id":"cut","kind":3,"sig',
+        None,
+    ]
+    found = flatten(raw_frame(spark, [(payload, None, None) for payload in payloads]), kinds=[3, 7]).collect()
+    assert {row.id for row in found} == {"plain", "quoted", "spaced", "nested", "decoy", "escaped"}
+
+
 def test_flatten_has_the_declared_schema(spark):
     assert flatten(raw_frame(spark, [])).dtypes == spark.createDataFrame([], SIGHTINGS_SCHEMA).dtypes
 

@@ -125,14 +125,20 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
 
 
 def test_a_late_action_joins_two_sessions_and_an_empty_batch_changes_nothing(spark, tmp_path):
-    batches = [[sighting("a", at=january(5, 10)), sighting("b", at=january(5, 11))], [sighting("c", at=january(5, 10, 30))], []]
-    assert run(spark, tmp_path, streaming.UserSessionsStream, batches) == bag([("ann", january(5, 10), january(5, 11), 3, 6)])
+    start, end = january(5, 10), january(5, 11)
+    batches = [[sighting("a", at=start), sighting("b", at=end)], [sighting("c", at=january(5, 10, 30))], []]
+    assert run(spark, tmp_path, streaming.UserSessionsStream, batches) == bag([("ann", start, end, 3, 6)])
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_the_sink_reads_the_same_across_snapshots_replays_and_unfinished_writes(spark, tmp_path, keys):
     sink = UpsertSink(spark, str(tmp_path), "key STRING, value INT", keys, snapshot_every=2)
-    changes = [[("a", 0, False), (None, 0, False)], [("a", 1, False), ("b", 1, False)], [("b", 2, bool(keys))], [(None, 3, False)]]
+    changes = [
+        [("a", 0, False), (None, 0, False)],
+        [("a", 1, False), ("b", 1, False)],
+        [("b", 2, bool(keys))],
+        [(None, 3, False)],
+    ]
     stored = []
     for batch, rows in enumerate(changes):
         before = bag(stored)

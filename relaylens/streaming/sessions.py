@@ -10,6 +10,7 @@ from relaylens.kinds import ACTION_COLUMNS
 from relaylens.operators.joins import stack
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
+from relaylens.storage.scratch import materialize
 from relaylens.streaming.base import StreamJob, first_occurrences
 from relaylens.streaming.sink import UpsertSink
 
@@ -42,13 +43,11 @@ class UserSessionsStream(StreamJob):
 
     def apply(self, actions: DataFrame, batch: int) -> None:
         """Upsert the sessions that a batch's new actions open or change, and delete those absorbed."""
-        spans = self._spans(actions).persist()
-        try:
-            stored = self.sessions.read(before=batch).join(spans, "pubkey", "left_semi")
-            pieces = stack(stored.selectExpr("*", "false AS is_new"), spans.selectExpr("*", "true AS is_new"))
-            self.sessions.write(batch, self._merge(pieces))
-        finally:
-            spans.unpersist()
+        # The spans are read twice. Were they only cached, both reads could run the stateful step.
+        spans = materialize(self._spans(actions))
+        stored = self.sessions.read(before=batch).join(spans, "pubkey", "left_semi")
+        pieces = stack(stored.selectExpr("*", "false AS is_new"), spans.selectExpr("*", "true AS is_new"))
+        self.sessions.write(batch, self._merge(pieces))
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -1,7 +1,7 @@
 """What the sightings are about: events, actions, engagements, payments, profiles and follows.
 
-:func:`distinct_events` removes the copies. The other functions take its result, so a job that
-needs several entities can parse and deduplicate once, store the events and derive all from those.
+:func:`distinct_events` removes the copies. Functions with an ``events`` argument take its result, so
+a job that needs several entities can parse and deduplicate once, store that and derive all from it.
 """
 
 from collections.abc import Collection

@@ -25,7 +25,8 @@ def _with_patterns(names: DataFrame) -> DataFrame:
     """One row per ``pattern`` of each username: its lower case with one wildcard in it.
 
     The wildcard stands in for a character or between two. Two names share a pattern exactly if they
-    are equal or one edit apart. Patterns travel as SHA-256 digests, so long names cost no more.
+    are equal or one edit apart. Patterns travel as SHA-256 digests, so a name's share of the shuffle
+    grows with its length; only the time to hash it grows with the square.
     """
     pattern = (
         "concat(gap DIV 2, ':', substr(lowered, 1, int(gap DIV 2)),"

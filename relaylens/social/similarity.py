@@ -1,6 +1,15 @@
-"""Accounts with nearly the same contact list, found by an exact set-similarity join."""
+"""Accounts with nearly the same contact list, found without comparing all pairs.
 
+Identical lists are grouped and compared as one. With every list sorted rarest followee first, two
+similar lists must share a followee near their starts (prefix filtering; Xiao and others, 2008), so
+only those meet. That finds all pairs, but fails for lists that hold nothing but popular keys: a
+whole crowd would meet. Such lists meet in MinHash bands instead, which miss a pair right at the
+threshold once in 500 times and more similar ones hardly ever. Every pair is then counted exactly.
+"""
+
+from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,18 +19,36 @@ from relaylens.graph.numbering import number_by_hash
 from relaylens.operators.joins import lookup, stack, tiled_join
 from relaylens.storage.scratch import materialize
 
-_BITMAP_WORDS = 2
+_BITMAPS = ("low_bits", "high_bits")
+_BAND_HASHES = 6
+_MISS_RATE = 0.002
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """When lists are alike: at a Jaccard similarity of ``threshold``, given ``min_followees`` each.
+
+    A key on more than ``crowd`` lists is popular. A very high value makes the search exact.
+    """
+
+    threshold: float = 0.8
+    min_followees: int = 10
+    crowd: int = 2000
 
+    def __post_init__(self) -> None:
+        if not 0.5 <= self.threshold <= 1:
+            raise ValueError(f"threshold must lie between 0.5 and 1, not {self.threshold}")
 
-def similar_lists(lists: DataFrame, threshold: float = 0.8, min_followees: int = 10) -> DataFrame:
-    """All pairs of accounts whose ``followees`` have a Jaccard similarity of ``threshold`` or more.
 
-    No pair is missed, so a farm of n accounts yields all its n(n - 1)/2 rows, which many tasks
-    share. :func:`list_farms` says the same in n rows.
+def similar_lists(lists: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The pairs of accounts whose ``followees`` are alike, with what they share.
+
+    A farm of n accounts has n(n - 1)/2 such pairs, which many tasks write together.
+    :func:`list_farms` says the same in n rows.
     """
-    accounts, distinct = _group_identical(lists, min_followees)
+    accounts, distinct = _group_identical(lists, likeness.min_followees)
     matches = stack(
-        _matches(distinct, threshold),
+        _matches(distinct, likeness),
         distinct.where("holders > 1").selectExpr(
             "list", "list AS other", "size(followees) AS shared", "1D AS similarity"
         ),
@@ -36,14 +63,14 @@ def similar_lists(lists: DataFrame, threshold: float = 0.8, min_followees: int =
     )
 
 
-def list_farms(lists: DataFrame, threshold: float = 0.8, min_followees: int = 10) -> DataFrame:
+def list_farms(lists: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Every account that has a similar one, with its farm: all that a chain of such pairs leads to.
 
     ``farm_id`` is the farm's smallest key and ``farm_size`` its number of accounts.
     """
-    accounts, distinct = _group_identical(lists, min_followees)
+    accounts, distinct = _group_identical(lists, likeness.min_followees)
     repeated = distinct.where("holders > 1").selectExpr("list", "list AS other")
-    linked = materialize(stack(_matches(distinct, threshold).select("list", "other"), repeated))
+    linked = materialize(stack(_matches(distinct, likeness).select("list", "other"), repeated))
     graph = number_by_hash(linked, "list", "other")
     labels = graph.with_key(connected_components(graph.edges), "node", "list")
     members = materialize(lookup(accounts, labels, "list", how="inner").selectExpr("follower AS pubkey", "label"))
@@ -59,56 +86,75 @@ def _group_identical(lists: DataFrame, min_followees: int) -> tuple[DataFrame, D
     return accounts.select("list", "follower"), materialize(distinct)
 
 
-def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different lists that can reach the threshold, by prefix filtering.
+def _with_bitmaps(distinct: DataFrame) -> DataFrame:
+    """Each list with its ``size`` and parity bitmaps.
 
-    With all lists sorted rarest followee first, two similar lists must share a followee near their
-    starts (Xiao and others, 2008). Popular followees sort last and never become join keys. Pairs
-    that meet are dropped at once if their sizes, positions or parity bitmaps rule them out: every
-    bit in which the bitmaps differ stands for a followee that only one list has.
+    Every followee flips one bit. So each bit in which two lists differ stands for a followee that
+    only one of them has, and most unlike pairs can be ruled out without looking at the lists.
     """
-    p, q = threshold.numerator, threshold.denominator
-    words = range(_BITMAP_WORDS)
     bitmaps = (
-        f"aggregate(hashes, 0L, (bits, hash) -> bits ^ if(pmod(hash >> 6, {_BITMAP_WORDS}) = {word},"
-        f" shiftleft(1L, hash & 63), 0L)) AS bits{word}"
-        for word in words
+        f"aggregate(hashes, 0L, (bits, hash) -> bits ^ if(pmod(hash >> 6, {len(_BITMAPS)}) = {word},"
+        f" shiftleft(1L, hash & 63), 0L)) AS {name}"
+        for word, name in enumerate(_BITMAPS)
     )
-    entries = (
-        distinct.selectExpr("*", "transform(followees, followee -> hash(followee)) AS hashes")
-        .selectExpr("list", "followees", "bigint(size(followees)) AS size", *bitmaps)
-        .selectExpr("* EXCEPT (followees)", "explode(followees) AS followee")
+    hashed = distinct.selectExpr("*", "transform(followees, followee -> hash(followee)) AS hashes")
+    return hashed.selectExpr("*", "bigint(size(followees)) AS size", *bitmaps)
+
+
+def _minhash_buckets(lists: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each list in enough MinHash bands that a pair at the threshold is rarely in none together."""
+    bands = next(n for n in count(1) if (1 - float(threshold) ** _BAND_HASHES) ** n <= _MISS_RATE)
+    minima = ", ".join(
+        f"array_min(transform(hashes, hash -> xxhash64(band, {row}, hash)))" for row in range(_BAND_HASHES)
     )
+    buckets = f"transform(sequence(1, {bands}), band -> xxhash64({minima}))"
+    return lists.selectExpr("list", "size", *_BITMAPS, "size AS remaining", f"explode({buckets}) AS bucket")
+
+
+def _buckets(distinct: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """The stored buckets in which each list meets others, with the entries ``remaining`` from there."""
+    lists = _with_bitmaps(distinct)
+    entries = lists.selectExpr("list", "size", *_BITMAPS, "explode(followees) AS followee")
     popularity = entries.groupBy("followee").agg(F.count("*").alias("listings"))
     # The window holds one contact list, which came from a single row.
     rarest_first = Window.partitionBy("list").orderBy("listings", "followee")
     starts = materialize(
         lookup(entries, popularity, "followee")
         .withColumn("remaining", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where(f"remaining * {q} >= size * {p} AND listings > 1")
+        .where(f"remaining * {threshold.denominator} >= size * {threshold.numerator} AND listings > 1")
+        .selectExpr("* EXCEPT (followee)", "xxhash64(followee) AS bucket")
     )
+    crowded = starts.where(F.col("listings") > crowd)
+    if crowded.isEmpty():
+        return starts
+    banded = _minhash_buckets(lists.join(crowded, "list", "left_semi"), threshold)
+    return materialize(stack(starts.where(F.col("listings") <= crowd), banded))
+
+
+def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a bucket, unless their sizes, positions or bitmaps rule them out."""
+    p, q = threshold.numerator, threshold.denominator
     # The smaller list of a pair needs a greater share of its entries in common: its start is shorter.
-    smaller = starts.where(f"remaining * {p + q} >= size * {2 * p}").selectExpr(
-        "followee", "struct(* EXCEPT (followee, listings)) AS small"
+    smaller = buckets.where(f"remaining * {p + q} >= size * {2 * p}").selectExpr(
+        "bucket", *(f"{name} AS other_{name}" for name in ("list", "size", "remaining", *_BITMAPS))
     )
-    differing = " + ".join(f"bit_count(bits{word} ^ small.bits{word})" for word in words)
+    differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAPS)
     feasible = f"""
-        (small.size < size OR small.size = size AND small.list < list)
-        AND least(remaining, small.remaining) * {p + q} >= (size + small.size) * {p}
-        AND ({differing}) * {p + q}L <= (size + small.size) * {q - p}
+        (other_size < size OR other_size = size AND other_list < list)
+        AND least(remaining, other_remaining) * {p + q} >= (size + other_size) * {p}
+        AND ({differing}) * {p + q}L <= (size + other_size) * {q - p}
     """
-    met = tiled_join(starts, smaller, "followee", spread_by="list", condition=feasible)
-    return met.selectExpr("list", "small.list AS other").distinct()
+    met = tiled_join(buckets, smaller, "bucket", spread_by="list", condition=feasible)
+    return met.selectExpr("list", "other_list AS other").distinct()
 
 
-def _matches(distinct: DataFrame, threshold: float) -> DataFrame:
+def _matches(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of different lists that reach the threshold, with what they share, counted exactly."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    bound = Fraction(threshold).limit_denominator(10_000)
+    bound = Fraction(likeness.threshold).limit_denominator(10_000)
+    candidates = _candidates(_buckets(distinct, bound, likeness.crowd), bound)
     others = distinct.selectExpr("list AS other", "followees AS other_followees")
     return (
-        lookup(lookup(_candidates(distinct, bound), distinct, "list"), others, "other")
+        lookup(lookup(candidates, distinct, "list"), others, "other")
         .selectExpr("*", "size(array_intersect(followees, other_followees)) AS shared")
         .selectExpr("*", "size(followees) + size(other_followees) - shared AS either")
         .where(f"shared * {bound.denominator}L >= either * {bound.numerator}L")

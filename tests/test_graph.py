@@ -12,7 +12,7 @@ from relaylens.graph.components import connected_components, strong_components
 from relaylens.graph.paths import chain_roots, nearest_sources
 from relaylens.social.friendships import friend_communities
 from relaylens.social.influence import follow_pagerank
-from relaylens.social.similarity import similar_lists
+from relaylens.social.similarity import Likeness, similar_lists
 from relaylens.social.suggestions import suggest_follows
 from relaylens.storage.scratch import materialize
 from tests.helpers import bag, configured
@@ -131,8 +131,8 @@ def test_suggestions_are_exact_whichever_keys_count_as_hubs(spark, hub_degree):
     assert bag(suggest_follows(follow_graph(spark, edges), hub_degree=hub_degree)) == bag(expected)
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_no_similar_pair_is_missed(spark, threshold):
+def similar_pairs(spark, likeness):
+    """The pairs that are found among variants of a few lists, and those that brute force finds."""
     chance = random.Random(5)
     templates = [chance.sample(range(400), size) for size in (9, 10, 12, 15, 20, 45, 300)]
     lists = {
@@ -143,7 +143,20 @@ def test_no_similar_pair_is_missed(spark, threshold):
     expected = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(lists.items(), 2)
-        if min(len(one), len(other)) >= 10 and len(one & other) / len(one | other) >= threshold
+        if min(len(one), len(other)) >= 10 and len(one & other) / len(one | other) >= likeness.threshold
     ]
     frame = spark.createDataFrame([(key, list(keys)) for key, keys in lists.items()], ["follower", "followees"])
-    assert expected and bag(similar_lists(frame, threshold)) == bag(expected)
+    return bag(similar_lists(frame, likeness)), bag(expected)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_no_similar_pair_is_missed(spark, threshold):
+    found, expected = similar_pairs(spark, Likeness(threshold))
+    assert expected and found == expected
+
+
+@pytest.mark.parametrize("crowd", [0, 60])
+def test_lists_of_popular_keys_lose_hardly_a_pair_and_no_identical_one(spark, crowd):
+    found, expected = similar_pairs(spark, Likeness(crowd=crowd))
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+    assert all(similarity < 1 for *_, similarity in expected - found)

@@ -47,10 +47,16 @@ def _setting(text: str) -> tuple[str, object]:
     if name not in names:
         raise argparse.ArgumentTypeError(f"unknown setting {name!r}; choose from {', '.join(names)}")
     default = getattr(DEFAULTS, name)
-    if isinstance(default, Mapping):
-        pairs = (pair.split(":") for pair in value.split(","))
-        return name, {**default, **{int(kind): int(weight) for kind, weight in pairs}}
-    return name, type(default)(value)
+    try:
+        if isinstance(default, Mapping):
+            pairs = (pair.split(":") for pair in value.split(","))
+            parsed = {**default, **{int(kind): int(weight) for kind, weight in pairs}}
+        else:
+            parsed = type(default)(value)
+        Settings(**{name: parsed})
+    except (ValueError, ArithmeticError) as error:
+        raise argparse.ArgumentTypeError(f"{value!r} is no valid {name}: {error}") from error
+    return name, parsed
 
 
 def _settings_for(function: Callable[..., object], settings: Settings) -> dict[str, Settings]:

@@ -8,13 +8,13 @@ from relaylens.operators.joins import lookup, stack
 from relaylens.storage.scratch import materialize, materialize_measuring
 
 
-def communities(edges: DataFrame, min_gain: float = 0.02, max_levels: int | None = None) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.05, max_levels: int | None = None) -> DataFrame:
     """A community ``label`` for each ``node`` of undirected edges, given as one (src, dst) each.
 
     Nodes move to the neighbouring community that raises modularity most. Then each community
-    becomes a node of a smaller graph and the same is done there, until a level adds less than
-    ``min_gain`` to the modularity or ``max_levels`` are done. Nothing is random, and labels only
-    travel along edges, so no community spans two components.
+    becomes a node of a smaller graph and the same is done there, until no further merging could add
+    more than ``tolerance`` to the modularity, a level adds nothing, or ``max_levels`` are done.
+    Nothing is random, and labels only travel along edges, so no community spans two components.
     """
     ends = both_ways(edges)
     degrees = ends.groupBy("src").agg(F.count("*").alias("degree"))
@@ -32,11 +32,12 @@ def communities(edges: DataFrame, min_gain: float = 0.02, max_levels: int | None
         nodes = _singletons(links)
         for open_links in _sweeps(level):
             nodes = _move(links.where(f"src = dst OR ({open_links})"), nodes, graph["weight"])
-        links, modularity = _coarsen(links, nodes, graph["weight"])
-        if modularity > best:
-            merged = nodes.selectExpr("node AS label", "label AS merged")
-            labels = lookup(labels, merged, "label").selectExpr("node", "merged AS label")
-        if modularity - best <= min_gain:
+        links, modularity, headroom = _coarsen(links, nodes, graph["weight"])
+        if modularity <= best:
+            break
+        merged = nodes.selectExpr("node AS label", "label AS merged")
+        labels = lookup(labels, merged, "label").selectExpr("node", "merged AS label")
+        if headroom <= tolerance:
             break
         level, best = level + 1, modularity
     return labels
@@ -76,17 +77,18 @@ def _move(links: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
     return lookup(moved.drop("degree"), volumes, "label")
 
 
-def _coarsen(links: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[DataFrame, float]:
-    """The links between communities, and the modularity of the division."""
+def _coarsen(links: DataFrame, nodes: DataFrame, total_weight: int) -> tuple[DataFrame, float, float]:
+    """The links between communities, their modularity, and the most that merging them could add."""
+    # Exact sums, so that the decision to go on does not depend on the order of the rows.
+    surplus = f"CAST(weight AS DECIMAL(18, 0)) * {total_weight:d} - CAST(degree AS DECIMAL(18, 0)) * dst_degree"
     sources = nodes.selectExpr("node AS src", "label AS src_label", "volume")
-    destinations = nodes.selectExpr("node AS dst", "label AS dst_label")
+    destinations = nodes.selectExpr("node AS dst", "label AS dst_label", "volume AS dst_volume")
     between, sums = materialize_measuring(
         lookup(lookup(links, sources, "src"), destinations, "dst")
-        .groupBy("src_label", "dst_label", "volume")
+        .groupBy("src_label", "dst_label", "volume", "dst_volume")
         .agg(F.sum("weight"))
-        .toDF("src", "dst", "degree", "weight"),
-        # Exact sums, so that the decision to go on does not depend on the order of the rows.
-        inside=F.expr("sum(if(src = dst, weight, 0))"),
-        expected=F.expr("sum(if(src = dst, CAST(degree AS DECIMAL(18, 0)) * degree, 0))"),
+        .toDF("src", "dst", "degree", "dst_degree", "weight"),
+        inside=F.expr(f"sum(if(src = dst, {surplus}, 0))"),
+        across=F.expr(f"sum(if(src = dst, 0, greatest({surplus}, 0)))"),
     )
-    return between, sums["inside"] / total_weight - int(sums["expected"]) / total_weight**2
+    return between, int(sums["inside"]) / total_weight**2, int(sums["across"]) / total_weight**2

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.functions.sql import identifier, literal
 from relaylens.sources.seeds import read_seed
+from relaylens.storage.files import Folder
 from relaylens.storage.scratch import materialize
 
 PRODUCTION = "prod"
@@ -37,7 +38,7 @@ class Target:
 
     def create_schema(self, spark: SparkSession, schema: str) -> None:
         """Add ``schema`` to the catalog unless it is there."""
-        folder = literal(f"{self.location}/{schema}")
+        folder = literal(Folder(spark, f"{self.location}/{schema}").uri())
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} LOCATION {folder}")
 
     def table_path(self, schema: str, table: str) -> str:
@@ -54,7 +55,7 @@ def register_table(
             raise ValueError(f"{name} exists and is not an external table; it is left as it is")
         spark.sql(f"DROP TABLE {name}")
     layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {literal(path)}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {literal(Folder(spark, path).uri())}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
 

@@ -13,6 +13,7 @@ from relaylens.functions.zaps import request_fields
 from relaylens.kinds import ZAP
 from relaylens.operators.joins import lookup
 from relaylens.sources.flatten import flatten
+from relaylens.storage.files import PARQUET_OPTIONS
 from relaylens.storage.scratch import materialize
 
 # Why a row is rejected; the first condition that holds gives the reason.
@@ -43,7 +44,7 @@ def validate(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     judged = with_rejection_reason(raw).selectExpr(
         "*", "if(reason IS NULL, 'accepted', 'quarantined') AS verdict"
     )
-    judged.write.partitionBy("verdict").parquet(folder)
+    judged.write.options(**PARQUET_OPTIONS).partitionBy("verdict").parquet(folder)
     stored = raw.sparkSession.read.schema(judged.schema).parquet(folder)
     return (
         stored.where("verdict = 'accepted'").drop("verdict", "reason"),

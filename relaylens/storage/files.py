@@ -1,16 +1,23 @@
-"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+"""How files are written, and the few operations on them that DataFrames lack."""
 
 from pyspark.sql import SparkSession
 
+# Most stored bytes are hex digits. Zstandard's fastest level halves them in the time Snappy takes.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder on any file system that Spark can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full path. The catalog would take a relative one to lie in its own folders."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._files.exists(self._path)

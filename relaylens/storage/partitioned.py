@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.storage.files import Folder
+from relaylens.storage.files import PARQUET_OPTIONS, Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -83,7 +83,7 @@ class PartitionedTable:
         arranged = (convert(spread) if convert else spread).sortWithinPartitions(
             self.partition_by, self.cluster_by
         )
-        return arranged.write.partitionBy(self.partition_by).option("partitionOverwriteMode", "static")
+        return arranged.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS, partitionOverwriteMode="static")
 
     def _folder(self, partition: object) -> str:
         return f"{self.path}/{self.partition_by}={_NULL_PARTITION if partition is None else partition}"

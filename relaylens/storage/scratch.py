@@ -12,6 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from relaylens.storage.files import PARQUET_OPTIONS
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single machine gets a default."""
@@ -34,7 +36,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

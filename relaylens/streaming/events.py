@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from relaylens.loads.flat import flat_table
 from relaylens.sources.flatten import FLAT_COLUMNS, flatten
+from relaylens.storage.files import PARQUET_OPTIONS
 from relaylens.streaming.base import StreamJob, first_occurrences
 
 
@@ -22,7 +23,7 @@ class FlatEventsStream(StreamJob):
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         sink = self.rows(raw).writeStream.format("parquet").partitionBy("ingestion_date")
-        return sink.option("path", f"{self.folder}/events")
+        return sink.options(**PARQUET_OPTIONS, path=f"{self.folder}/events")
 
     def result(self) -> DataFrame:
         return flat_table(self.spark, f"{self.folder}/events").read().select(*self.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaylens.operators.ranking import latest_per_key
-from relaylens.storage.files import Folder
+from relaylens.storage.files import PARQUET_OPTIONS, Folder
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class UpsertSink:
 
     def _store(self, part: str, batch: int, rows: DataFrame) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(part, batch), mode="overwrite")
+        writer.options(**PARQUET_OPTIONS).parquet(self._folder(part, batch), mode="overwrite")
 
     def _finished(self, part: str, before: int | None) -> Iterator[int]:
         """The batches whose ``part`` is completely written, newest first."""

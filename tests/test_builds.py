@@ -1,6 +1,7 @@
 """Publishing to the catalog, seeds, settings and the command line."""
 
 import json
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -127,13 +128,30 @@ def test_run_command_applies_settings(command, tmp_path):
 
 
 def test_build_command_exits_with_the_verdict_of_the_tests(command, tmp_path):
-    target = f"--location {tmp_path}/tables --schema verdicts --select user_activity"
+    folder = os.path.relpath(tmp_path)
+    target = f"--location {folder}/tables --schema verdicts --select user_activity +dedup_events"
     for row, status in [(sighting("a"), 0), (sighting("a", at=None), 1)]:
         write_tables(tmp_path, raw_events=[row])
-        assert command(f"build --source {tmp_path}/raw_events.parquet {target}") == status
+        assert command(f"build --source {folder}/raw_events.parquet {target}") == status
         assert command(f"test {target}") == status
 
 
+@pytest.mark.parametrize("change", ["speed=1", "points_per_sat=abc", "zap_amount_by=luck", "action_weights=5:1"])
+def test_a_bad_setting_is_a_usage_error(command, change):
+    with pytest.raises(SystemExit, match="2"):
+        command(f"run top_notes --data anywhere --set {change}")
+
+
+def test_seed_and_stream_commands(spark, command, tmp_path, capsys):
+    (tmp_path / "relays.csv").write_text("relay\nwss://a.example\n")
+    seed = ["seed", str(tmp_path / "relays.csv"), "--table", "relays", "--columns", "relay STRING"]
+    assert cli.main([*seed, "--location", str(tmp_path / "tables")]) == 0
+    assert spark.table("raw.relays").count() == 1
+    raw_frame(spark, [sighting("streamed")]).write.parquet(str(tmp_path / "landing"))
+    assert command(f"stream flat_events --source {tmp_path}/landing --folder {tmp_path}/job") == 0
+    assert "streamed" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("load", cli.LOADS)
 def test_load_commands_write_their_table(command, messy_dir, tmp_path, load):
     assert command(f"load {load} --source {messy_dir}/raw_delivery.parquet --table {tmp_path}/table") == 0

@@ -1,4 +1,6 @@
-"""Every batch job that SQL can state returns what DuckDB does."""
+"""Every batch job that SQL can state returns what DuckDB does, in the columns that are documented."""
+
+from pathlib import Path
 
 import pytest
 
@@ -8,15 +10,22 @@ from tests.helpers import assert_matches_duckdb
 
 JOBS = jobs()
 STATEMENTS = statements()
+CATALOGUE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+
+
+def run_documented(spark, name, data_dir):
+    result = JOBS[name](spark, data_dir)
+    assert f"| `{name}` | {JOBS[name].__doc__} | {', '.join(result.columns)} |" in CATALOGUE
+    return result
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
 def test_job_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_duckdb(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+    assert_matches_duckdb(run_documented(spark, name, data_dir), data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
 def test_sketches_and_models_of_nothing_are_empty(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    assert run_documented(spark, name, empty_dir).collect() == []

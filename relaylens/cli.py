@@ -126,7 +126,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     stream = STREAMS[args.stream]
     job = stream(spark, args.folder, **_settings_for(stream, settings))
     raw = stream_raw(spark, args.source, maxBytesPerTrigger=args.batch_bytes)
-    job.start(raw, args.every).awaitTermination()
+    job.start(raw, args.every, args.partitions).awaitTermination()
     job.result().show()
     return 0
 
@@ -188,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True, help="the folder in which raw files land")
     option("--folder", required=True, help="the folder of the job's tables and checkpoint")
     option("--every", help='an interval such as "1 minute"; without it the job ends once caught up')
+    option("--partitions", type=int, help="the parts of the state, fixed at the first start")
     option("--batch-bytes", type=int, default=2**36, help="the most input that one batch takes")
     return parser
 

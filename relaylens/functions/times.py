@@ -4,12 +4,18 @@ from datetime import date
 
 # Date, T or a space, time and an optional fraction. The calendar has no year 0.
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_LAST_INSTANT = "TIMESTAMP '9999-12-31 23:59:59.999999Z'"
 
 
 def instant(text: str) -> str:
-    """An ISO timestamp that ends in Z, an offset or nothing (UTC). Other text gives null."""
+    """An ISO timestamp that ends in Z, an offset or nothing (UTC). Other text gives null.
+
+    So does an offset that leads out of the years 1 to 9999, which Python's dates cannot leave.
+    """
+    in_calendar = f"try_cast({text} AS TIMESTAMP) BETWEEN {midnight(date.min)} AND {_LAST_INSTANT}"
     return (
-        rf"try_cast(CASE WHEN {text} RLIKE r'{_LOCAL_TIME}(Z|[+-]\d\d:\d\d)\z' THEN {text}"
+        rf"try_cast(CASE WHEN {text} RLIKE r'{_LOCAL_TIME}Z\z' THEN {text}"
+        rf" WHEN {text} RLIKE r'{_LOCAL_TIME}[+-]\d\d:\d\d\z' AND {in_calendar} THEN {text}"
         rf" WHEN {text} RLIKE r'{_LOCAL_TIME}\z' THEN concat({text}, 'Z') END AS TIMESTAMP)"
     )
 

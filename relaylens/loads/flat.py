@@ -58,7 +58,7 @@ def full_refresh(table: PartitionedTable, raw: DataFrame, settings: Settings = D
 def newest_day(table: PartitionedTable) -> date | None:
     """The last ingestion day that has rows, found from the folder names without a table scan."""
     days = sorted((date.fromisoformat(day) for day in table.stored_partitions() if day), reverse=True)
-    return next(filter(table.has_rows, days), None)
+    return next((day for day in days if not table.read([day]).isEmpty()), None)
 
 
 def load_incremental(

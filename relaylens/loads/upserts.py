@@ -28,7 +28,7 @@ _EDGE_SCHEMA = """
     follower STRING, followee STRING, source_event_id STRING, created_at TIMESTAMP,
     ingested_on DATE, copy_hash BIGINT, bucket INT
 """
-_LEDGER_SCHEMA = "id STRING, kind BIGINT, pubkey STRING, activity_date DATE, activity_month DATE"
+_LEDGER_SCHEMA = "id STRING, kind BIGINT, pubkey STRING, activity_date DATE"
 
 
 def merge_events(table: PartitionedTable, sightings: DataFrame) -> None:
@@ -141,7 +141,7 @@ def activity_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def activity_ledger(spark: SparkSession, path: str) -> PartitionedTable:
     """The actions that an activity table has counted, by which re-sent ones are recognised."""
-    return PartitionedTable(spark, path, _LEDGER_SCHEMA, "activity_month", "activity_date")
+    return PartitionedTable(spark, path, _LEDGER_SCHEMA, "activity_date", "pubkey")
 
 
 def merge_activity(
@@ -160,20 +160,14 @@ def merge_activity(
         .selectExpr("id", "kind", "pubkey", f"{utc_day('created_at')} AS activity_date")
         .dropna()
         .distinct()
-        .withColumn("activity_month", F.trunc("activity_date", "month"))
     )
     days = table.partitions_of(delivered)
     if not days:
         return
-
-    def counted() -> DataFrame:
-        months = {day.replace(day=1) for day in days}
-        return ledger.read(months).where(one_of("activity_date", days))
-
-    ledger.append(delivered.join(counted(), delivered.columns, "left_anti"))
+    ledger.append(delivered.join(ledger.read(days), delivered.columns, "left_anti"))
     counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in ACTION_COLUMNS.items())
     table.replace_partitions(
-        counted()
+        ledger.read(days)
         .groupBy("pubkey", "activity_date")
         .agg(*counts)
         .withColumn("activity_score", F.expr(weighted_sum(ACTION_COLUMNS, settings.action_weights)))

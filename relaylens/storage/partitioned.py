@@ -35,15 +35,14 @@ class PartitionedTable:
         Folder(self.spark, self.path).create()
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The stored rows, or those of some ``partitions``. A missing table has none."""
-        if not Folder(self.spark, self.path).exists():
-            return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        """The stored rows, none if the table is missing. Given ``partitions``, no other is even listed."""
         if partitions is None:
-            return rows
-        column = F.col(self.partition_by)
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+            folders = [self.path] if Folder(self.spark, self.path).exists() else []
+        else:
+            folders = sorted(set(map(self._folder, partitions)) & set(map(self._folder, self.stored_partitions())))
+        if not folders:
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def stored_partitions(self) -> list[str | None]:
         """The partition values as text, from the folder names alone."""
@@ -52,10 +51,6 @@ class PartitionedTable:
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return [None if value == _NULL_PARTITION else value for value in values]
 
-    def has_rows(self, partition: object) -> bool:
-        """Whether one of the stored partitions holds any row. The others are not even listed."""
-        return not self.spark.read.schema(self.schema).parquet(self._folder(partition)).isEmpty()
-
     def partitions_of(self, rows: DataFrame) -> set[object]:
         """The partitions that ``rows`` fall in: one value per day or bucket."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder for output and checkpoint, and the way they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +19,19 @@ _STATE_STORE = {
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only until then."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
+def _while_starting(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so ``options`` are set only until then."""
+    before = {key: spark.conf.get(key, None) for key in options}
     try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -38,11 +41,18 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the stream ``raw`` at an interval such as "1 minute", or else up to its end."""
+    def start(self, raw: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process the stream ``raw`` at an interval such as "1 minute", or else up to its end.
+
+        ``partitions`` replaces the session's number of shuffle partitions. State is split that way
+        for good at the first start, and each part costs a commit per batch: about one per core is best.
+        """
+        options = {key: raw.sparkSession.conf.get(key, None) or value for key, value in _STATE_STORE.items()}
+        if partitions:
+            options["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(raw).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_store_defaults(raw.sparkSession):
+        with _while_starting(raw.sparkSession, options):
             return writer.trigger(**trigger).start()
 
     @abstractmethod

@@ -1,6 +1,6 @@
 """What the loads write, what they leave alone, and how they recover."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -140,6 +140,15 @@ def test_activity_counts_an_action_once_and_rewrites_only_its_days(spark, tmp_pa
     assert files(table, "2024-01-06") == untouched
 
 
+def test_activity_at_the_ends_of_the_calendar_is_stored_like_any_other(spark, tmp_path):
+    table = upserts.activity_table(spark, str(tmp_path / "days"))
+    ledger = upserts.activity_ledger(spark, str(tmp_path / "ledger"))
+    instants = [datetime.min, datetime(1582, 10, 10), datetime.max]
+    for _ in range(2):
+        upserts.merge_activity(table, ledger, sightings_frame(spark, [sighting("a", at=at) for at in instants]))
+    assert bag(table.read().select("activity_date", "notes_published")) == bag((at.date(), 1) for at in instants)
+
+
 def test_the_stored_table_can_stand_in_for_flattened_rows(spark, table):
     raw = raw_frame(spark, DELIVERY)
     flat.load_incremental(table, raw)

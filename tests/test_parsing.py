@@ -120,6 +120,9 @@ def test_instants_need_a_full_possible_date_and_time(spark):
         "2024-01-30T00:30:00+05:30",
         "1969-12-31T23:59:59.5-01:00",
         "0001-01-01T00:00:00Z",
+        "0001-01-01T00:30:00+01:00",
+        "9999-12-31T23:30:00-01:00",
+        "9999-12-31T23:30:00+01:00",
         "0000-01-01T00:00:00Z",
         "2023-02-29T00:00:00Z",
         "2024-01-30T24:00:01Z",

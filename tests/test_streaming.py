@@ -32,7 +32,7 @@ def run(spark, folder, job_type, batches=BATCHES):
 
     def catch_up(started_type):
         source = stream_raw(spark, str(folder / "landing"), maxFilesPerTrigger=1)
-        started_type(spark, str(folder / "job")).start(source).awaitTermination()
+        started_type(spark, str(folder / "job")).start(source, partitions=2).awaitTermination()
 
     (folder / "landing").mkdir()
     for number, rows in enumerate(batches):
@@ -44,6 +44,7 @@ def run(spark, folder, job_type, batches=BATCHES):
                 catch_up(Failing)
     catch_up(job_type)
     catch_up(job_type)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
     return bag(job_type(spark, str(folder / "job")).result())
 
 
@@ -51,6 +52,13 @@ def test_flat_events_hold_every_row_once(spark, tmp_path):
     assert run(spark, tmp_path, streaming.FlatEventsStream) == bag(plain.fields(row, FLAT_COLUMNS) for row in PARSED)
 
 
+def test_files_of_an_uncommitted_batch_are_not_read(spark, tmp_path):
+    committed = run(spark, tmp_path, streaming.FlatEventsStream, [[sighting("a")]])
+    [written] = tmp_path.glob("job/events/*/*.parquet")
+    written.with_name("part-of-a-lost-task.parquet").write_bytes(written.read_bytes())
+    assert bag(streaming.FlatEventsStream(spark, str(tmp_path / "job")).result()) == committed
+
+
 def test_dedup_passes_one_real_row_per_id(spark, tmp_path):
     found = run(spark, tmp_path, streaming.DedupEventsStream)
     assert sorted(row[0] for row in found.elements()) == sorted({row.id for row in PARSED} - {None})

@@ -30,6 +30,7 @@ class _Journal:
     """Marker files that tell from which day each load started, and whether it finished."""
 
     def __init__(self, table: PartitionedTable) -> None:
+        table.create()
         self._folder = Folder(table.spark, f"{table.path}/_loads")
         names = self._folder.names()
         self._load = f"{sum(name.endswith('.done') for name in names):08d}"
@@ -52,7 +53,10 @@ def flat_table(spark: SparkSession, path: str) -> PartitionedTable:
 def full_refresh(table: PartitionedTable, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Replace the whole table with the raw rows of the last ``settings.full_refresh_days`` days."""
     since = settings.days_ago(settings.full_refresh_days)
+    journal = _Journal(table)
+    journal.begin(since)
     table.replace_all(raw.where(F.col("ingestion_date") >= since), flatten)
+    journal.finish()
 
 
 def newest_day(table: PartitionedTable) -> date | None:

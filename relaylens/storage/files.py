@@ -22,10 +22,6 @@ class Folder:
         """Whether there is anything at this path."""
         return self._files.exists(self._path)
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._files.mkdirs(self._path)
-
     def holds(self, name: str) -> bool:
         """Whether the relative path ``name`` exists in the folder."""
         return self._files.exists(self._new_path(self._path, name))

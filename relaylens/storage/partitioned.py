@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from relaylens.storage.files import PARQUET_OPTIONS, Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TABLE_MARK = "_relaylens_table"
 
 type Conversion = Callable[[DataFrame], DataFrame] | None
 
@@ -18,7 +19,9 @@ class PartitionedTable:
     """Plain Parquet that any engine can read, for one writer at a time.
 
     Spark stages the output of every write and publishes it only once all tasks have succeeded, so
-    a lost executor or a failed job leaves no half-written files in the table.
+    a lost executor or a failed job leaves no half-written files in the table. The folder is marked
+    as a table before its first write. One that holds other data, such as a source that was named by
+    mistake, is never written to.
 
     A write shuffles the rows to their partitions. A step that makes rows larger can be passed as
     ``convert``, and then runs after that shuffle.
@@ -32,7 +35,12 @@ class PartitionedTable:
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
-        Folder(self.spark, self.path).create()
+        folder = Folder(self.spark, self.path)
+        if folder.holds(_TABLE_MARK):
+            return
+        if any(not name.startswith(("_", ".")) for name in folder.names()):
+            raise ValueError(f"{self.path} holds other data and is left as it is; name a new folder")
+        folder.mark(_TABLE_MARK)
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The stored rows, none if the table is missing. Given ``partitions``, no other is even listed."""
@@ -56,8 +64,14 @@ class PartitionedTable:
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
     def replace_all(self, rows: DataFrame, convert: Conversion = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._writer(rows, convert).parquet(self.path, mode="overwrite")
+        """Make ``rows`` the whole table. The old rows stay readable until the new ones are written."""
+        outdated = set(self.stored_partitions())
+        if outdated:
+            outdated -= self.partitions_of(rows.select(F.col(self.partition_by).cast("string")))
+        self.replace_partitions(rows, convert)
+        if outdated:
+            for partition in self.partitions_of(self.read(outdated)):
+                self.empty_partition(partition)
 
     def replace_partitions(self, rows: DataFrame, convert: Conversion = None) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others unwritten."""
@@ -66,6 +80,7 @@ class PartitionedTable:
 
     def empty_partition(self, partition: object) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
+        self.create()
         self._no_rows().drop(self.partition_by).write.parquet(self._folder(partition), mode="overwrite")
 
     def append(self, rows: DataFrame, convert: Conversion = None) -> None:
@@ -73,12 +88,13 @@ class PartitionedTable:
         self._writer(rows, convert).parquet(self.path, mode="append")
 
     def _writer(self, rows: DataFrame, convert: Conversion) -> DataFrameWriter:
+        self.create()
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         spread = rows.hint("rebalance", self.partition_by)
         arranged = (convert(spread) if convert else spread).sortWithinPartitions(
             self.partition_by, self.cluster_by
         )
-        return arranged.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS, partitionOverwriteMode="static")
+        return arranged.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
 
     def _folder(self, partition: object) -> str:
         return f"{self.path}/{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
@@ -99,6 +115,7 @@ class BucketedTable(PartitionedTable):
         The first call records the number of buckets. Another number later would look for keys in
         the wrong place, and is refused.
         """
+        self.create()
         folder, marker = Folder(self.spark, self.path), f"_buckets-{self.buckets}"
         recorded = [name for name in folder.names() if name.startswith("_buckets-")]
         if recorded not in ([], [marker]):

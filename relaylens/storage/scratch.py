@@ -41,7 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also return aggregate ``measures`` of the stored rows."""
+    """Like :func:`materialize`, and also return aggregate ``measures`` of the stored rows.
+
+    An ``Observation`` would spare the second job, but in Spark 4.1 it leaves the session
+    unserializable, after which MLlib models that keep a training summary fail.
+    """
     stored = materialize(rows)
     [values] = stored.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
     return stored, values.asDict()

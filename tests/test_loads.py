@@ -34,7 +34,8 @@ def test_full_refresh_replaces_everything_and_clusters_by_kind(spark, table):
     rows = [sighting(str(kind), kind, filed=25) for kind in (7, 0, 3, 1)] + [sighting("x", filed=24)]
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         flat.full_refresh(table, raw_frame(spark, rows), Settings(full_refresh_days=5))
-    [written] = files(table)
+    [written] = [file for file in files(table) if pq.read_metadata(file).num_rows]
+    assert ids(table) == "0137"
     assert pq.ParquetFile(written).read()["kind"].to_pylist() == [0, 1, 3, 7]
 
 
@@ -84,6 +85,24 @@ def test_a_stopped_load_is_completed_by_the_next(spark, table, failing, meanwhil
     assert ids(table) == "abcfgh"
 
 
+def test_a_failed_refresh_leaves_the_old_rows(spark, table):
+    flat.full_refresh(table, raw_frame(spark, HISTORY))
+    with pytest.raises(Exception, match="stopped"):
+        flat.full_refresh(FailingInATask(**vars(table)), raw_frame(spark, DELIVERY))
+    assert ids(table) == "abc"
+    flat.full_refresh(table, raw_frame(spark, []))
+    assert ids(table) == ""
+
+
+@pytest.mark.parametrize("load", [flat.full_refresh, flat.load_incremental, flat.backfill])
+def test_a_folder_of_other_data_is_left_alone(spark, table, load):
+    raw_frame(spark, HISTORY).write.partitionBy("ingestion_date").parquet(table.path)
+    before = sorted(Path(table.path).rglob("*"))
+    with pytest.raises(ValueError, match="holds other data"):
+        load(table, raw_frame(spark, DELIVERY))
+    assert sorted(Path(table.path).rglob("*")) == before
+
+
 def test_backfill_repairs_missing_short_and_withdrawn_days_only(spark, table):
     flat.load_incremental(table, raw_frame(spark, [*HISTORY, sighting("w", filed=15)]))
     sound_day = files(table, "2024-01-20")

@@ -1,6 +1,6 @@
 """Usernames that are one edit away from a far more followed account's."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylens.entities import follow_edges, profiles
@@ -22,20 +22,33 @@ def followed_profiles(events: DataFrame) -> DataFrame:
 
 
 def _with_patterns(names: DataFrame) -> DataFrame:
-    """One row per ``pattern`` of each username: its lower case with one wildcard in it.
+    """One row per ``pattern`` of each distinct ``name``: its lower case with one wildcard in it.
 
     The wildcard stands in for a character or between two. Two names share a pattern exactly if they
-    are equal or one edit apart. Patterns travel as SHA-256 digests, so a name's share of the shuffle
-    grows with its length; only the time to hash it grows with the square.
+    are equal or one edit apart. A pattern travels as a 128-bit hash, the XOR of one hash per
+    character and position. Positions count from the start before the wildcard and from the end after
+    it, so running XORs give all patterns of a name in time that grows only with its length.
     """
-    pattern = (
-        "concat(gap DIV 2, ':', substr(lowered, 1, int(gap DIV 2)),"
-        " substr(lowered, int((gap + 1) DIV 2) + 1))"
+    # The empty last character makes room for a wildcard at the end.
+    letters = (
+        names.selectExpr("* EXCEPT (username)", "regexp_extract_all(lower(username), '(?s).', 0) AS letters")
+        .withColumn("length", F.size("letters"))
+        .selectExpr("* EXCEPT (letters)", "posexplode(array_append(letters, '')) AS (at, letter)")
     )
-    return (
-        names.selectExpr("*", "lower(username) AS lowered")
-        .selectExpr("*", "explode(sequence(0, 2 * length(lowered))) AS gap")
-        .selectExpr("* EXCEPT (username, lowered, gap)", f"unhex(sha2({pattern}, 256)) AS pattern")
+    in_order = Window.partitionBy("name").orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    replacing, inserting = [], []
+    for seed in (1, 2):
+        from_start = F.xxhash64(F.lit(seed), "letter", "at")
+        from_end = F.xxhash64(F.lit(-seed), "letter", F.col("length") - F.col("at"))
+        before = F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start)
+        after = F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far))
+        replacing.append(before.bitwiseXOR(after))
+        inserting.append(before.bitwiseXOR(after).bitwiseXOR(from_end))
+    patterns = F.array(F.array(*inserting), F.when(F.col("letter") != "", F.array(*replacing)))
+    return letters.withColumn("patterns", patterns).selectExpr(
+        "* EXCEPT (length, at, letter, patterns)", "explode(array_compact(patterns)) AS pattern"
     )
 
 
@@ -52,18 +65,15 @@ def lookalike_usernames(accounts: DataFrame, factor: int = 10) -> DataFrame:
         )
     )
     most_followed = list(map(F.expr, _MOST_FOLLOWED))
-    holders = named.where("followers > 0").selectExpr(
-        "name", "username", "struct(name, pubkey, followers) AS original"
-    )
-    offered = _with_patterns(first_per_key(holders, ["name"], most_followed).drop("name"))
+    holders = named.selectExpr("name", "username", "struct(name, pubkey, followers) AS original")
+    patterns = _with_patterns(first_per_key(holders, ["name"], most_followed))
     leaders = (
-        top_per_key(offered, ["pattern"], most_followed, 2, "place")
+        top_per_key(patterns.where("original.followers > 0"), ["pattern"], most_followed, 2, "place")
         .groupBy("pattern")
         .agg(F.collect_list("original").alias("leaders"))
     )
-    sought = _with_patterns(named.select("name", "username").distinct())
     rivals = (
-        lookup(sought, leaders, "pattern", how="inner")
+        lookup(patterns.drop("original"), leaders, "pattern", how="inner")
         .selectExpr("name", "explode(leaders) AS original")
         .where("original.name != name")
     )

@@ -42,14 +42,15 @@ BODY = ("content", "tags")
 
 
 def _may_be_one_of(kinds: Collection[int]) -> str:
-    """False for payloads that plainly open with another kind, which is far cheaper than parsing.
+    """False for payloads that plainly are of another kind, which is far cheaper to see than to parse.
 
-    It recognises only compact JSON in which simple strings precede a numeric kind. All other
-    payloads are left to the parser.
+    In valid JSON the text ``,"kind":7,`` is always a field, and it is the payload's own if no inner
+    object has opened before it. Payloads that spell their kind otherwise are left to the parser.
     """
-    simple_fields = r'(?:"[^"\\]*":"[^"\\]*",)*+'
-    wanted = "|".join(f"{kind:d}" for kind in kinds)
-    return rf"""NOT payload RLIKE r'\A\{{{simple_fields}"kind":(?!(?:{wanted}),)\d+,'"""
+    field, wanted = ',"kind":', "|".join(f"{kind:d}" for kind in kinds)
+    other_kind = rf"substr(payload, instr(payload, '{field}'), 16) RLIKE r'\A{field}(?!(?:{wanted}),)\d+,'"
+    maybe_nested = f"contains(substr(substring_index(payload, '{field}', 1), 2), '{{')"
+    return f"(NOT {other_kind} OR {maybe_nested})"
 
 
 def flatten_sql(raw: str, body: Collection[str] = BODY, kinds: Collection[int] | None = None) -> str:

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.sql.ui.explainMode": "simple",
             # Far from UTC and off the full hour, so that any use of local time shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.variant.allowDuplicateKeys": "false",

@@ -92,6 +92,8 @@ def test_asking_for_kinds_loses_no_spelling_of_them(spark):
         '{"id":"quoted","kind":"03","sig":""}',
         '{"id": "spaced", "kind": 3}',
         '{"meta":{"kind":1,"a":1},"id":"nested","kind":3}',
+        '{"meta":{"a":1,"kind":1,"b":1},"id":"inner","kind":3}',
+        '{"kind":3,"id":"first","meta":[{"a":1,"kind":1,"b":1}]}',
         '{"content":"\\",\\"kind\\":1,","id":"decoy","kind":3}',
         '{"id":"escaped","\\u006bind":3}',
         '{"id":"other","kind":30,"sig":""}',
@@ -100,7 +102,7 @@ def test_asking_for_kinds_loses_no_spelling_of_them(spark):
         None,
     ]
     found = flatten(raw_frame(spark, [(payload, None, None) for payload in payloads]), kinds=[3, 7]).collect()
-    assert {row.id for row in found} == {"plain", "quoted", "spaced", "nested", "decoy", "escaped"}
+    assert {row.id for row in found} == {"plain", "quoted", "spaced", "nested", "inner", "first", "decoy", "escaped"}
 
 
 def test_flatten_has_the_declared_schema(spark):

@@ -10,6 +10,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relaylens.kinds import CONTACT_LIST, PROFILE
 from relaylens.loads import flat, upserts
 from relaylens.plans import build
 from relaylens.plans.targets import Target, load_seed
@@ -41,6 +42,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _boolean(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError("expected true or false")
+    return text.lower() == "true"
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, value = _assignment(text)
     names = [field.name for field in dataclasses.fields(Settings) if field.name != "today"]
@@ -51,6 +58,8 @@ def _setting(text: str) -> tuple[str, object]:
         if isinstance(default, Mapping):
             pairs = (pair.split(":") for pair in value.split(","))
             parsed = {**default, **{int(kind): int(weight) for kind, weight in pairs}}
+        elif isinstance(default, bool):
+            parsed = _boolean(value)
         else:
             parsed = type(default)(value)
         Settings(**{name: parsed})
@@ -78,7 +87,9 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> i
 
 
 def _build(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
-    build.publish(spark, args.source, _target(args), settings, args.select, args.full_refresh, args.strategy)
+    build.publish(
+        spark, args.source, _target(args), settings, args.select, args.full_refresh, args.strategy, args.as_tables
+    )
     return _test(spark, args, settings)
 
 
@@ -111,10 +122,10 @@ def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
             upserts.merge_events(table, flatten(raw))
         case "profiles":
             profiles = upserts.profile_table(spark, args.table, args.buckets)
-            upserts.merge_profiles(profiles, flatten(raw, body=["content"]))
+            upserts.merge_profiles(profiles, flatten(raw, ["content"], [PROFILE]))
         case "follows":
             follows = upserts.follow_table(spark, args.table, args.buckets)
-            upserts.merge_follows(follows, flatten(raw, body=["tags"]))
+            upserts.merge_follows(follows, flatten(raw, ["tags"], [CONTACT_LIST]))
         case "activity":
             activity = upserts.activity_table(spark, f"{args.table}/days")
             ledger = upserts.activity_ledger(spark, f"{args.table}/ledger")
@@ -169,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True, help="the raw event table")
     option("--full-refresh", action="store_true", help="rebuild the flat table")
     option("--strategy", type=flat.Strategy, choices=list(flat.Strategy), default="replace_days")
+    option("--as-tables", nargs="+", default=(), metavar="MODEL", help="store these models instead of making views")
 
     command("test", _test, selection, "run the data tests of published models")
 

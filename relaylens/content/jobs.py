@@ -1,40 +1,47 @@
 """Notes and their reception in the source tables in ``data_dir``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylens.content import discovery, forecast, performance, topics, virality
-from relaylens.kinds import NOTE
+from relaylens.content import deletions, discovery, forecast, performance, topics, virality
+from relaylens.kinds import DELETION, ENGAGEMENT_COLUMNS, NOTE
 from relaylens.settings import DEFAULTS, Settings
+from relaylens.sources.flatten import BODY
 from relaylens.sources.tables import read_sightings
 
 
+def _read_engaging(spark: SparkSession, data_dir: str, body: Collection[str] = ("tags",)) -> DataFrame:
+    return read_sightings(spark, data_dir, body, kinds=ENGAGEMENT_COLUMNS)
+
+
 def content_engagement_90d(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A quarter's engagement per note, free of copies, with payments weighed lightly."""
-    return performance.lasting_engagement(read_sightings(spark, data_dir, body=["tags"]), settings)
+    return performance.lasting_engagement(_read_engaging(spark, data_dir), settings)
 
 
 def top_authors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All authors, ranked by the points that their notes earned."""
-    return performance.author_ranking(read_sightings(spark, data_dir, body=["tags"]), settings)
+    return performance.author_ranking(_read_engaging(spark, data_dir), settings)
 
 
 def content_type_performance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether replies, hashtags and links go with more engagement or less."""
-    return performance.performance_by_type(read_sightings(spark, data_dir), settings)
+    return performance.performance_by_type(_read_engaging(spark, data_dir, BODY), settings)
 
 
 def engagement_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly each note took off, and how high its busiest hour went."""
-    return virality.engagement_velocity(read_sightings(spark, data_dir, body=["tags"]))
+    return virality.engagement_velocity(_read_engaging(spark, data_dir))
 
 
 def heavy_targets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a thousandth or more of all e tags name, found with a sketch."""
-    return virality.heavy_targets(read_sightings(spark, data_dir, body=["tags"]))
+    return virality.heavy_targets(_read_engaging(spark, data_dir))
 
 
 def hashtag_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,13 +59,18 @@ def home_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return discovery.home_feeds(read_sightings(spark, data_dir, body=["tags"]), settings)
 
 
+def deleted_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes that their authors have withdrawn, to be kept out of charts and feeds."""
+    return deletions.deleted_notes(read_sightings(spark, data_dir, body=["tags"], kinds=[NOTE, DELETION]))
+
+
 def viral_note_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each new note, the engagement that the rest of its first day should bring."""
-    return forecast.forecast_first_day(read_sightings(spark, data_dir), settings)
+    return forecast.forecast_first_day(_read_engaging(spark, data_dir, BODY), settings)
 
 
 def note_topics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What the network writes about from day to day, by topics learned from the text."""
-    return topics.topic_trends(read_sightings(spark, data_dir), settings)
+    return topics.topic_trends(_read_engaging(spark, data_dir, BODY), settings)

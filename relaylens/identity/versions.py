@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from relaylens.entities import distinct_events, timeline
 from relaylens.functions.profiles import profile_fields
 from relaylens.kinds import PROFILE
-from relaylens.operators.sequences import minute_of, with_position, with_previous
+from relaylens.operators.sequences import by_minute_and_day, with_position, with_previous
 
 
 def profile_versions(sightings: DataFrame) -> DataFrame:
@@ -14,18 +14,19 @@ def profile_versions(sightings: DataFrame) -> DataFrame:
     An event that repeats the fields of the one before it opens no version.
     """
     events = distinct_events(sightings, [PROFILE], f"{profile_fields('content')} AS profile")
-    by_minute = [minute_of("created_at")]
+    in_order = timeline(events, PROFILE)
     openings = (
-        with_previous(timeline(events, PROFILE), "pubkey", "created_at", "profile", by_minute)
+        with_previous(in_order, "pubkey", "created_at", "profile", by_minute_and_day("created_at"))
         .where("NOT profile <=> previous")
         .drop("previous")
     )
-    numbered = with_position(openings, ["pubkey"], ["created_at"], "version")
-    return with_previous(numbered, "pubkey", "created_at DESC", "created_at", by_minute).selectExpr(
+    versions = with_position(openings, ["pubkey"], ["created_at"], "version")
+    ends = versions.selectExpr("pubkey", "version - 1 AS version", "created_at AS valid_to")
+    return versions.join(ends, ["pubkey", "version"], "left").selectExpr(
         "pubkey",
         "int(version) AS version_number",
         "id AS event_id",
         "created_at AS valid_from",
-        "previous AS valid_to",
+        "valid_to",
         "profile.*",
     )

@@ -3,6 +3,7 @@
 PROFILE = 0
 NOTE = 1
 CONTACT_LIST = 3
+DELETION = 5
 REPOST = 6
 REACTION = 7
 ZAP = 9735

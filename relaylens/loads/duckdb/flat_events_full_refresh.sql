@@ -1,2 +1 @@
-SELECT id, kind, npub, created_at, content, relay_url, sig, tags, raw_payload, ingestion_date
-FROM sightings WHERE ingestion_date >= DATE '2023-11-01'
+SELECT * FROM flat_events

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from relaylens.functions.sql import one_of, select_from, weighted_sum
-from relaylens.functions.times import midnight, utc_day
+from relaylens.functions.times import utc_day
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST, NOTE, PROFILE, REACTION, REPOST, ZAP
+from relaylens.models.staging import arrivals_sql
 from relaylens.settings import DEFAULTS, Settings
 
 # The network statistics per kind: the column that counts sightings, and the one that counts users.
@@ -25,11 +26,6 @@ NETWORK_USERS = {
 }
 
 
-def arrived_recently(settings: Settings) -> str:
-    """The condition that a sighting arrived within the lookback."""
-    return f"arrived_at >= {midnight(settings.days_ago(settings.lookback_days))}"
-
-
 def user_activity_sql(sightings: str, settings: Settings) -> str:
     """The statement behind :func:`user_activity`."""
     counts = ", ".join(
@@ -39,8 +35,8 @@ def user_activity_sql(sightings: str, settings: Settings) -> str:
     return f"""
         WITH acted AS (
             SELECT coalesce(npub, pubkey) AS npub, {utc_day("created_at")} AS activity_date, kind
-            FROM {sightings}
-            WHERE {arrived_recently(settings)} AND {one_of("kind", ACTION_COLUMNS)}
+            FROM {arrivals_sql(sightings, settings, settings.lookback_days)}
+            WHERE {one_of("kind", ACTION_COLUMNS)}
         )
         SELECT *, {weighted_sum(ACTION_COLUMNS, settings.action_weights)} AS activity_score
         FROM (SELECT npub, activity_date, {counts} FROM acted GROUP BY npub, activity_date)
@@ -83,7 +79,7 @@ def network_totals_sql(participants: str) -> str:
 
 def network_daily_sql(sightings: str, settings: Settings) -> str:
     """The statement behind :func:`network_daily`."""
-    recent = f"(SELECT * FROM {sightings} WHERE {arrived_recently(settings)})"
+    recent = arrivals_sql(sightings, settings, settings.lookback_days)
     return network_totals_sql(f"({participants_sql(recent)})")
 
 

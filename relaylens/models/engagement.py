@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from relaylens.functions.sql import literal, one_of, select_from, weighted_sum
 from relaylens.functions.tags import targets
-from relaylens.functions.times import midnight, utc_day
+from relaylens.functions.times import utc_day
 from relaylens.functions.zaps import zap_msats
 from relaylens.kinds import ENGAGEMENT_COLUMNS, NOTE, REACTION, REPOST, ZAP
+from relaylens.models.staging import arrivals_sql
 from relaylens.settings import DEFAULTS, Settings
 
 # The column that counts the distinct npubs behind each kind of engagement.
@@ -29,7 +30,7 @@ def _engaged_notes_sql(sightings: str, settings: Settings, days: int, kinds: Col
     its audience. The join is null-safe so that adaptive execution can split a note with very many
     copies (see :func:`relaylens.operators.joins.lookup`); targets are never null.
     """
-    recent = f"arrived_at >= {midnight(settings.days_ago(days))}"
+    recent = arrivals_sql(sightings, settings, days)
     counts = ", ".join(
         f"sum(if(kind = {kind}, mentions, 0)) AS {ENGAGEMENT_COLUMNS[kind]},"
         f" count(npub) FILTER (WHERE kind = {kind}) AS {_ENGAGERS[kind]}"
@@ -39,7 +40,7 @@ def _engaged_notes_sql(sightings: str, settings: Settings, days: int, kinds: Col
         WITH engaging AS (
             SELECT kind, npub, tags,
                    if(kind = {ZAP}, {zap_msats("tags", settings.zap_amount_by)}, NULL) AS msats
-            FROM {sightings} WHERE {recent} AND {one_of("kind", kinds)}
+            FROM {recent} WHERE {one_of("kind", kinds)}
         ), per_engager AS (
             SELECT target, kind, npub, count(*) AS mentions, try_sum(coalesce(msats, 0)) AS msats
             FROM engaging LATERAL VIEW explode({targets("tags")}) AS target
@@ -49,7 +50,7 @@ def _engaged_notes_sql(sightings: str, settings: Settings, days: int, kinds: Col
             FROM per_engager GROUP BY target
         )
         SELECT *
-        FROM (SELECT * FROM {sightings} WHERE {recent} AND kind = {NOTE})
+        FROM (SELECT * FROM {recent} WHERE kind = {NOTE})
         JOIN per_target ON id <=> target
     """
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from relaylens.functions.sql import select_from
 from relaylens.functions.tags import dropped_entries, tag_values, tags_named
-from relaylens.functions.times import midnight, utc_day
+from relaylens.functions.times import utc_day
 from relaylens.kinds import CONTACT_LIST
+from relaylens.models.staging import arrivals_sql
 from relaylens.operators.sequences import minute_of, with_previous_sql
 from relaylens.settings import DEFAULTS, Settings
 
@@ -34,9 +35,8 @@ def unfollows_daily_sql(sightings: str, settings: Settings) -> str:
     # Equal copies follow each other and drop nobody, so one of them stands for all.
     lists = f"""(
         SELECT DISTINCT npub AS follower, created_at, id, {tag_values("tags", "p")} AS listed
-        FROM {sightings}
+        FROM {arrivals_sql(sightings, settings, settings.lookback_days)}
         WHERE kind = {CONTACT_LIST}
-          AND arrived_at >= {midnight(settings.days_ago(settings.lookback_days))}
     )"""
     pairs = with_previous_sql(lists, "follower", "created_at, id, listed", "listed", LIST_SLICINGS)
     return f"""

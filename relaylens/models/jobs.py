@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylens.kinds import CONTACT_LIST, PROFILE, ZAP
+from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS, PROFILE, ZAP
 from relaylens.models import activity, engagement, reports, staging
 from relaylens.models import follows as follow_models
 from relaylens.settings import DEFAULTS, Settings
@@ -10,6 +10,11 @@ from relaylens.sources.tables import read_kinds, read_sightings
 from relaylens.storage.scratch import scratch_path
 
 
+def flat_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Ninety days of payloads as typed columns, straight from the source."""
+    return staging.flat_events(read_sightings(spark, data_dir), settings)
+
+
 def dedup_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent events, each id once however many relays delivered it."""
     return staging.dedup_events(read_sightings(spark, data_dir), settings)
@@ -52,12 +57,12 @@ def content_engagement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How recent notes were received, with a weighted score."""
-    return engagement.content_engagement(read_sightings(spark, data_dir), settings)
+    return engagement.content_engagement(read_sightings(spark, data_dir, kinds=ENGAGEMENT_COLUMNS), settings)
 
 
 def top_notes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chart of the hundred best received notes since yesterday."""
-    return engagement.top_notes(read_sightings(spark, data_dir), settings)
+    return engagement.top_notes(read_sightings(spark, data_dir, kinds=ENGAGEMENT_COLUMNS), settings)
 
 
 def network_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -36,6 +36,21 @@ PROFILE_SCHEMA = """
 """
 
 
+def flat_events(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows and published columns that a full refresh would store, without storing them."""
+    since = settings.days_ago(settings.full_refresh_days)
+    return sightings.where(f"ingestion_date >= {literal(since)}").select(*FLAT_COLUMNS)
+
+
+def arrivals_sql(sightings: str, settings: Settings, days: int) -> str:
+    """The relation that a model counts: what arrived in the last ``days`` days, with or without copies."""
+    recent = f"SELECT * FROM {sightings} WHERE arrived_at >= {midnight(settings.days_ago(days))}"
+    if settings.count_copies:
+        return f"({recent})"
+    last_copy = "ingestion_date DESC, payload_hash DESC, arrived_at DESC"
+    return f"({first_per_key_sql(f'({recent} AND id IS NOT NULL)', 'id, kind', last_copy)})"
+
+
 def dedup_events_sql(sightings: str, settings: Settings) -> str:
     """The statement behind :func:`dedup_events`."""
     recent = f"""(
@@ -89,9 +104,8 @@ def zap_events_sql(sightings: str, settings: Settings) -> str:
     return f"""
         SELECT id AS event_id, pubkey AS zapper_pubkey, created_at, {tagged},
                {zap_msats("tags", settings.zap_amount_by)} AS amount_msats, content, raw_payload
-        FROM {sightings}
+        FROM {arrivals_sql(sightings, settings, settings.zap_lookback_days)}
         WHERE kind = {ZAP}
-          AND arrived_at >= {midnight(settings.days_ago(settings.zap_lookback_days))}
     """
 
 

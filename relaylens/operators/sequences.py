@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylens.functions.sql import select_from
-from relaylens.functions.times import time_slot
+from relaylens.functions.times import time_slot, utc_day
 from relaylens.operators.joins import lookup
 from relaylens.storage.scratch import materialize
 
@@ -18,6 +18,11 @@ def minute_of(timestamp: str) -> str:
     return time_slot(timestamp, 60)
 
 
+def by_minute_and_day(timestamp: str) -> tuple[str, str]:
+    """Slicings for :func:`with_previous` that spread a burst of rows as well as years of them."""
+    return minute_of(timestamp), utc_day(timestamp)
+
+
 def with_previous_sql(rows: str, keys: str, order: str, value: str, slicings: Sequence[str]) -> str:
     """:func:`with_previous` as a statement over the relation ``rows``, for view definitions."""
     step = f"SELECT *, if(false, {value}, NULL) AS previous, true AS _first, true AS _last FROM {rows}"

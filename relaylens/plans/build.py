@@ -1,7 +1,7 @@
 """Build the models into the session's catalog, then test them."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from relaylens.functions.sql import identifier, literal
 from relaylens.loads import flat
 from relaylens.plans.data_tests import measure_models, not_null_outcomes
 from relaylens.plans.registry import MODELS, Model, select_models
-from relaylens.plans.targets import RAW_SCHEMA_NAME, Target, register_table
+from relaylens.plans.targets import RAW_SCHEMA_NAME, Target, materialization, register_table, register_view, store_table
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten_sql
 from relaylens.sources.tables import HISTORY, RAW_SCHEMA
@@ -43,14 +43,20 @@ def publish(
     selection: Iterable[str] | None = None,
     full_refresh: bool = False,
     strategy: flat.Strategy = flat.Strategy.REPLACE_DAYS,
+    as_tables: Collection[str] = (),
 ) -> None:
     """Publish the selected models, each after the one that it reads.
 
     The views are plain catalog views: any session on the same metastore can query them without
     this library. They hold the dates of ``settings``, so a daily build moves their lookbacks on.
     The flat table is loaded incrementally if it has data and ``full_refresh`` is not asked for.
+
+    A view is computed again by every query. The models named in ``as_tables`` are computed once
+    instead and stored until the next build, which suits those that dashboards read all day.
     """
     models = select_models(selection)
+    if unselected := set(as_tables) - {model.name for model in models}:
+        raise ValueError(f"only selected models can be stored as tables, not {', '.join(sorted(unselected))}")
     target.create_schema(spark, RAW_SCHEMA_NAME)
     register_table(spark, _SOURCE, source_path, RAW_SCHEMA)
     for model in models:
@@ -58,7 +64,10 @@ def publish(
         target.create_schema(spark, schema)
         if model.view:
             statement = model.view(_input_of(model, target), settings)
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+            if model.name in as_tables:
+                store_table(spark.sql(statement), target, schema, model.name)
+            else:
+                register_view(spark, name, statement)
         else:
             table = flat.flat_table(spark, target.table_path(schema, model.name))
             if full_refresh or flat.newest_day(table) is None:
@@ -66,7 +75,7 @@ def publish(
             else:
                 flat.load_incremental(table, spark.table(_SOURCE), strategy)
             register_table(spark, name, table.path, table.schema, table.partition_by)
-        log.info("published the %s %s", model.materialization, name)
+        log.info("published the %s %s", materialization(spark, name), name)
 
 
 def inspect_published(
@@ -87,7 +96,7 @@ def inspect_published(
 
     places = ", ".join(
         f"{literal(model.name)}, struct({literal(target.schema_for(model.custom_schema))} AS schema_name,"
-        f" {literal(model.materialization)} AS materialization)"
+        f" {literal(materialization(spark, published_name(model, target)))} AS materialization)"
         for model in models
     )
     summary = measures.selectExpr("*", f"map({places})[model] AS place").selectExpr(

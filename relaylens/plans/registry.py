@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from relaylens.kinds import CONTACT_LIST, PROFILE, ZAP
+from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS, PROFILE, ZAP
 from relaylens.models import activity, engagement, follows, staging
 from relaylens.settings import Settings
 from relaylens.sources.flatten import BODY
@@ -27,11 +27,6 @@ class Model:
     kinds: tuple[int, ...] | None = None
     not_null: tuple[str, ...] = ()
 
-    @property
-    def materialization(self) -> str:
-        """Whether the model is stored as a table or as a view."""
-        return "view" if self.view else "table"
-
 
 # Every model comes after the one that it reads.
 MODELS = {
@@ -71,9 +66,10 @@ MODELS = {
             "content_engagement",
             "marts",
             engagement.content_engagement_sql,
+            kinds=tuple(ENGAGEMENT_COLUMNS),
             not_null=("note_id", "published_at"),
         ),
-        Model("top_notes", "marts", engagement.top_notes_sql),
+        Model("top_notes", "marts", engagement.top_notes_sql, kinds=tuple(ENGAGEMENT_COLUMNS)),
         Model("network_daily", "marts", activity.network_daily_sql, body=()),
     )
 }

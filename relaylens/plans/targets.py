@@ -2,13 +2,13 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.functions.sql import identifier, literal
 from relaylens.sources.seeds import read_seed
-from relaylens.storage.files import Folder
-from relaylens.storage.scratch import materialize
+from relaylens.storage.files import PARQUET_OPTIONS, Folder
 
 PRODUCTION = "prod"
 RAW_SCHEMA_NAME = "raw"
@@ -46,28 +46,57 @@ class Target:
         return f"{self.location}/{schema}/{table}"
 
 
+def materialization(spark: SparkSession, name: str) -> str:
+    """Whether the catalog entry ``name`` is a view or a table."""
+    return "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+
+
+def _replaceable_entry(spark: SparkSession, name: str) -> str | None:
+    """The materialization of ``name``, if it exists. Dropping a managed table would delete its files."""
+    if not spark.catalog.tableExists(name):
+        return None
+    if spark.catalog.getTable(name).tableType not in ("VIEW", "EXTERNAL"):
+        raise ValueError(f"{name} exists and is not an external table; it is left as it is")
+    return materialization(spark, name)
+
+
+def register_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Make the catalog entry ``name`` a view of ``statement``. No file is touched."""
+    if _replaceable_entry(spark, name) == "table":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+
+
 def register_table(
     spark: SparkSession, name: str, path: str, schema: str, partition_by: str | None = None
 ) -> None:
     """Point the catalog entry ``name`` at the Parquet files in ``path``. No file is touched."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; it is left as it is")
-        spark.sql(f"DROP TABLE {name}")
+    if entry := _replaceable_entry(spark, name):
+        spark.sql(f"DROP {entry.upper()} {name}")
     layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {literal(Folder(spark, path).uri())}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
 
 
+def store_table(rows: DataFrame, target: Target, schema: str, table: str) -> DataFrame:
+    """Make ``rows`` the contents of a catalog table, and return it.
+
+    They go to a new folder, named after the time, to which the catalog points once it is complete.
+    So a failed write leaves the table as it was, and running queries keep their files.
+    """
+    spark, name = rows.sparkSession, identifier(schema, table)
+    folder = f"{target.table_path(schema, table)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    target.create_schema(spark, schema)
+    columns = ", ".join(f"{identifier(column)} {data_type}" for column, data_type in rows.dtypes)
+    register_table(spark, name, folder, columns)
+    return spark.table(name)
+
+
 def load_seed(spark: SparkSession, target: Target, table: str, path: str, schema: str) -> DataFrame:
     """Replace the table ``raw.<table>`` with the CSV seed at ``path``, and return it.
 
     Seeds lie in the same schema on every target.
     """
-    name, folder = identifier(RAW_SCHEMA_NAME, table), target.table_path(RAW_SCHEMA_NAME, table)
-    # The whole file is parsed before the table is replaced, so a bad seed leaves it as it was.
-    materialize(read_seed(spark, path, schema)).write.parquet(folder, mode="overwrite")
-    target.create_schema(spark, RAW_SCHEMA_NAME)
-    register_table(spark, name, folder, schema)
-    return spark.table(name)
+    return store_table(read_seed(spark, path, schema), target, RAW_SCHEMA_NAME, table)

@@ -1,14 +1,14 @@
 """Comparing two builds of a model row by row, before a change to it is released."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaylens.entities import distinct_events
 from relaylens.functions.sql import identifier, literal
-from relaylens.kinds import ACTION_COLUMNS
-from relaylens.models.activity import arrived_recently, user_activity
+from relaylens.functions.times import midnight
+from relaylens.models.activity import user_activity
 from relaylens.operators.joins import stack
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.storage.scratch import materialize
@@ -45,14 +45,13 @@ def compare_builds(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 def copies_in_activity(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How each row of the activity model would change if it counted events, not sightings."""
     recent = materialize(
-        sightings.where(arrived_recently(settings)).select(
+        sightings.where(f"arrived_at >= {midnight(settings.days_ago(settings.lookback_days))}").select(
             "id", "kind", "npub", "pubkey", "created_at", "arrived_at", "ingestion_date", "payload_hash"
         )
     )
-    events = distinct_events(recent, ACTION_COLUMNS, "npub", "arrived_at")
+    old, new = (user_activity(recent, replace(settings, count_copies=copies)) for copies in (True, False))
     keys = ["npub", "activity_date"]
-    compared = compare_builds(user_activity(recent, settings), user_activity(events, settings), keys)
-    return compared.selectExpr(
+    return compare_builds(old, new, keys).selectExpr(
         *keys,
         "old.activity_score AS old_score",
         "new.activity_score AS new_score",

@@ -1,15 +1,20 @@
 """How complete, consistent and timely the collection is."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relaylens.entities import LINKS, distinct_events, engagements
+from relaylens.entities import distinct_events, newest_per_account
+from relaylens.functions.documents import parse_whole
+from relaylens.functions.sql import one_of
+from relaylens.functions.tags import targets
 from relaylens.functions.times import elapsed, utc_day
-from relaylens.kinds import ENGAGEMENT_COLUMNS
+from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS
 from relaylens.operators.sequences import exact_percentiles
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.storage.scratch import materialize, materialize_measuring
 
+_UNREADABLE_KIND = -1
+
 
 def id_conflicts(sightings: DataFrame) -> DataFrame:
     """The ids whose copies differ in kind, author, time, content or tags.
@@ -29,29 +34,42 @@ def id_conflicts(sightings: DataFrame) -> DataFrame:
 
 
 def orphan_targets(sightings: DataFrame) -> DataFrame:
-    """The ids that were engaged with but never sighted, with how often, by how many and when."""
-    events = distinct_events(sightings, ENGAGEMENT_COLUMNS, LINKS)
-    wanted = (
-        engagements(events)
-        .groupBy(F.col("target").alias("target_id"))
+    """The ids that were engaged with but never sighted, with how often, by how many and when.
+
+    Every event is filed under its targets and under its own id, so one pass over the source finds
+    both the ids that are wanted and those that are there.
+    """
+    engages = one_of("kind", ENGAGEMENT_COLUMNS)
+    events = distinct_events(
+        sightings.fillna({"kind": _UNREADABLE_KIND}),
+        None,
+        f"if({engages}, array_distinct({targets('tags')}), array()) AS targets",
+    )
+    filed = events.selectExpr("*", "posexplode(array_prepend(targets, id)) AS (place, target_id)")
+    is_engagement = F.col("place") > 0
+    return (
+        filed.groupBy("target_id")
         .agg(
+            F.bool_and(is_engagement).alias("orphaned"),
             F.count("*").alias("engagement_count"),
-            F.count_distinct("pubkey").alias("account_count"),
+            F.count_distinct(F.when(is_engagement, F.col("pubkey"))).alias("account_count"),
             F.min("created_at").alias("first_referenced_at"),
         )
+        .where("orphaned")
+        .drop("orphaned")
     )
-    collected = sightings.selectExpr("id AS target_id").distinct()
-    return wanted.join(collected, "target_id", "left_anti")
 
 
-def relay_coverage(sightings: DataFrame) -> DataFrame:
-    """Per relay, the events that it delivered, delivered alone and delivered first.
+def _relay(url: str) -> Column:
+    """Spellings of a relay that differ in case or trailing slashes are one relay."""
+    return F.rtrim(F.lower(url), F.lit("/")).alias("relay")
 
-    Spellings of a relay that differ in case or trailing slashes are one relay.
-    """
+
+def relay_coverage(sightings: DataFrame) -> DataFrame:
+    """Per relay, the events that it delivered, delivered alone and delivered first."""
     deliveries = (
         sightings.where("id IS NOT NULL")
-        .groupBy("id", F.expr("trim(TRAILING '/' FROM lower(relay_url))").alias("relay"))
+        .groupBy("id", _relay("relay_url"))
         .agg(F.count("*").alias("sightings"), F.min("arrived_at").alias("arrived_at"))
     )
     # However many copies an event has, it is now down to one row per relay.
@@ -77,6 +95,25 @@ def relay_coverage(sightings: DataFrame) -> DataFrame:
     return relays.drop("counted_here").withColumn("coverage", coverage)
 
 
+def relay_preferences(sightings: DataFrame) -> DataFrame:
+    """Per relay, the accounts whose newest contact list names it, and how many read and write there.
+
+    The content of a list maps relay addresses to ``{"read": ..., "write": ...}``. A relay with many
+    writers and a small part in :func:`relay_coverage` is one that the collector should listen to.
+    """
+    lists = newest_per_account(distinct_events(sightings, [CONTACT_LIST], "content"), CONTACT_LIST)
+    named = lists.selectExpr("pubkey", f"explode({parse_whole('content', 'MAP<STRING, VARIANT>')}) AS (url, uses)")
+    uses = (
+        F.bool_or(F.try_variant_get("uses", f"$.{use}", "string") == "true").alias(use) for use in ("read", "write")
+    )
+    return (
+        named.groupBy("pubkey", _relay("url"))
+        .agg(*uses)
+        .groupBy("relay")
+        .agg(F.count("*").alias("accounts"), F.count_if("read").alias("readers"), F.count_if("write").alias("writers"))
+    )
+
+
 def arrival_lag(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per arrival day, the undated, early, late and backfilled rows, and the exact typical lags.
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relaylens.kinds import ZAP
+from relaylens.kinds import CONTACT_LIST, ZAP
 from relaylens.quality import audit, collection, payloads
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.tables import read_raw, read_sightings
@@ -73,6 +73,11 @@ def relay_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.relay_coverage(read_sightings(spark, data_dir, body=[]))
 
 
+def relay_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relays that accounts say they read and write, to find those that the collector lacks."""
+    return collection.relay_preferences(read_sightings(spark, data_dir, body=["content"], kinds=[CONTACT_LIST]))
+
+
 def arrival_lag_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long events take to arrive, and how many come too late for lookbacks and loads."""
     return collection.arrival_lag(read_sightings(spark, data_dir, body=[]), settings)

@@ -20,7 +20,8 @@ class Settings:
 
     ``today`` is never read from the clock, so that a run can be repeated; a scheduler passes the
     date that it runs for. ``zap_amount_by`` says where the models look for the amount in a payment
-    request: in its second tag (``"position"``) or in the tag called amount (``"name"``).
+    request: in its second tag (``"position"``) or in the tag called amount (``"name"``). With
+    ``count_copies`` off, the models count an event once, however many relays delivered it.
     """
 
     today: date = date(2024, 1, 30)
@@ -30,6 +31,7 @@ class Settings:
     zap_lookback_days: int = 30
     top_notes_lookback_days: int = 1
     top_notes_limit: int = 100
+    count_copies: bool = True
 
     action_weights: Mapping[int, int] = field(default_factory=ACTION_WEIGHTS.copy)
     engagement_points: Mapping[int, int] = field(default_factory=ENGAGEMENT_POINTS.copy)

@@ -8,7 +8,7 @@ from relaylens.entities import timeline
 from relaylens.functions.times import utc_day
 from relaylens.kinds import CONTACT_LIST
 from relaylens.operators.joins import stack
-from relaylens.operators.sequences import minute_of, with_previous, with_running_total
+from relaylens.operators.sequences import by_minute_and_day, with_position, with_previous, with_running_total
 
 
 def follow_changes(events: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def follow_changes(events: DataFrame) -> DataFrame:
     lists = timeline(events, CONTACT_LIST).selectExpr(
         "pubkey AS follower", "created_at AS changed_at", "links AS listed"
     )
-    pairs = with_previous(lists, "follower", "changed_at", "listed", [minute_of("changed_at")])
+    pairs = with_previous(lists, "follower", "changed_at", "listed", by_minute_and_day("changed_at"))
     return pairs.selectExpr(
         "follower",
         "changed_at",
@@ -36,7 +36,7 @@ def follow_intervals(events: DataFrame) -> DataFrame:
         "follower, followee",
         "changed_at DESC",
         "changed_at",
-        [minute_of("changed_at")],
+        by_minute_and_day("changed_at"),
     )
     # A pair's follows and unfollows alternate, so the change after a follow is its end.
     return changes.where("change = 1").selectExpr(
@@ -56,6 +56,37 @@ def follower_growth(events: DataFrame) -> DataFrame:
     return days.withColumn("followers", F.sum(F.col("gained") - F.col("lost")).over(so_far))
 
 
+def list_wipes(events: DataFrame, min_contacts: int = 5, min_percent: int = 80) -> DataFrame:
+    """The lists that drop ``min_percent`` or more of at least ``min_contacts`` contacts at once.
+
+    A list replaces its predecessor whole, so a client that has not loaded the old one wipes it by
+    mistake, and the unfollow report counts every contact lost. ``contacts_restored``, those of them
+    that the account's next list has again, tells such accidents from clean-ups. It is null, like
+    ``next_list_at``, while there is no next list.
+    """
+    lists = timeline(events, CONTACT_LIST).select("pubkey", "id", "created_at", "links")
+    numbered = with_position(lists, ["pubkey"], ["created_at"], "place")
+    earlier = numbered.where(F.size("links") >= min_contacts).selectExpr(
+        "pubkey", "place + 1 AS place", "links AS listed_before"
+    )
+    later = numbered.selectExpr("pubkey", "place - 1 AS place", "created_at AS next_list_at", "links AS listed_next")
+    return (
+        numbered.join(earlier, ["pubkey", "place"])
+        .withColumn("dropped", F.array_except("listed_before", "links"))
+        .where(F.size("dropped") * 100 >= F.size("listed_before") * min_percent)
+        .join(later, ["pubkey", "place"], "left")
+        .selectExpr(
+            "pubkey",
+            "id AS event_id",
+            "created_at AS wiped_at",
+            "size(listed_before) AS contacts_before",
+            "size(dropped) AS contacts_dropped",
+            "next_list_at",
+            "array_size(array_intersect(dropped, listed_next)) AS contacts_restored",
+        )
+    )
+
+
 def engagement_from_followers(events: DataFrame) -> DataFrame:
     """Per author, the engagement by others and the share of it from followers at that moment.
 

@@ -10,13 +10,12 @@ from relaylens.sources.tables import read_sightings
 from relaylens.storage.scratch import materialize
 
 
-def _read_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_sightings(spark, data_dir, body=["tags"])
+def _read_linked(spark: SparkSession, data_dir: str, *kinds: int) -> DataFrame:
+    return distinct_events(read_sightings(spark, data_dir, body=["tags"], kinds=kinds), kinds, LINKS)
 
 
 def _read_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    sightings = read_sightings(spark, data_dir, body=["tags"], kinds=[CONTACT_LIST])
-    return distinct_events(sightings, [CONTACT_LIST], LINKS)
+    return _read_linked(spark, data_dir, CONTACT_LIST)
 
 
 def _read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +32,14 @@ def follower_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.follower_growth(_read_lists(spark, data_dir))
 
 
+def contact_list_wipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists that lost most contacts at once and whether they came back, which explains bursts of unfollows."""
+    return history.list_wipes(_read_lists(spark, data_dir))
+
+
 def follower_engagement_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an author's engagement comes from followers or from strangers."""
-    kinds = [NOTE, CONTACT_LIST, REPOST, REACTION]
-    events = distinct_events(_read_tagged(spark, data_dir), kinds, LINKS)
+    events = _read_linked(spark, data_dir, NOTE, CONTACT_LIST, REPOST, REACTION)
     return history.engagement_from_followers(materialize(events))
 
 
@@ -59,7 +62,7 @@ def user_influence_score(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One number per account for its following, its reception and its income."""
-    sightings = with_payment(_read_tagged(spark, data_dir))
+    sightings = with_payment(read_sightings(spark, data_dir, body=["tags"]))
     events = distinct_events(sightings, ACTION_COLUMNS, "payee", "msats", LINKS)
     return influence.influence_scores(materialize(events), settings)
 
@@ -98,5 +101,5 @@ def author_recommendations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each account, ten authors that are popular with accounts like it."""
-    events = distinct_events(_read_tagged(spark, data_dir), [NOTE, REPOST, REACTION], LINKS)
+    events = _read_linked(spark, data_dir, NOTE, REPOST, REACTION)
     return recommendations.recommend_authors(materialize(events), settings)

@@ -58,6 +58,26 @@ def test_a_second_build_loads_new_days_and_other_sessions_see_the_views(spark, t
     assert inspect_published(spark, target, ["follows"]).passed
 
 
+def test_a_model_stored_as_a_table_stays_put_until_the_next_build(spark, tmp_path):
+    source, target = str(tmp_path / "raw"), Target("stage", str(tmp_path / "tables"), "stored")
+
+    def add_user(key):
+        raw_frame(spark, [sighting(key, pubkey=key)]).write.parquet(source, mode="append")
+
+    def published():
+        return inspect_published(spark, target, ["user_activity"]).models.select("materialization", "row_count").first()
+
+    add_user("ann")
+    publish(spark, source, target, selection=["user_activity"])
+    publish(spark, source, target, selection=["user_activity"], as_tables=["user_activity"])
+    add_user("bob")
+    assert published() == ("table", 1)
+    publish(spark, source, target, selection=["user_activity"])
+    assert published() == ("view", 2)
+    with pytest.raises(ValueError, match="only selected"):
+        publish(spark, source, target, selection=["user_activity"], as_tables=["follows"])
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
@@ -92,6 +112,21 @@ def test_settings_change_the_lookback_the_weights_and_the_amount_rule(spark):
         Settings(action_weights={1: 1})
 
 
+@pytest.mark.parametrize(
+    "name", ["zap_events", "unfollows_daily", "user_activity", "content_engagement", "top_notes", "network_daily"]
+)
+def test_without_copies_a_model_sees_only_the_last_sighting_of_each_event(spark, tmp_path_factory, name):
+    events = [sighting("n"), *(sighting(str(kind), kind, tags=[["e", "n"]]) for kind in (1, 6, 7, 9735))]
+    events += [contact_list("a", "ann", "bc"), contact_list("b", "ann", "b")]
+    others = [sighting("n", pubkey="bob", filed=29), contact_list("b", "ann", "", filed=28), sighting(None, 9735)]
+    clean, copied = (
+        write_tables(tmp_path_factory.mktemp("tables"), raw_events=rows) for rows in (events, events * 2 + others)
+    )
+    job = cli.jobs()[name]
+    expected = bag(job(spark, clean))
+    assert expected and bag(job(spark, copied, Settings(count_copies=False))) == expected
+
+
 def test_exported_files_hold_the_report_in_name_order(spark, messy_dir, tmp_path):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         size = export_unfollows(unfollows_daily(spark, messy_dir), str(tmp_path / "out")).count()
@@ -121,8 +156,8 @@ def test_every_job_is_listed_with_its_purpose_and_in_the_readme(capsys):
 
 
 def test_run_command_applies_settings(command, tmp_path):
-    data_dir = write_tables(tmp_path, raw_events=[sighting("a", filed=20)])
-    changes = "--set lookback_days=10 --set action_weights=1:9"
+    data_dir = write_tables(tmp_path, raw_events=[sighting("a", filed=20)] * 2)
+    changes = "--set lookback_days=10 --set action_weights=1:9 --set count_copies=false"
     assert command(f"run user_activity --data {data_dir} --output {tmp_path}/out {changes}") == 0
     assert pq.read_table(tmp_path / "out")["activity_score"].to_pylist() == [9]
 
@@ -136,7 +171,9 @@ def test_build_command_exits_with_the_verdict_of_the_tests(command, tmp_path):
         assert command(f"test {target}") == status
 
 
-@pytest.mark.parametrize("change", ["speed=1", "points_per_sat=abc", "zap_amount_by=luck", "action_weights=5:1"])
+@pytest.mark.parametrize(
+    "change", ["speed=1", "points_per_sat=abc", "zap_amount_by=luck", "action_weights=5:1", "count_copies=maybe"]
+)
 def test_a_bad_setting_is_a_usage_error(command, change):
     with pytest.raises(SystemExit, match="2"):
         command(f"run top_notes --data anywhere --set {change}")

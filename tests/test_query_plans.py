@@ -29,6 +29,7 @@ def whole_plans(spark):
         ("follows", 1, 2),
         ("zap_flows", 1, 3),
         ("content_engagement_90d", 1, 3),
+        ("orphan_references", 1, 3),
         ("content_engagement", 2, 4),
         ("follow_reciprocity", 1, 4),
     ],

@@ -8,5 +8,6 @@ from relaylens.session import start_session
 from relaylens.settings import Settings
 from relaylens.sources.flatten import flatten
 from relaylens.sources.tables import read_raw, read_sightings
+from relaylens.storage.scratch import clearing_steps
 
-__all__ = ["Settings", "flatten", "read_raw", "read_sightings", "start_session"]
+__all__ = ["Settings", "clearing_steps", "flatten", "read_raw", "read_sightings", "start_session"]

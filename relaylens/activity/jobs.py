@@ -7,7 +7,7 @@ from relaylens.entities import actions, distinct_events
 from relaylens.kinds import ACTION_COLUMNS
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.tables import read_sightings
-from relaylens.storage.scratch import materialize
+from relaylens.storage.scratch import scratch_path
 
 
 def _read_actions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -21,11 +21,13 @@ def wau_mau(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 
 
 def active_users_rollup_approx(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Estimated active accounts per day, week and month, from one stored sketch per day."""
-    stored = materialize(active_users.daily_sketches(_read_actions(spark, data_dir, settings)))
-    return active_users.active_accounts_from_sketches(stored)
+    folder = folder or scratch_path(spark, "daily-sketches")
+    sketches = active_users.daily_sketches(_read_actions(spark, data_dir, settings))
+    sketches.write.parquet(folder)
+    return active_users.active_accounts_from_sketches(spark.read.schema(sketches.schema).parquet(folder))
 
 
 def network_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ from relaylens.plans.targets import Target, load_seed
 from relaylens.session import start_session
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
+from relaylens.sources.parsed import flat_table
 from relaylens.sources.tables import KINDS_SCHEMA, RAW_SCHEMA, stream_raw
+from relaylens.storage.scratch import clearing_steps
 from relaylens.streaming import STREAMS
 
 AREAS = ("models", "loads", "plans", "quality", "activity", "content", "payments", "social", "identity")
@@ -68,8 +70,8 @@ def _setting(text: str) -> tuple[str, object]:
     return name, parsed
 
 
-def _settings_for(function: Callable[..., object], settings: Settings) -> dict[str, Settings]:
-    return {"settings": settings} if "settings" in inspect.signature(function).parameters else {}
+def _accepted_by(function: Callable[..., object], **arguments: object) -> dict[str, object]:
+    return {name: value for name, value in arguments.items() if name in inspect.signature(function).parameters}
 
 
 def _target(args: argparse.Namespace) -> Target:
@@ -78,7 +80,7 @@ def _target(args: argparse.Namespace) -> Target:
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     job = jobs()[args.job]
-    result = job(spark, args.data, **_settings_for(job, settings))
+    result = job(spark, args.data, **_accepted_by(job, settings=settings, folder=args.folder))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -108,7 +110,7 @@ def _seed(spark: SparkSession, args: argparse.Namespace, _: Settings) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     raw = spark.read.schema(RAW_SCHEMA).parquet(args.source)
-    table = flat.flat_table(spark, args.table)
+    table = flat_table(spark, args.table)
     match args.load:
         case "refresh":
             flat.full_refresh(table, raw, settings)
@@ -135,7 +137,7 @@ def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     stream = STREAMS[args.stream]
-    job = stream(spark, args.folder, **_settings_for(stream, settings))
+    job = stream(spark, args.folder, **_accepted_by(stream, settings=settings))
     raw = stream_raw(spark, args.source, maxBytesPerTrigger=args.batch_bytes)
     job.start(raw, args.every, args.partitions).awaitTermination()
     job.result().show()
@@ -175,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=jobs(), metavar="JOB")
     option("--data", required=True, help="the folder of the source tables")
     option("--output", help="a new folder for the result; without it the first rows are shown")
+    option("--folder", help="a new folder for the files that the job itself writes, such as an export")
 
     option = command("build", _build, selection, "publish models to the catalog and test them")
     option("--source", required=True, help="the raw event table")
@@ -207,7 +210,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status, which is 1 if a data test failed."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "run" and args.folder and not _accepted_by(jobs()[args.job], folder=args.folder):
+        parser.error(f"{args.job} takes no --folder; use --output for its result")
     if args.command == "list":
         for name, job in jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
@@ -215,4 +221,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("relaylens").setLevel(logging.INFO)
     settings = Settings(today=args.today, **dict(args.set))
-    return args.action(start_session(args.local, dict(args.conf)), args, settings)
+    with clearing_steps():
+        return args.action(start_session(args.local, dict(args.conf)), args, settings)

@@ -1,17 +1,14 @@
-"""The flat event table: typed sightings, partitioned by ingestion day and clustered by kind.
-
-Parsing JSON is the main cost of every job. This table pays it once: ``table.read()`` can be given
-to any function that takes sightings, which then reads only the days, kinds and columns it needs.
-"""
+"""Loading raw rows into the flat event table: in full, incrementally, and to repair older days."""
 
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.settings import DEFAULTS, Settings
-from relaylens.sources.flatten import SIGHTINGS_SCHEMA, flatten
+from relaylens.sources.flatten import flatten
+from relaylens.sources.parsed import reconcile_days
 from relaylens.storage.files import Folder
 from relaylens.storage.partitioned import PartitionedTable
 from relaylens.storage.scratch import materialize
@@ -45,11 +42,6 @@ class _Journal:
         self._folder.mark(f"{self._load}.done")
 
 
-def flat_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The flat event table at ``path``."""
-    return PartitionedTable(spark, path, SIGHTINGS_SCHEMA, "ingestion_date", "kind")
-
-
 def full_refresh(table: PartitionedTable, raw: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Replace the whole table with the raw rows of the last ``settings.full_refresh_days`` days."""
     since = settings.days_ago(settings.full_refresh_days)
@@ -91,26 +83,16 @@ def backfill(table: PartitionedTable, raw: DataFrame) -> DataFrame:
     Returns ``rows_before``, ``rows_after`` and ``rewritten`` for each day of the repaired table.
     The comparison reads only the ingestion dates.
     """
-    dated = raw.where("ingestion_date IS NOT NULL")
-    counts = materialize(
-        _rows_per_day(table.read(), "rows_before")
-        .join(_rows_per_day(dated, "rows_in_source"), "ingestion_date", "full")
-        .where("ingestion_date IS NOT NULL")
-        .fillna(0)
-    )
-    differing = counts.where("rows_before != rows_in_source").collect()
-    if reload := [day.ingestion_date for day in differing if day.rows_in_source]:
-        table.replace_partitions(dated.where(F.col("ingestion_date").isin(reload)), flatten)
+    counts = materialize(reconcile_days(table, raw))
+    differing = counts.where("stored_rows != source_rows").collect()
+    if reload := [day.ingestion_date for day in differing if day.source_rows]:
+        table.replace_partitions(raw.where(F.col("ingestion_date").isin(reload)), flatten)
     for day in differing:
-        if not day.rows_in_source:
+        if not day.source_rows:
             table.empty_partition(day.ingestion_date)
-    return (
-        _rows_per_day(table.read(), "rows_after")
-        .join(counts, "ingestion_date", "left")
-        .fillna(0)
-        .selectExpr(
-            "ingestion_date", "rows_before", "rows_after", "rows_before != rows_after AS rewritten"
-        )
+    repaired = table.read().groupBy("ingestion_date").agg(F.count("*").alias("rows_after"))
+    return repaired.join(counts, "ingestion_date").selectExpr(
+        "ingestion_date", "stored_rows AS rows_before", "rows_after", "stored_rows != rows_after AS rewritten"
     )
 
 
@@ -125,7 +107,3 @@ def inventory(table: PartitionedTable) -> DataFrame:
             F.expr("sum(coalesce(length(raw_payload), 0))").alias("payload_chars"),
         )
     )
-
-
-def _rows_per_day(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("ingestion_date").agg(F.count("*").alias(name))

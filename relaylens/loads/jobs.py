@@ -11,13 +11,14 @@ from relaylens.kinds import CONTACT_LIST, PROFILE
 from relaylens.loads import flat, upserts
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import FLAT_COLUMNS
+from relaylens.sources.parsed import flat_table
 from relaylens.sources.tables import DELIVERY, HISTORY, read_raw, read_sightings, read_with_delivery
 from relaylens.storage.partitioned import PartitionedTable
 from relaylens.storage.scratch import scratch_path
 
 
 def _load_twice(spark: SparkSession, data_dir: str, strategy: flat.Strategy) -> PartitionedTable:
-    table = flat.flat_table(spark, scratch_path(spark, "flat-events"))
+    table = flat_table(spark, scratch_path(spark, "flat-events"))
     table.create()
     flat.load_incremental(table, read_raw(spark, data_dir), strategy)
     flat.load_incremental(table, read_with_delivery(spark, data_dir), strategy)
@@ -28,7 +29,7 @@ def flat_events_full_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The flat table, built anew from ninety days of raw rows."""
-    table = flat.flat_table(spark, scratch_path(spark, "flat-events"))
+    table = flat_table(spark, scratch_path(spark, "flat-events"))
     flat.full_refresh(table, read_raw(spark, data_dir), settings)
     return table.read().select(*FLAT_COLUMNS)
 
@@ -51,7 +52,7 @@ def flat_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat table with the latest copy of every event, after the delivery is merged in."""
-    table = flat.flat_table(spark, scratch_path(spark, "merged-events"))
+    table = flat_table(spark, scratch_path(spark, "merged-events"))
     for source in (HISTORY, DELIVERY):
         upserts.merge_events(table, read_sightings(spark, data_dir, table=source))
     return table.read().select(

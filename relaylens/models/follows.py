@@ -7,12 +7,12 @@ from relaylens.functions.tags import dropped_entries, tag_values, tags_named
 from relaylens.functions.times import utc_day
 from relaylens.kinds import CONTACT_LIST
 from relaylens.models.staging import arrivals_sql
-from relaylens.operators.sequences import minute_of, with_previous_sql
+from relaylens.operators.sequences import by_minute_and_day, with_previous_sql
 from relaylens.settings import DEFAULTS, Settings
 
-# Lists in the order of time and id are sliced by instant and the start of the id, then by minute,
-# so that even an account whose clock is stuck spreads over many tasks.
-LIST_SLICINGS = ("struct(created_at, substr(id, 1, 3))", minute_of("created_at"))
+# Lists in the order of time and id are first sliced by instant and the start of the id, so that
+# even an account whose clock is stuck spreads over many tasks.
+LIST_SLICINGS = ("struct(created_at, substr(id, 1, 3))", *by_minute_and_day("created_at"))
 
 
 def follows_sql(lists: str) -> str:

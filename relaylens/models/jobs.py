@@ -103,8 +103,8 @@ def contact_entries(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def unfollows_ordered_export(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """The whole unfollow report, numbered and written to files in reading order."""
     unfollows = unfollows_daily(spark, data_dir, settings)
-    return reports.export_unfollows(unfollows, scratch_path(spark, "unfollow-report"))
+    return reports.export_unfollows(unfollows, folder or scratch_path(spark, "unfollow-report"))

@@ -13,6 +13,7 @@ from relaylens.plans.registry import MODELS, Model, select_models
 from relaylens.plans.targets import RAW_SCHEMA_NAME, Target, materialization, register_table, register_view, store_table
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten_sql
+from relaylens.sources.parsed import flat_table
 from relaylens.sources.tables import HISTORY, RAW_SCHEMA
 from relaylens.storage.scratch import materialize
 
@@ -69,7 +70,7 @@ def publish(
             else:
                 register_view(spark, name, statement)
         else:
-            table = flat.flat_table(spark, target.table_path(schema, model.name))
+            table = flat_table(spark, target.table_path(schema, model.name))
             if full_refresh or flat.newest_day(table) is None:
                 flat.full_refresh(table, spark.table(_SOURCE), settings)
             else:

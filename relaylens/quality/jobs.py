@@ -19,11 +19,14 @@ UNMODELLED_PATHS = {
     "meta_id": "$.meta.id",
     "nested_tag_name": "$.tags[0][0]",
 }
+# Output columns, each with a tag name and a position within the tag.
+FIRST_TARGET = {"first_e": ("e", 1), "first_e_marker": ("e", 3)}
+NAMED_KEYS = {"p_values": ("p", 1)}
 
 
-def raw_events_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_events_validate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The quarantine: raw rows that are not fit to load, each with its reason."""
-    _, quarantined = payloads.validate(read_raw(spark, data_dir), scratch_path(spark, "validated"))
+    _, quarantined = payloads.validate(read_raw(spark, data_dir), folder or scratch_path(spark, "validated"))
     return quarantined
 
 
@@ -44,13 +47,14 @@ def decode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.tag_table(read_sightings(spark, data_dir, body=["tags"]))
 
 
-def tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_values(
+    spark: SparkSession,
+    data_dir: str,
+    first: Mapping[str, tuple[str, int]] = FIRST_TARGET,
+    every: Mapping[str, tuple[str, int]] = NAMED_KEYS,
+) -> DataFrame:
     """The first event that each sighting names, with its marker, and all keys that it names."""
-    return payloads.extract_tags(
-        read_sightings(spark, data_dir, body=["tags"]),
-        first={"first_e": ("e", 1), "first_e_marker": ("e", 3)},
-        every={"p_values": ("p", 1)},
-    )
+    return payloads.extract_tags(read_sightings(spark, data_dir, body=["tags"]), first, every)
 
 
 def zap_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.sources.flatten import BODY, flatten
+from relaylens.sources.parsed import flat_table, flatten_reusing
 
 RAW_SCHEMA = "payload STRING, arrived_at TIMESTAMP, ingestion_date DATE"
 KINDS_SCHEMA = "kind BIGINT, kind_name STRING, kind_note STRING"
@@ -12,6 +13,7 @@ VERDICTS_SCHEMA = "review_id BIGINT, pubkey STRING, is_impersonator BOOLEAN, rev
 
 HISTORY = "raw_events"
 DELIVERY = "raw_delivery"
+FLAT_HISTORY = "flat_events"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -36,8 +38,14 @@ def read_sightings(
     kinds: Collection[int] | None = None,
     table: str = HISTORY,
 ) -> DataFrame:
-    """A raw table as typed sightings. See :func:`flatten` for ``body`` and ``kinds``."""
-    return flatten(read_raw(spark, data_dir, table), body, kinds)
+    """A raw table as typed sightings. See :func:`flatten` for ``body`` and ``kinds``.
+
+    If the history has been loaded into a flat table in ``data_dir``, its days are not parsed again.
+    """
+    raw = read_raw(spark, data_dir, table)
+    if table != HISTORY:
+        return flatten(raw, body, kinds)
+    return flatten_reusing(flat_table(spark, table_path(data_dir, FLAT_HISTORY)), raw, body, kinds)
 
 
 def stream_raw(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:

@@ -35,3 +35,7 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create the empty file ``name``, which is either there or not after a crash."""
         self._files.createNewFile(self._new_path(self._path, name))
+
+    def remove(self) -> None:
+        """Delete the folder with its contents. Only for folders that this run has made itself."""
+        self._files.delete(self._path, True)

@@ -7,12 +7,17 @@ Everything that one Spark application writes lies under ``relaylens-<application
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from relaylens.storage.files import PARQUET_OPTIONS
+from relaylens.storage.files import PARQUET_OPTIONS, Folder
+
+_steps_to_clear: ContextVar[list[Folder]] = ContextVar("steps_to_clear")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,10 +38,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/relaylens-{application}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def clearing_steps() -> Iterator[None]:
+    """On leaving the block, remove the folders that :func:`materialize` made within it, and no others.
+
+    Results that are built on those steps must be written or collected inside the block.
+    """
+    steps: list[Folder] = []
+    token = _steps_to_clear.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_clear.reset(token)
+        for step in steps:
+            step.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="errorifexists")
+    _steps_to_clear.get([]).append(Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,8 +6,8 @@ Both use Spark's file sink, whose log of committed files makes every row appear
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from relaylens.loads.flat import flat_table
 from relaylens.sources.flatten import FLAT_COLUMNS, flatten
+from relaylens.sources.parsed import flat_table
 from relaylens.storage.files import PARQUET_OPTIONS
 from relaylens.streaming.base import StreamJob, first_occurrences
 

@@ -10,7 +10,7 @@ from relaylens.kinds import ACTION_COLUMNS
 from relaylens.operators.joins import stack
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
-from relaylens.storage.scratch import materialize
+from relaylens.storage.scratch import clearing_steps, materialize
 from relaylens.streaming.base import StreamJob, first_occurrences
 from relaylens.streaming.sink import UpsertSink
 
@@ -41,6 +41,7 @@ class UserSessionsStream(StreamJob):
         sighted = flatten(raw, body=[]).where(one_of("kind", ACTION_COLUMNS)).select(*_ACTION).dropna()
         return first_occurrences(sighted, _ACTION).writeStream.foreachBatch(self.apply)
 
+    @clearing_steps()
     def apply(self, actions: DataFrame, batch: int) -> None:
         """Upsert the sessions that a batch's new actions open or change, and delete those absorbed."""
         # The spans are read twice. Were they only cached, both reads could run the stateful step.

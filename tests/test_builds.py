@@ -18,7 +18,7 @@ from relaylens.plans.build import inspect_published, publish
 from relaylens.plans.registry import select_models
 from relaylens.plans.targets import Target, load_seed, register_table
 from relaylens.sources.tables import KINDS_SCHEMA
-from relaylens.storage.scratch import materialize, shared_folder
+from relaylens.storage.scratch import clearing_steps, materialize, shared_folder
 from tests.helpers import bag, configured, contact_list, raw_frame, sighting, sightings_frame, write_tables
 
 
@@ -142,6 +142,16 @@ def test_intermediate_results_go_to_the_shared_folder_which_a_cluster_must_name(
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_clearing_removes_the_steps_of_its_own_block_only(spark):
+    earlier = materialize(spark.range(3))
+    kept = set(Path(shared_folder(spark)).glob("*/*"))
+    with pytest.raises(RuntimeError, match="stopped"), clearing_steps():
+        assert materialize(earlier).count() == 3
+        raise RuntimeError("stopped")
+    assert kept and set(Path(shared_folder(spark)).glob("*/*")) == kept
+    assert earlier.count() == 3
+
+
 @pytest.fixture
 def command(spark, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda *_: spark)
@@ -162,6 +172,15 @@ def test_run_command_applies_settings(command, tmp_path):
     assert pq.read_table(tmp_path / "out")["activity_score"].to_pylist() == [9]
 
 
+def test_run_command_puts_the_files_of_a_job_where_it_is_told(command, tmp_path):
+    lists = [contact_list("1", "ann", "bc"), contact_list("2", "ann", "b")]
+    options = f"--data {write_tables(tmp_path, raw_events=lists)} --folder {tmp_path}/report"
+    assert command(f"run unfollows_ordered_export {options}") == 0
+    assert pq.read_table(tmp_path / "report")["npub"].to_pylist() == ["c"]
+    with pytest.raises(SystemExit, match="2"):
+        command(f"run top_notes {options}")
+
+
 def test_build_command_exits_with_the_verdict_of_the_tests(command, tmp_path):
     folder = os.path.relpath(tmp_path)
     target = f"--location {folder}/tables --schema verdicts --select user_activity +dedup_events"

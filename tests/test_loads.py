@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from relaylens import Settings, flatten
+from relaylens import Settings, flatten, read_sightings
 from relaylens.loads import flat, upserts
+from relaylens.sources.parsed import flat_table
 from relaylens.storage.partitioned import PartitionedTable
 from tests.helpers import bag, configured, contact_list, january, profile, raw_frame, sighting, sightings_frame
 
@@ -18,7 +19,7 @@ DELIVERY = [sighting("e", filed=10), sighting("f", filed=20), sighting("g", file
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return flat.flat_table(spark, str(tmp_path / "flat"))
+    return flat_table(spark, str(tmp_path / "flat"))
 
 
 def ids(table):
@@ -119,7 +120,7 @@ def test_merge_moves_ids_to_their_newest_day_in_either_order(spark, tmp_path):
     later = [sighting("a", content="moved", filed=21), sighting("b", filed=5), sighting("d", filed=21)]
     results = []
     for name, deliveries in {"forward": (HISTORY, later), "backward": (later, HISTORY)}.items():
-        table = flat.flat_table(spark, str(tmp_path / name))
+        table = flat_table(spark, str(tmp_path / name))
         for rows in deliveries:
             upserts.merge_events(table, sightings_frame(spark, rows))
         written = files(table)
@@ -172,3 +173,15 @@ def test_the_stored_table_can_stand_in_for_flattened_rows(spark, table):
     raw = raw_frame(spark, DELIVERY)
     flat.load_incremental(table, raw)
     assert bag(table.read()) == bag(flatten(raw))
+
+
+@pytest.mark.parametrize("body, kinds", [(["content", "tags"], None), ([], [7])])
+def test_jobs_parse_only_the_days_that_the_flat_table_lacks(spark, tmp_path, body, kinds):
+    flat.load_incremental(flat_table(spark, str(tmp_path / "flat_events.parquet")), raw_frame(spark, HISTORY))
+    raw = raw_frame(spark, [*HISTORY, sighting("backfilled", 7, filed=10), sighting("new", filed=21)])
+    raw.write.partitionBy("ingestion_date").parquet(str(tmp_path / "raw_events.parquet"))
+    sightings = read_sightings(spark, str(tmp_path), body, kinds)
+    # The one day that is stored whole is made unreadable in the source, to show that it is not read.
+    for file in tmp_path.glob("raw_events.parquet/ingestion_date=2024-01-20/*.parquet"):
+        file.write_text("corrupted for the test")
+    assert bag(sightings) == bag(flatten(raw, body, kinds))

@@ -7,6 +7,7 @@ from relaylens.cli import jobs
 from relaylens.loads import flat
 from relaylens.models.activity import network_daily
 from relaylens.models.staging import dedup_events, latest_profiles
+from relaylens.sources.parsed import flat_table
 from tests.helpers import configured, executed_plan
 
 JOBS = jobs()
@@ -55,7 +56,7 @@ def test_parsed_rows_are_not_estimated_small_enough_to_broadcast_by_mistake(spar
 
 
 def test_models_prune_the_stored_flat_table(spark, messy_dir, tmp_path):
-    table = flat.flat_table(spark, str(tmp_path))
+    table = flat_table(spark, str(tmp_path))
     flat.load_incremental(table, read_raw(spark, messy_dir))
     assert ">= 2024-01-27)]" in executed_plan(dedup_events(table.read())).split("PartitionFilters")[1]
     profiles = executed_plan(latest_profiles(table.read()))

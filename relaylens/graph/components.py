@@ -8,6 +8,8 @@ from relaylens.operators.joins import lookup, stack
 from relaylens.storage.scratch import materialize, materialize_measuring
 
 _STEPS_PER_WRITE = 3
+# Trimming goes on while it leaves at most this share of the edges, so its passes shrink geometrically.
+_WORTH_TRIMMING = 0.8
 
 
 def _smallest_upstream(edges: DataFrame, undirected: bool) -> DataFrame:
@@ -45,17 +47,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _smallest_upstream(both_ways(edges), undirected=True)
 
 
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Stored edges without most of those that plainly lie on no circle, and how many remain.
+
+    No circle passes through a node that has no edge in or none out.
+    """
+    size = edges.count()
+    while size:
+        passable = (
+            edges.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
+            .groupBy("node")
+            .agg((F.bool_or("outgoing") & ~F.bool_and("outgoing")).alias("both_ways"))
+            .where("both_ways")
+            .select("node")
+        )
+        for end in ("src", "dst"):
+            edges = lookup(edges, passable.toDF(end), end, how="left_semi")
+        edges = materialize(edges)
+        before, size = size, edges.count()
+        if size > _WORTH_TRIMMING * before:
+            break
+    return edges, size
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Nodes of directed (src, dst) edges, with their strong component's smallest node as ``label``.
+    """Nodes of stored, directed (src, dst) edges, with their strong component's smallest node as ``label``.
 
     Nodes that lie on no circle may be left out.
 
     Every node learns the smallest node upstream and the smallest downstream of it. Where the two
     are the same, that node's component is complete. Any other component has one such pair of
     labels throughout, so the edges between different pairs are dropped and the rest starts over.
+    Dead ends are trimmed first, lest one of them be the smallest node and hold up a large component.
     """
-    found = []
-    while True:
+    found = [edges.toDF("node", "label").limit(0)]
+    edges, size = _trimmed(edges)
+    while size:
         # Even numbers stand for the graph and odd ones for its reverse, so one run serves both.
         doubled = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
         labels = materialize(
@@ -73,8 +100,5 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
         for end in ("src", "dst"):
             edges = lookup(edges, unsettled.toDF(end, f"{end}_region"), end, how="inner")
-        edges, left = materialize_measuring(
-            edges.where("src_region = dst_region").select("src", "dst"), edges=F.count("*")
-        )
-        if not left["edges"]:
-            return stack(*found)
+        edges, size = _trimmed(materialize(edges.where("src_region = dst_region").select("src", "dst")))
+    return stack(*found)

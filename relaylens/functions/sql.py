@@ -27,7 +27,8 @@ def identifier(*parts: str) -> str:
 
 def one_of(column: str, values: Iterable[str | int | date]) -> str:
     """True where ``column`` has one of ``values``."""
-    return f"{column} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def weight_of(kind: str, weights: Mapping[int, int]) -> str:

@@ -72,3 +72,20 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     salted = stream.withColumn("_salt", F.spark_partition_id())
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
+def unseen_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs the update mode.
+
+    For narrow rows this takes one shuffle and one state entry where :func:`first_occurrences` takes
+    two, because an aggregation thins out copies in the map tasks. It emits the rows that a batch
+    touches, and those are new whose sightings all carry the same batch time. A replayed batch keeps
+    its time.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_unseen"))
+        .where("_unseen")
+        .drop("_unseen")
+    )

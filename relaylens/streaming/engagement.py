@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from relaylens.content.notes import by_note
 from relaylens.entities import LINKS
-from relaylens.functions.sql import weight_of
+from relaylens.functions.sql import one_of, weight_of
 from relaylens.functions.tags import targets
-from relaylens.functions.times import elapsed
+from relaylens.functions.times import elapsed, time_slot
 from relaylens.kinds import ENGAGEMENT_COLUMNS
 from relaylens.operators.joins import lookup
 from relaylens.operators.ranking import top_per_key
@@ -22,8 +22,9 @@ class NoteEngagementStream(StreamJob):
     """Keep the engagement that every note drew within 24 hours of its creation.
 
     Notes and engagements are filed in one table under the note's id, so neither has to come first.
-    The ids in a batch are then counted again. A stream-to-stream join would instead keep all
-    engagement of a viral note under one key in the state of one task.
+    The ids in a batch are then counted again, from the stored rows that were created within a day of
+    the batch's. A stream-to-stream join would instead keep all engagement of a viral note under one
+    key in the state of one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -32,7 +33,8 @@ class NoteEngagementStream(StreamJob):
         self.filed = UpsertSink(
             spark,
             f"{folder}/filed",
-            "note_id STRING, is_note BOOLEAN, id STRING, kind BIGINT, created_at TIMESTAMP",
+            "note_id STRING, is_note BOOLEAN, id STRING, kind BIGINT, created_at TIMESTAMP, day BIGINT",
+            cluster_by="day",
         )
         self.counts = UpsertSink(
             spark,
@@ -47,16 +49,20 @@ class NoteEngagementStream(StreamJob):
 
     def apply(self, sighted: DataFrame, batch: int) -> None:
         """File a batch's rows and count the notes that they concern."""
-        self.filed.write(batch, sighted.distinct())
-        filed = self.filed.read()
-        touched = self.filed.written_by(batch).select("note_id").distinct()
+        self.filed.write(batch, sighted.distinct().withColumn("day", F.expr(time_slot("created_at", 86400))))
+        filed, new = self.filed.read(), self.filed.written_by(batch)
+        days = {row.day for row in new.select("day").distinct().collect()}
+        note_days = days | {day - 1 for day in days}
+        engagement_days = note_days | {day + 1 for day in days}
+        nearby_notes = filed.where(f"is_note AND {one_of('day', note_days)}")
+        nearby_engagements = filed.where(f"NOT is_note AND {one_of('day', engagement_days)}")
         notes = (
-            lookup(filed.where("is_note"), touched, "note_id", how="left_semi")
+            lookup(nearby_notes, new.select("note_id").distinct(), "note_id", how="left_semi")
             .selectExpr("note_id", "created_at AS published_at")
             .distinct()
         )
         counts = (
-            lookup(filed.where("NOT is_note"), notes, "note_id", how="inner")
+            lookup(nearby_engagements, notes, "note_id", how="inner")
             .where(f"{elapsed('published_at', 'created_at', 3600)} < 24")
             .select("note_id", "published_at", "kind", "id")
             .distinct()

@@ -31,6 +31,7 @@ class NetworkDailyStream(StreamJob):
             f"{folder}/participants",
             f"activity_date DATE, npub STRING, {counts}",
             ["npub", "activity_date"],
+            cluster_by="activity_date",
         )
         self.days = UpsertSink(
             spark,

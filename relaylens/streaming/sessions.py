@@ -11,7 +11,7 @@ from relaylens.operators.joins import stack
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
 from relaylens.storage.scratch import clearing_steps, materialize
-from relaylens.streaming.base import StreamJob, first_occurrences
+from relaylens.streaming.base import StreamJob, unseen_rows
 from relaylens.streaming.sink import UpsertSink
 
 _ACTION = ["pubkey", "id", "kind", "created_at"]
@@ -39,7 +39,7 @@ class UserSessionsStream(StreamJob):
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         sighted = flatten(raw, body=[]).where(one_of("kind", ACTION_COLUMNS)).select(*_ACTION).dropna()
-        return first_occurrences(sighted, _ACTION).writeStream.foreachBatch(self.apply)
+        return unseen_rows(sighted).writeStream.outputMode("update").foreachBatch(self.apply)
 
     @clearing_steps()
     def apply(self, actions: DataFrame, batch: int) -> None:

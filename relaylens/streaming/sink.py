@@ -19,7 +19,8 @@ class UpsertSink:
     batch costs as much as it changes, where rewriting partitions would cost the whole table when
     keys are scattered. A folder counts once its write has finished, and a replayed batch replaces
     just its own. Every ``snapshot_every`` batches the whole table is written as a snapshot, and
-    older folders are no longer read.
+    older folders are no longer read. Files are sorted by ``cluster_by``, so that a filter on that
+    column skips most of their pages.
     """
 
     spark: SparkSession
@@ -27,6 +28,7 @@ class UpsertSink:
     schema: str
     keys: Sequence[str] = ()
     snapshot_every: int = 50
+    cluster_by: str | None = None
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the changes of a batch. Rows with a true column ``deleted`` remove their key."""
@@ -47,7 +49,8 @@ class UpsertSink:
         return f"{self.path}/{part}/{batch:012d}"
 
     def _store(self, part: str, batch: int, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        arranged = rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
+        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**PARQUET_OPTIONS).parquet(self._folder(part, batch), mode="overwrite")
 
     def _finished(self, part: str, before: int | None) -> Iterator[int]:

@@ -103,6 +103,21 @@ def test_note_engagement_counts_the_first_day_whichever_side_comes_first(spark,
     assert run(spark, tmp_path, streaming.NoteEngagementStream) == bag(expected)
 
 
+def test_a_first_day_that_spans_midnight_is_counted_whole_by_a_batch_from_either_side(spark, tmp_path):
+    def reaction(id, at):
+        return sighting(id, 7, at=at, tags=[["e", "early"], ["e", "late"]])
+
+    published = january(5, 23)
+    batches = [
+        [sighting("early", at=published), reaction("a", january(5, 23, 30))],
+        [reaction("b", january(6, 22, 59)), reaction("c", january(6, 23))],
+        [sighting("late", at=published)],
+        [],
+    ]
+    expected = [(note, published, 2, 0, 0, 0) for note in ("early", "late")]
+    assert run(spark, tmp_path, streaming.NoteEngagementStream, batches) == bag(expected)
+
+
 def test_trending_ranks_every_sliding_window(spark, tmp_path):
     points, windows = {7: 1, 6: 3, 9735: 10}, defaultdict(Counter)
     for row in PARSED:

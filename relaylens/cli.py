@@ -23,7 +23,7 @@ from relaylens.storage.scratch import clearing_steps
 from relaylens.streaming import STREAMS
 
 AREAS = ("models", "loads", "plans", "quality", "activity", "content", "payments", "social", "identity")
-LOADS = ("refresh", "incremental", "append", "backfill", "events", "profiles", "follows", "activity")
+LOADS = ("refresh", "incremental", "append", "backfill", "events", "profiles", "follows", "activity", "sketches")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -132,6 +132,8 @@ def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
             activity = upserts.activity_table(spark, f"{args.table}/days")
             ledger = upserts.activity_ledger(spark, f"{args.table}/ledger")
             upserts.merge_activity(activity, ledger, flatten(raw, body=[]), settings)
+        case "sketches":
+            upserts.merge_sketches(upserts.sketch_table(spark, args.table), flatten(raw, body=[]))
     return 0
 
 

@@ -6,7 +6,9 @@ has one, and returns what is stored. To maintain a lasting table, use ``relaylen
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from relaylens.activity.active_users import active_accounts_from_sketches
 from relaylens.kinds import CONTACT_LIST, PROFILE
 from relaylens.loads import flat, upserts
 from relaylens.settings import DEFAULTS, Settings
@@ -86,3 +88,11 @@ def user_activity_upsert(
         sightings = read_sightings(spark, data_dir, body=[], table=source)
         upserts.merge_activity(table, ledger, sightings, settings)
     return upserts.stored_activity(table)
+
+
+def active_users_upsert_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimated active accounts up to today, after the delivery is added to the stored daily sketches."""
+    table = upserts.sketch_table(spark, scratch_path(spark, "sketches"))
+    for source in (HISTORY, DELIVERY):
+        upserts.merge_sketches(table, read_sightings(spark, data_dir, body=[], table=source))
+    return active_accounts_from_sketches(table.read().where(F.col("created_date") <= settings.today))

@@ -8,6 +8,7 @@ is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaylens.activity.active_users import daily_sketches
 from relaylens.entities import LINKS, distinct_events, newest_per_account
 from relaylens.functions.sql import one_of, weighted_sum
 from relaylens.functions.times import utc_day
@@ -177,3 +178,23 @@ def merge_activity(
 def stored_activity(table: PartitionedTable) -> DataFrame:
     """The counts and scores in the table."""
     return table.read().select("pubkey", "activity_date", *ACTION_COLUMNS.values(), "activity_score")
+
+
+def sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The table at ``path`` with one sketch of the active accounts per day, filed by year."""
+    return PartitionedTable(spark, path, "created_date DATE, accounts BINARY, year INT", "year", "created_date")
+
+
+def merge_sketches(table: PartitionedTable, sightings: DataFrame) -> None:
+    """Add the accounts that acted in the delivery to the sketches of their creation days.
+
+    A sketch counts an account once however often it is added, so copies need no removing and no
+    ledger. Days that lie ahead are stored too, since no later delivery brings their actions again.
+    """
+    acted = sightings.where(one_of("kind", ACTION_COLUMNS)).selectExpr(
+        "pubkey", f"{utc_day('created_at')} AS created_date", "id"
+    )
+    delivered = materialize(daily_sketches(acted.dropna()).withColumn("year", F.year("created_date")))
+    if years := table.partitions_of(delivered):
+        days = table.read(years).unionByName(delivered).groupBy("year", "created_date")
+        table.replace_partitions(days.agg(F.hll_union_agg("accounts").alias("accounts")))

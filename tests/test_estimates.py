@@ -1,6 +1,7 @@
 """The sketches stay within their error bounds, against exact counts."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,18 @@ def test_daily_users(spark, data_dir, job, truth):
             assert abs(row[column] - count) <= allowed
 
 
+def test_stored_sketches_cover_the_history_and_the_delivery(spark, data_dir):
+    accounts = defaultdict(set)
+    for row in exact(data_dir, "all_sightings", "id, kind, pubkey, created_at::DATE AS day"):
+        if None not in row.values() and row["kind"] in (0, 1, 3, 6, 7, 9735) and row["day"] <= date(2024, 1, 30):
+            accounts[row["day"]].add(row["pubkey"])
+    estimates = JOBS["active_users_upsert_approx"](spark, data_dir).collect()
+    assert sorted(row.activity_date for row in estimates) == sorted(accounts)
+    for end, *counts in estimates:
+        periods = ([keys for day, keys in accounts.items() if 0 <= (end - day).days < span] for span in (1, 7, 30))
+        assert counts == pytest.approx([len(set().union(*days)) for days in periods], rel=0.05, abs=2)
+
+
 def test_daily_sketches_stay_small_and_accurate_for_many_accounts(spark):
     actions = spark.range(400_000).selectExpr(
         "string(id DIV 2) AS pubkey", "date_add(DATE '2024-01-01', pmod(hash(id), 10)) AS created_date"

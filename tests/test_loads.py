@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relaylens import Settings, flatten, read_sightings
+from relaylens.activity.active_users import active_accounts_from_sketches
 from relaylens.loads import flat, upserts
 from relaylens.sources.parsed import flat_table
 from relaylens.storage.partitioned import PartitionedTable
@@ -169,6 +170,20 @@ def test_activity_at_the_ends_of_the_calendar_is_stored_like_any_other(spark, tm
     assert bag(table.read().select("activity_date", "notes_published")) == bag((at.date(), 1) for at in instants)
 
 
+def test_merged_sketches_count_an_account_once_however_often_it_is_delivered(spark, tmp_path):
+    def acting(accounts, day):
+        return [sighting(f"{day}-{key}", pubkey=str(key), at=january(day)) for key in accounts]
+
+    odd = [sighting(None), sighting("a", pubkey=None), sighting("b", at=None), sighting("c", 42), ("{cut", None, None)]
+    late = acting(range(2000, 5000), 1) + acting(range(10), 20) + odd
+    table = upserts.sketch_table(spark, str(tmp_path))
+    for rows in (acting(range(3000), 1) + acting(range(4000, 6000), 5), late, late, []):
+        upserts.merge_sketches(table, sightings_frame(spark, rows))
+    found = {row[0].day: row[1:] for row in active_accounts_from_sketches(table.read()).collect()}
+    expected = {1: (5000, 5000, 5000), 5: (2000, 6000, 6000), 20: (10, 10, 6000)}
+    assert found == {day: pytest.approx(counts, rel=0.03) for day, counts in expected.items()}
+
+
 def test_the_stored_table_can_stand_in_for_flattened_rows(spark, table):
     raw = raw_frame(spark, DELIVERY)
     flat.load_incremental(table, raw)

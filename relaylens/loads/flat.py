@@ -66,10 +66,12 @@ def load_incremental(
     under older days are missed; :func:`backfill` repairs that.
 
     Days are published one after another. A load that dies in between may leave a later day stored
-    and an earlier one not, so the next load starts where the unfinished one did.
+    and an earlier one not, so the next load starts where the unfinished one did. It then replaces
+    its days whatever the strategy, since it cannot know which of them are already there.
     """
-    write = table.append if Strategy(strategy) is Strategy.APPEND else table.replace_partitions
+    appending = Strategy(strategy) is Strategy.APPEND
     journal = _Journal(table)
+    write = table.append if appending and not journal.unfinished_since else table.replace_partitions
     since = journal.unfinished_since or newest_day(table) or _BEGINNING
     journal.begin(since)
     write(raw.where(F.col("ingestion_date") >= since), flatten)

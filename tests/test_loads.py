@@ -96,6 +96,14 @@ def test_a_failed_refresh_leaves_the_old_rows(spark, table):
     assert ids(table) == ""
 
 
+def test_appending_after_a_failed_refresh_doubles_no_day(spark, table):
+    source = raw_frame(spark, HISTORY)
+    with pytest.raises(RuntimeError, match="stopped"):
+        flat.full_refresh(FailingAtTheEnd(**vars(table)), source)
+    flat.load_incremental(table, source, flat.Strategy.APPEND)
+    assert ids(table) == "abc"
+
+
 @pytest.mark.parametrize("load", [flat.full_refresh, flat.load_incremental, flat.backfill])
 def test_a_folder_of_other_data_is_left_alone(spark, table, load):
     raw_frame(spark, HISTORY).write.partitionBy("ingestion_date").parquet(table.path)

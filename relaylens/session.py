@@ -30,6 +30,8 @@ def _single_machine(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Payloads compress well and are costly to parse, so even a small file is worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
+        # A small write to many days spends its time on creating files, which the cores should share.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A local disk is listed faster in a loop than by a Spark job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

@@ -1,6 +1,7 @@
 """A Spark session tuned for the library. Results do not depend on these settings; speed does."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,19 @@ def start_session(
     options = {**RECOMMENDED, **(_single_machine(local_cores) if local_cores else {})}
     options.update(config or {})
     return SparkSession.builder.appName("relaylens").config(map=options).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session within the block, and restore the former values after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -15,9 +15,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from relaylens.session import configured
 from relaylens.storage.files import PARQUET_OPTIONS, Folder
 
 _steps_to_clear: ContextVar[list[Folder]] = ContextVar("steps_to_clear")
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,9 +57,13 @@ def clearing_steps() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
+    """Compute ``rows`` now and cut their lineage, for results that are read more than once.
+
+    Nothing reads the shuffles behind a stored step again, so Spark is told to release them at once.
+    """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="errorifexists")
+    with configured(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.options(**PARQUET_OPTIONS).parquet(path, mode="errorifexists")
     _steps_to_clear.get([]).append(Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

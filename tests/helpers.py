@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 import duckdb
@@ -109,18 +108,3 @@ def assert_matches_duckdb(result, data_dir, statement):
 def executed_plan(frame):
     """The physical plan as text; after an action on ``frame``, the final adaptive one."""
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

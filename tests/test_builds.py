@@ -17,9 +17,10 @@ from relaylens.models.reports import export_unfollows
 from relaylens.plans.build import inspect_published, publish
 from relaylens.plans.registry import select_models
 from relaylens.plans.targets import Target, load_seed, register_table
+from relaylens.session import configured
 from relaylens.sources.tables import KINDS_SCHEMA
 from relaylens.storage.scratch import clearing_steps, materialize, shared_folder
-from tests.helpers import bag, configured, contact_list, raw_frame, sighting, sightings_frame, write_tables
+from tests.helpers import bag, contact_list, raw_frame, sighting, sightings_frame, write_tables
 
 
 @pytest.mark.parametrize(

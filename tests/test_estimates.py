@@ -10,8 +10,9 @@ from relaylens.activity import active_users
 from relaylens.cli import jobs
 from relaylens.content.virality import heavy_targets
 from relaylens.payments.flows import amount_quantiles
+from relaylens.session import configured
 from relaylens.social.influence import audience_reach
-from tests.helpers import configured, exact
+from tests.helpers import exact
 
 JOBS = jobs()
 

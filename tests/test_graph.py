@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from relaylens.graph import numbering
 from relaylens.graph.components import connected_components, strong_components
 from relaylens.graph.paths import chain_roots, nearest_sources
+from relaylens.session import configured
 from relaylens.social.friendships import friend_communities
 from relaylens.social.influence import follow_pagerank
 from relaylens.social.similarity import Likeness, similar_lists
 from relaylens.social.suggestions import suggest_follows
 from relaylens.storage.scratch import materialize
-from tests.helpers import bag, configured
+from tests.helpers import bag
 
 
 def stored(spark, edges, schema="src BIGINT, dst BIGINT"):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from relaylens import Settings, flatten, read_sightings
 from relaylens.activity.active_users import active_accounts_from_sketches
 from relaylens.loads import flat, upserts
+from relaylens.session import configured
 from relaylens.sources.parsed import flat_table
 from relaylens.storage.partitioned import PartitionedTable
-from tests.helpers import bag, configured, contact_list, january, profile, raw_frame, sighting, sightings_frame
+from tests.helpers import bag, contact_list, january, profile, raw_frame, sighting, sightings_frame
 
 HISTORY = [sighting("a", filed=10), sighting("b", 7, filed=20), sighting("c", filed=20), sighting("d", filed=None)]
 DELIVERY = [sighting("e", filed=10), sighting("f", filed=20), sighting("g", filed=21), sighting("h", filed=22)]

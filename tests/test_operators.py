@@ -15,7 +15,8 @@ from relaylens.operators.sequences import (
     with_previous,
     with_running_total,
 )
-from tests.helpers import bag, configured, executed_plan
+from relaylens.session import configured
+from tests.helpers import bag, executed_plan
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "12",

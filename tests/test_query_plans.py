@@ -7,8 +7,9 @@ from relaylens.cli import jobs
 from relaylens.loads import flat
 from relaylens.models.activity import network_daily
 from relaylens.models.staging import dedup_events, latest_profiles
+from relaylens.session import configured
 from relaylens.sources.parsed import flat_table
-from tests.helpers import configured, executed_plan
+from tests.helpers import executed_plan
 
 JOBS = jobs()
 

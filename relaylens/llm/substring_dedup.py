@@ -127,8 +127,9 @@ def _search(
         .groupBy(*_PIECE)
         .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
+    # Runs and spans grow with the corpus and are far larger in memory than in a shuffle: never broadcast them.
     stretches = map_batches(
-        lookup(pieces, routed, *_PIECE, how="inner"),
+        lookup(pieces, routed.hint("merge"), *_PIECE, how="inner"),
         partial(_cut_stretches, window=window),
         f"{_PIECE_SCHEMA}, text binary, route long, crowded boolean",
     )
@@ -205,7 +206,7 @@ def remove_repeated_passages(
         raise ValueError("a window has at least one word")
     doc_id, text = F.col(id_col).cast("long"), F.col(text_col)
     spans = _repeated_spans(docs.select(doc_id.alias("doc_id"), text.alias("text")), window, anchor_load)
-    docs, added = attach(docs, spans, doc_id=doc_id, text_hash=F.xxhash64(text))
+    docs, added = attach(docs, spans.hint("merge"), doc_id=doc_id, text_hash=F.xxhash64(text))
     schema = f"`{text_col}` string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
     task = partial(_remove_spans, text_col=text_col)
     return add_columns(docs, task, schema, text=text, spans=F.col(added["spans"])).drop(added["spans"])

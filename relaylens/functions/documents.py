@@ -15,26 +15,32 @@ _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'error')"
 )
-_PATH = re.compile(r"""\$(?:\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\])(.*)""")
+_STEP = re.compile(r"""\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\]|\[(\d+)\]""")
 # A JSON string. It may lack its closing quote, so that a cut payload is scanned only once.
 _JSON_STRING = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
 _TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def parse_enveloped(text: str, schema: str) -> str:
+def seal_of(text: str) -> str:
+    """A value that ``text`` cannot be made to contain: its own digest."""
+    return f"sha1({text})"
+
+
+def parse_enveloped(text: str, seal: str, schema: str) -> str:
     """Parse ``text`` inside an envelope, whose ``body`` is an array of values of type ``schema``.
 
     The parser stops after the first value that it meets and ignores what follows. The envelope's
-    last field is reached only if nothing does; :func:`is_intact` tells.
+    last field, the ``seal``, is reached only if nothing does; :func:`is_intact` tells. A text that
+    closes the envelope itself cannot supply that seal.
     """
-    envelope = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
-    envelope_schema = literal(f"body ARRAY<{schema}>, closed BOOLEAN, error STRING")
+    envelope = f"""concat('{{"body":[', {text}, '],"seal":"', {seal}, '"}}')"""
+    envelope_schema = literal(f"body ARRAY<{schema}>, seal STRING, error STRING")
     return f"from_json({envelope}, {envelope_schema}, {_STRICT_OPTIONS})"
 
 
-def is_intact(envelope: str) -> str:
+def is_intact(envelope: str, seal: str) -> str:
     """True where an envelope holds exactly one valid value."""
-    return f"({envelope}.closed AND {envelope}.error IS NULL AND size({envelope}.body) = 1)"
+    return f"({envelope}.seal = {seal} AND {envelope}.error IS NULL AND size({envelope}.body) = 1)"
 
 
 def parse_whole(text: str, schema: str, accept: Callable[[str], str] | None = None) -> str:
@@ -42,8 +48,61 @@ def parse_whole(text: str, schema: str, accept: Callable[[str], str] | None = No
 
     ``accept`` gives a further condition that the value must meet.
     """
-    condition = is_intact("_parsed") + (f" AND {accept('get(_parsed.body, 0)')}" if accept else "")
-    return f"get(get(filter(array({parse_enveloped(text, schema)}), _parsed -> {condition}), 0).body, 0)"
+    condition = is_intact("_parsed", "_seal") + (f" AND {accept('get(_parsed.body, 0)')}" if accept else "")
+    parsed = let("_parsed", parse_enveloped("_text", "_seal", schema), f"if({condition}, get(_parsed.body, 0), NULL)")
+    return let("_text", text, let("_seal", seal_of("_text"), parsed))
+
+
+def marked(text: str) -> str:
+    """JSON text with an s at the start of every string, so that a value's first character tells its type.
+
+    Variants tell types too, and faster, but unless the session allows repeated keys, one such key
+    anywhere in a variant fails the whole document. Marked values are read as plain strings.
+    """
+    return f"regexp_replace({text}, {literal(_JSON_STRING)}, '\"s$1')"
+
+
+def marked_scalar(value: str) -> str:
+    """The text of a marked value that is a string, number or boolean."""
+    by_start = "CASE left(_value, 1) WHEN 's' THEN substr(_value, 2) WHEN '{' THEN NULL WHEN '[' THEN NULL"
+    return let("_value", value, f"{by_start} ELSE _value END")
+
+
+def marked_elements(value: str) -> str:
+    """The elements of a marked value; null unless it is an array."""
+    return let("_array", value, "if(startswith(_array, '['), from_json(_array, 'ARRAY<STRING>'), NULL)")
+
+
+def marked_entries(value: str) -> str:
+    """A marked value as a map; null unless it is an object."""
+    return let("_object", value, "if(startswith(_object, '{'), from_json(_object, 'MAP<STRING, STRING>'), NULL)")
+
+
+def marked_fields(text: str) -> str:
+    """A map of the marked keys and values of ``text``; null unless it is one JSON object."""
+    return parse_whole(marked(text), "MAP<STRING, STRING>")
+
+
+def path_steps(path: str) -> list[str | int]:
+    """The keys and indexes of a JSON path such as ``$.meta.id`` or ``$.tags[0][1]``."""
+    found = list(_STEP.finditer(path))
+    if not found or found[0][4] or "$" + "".join(step[0] for step in found) != path:
+        raise ValueError(f"a JSON path starts with $ and a key, unlike {path!r}")
+    return [step[1] or step[2] or step[3] or int(step[4]) for step in found]
+
+
+def marked_at(fields: str, path: str) -> str:
+    """The marked value at ``path`` below :func:`marked_fields`. Of repeated keys the last counts."""
+
+    def entry(entries: str, key: str) -> str:
+        return f"try_element_at(filter(map_entries({entries}), _entry -> _entry.key = {literal(f's{key}')}), -1).value"
+
+    first, *rest = path_steps(path)
+    value = entry(fields, first)
+    for step in rest:
+        is_key = isinstance(step, str)
+        value = entry(marked_entries(value), step) if is_key else f"get({marked_elements(value)}, {step:d})"
+    return value
 
 
 def scalar_text(variant: str) -> str:
@@ -70,45 +129,46 @@ def string_field(document: str, key: str, text: str) -> str:
     """The scalar under ``key`` in a ``document`` that was parsed from ``text`` with string fields.
 
     Such a parse cannot tell an array from a string that spells one. The rare value that starts like
-    an array or object is therefore parsed again, with its type.
+    an array or object is therefore parsed again, as one.
     """
     field = identifier(key)
-    value, typed = f"{document}.{field}", f"from_json({text}, {literal(f'{field} VARIANT')}).{field}"
-    checked = f"if(schema_of_variant({typed}) = 'STRING', {value}, NULL)"
-    return f"if(startswith({value}, '[') OR startswith({value}, '{{'), {checked}, {value})"
+    value = f"{document}.{field}"
+    nested = " OR ".join(
+        f"startswith({value}, '{start}') AND from_json({text}, {literal(f'{field} {kind}')}).{field} IS NOT NULL"
+        for start, kind in (("[", "ARRAY<STRING>"), ("{", "MAP<STRING, STRING>"))
+    )
+    return f"if({nested}, NULL, {value})"
 
 
 def path_scalars(text: str, paths: Mapping[str, str]) -> str:
     """A struct of the scalars at JSON paths such as ``$.meta.id`` or ``$.tags[0][1]``.
 
-    ``paths`` maps output names to paths. The document is parsed once for all of them.
+    ``paths`` maps output names to paths. The document is parsed once for all of them, and a second
+    time, marked, only if that fails.
     """
-    keys, values = [], []
-    for name, path in paths.items():
-        steps = _PATH.fullmatch(path)
-        if steps is None:
-            raise ValueError(f"a JSON path starts with $ and a key, unlike {path!r}")
-        keys.append(steps[1] or steps[2] or steps[3])
-        value = f"try_variant_get(_doc.{identifier(keys[-1])}, {literal('$' + steps[4])})"
-        values.append(f"{literal(name)}, {scalar_text(value)}")
-    document = parse_whole(text, object_type(dict.fromkeys(keys), typed=keys))
-    return let("_doc", document, f"named_struct({', '.join(values)})")
 
+    def struct(value_at: Callable[[str], str]) -> str:
+        return f"named_struct({', '.join(f'{literal(name)}, {value_at(path)}' for name, path in paths.items())})"
 
-def field_types(text: str) -> str:
-    """Each top-level key once, as an array of ``(field, json_type)``; null if not an object.
+    def from_variant(path: str) -> str:
+        below = literal(_STEP.sub("", path, count=1))
+        return scalar_text(f"try_variant_get(_doc.{identifier(path_steps(path)[0])}, {below})")
 
-    An s is put at the start of every string, so that a value's first character tells its type.
-    """
-    marked = f"regexp_replace({text}, {literal(_JSON_STRING)}, '\"s$1')"
+    keys = dict.fromkeys(path_steps(path)[0] for path in paths.values())
+    thorough = let("_fields", marked_fields(text), struct(lambda path: marked_scalar(marked_at("_fields", path))))
+    # Struct fields cannot be told apart by case.
+    if len({key.lower() for key in keys}) < len(keys):
+        return thorough
+    document = parse_whole(text, object_type(keys, typed=keys))
+    return let("_doc", document, f"if(_doc IS NULL, {thorough}, {struct(from_variant)})")
+
+
+def field_types(text: str) -> str:
+    """Each top-level key once, as an array of ``(field, json_type)``; null if not an object."""
     cases = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _TYPE_BY_START.items())
     json_type = f"CASE substr(coalesce(_doc[_key], 'null'), 1, 1) {cases} ELSE 'number' END"
     entry = f"named_struct('field', substr(_key, 2), 'json_type', {json_type})"
-    return let(
-        "_doc",
-        parse_whole(marked, "MAP<STRING, STRING>"),
-        f"transform(array_distinct(map_keys(_doc)), _key -> {entry})",
-    )
+    return let("_doc", marked_fields(text), f"transform(array_distinct(map_keys(_doc)), _key -> {entry})")
 
 
 def as_columns(struct: str) -> str:

@@ -1,11 +1,16 @@
 """Event tags: an array of arrays, each with a name first, a value second and maybe more."""
 
-from relaylens.functions.documents import parse_whole, scalar_text
+from relaylens.functions.documents import marked, marked_elements, marked_scalar, parse_whole
 from relaylens.functions.sql import let, one_of
 
 TAGS_TYPE = "ARRAY<ARRAY<STRING>>"
 
 
+def marked_tags(entries: str) -> str:
+    """Tags from an array of marked JSON values."""
+    return f"transform({entries}, _tag -> transform({marked_elements('_tag')}, _item -> {marked_scalar('_item')}))"
+
+
 def decode_tags(text: str) -> str:
     """Tags from their JSON text; null unless it is a valid array.
 
@@ -15,10 +20,7 @@ def decode_tags(text: str) -> str:
     """
     no_arrays = "NOT exists(flatten({}), _item -> startswith(_item, '['))".format
     plain = f"if(contains({text}, '{{'), NULL, {parse_whole(text, TAGS_TYPE, accept=no_arrays)})"
-    typed = (
-        f"transform({parse_whole(text, 'ARRAY<VARIANT>')}, _tag ->"
-        f" transform(try_cast(_tag AS ARRAY<VARIANT>), _item -> {scalar_text('_item')}))"
-    )
+    typed = marked_tags(parse_whole(marked(text), "ARRAY<STRING>"))
     return f"if({text} = '[]', array(), coalesce({plain}, {typed}))"
 
 

@@ -1,8 +1,11 @@
 """The payment request that a zap receipt carries, as JSON text, in its description tag."""
 
-from relaylens.functions.documents import integer, parse_whole, scalar_text
+from relaylens.functions.documents import integer, marked_at, marked_elements, marked_fields, marked_scalar
 from relaylens.functions.sql import let
-from relaylens.functions.tags import TAGS_TYPE, tag_value
+from relaylens.functions.tags import marked_tags, tag_value
+
+# The value of a request's second tag.
+AMOUNT_PATH = "$.tags[1][1]"
 
 
 def request_text(tags: str) -> str:
@@ -10,22 +13,23 @@ def request_text(tags: str) -> str:
     return tag_value(tags, "description")
 
 
-def request_fields(tags: str) -> str:
+def request_fields(tags: str, amount_path: str = AMOUNT_PATH) -> str:
     """A struct of the request's ``payer``, ``msats_by_position`` and ``msats_by_name``.
 
-    Most wallets put the amount in the request's second tag, and the published models rely on that.
+    Most wallets put the amount at ``amount_path``, and the published models rely on that.
     Looking for the tag called amount also finds it elsewhere.
     """
-    by_position = let("_amount", "try_variant_get(_doc.tags, '$[1][1]', 'STRING')", integer("_amount"))
-    named = tag_value(f"try_cast(_doc.tags AS {TAGS_TYPE})", "amount")
+    by_position = marked_scalar(marked_at("_doc", amount_path))
+    by_name = tag_value(marked_tags(marked_elements(marked_at("_doc", "$.tags"))), "amount")
     return let(
         "_doc",
-        parse_whole(request_text(tags), "STRUCT<pubkey: VARIANT, tags: VARIANT>"),
-        f"named_struct('payer', {scalar_text('_doc.pubkey')}, 'msats_by_position', {by_position},"
-        f" 'msats_by_name', {let('_amount', named, integer('_amount'))})",
+        marked_fields(request_text(tags)),
+        f"named_struct('payer', {marked_scalar(marked_at('_doc', '$.pubkey'))},"
+        f" 'msats_by_position', {let('_amount', by_position, integer('_amount'))},"
+        f" 'msats_by_name', {let('_amount', by_name, integer('_amount'))})",
     )
 
 
-def zap_msats(tags: str, by: str) -> str:
+def zap_msats(tags: str, by: str, amount_path: str = AMOUNT_PATH) -> str:
     """The amount of a receipt, found ``by`` position or by name."""
-    return f"{request_fields(tags)}.msats_by_{by}"
+    return f"{request_fields(tags, amount_path)}.msats_by_{by}"

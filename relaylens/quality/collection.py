@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylens.entities import distinct_events, newest_per_account
-from relaylens.functions.documents import parse_whole
-from relaylens.functions.sql import one_of
+from relaylens.functions.documents import marked_at, marked_entries, marked_fields, marked_scalar
+from relaylens.functions.sql import let, one_of
 from relaylens.functions.tags import targets
 from relaylens.functions.times import elapsed, utc_day
 from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS
@@ -102,10 +102,11 @@ def relay_preferences(sightings: DataFrame) -> DataFrame:
     writers and a small part in :func:`relay_coverage` is one that the collector should listen to.
     """
     lists = newest_per_account(distinct_events(sightings, [CONTACT_LIST], "content"), CONTACT_LIST)
-    named = lists.selectExpr("pubkey", f"explode({parse_whole('content', 'MAP<STRING, VARIANT>')}) AS (url, uses)")
-    uses = (
-        F.bool_or(F.try_variant_get("uses", f"$.{use}", "string") == "true").alias(use) for use in ("read", "write")
+    flags = ", ".join(f"{marked_scalar(marked_at('_uses', f'$.{use}'))} = 'true' AS {use}" for use in ("read", "write"))
+    named = lists.selectExpr("pubkey", f"explode({marked_fields('content')}) AS (url, uses)").selectExpr(
+        "pubkey", "substr(url, 2) AS url", f"{let('_uses', marked_entries('uses'), f'struct({flags})')} AS uses"
     )
+    uses = (F.bool_or(f"uses.{use}").alias(use) for use in ("read", "write"))
     return (
         named.groupBy("pubkey", _relay("url"))
         .agg(*uses)

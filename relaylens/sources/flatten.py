@@ -9,10 +9,12 @@ from relaylens.functions.documents import (
     is_intact,
     object_type,
     parse_enveloped,
+    parse_whole,
     scalar_text,
+    seal_of,
     string_field,
 )
-from relaylens.functions.sql import one_of, select_from
+from relaylens.functions.sql import let, one_of, select_from
 from relaylens.functions.tags import TAGS_TYPE, decode_tags
 from relaylens.functions.times import instant
 
@@ -52,6 +54,16 @@ def _may_be_one_of(kinds: Collection[int]) -> str:
     return rf"""NOT payload RLIKE r'\A\{{{simple_fields}"kind":(?!(?:{wanted}),)\d+,'"""
 
 
+def _second_try(body: Collection[str]) -> str:
+    """The body of an envelope that failed, read without variants, in which a repeated key is an error."""
+    if not body:
+        return "NULL"
+    fields = [f"'{key}', _doc.{key}" for key in _HEADER]
+    fields += [f"'{key}', CAST({string_field('_doc', key, 'payload')} AS VARIANT)" for key in body]
+    document = parse_whole("payload", object_type([*_HEADER, *body]))
+    return let("_doc", document, f"if(_doc IS NULL, NULL, array(named_struct({', '.join(fields)})))")
+
+
 def flatten_sql(raw: str, body: Collection[str] = BODY, kinds: Collection[int] | None = None) -> str:
     """The statement behind :func:`flatten`, over the relation ``raw``."""
     if kinds is not None:
@@ -68,13 +80,13 @@ def flatten_sql(raw: str, body: Collection[str] = BODY, kinds: Collection[int] |
     }
     long_fields = {"content": scalar_text("doc.content"), "tags": scalar_text("doc.tags")}
     columns |= {name: long_fields[name] for name in body}
-    envelope = parse_enveloped("payload", object_type([*_HEADER, *body], typed=body))
+    envelope = parse_enveloped("payload", "seal", object_type([*_HEADER, *body], typed=body))
     # The generator keeps filters from being pushed below the parse, which would repeat it.
     texts = f"""
         SELECT {", ".join(f"{value} AS {name}" for name, value in columns.items())},
                doc IS NOT NULL AS readable, payload, arrived_at, ingestion_date
-        FROM (SELECT *, {envelope} AS envelope FROM {raw})
-        LATERAL VIEW OUTER explode(if({is_intact("envelope")}, envelope.body, NULL)) AS doc
+        FROM (SELECT *, {envelope} AS envelope FROM (SELECT *, {seal_of("payload")} AS seal FROM {raw}))
+        LATERAL VIEW OUTER explode(if({is_intact("envelope", "seal")}, envelope.body, {_second_try(body)})) AS doc
     """
     decoded = (f"{decode_tags(name)} AS tags" if name == "tags" else name for name in columns)
     return f"""

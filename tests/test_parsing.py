@@ -8,11 +8,13 @@ from hypothesis import strategies as st
 
 from relaylens import flatten
 from relaylens.functions.documents import integer, path_scalars
+from relaylens.functions.profiles import profile_fields
 from relaylens.functions.sql import identifier, literal
 from relaylens.functions.tags import decode_tags, dropped_entries
 from relaylens.functions.times import instant
 from relaylens.functions.zaps import request_fields
 from relaylens.quality.payloads import extract_scalars, schema_drift, validate
+from relaylens.session import configured
 from relaylens.sources.flatten import FLAT_COLUMNS, SIGHTINGS_SCHEMA
 from tests import plain
 from tests.helpers import bag, raw_frame, sighting, sightings_frame
@@ -207,3 +209,34 @@ def test_validation_splits_the_input_without_loss(spark, tmp_path):
 def test_quoting_survives_any_text(spark):
     text = "it's \\ `odd` {text} ${name}"
     assert spark.sql(f"SELECT {literal(text)} AS {identifier('a`b')}").first().asDict() == {"a`b": text}
+
+
+@pytest.mark.parametrize("suffix", ['],"closed":true} junk', '],"seal":""} junk', '],"seal":null}', "]}"])
+def test_a_text_cannot_close_the_envelope_itself(spark, suffix):
+    def read(expression, text):
+        return evaluate(spark, expression, [text + suffix])[text + suffix]
+
+    assert_reads_as_plain_python(spark, ['{"id":"a","kind":1}' + suffix])
+    assert read(lambda text: path_scalars(text, {"id": "$.id"}), '{"id":"a"}') == (None,)
+    assert read(profile_fields, '{"name":"eve"}') == ("", "", None, None, None)
+    assert read(decode_tags, '[["e","x"]]') is None
+    request = '{"pubkey":"p","tags":[[],["amount","5"]]}'
+    assert read(lambda text: request_fields(f"array(array('description', {text}))"), request) == (None,) * 3
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_a_repeated_key_in_a_nested_object_harms_no_other_value(spark, allowed):
+    twice = '{"x":{"a":1,"a":2},"content":"inner","id":7}'
+    payload, tags = f'{{"id":"a","content":{twice},"kind":1,"tags":"[]"}}', f'[{twice},["amount","5",{twice}]]'
+    request, paths = f'{{"tags":{tags},"pubkey":"p"}}', {"id": "$.id", "whole": "$.content", "inner": "$.content.id"}
+    with configured(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        assert_reads_as_plain_python(spark, [payload, f'{{"id":{twice},"content":"{{}}","tags":{tags}}}'])
+        assert evaluate(spark, lambda text: path_scalars(text, paths), [payload]) == {payload: ("a", None, "7")}
+        assert evaluate(spark, decode_tags, [tags]) == {tags: (None, ("amount", "5", None))}
+        found = evaluate(spark, lambda text: request_fields(f"array(array('description', {text}))"), [request])
+        assert found == {request: ("p", 5, 5)}
+
+
+def test_paths_may_differ_in_case_only(spark):
+    raw = raw_frame(spark, [('{"id":"lower","ID":"upper"}', None, None)])
+    assert extract_scalars(raw, {"a": "$.id", "b": "$.ID", "c": "$.Id"}).collect() == [("lower", "upper", None)]

@@ -33,21 +33,30 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: str, condition: str = "true"
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: str = "true") -> DataFrame:
     """A many-to-many inner join whose work for a large key is shared by many tasks.
 
-    The left rows of a large key are dealt into tiles of bounded size by a hash of ``spread_by``, and
-    its right rows are sent to each tile. Adaptive execution cannot do this, as it sees only a join's
-    input and not how much larger its output will be. ``left`` is read twice and should be stored.
+    The rows of a large key are dealt into tiles of bounded size on both sides, and every left tile
+    meets every right one in a task of its own. Adaptive execution cannot do this, as it sees only a
+    join's input and not how much larger its output will be. Both sides are read twice and should be
+    stored.
     """
-    large = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")).where("_tiles > 1")
+    sides = {"_left": left, "_right": right}
+    large = (
+        stack(*(rows.select(key, F.lit(side).alias("side")) for side, rows in sides.items()))
+        .groupBy(key)
+        .agg(*(F.ceil(F.count_if(F.col("side") == side) / _TILE_ROWS).alias(side) for side in sides))
+        .where("_left * _right > 1")
+    )
     if large.isEmpty():
         return left.join(right, key).where(condition)
-    large, tiles = materialize(large), "coalesce(_tiles, 1)"
-    dealt = lookup(left, large, key).withColumn("_tile", F.expr(f"pmod(xxhash64({spread_by}), {tiles})"))
-    copied = lookup(right, large, key).withColumn("_tile", F.expr(f"explode(sequence(0, {tiles} - 1))"))
+    large = materialize(large)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        tile = F.pmod(F.xxhash64(*sides[own].columns), F.coalesce(own, F.lit(1)))
+        every = F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))")
+        return lookup(sides[own], large, key).withColumn(own, tile).withColumn(other, every)
+
     # A broadcast join would leave all tiles in the few tasks that read the left side.
-    joined = dealt.drop("_tiles").hint("merge").join(copied.drop("_tiles"), [key, "_tile"])
-    return joined.where(condition).drop("_tile")
+    joined = dealt("_left", "_right").hint("merge").join(dealt("_right", "_left"), [key, *sides])
+    return joined.where(condition).drop(*sides)

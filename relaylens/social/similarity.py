@@ -1,15 +1,13 @@
 """Accounts with nearly the same contact list, found without comparing all pairs.
 
-Identical lists are grouped and compared as one. With every list sorted rarest followee first, two
-similar lists must share a followee near their starts (prefix filtering; Xiao and others, 2008), so
-only those meet. That finds all pairs, but fails for lists that hold nothing but popular keys: a
-whole crowd would meet. Such lists meet in MinHash bands instead, which miss a pair right at the
-threshold once in 500 times and more similar ones hardly ever. Every pair is then counted exactly.
+Identical lists are grouped and compared as one. All keys are hashed into segments, which cuts each
+list into subsets. Two similar lists differ in at most d keys and so in at most d subsets: if each
+offers its d + 1 rarest, they offer one in common (Deng and others, 2015). A subset of several keys
+is rare even where every one of them is popular. No pair is missed, and each is counted exactly.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +18,16 @@ from relaylens.operators.joins import lookup, stack, tiled_join
 from relaylens.storage.scratch import materialize
 
 _BITMAPS = ("low_bits", "high_bits")
-_BAND_HASHES = 6
-_MISS_RATE = 0.002
+# Lists whose sizes lie within this factor are cut into the same segments.
+_BAND_WIDTH = 1.5
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """When lists are alike: at a Jaccard similarity of ``threshold``, given ``min_followees`` each.
-
-    A key on more than ``crowd`` lists is popular. A very high value makes the search exact.
-    """
+    """When lists are alike: at a Jaccard similarity of ``threshold``, given ``min_followees`` each."""
 
     threshold: float = 0.8
     min_followees: int = 10
-    crowd: int = 2000
 
     def __post_init__(self) -> None:
         if not 0.5 <= self.threshold <= 1:
@@ -53,8 +47,8 @@ def similar_lists(lists: DataFrame, likeness: Likeness = Likeness()) -> DataFram
             "list", "list AS other", "size(followees) AS shared", "1D AS similarity"
         ),
     )
-    partners = matches.join(accounts.selectExpr("list AS other", "follower AS partner"), "other")
-    pairs = tiled_join(accounts, partners, "list", "follower", "list != other OR follower < partner")
+    partners = tiled_join(materialize(matches), accounts.selectExpr("list AS other", "follower AS partner"), "other")
+    pairs = tiled_join(accounts, materialize(partners), "list", "list != other OR follower < partner")
     return pairs.selectExpr(
         "least(follower, partner) AS pubkey_a",
         "greatest(follower, partner) AS pubkey_b",
@@ -94,64 +88,74 @@ def _with_bitmaps(distinct: DataFrame) -> DataFrame:
     """
     bitmaps = (
         f"aggregate(hashes, 0L, (bits, hash) -> bits ^ if(pmod(hash >> 6, {len(_BITMAPS)}) = {word},"
-        f" shiftleft(1L, hash & 63), 0L)) AS {name}"
+        f" shiftleft(1L, int(hash & 63)), 0L)) AS {name}"
         for word, name in enumerate(_BITMAPS)
     )
-    hashed = distinct.selectExpr("*", "transform(followees, followee -> hash(followee)) AS hashes")
+    hashed = distinct.selectExpr("*", "transform(followees, followee -> xxhash64(followee)) AS hashes")
     return hashed.selectExpr("*", "bigint(size(followees)) AS size", *bitmaps)
 
 
-def _minhash_buckets(lists: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each list in enough MinHash bands that a pair at the threshold is rarely in none together."""
-    bands = next(n for n in count(1) if (1 - float(threshold) ** _BAND_HASHES) ** n <= _MISS_RATE)
-    minima = ", ".join(
-        f"array_min(transform(hashes, hash -> xxhash64(band, {row}, hash)))" for row in range(_BAND_HASHES)
+def _differences(both_sizes: str, threshold: Fraction) -> str:
+    """The most keys in which two similar lists can differ, given the sum of their sizes."""
+    p, q = threshold.as_integer_ratio()
+    return f"(({both_sizes}) * {q - p} DIV {p + q})"
+
+
+def _offers(distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """The stored subsets on which each list meets others.
+
+    A pair meets in the size band of its larger list. So a list is cut for its own band, where it is
+    ``at_home``, and for each higher one in which it can have a partner.
+    """
+    partner = f"size * {threshold.denominator} DIV {threshold.numerator}"
+    own_band, last_band = (f"floor(log({_BAND_WIDTH}, {size}))" for size in ("size", partner))
+    top = f"ceil(pow({_BAND_WIDTH}, band + 1))"
+    slots = (
+        _with_bitmaps(distinct)
+        .selectExpr("list", "size", *_BITMAPS, "hashes", f"explode(sequence({own_band}, {last_band})) AS band")
+        .selectExpr(
+            "*",
+            f"band = {own_band} AS at_home",
+            f"{_differences(f'size + least({partner}, {top})', threshold)} + 1 AS needed",
+            # Spare segments let even the band's largest lists pass over their commonest subsets.
+            f"{_differences(f'2 * {top}', threshold)} * 5 DIV 4 + 2 AS segments",
+        )
     )
-    buckets = f"transform(sequence(1, {bands}), band -> xxhash64({minima}))"
-    return lists.selectExpr("list", "size", *_BITMAPS, "size AS remaining", f"explode({buckets}) AS bucket")
-
-
-def _buckets(distinct: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
-    """The stored buckets in which each list meets others, with the entries ``remaining`` from there."""
-    lists = _with_bitmaps(distinct)
-    entries = lists.selectExpr("list", "size", *_BITMAPS, "explode(followees) AS followee")
-    popularity = entries.groupBy("followee").agg(F.count("*").alias("listings"))
-    # The window holds one contact list, which came from a single row.
-    rarest_first = Window.partitionBy("list").orderBy("listings", "followee")
-    starts = materialize(
-        lookup(entries, popularity, "followee")
-        .withColumn("remaining", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where(f"remaining * {threshold.denominator} >= size * {threshold.numerator} AND listings > 1")
-        .selectExpr("* EXCEPT (followee)", "xxhash64(followee) AS bucket")
+    # Every segment also gets a salt, which tells equal subsets of different segments apart and keeps empty ones.
+    entries = """inline(concat(
+        transform(hashes, hash -> struct(pmod(hash, segments) AS segment, hash AS part)),
+        transform(sequence(0, segments - 1), segment -> struct(segment, xxhash64(band, segment) AS part))
+    ))"""
+    slot = slots.drop("hashes", "segments").columns
+    subsets = materialize(
+        slots.selectExpr(*slot, entries).groupBy(*slot, "segment").agg(F.bit_xor("part").alias("subset"))
     )
-    crowded = starts.where(F.col("listings") > crowd)
-    if crowded.isEmpty():
-        return starts
-    banded = _minhash_buckets(lists.join(crowded, "list", "left_semi"), threshold)
-    return materialize(stack(starts.where(F.col("listings") <= crowd), banded))
-
-
-def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a bucket, unless their sizes, positions or bitmaps rule them out."""
-    p, q = threshold.numerator, threshold.denominator
-    # The smaller list of a pair needs a greater share of its entries in common: its start is shorter.
-    smaller = buckets.where(f"remaining * {p + q} >= size * {2 * p}").selectExpr(
-        "bucket", *(f"{name} AS other_{name}" for name in ("list", "size", "remaining", *_BITMAPS))
+    # The window holds the subsets of one contact list, which came from a single row.
+    rarest_first = Window.partitionBy("list", "band").orderBy("count", "segment")
+    return materialize(
+        lookup(subsets, subsets.groupBy("subset").count(), "subset")
+        .withColumn("place", F.row_number().over(rarest_first))
+        .where("place <= needed AND count > 1")
+        .select("subset", "list", "size", *_BITMAPS, "at_home")
     )
+
+
+def _candidates(offers: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that offer the same subset, unless their sizes or bitmaps rule them out."""
+    smaller = offers.selectExpr("subset", *(f"{name} AS other_{name}" for name in ("list", "size", *_BITMAPS)))
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAPS)
     feasible = f"""
         (other_size < size OR other_size = size AND other_list < list)
-        AND least(remaining, other_remaining) * {p + q} >= (size + other_size) * {p}
-        AND ({differing}) * {p + q}L <= (size + other_size) * {q - p}
+        AND greatest(size - other_size, {differing}) <= {_differences("size + other_size", threshold)}
     """
-    met = tiled_join(buckets, smaller, "bucket", spread_by="list", condition=feasible)
+    met = tiled_join(offers.where("at_home"), smaller, "subset", feasible)
     return met.selectExpr("list", "other_list AS other").distinct()
 
 
 def _matches(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of different lists that reach the threshold, with what they share, counted exactly."""
     bound = Fraction(likeness.threshold).limit_denominator(10_000)
-    candidates = _candidates(_buckets(distinct, bound, likeness.crowd), bound)
+    candidates = _candidates(_offers(distinct, bound), bound)
     others = distinct.selectExpr("list AS other", "followees AS other_followees")
     return (
         lookup(lookup(candidates, distinct, "list"), others, "other")

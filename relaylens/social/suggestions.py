@@ -9,9 +9,6 @@ from relaylens.operators.ranking import top_per_key
 from relaylens.operators.sequences import count_up_to, with_position
 from relaylens.storage.scratch import materialize
 
-# With more hubs than this, hardly two accounts would follow the same ones.
-_MAX_HUBS = 12
-
 
 def _best_first() -> list[Column]:
     return [F.desc("via_count"), F.asc("candidate")]
@@ -20,21 +17,22 @@ def _best_first() -> list[Column]:
 def suggest_follows(edges: DataFrame, limit: int = 10, hub_degree: int = 200) -> DataFrame:
     """Each account's ``limit`` best candidates by ``via_count``, exactly. ``edges`` should be stored.
 
-    A key lies on as many paths as it has followers times followees. *Hubs* are the few keys with
-    most paths among those where both numbers exceed ``hub_degree``. Their paths are not listed per
-    account: accounts that follow the same hubs share one count. All other paths are listed.
+    A key lies on as many paths as it has followers times followees. *Hubs* are all keys for which
+    both numbers exceed ``hub_degree``. Their paths are not listed: accounts that follow the same hubs
+    and candidates that the same hubs follow share one count. All other paths are listed, and are at
+    most ``hub_degree`` for each end of an edge.
     """
     graph = number_in_order(edges, "follower", "followee")
     first, second = graph.edges.toDF("account", "via"), graph.edges.toDF("via", "candidate")
-    hubs = _hubs(graph.edges, hub_degree)
-    paths = tiled_join(first.where(~F.col("via").isin(hubs)), second, "via", spread_by="account")
+    hubs = materialize(_hubs(graph.edges, hub_degree))
+    paths = tiled_join(lookup(first, hubs, "via", how="left_anti"), second, "via")
     # Keys that are followed already join the count with a mark, which saves a join to remove them.
     counts = (
         stack(paths, graph.edges.toDF("account", "candidate"))
         .groupBy("account", "candidate")
         .agg(F.count("via").alias("via_count"), F.expr("any(via IS NULL) AS followed"))
     )
-    if hubs:
+    if not hubs.isEmpty():
         counts = _add_hub_paths(counts, first, second, hubs, limit)
     allowed = counts.where("NOT followed AND account != candidate")
     best = top_per_key(allowed, ["account"], _best_first(), limit, "suggestion_rank")
@@ -42,54 +40,63 @@ def suggest_follows(edges: DataFrame, limit: int = 10, hub_degree: int = 200) ->
     return named.select("pubkey", "suggested_pubkey", "via_count", "suggestion_rank")
 
 
-def _hubs(edges: DataFrame, hub_degree: int) -> list[int]:
-    busiest = (
-        edges.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
-        .groupBy("node")
-        .agg(F.expr("count_if(outgoing) AS followees"), F.expr("count_if(NOT outgoing) AS followers"))
-        .where(F.least("followees", "followers") > hub_degree)
-        .orderBy(F.expr("followees * followers").desc(), "node")
-        .limit(_MAX_HUBS)
+def _hubs(edges: DataFrame, hub_degree: int) -> DataFrame:
+    return (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (via, outgoing)")
+        .groupBy("via")
+        .agg(F.expr("least(count_if(outgoing), count_if(NOT outgoing)) AS degree"))
+        .where(F.col("degree") > hub_degree)
+        .select("via")
+    )
+
+
+def _by_hubs(edges: DataFrame, hubs: DataFrame, node: str, name: str) -> DataFrame:
+    """Each ``node`` at a hub, with its number of ``edges``, its sorted ``hubs``, and their digest as ``name``."""
+    return materialize(
+        lookup(edges, hubs.selectExpr("via", "via AS hub"), "via")
+        .groupBy(node)
+        .agg(F.sort_array(F.collect_list("hub")).alias("hubs"), F.count("*").alias("edges"))
+        .where("size(hubs) > 0")
+        .withColumn(name, F.expr("unhex(sha2(to_json(hubs), 224))"))
     )
-    return [row.node for row in busiest.collect()]
 
 
-def _add_hub_paths(
-    counts: DataFrame, first: DataFrame, second: DataFrame, hubs: list[int], limit: int
-) -> DataFrame:
+def _add_hub_paths(counts: DataFrame, first: DataFrame, second: DataFrame, hubs: DataFrame, limit: int) -> DataFrame:
     """``counts`` with the paths through hubs, for every candidate that can be among the best.
 
-    A *circle* is a set of hubs, one bit each. Candidates that an account has anyway look up their
-    count in its circle. Of those that only hubs lead to, it needs just the circle's best: ``limit``
-    of them, and one more for itself and for each key that it follows.
+    Accounts with the same hubs form a *circle*, and candidates with the same hubs a *cohort*.
+    Candidates that an account has anyway look up the count of that pair. Of those that only hubs
+    lead to, it needs just the circle's best: ``limit`` of them, and one more for itself and for each
+    key that it follows. Every cohort that ranks higher supplies one, which bounds what a cohort adds.
     """
-    bit = F.try_element_at(
-        F.map_from_arrays(F.lit(hubs).cast("array<long>"), F.lit([1 << at for at in range(len(hubs))])), "via"
-    )
-    members = materialize(
-        first.groupBy("account")
-        .agg(F.bit_or(bit).alias("circle"), (F.count("*") + limit + 1).alias("needed"))
-        .where("circle IS NOT NULL")
+    members = _by_hubs(first, hubs, "account", "circle").withColumn("needed", F.col("edges") + limit + 1)
+    targets = _by_hubs(second, hubs, "candidate", "cohort")
+    circles = members.groupBy("circle").agg(F.first("hubs").alias("hubs"), F.max("needed").alias("needed"))
+    # A cohort is part of one hub's contact list, which came from a single row.
+    cohorts = targets.groupBy("cohort").agg(
+        F.first("hubs").alias("hubs"), F.sort_array(F.collect_list("candidate")).alias("candidates")
     )
-    bits = f"explode(transform(sequence(0, {len(hubs) - 1}), at -> circle & (1 << at))) AS bit"
-    shared = (
-        members.select("circle")
-        .distinct()
-        .selectExpr("circle", bits)
-        .join(second.select(bit.alias("bit"), "candidate"), "bit")
-        .groupBy("circle", "candidate")
+    overlaps = (
+        tiled_join(
+            circles.selectExpr("circle", "needed", "explode(hubs) AS via"),
+            cohorts.selectExpr("cohort", "candidates[0] AS candidate", "explode(hubs) AS via"),
+            "via",
+        )
+        .groupBy("circle", "needed", "cohort", "candidate")
         .agg(F.count("*").alias("via_count"))
     )
-    ranked = materialize(with_position(shared, ["circle"], _best_first(), "place"))
-    known = lookup(
-        counts.join(members.select("account", "circle"), "account", "left"),
-        ranked.selectExpr("circle", "candidate", "via_count AS through_hubs"),
-        "circle",
-        "candidate",
-    ).withColumn("via_count", F.expr("via_count + coalesce(through_hubs, 0)"))
-    leading = lookup(count_up_to(members, "needed", "place"), ranked, "circle", "place", how="inner")
+    overlaps = with_position(overlaps, ["circle"], _best_first(), "place")
+    best = lookup(overlaps.where("place <= needed"), cohorts, "cohort").selectExpr(
+        "circle", "via_count", "explode(slice(candidates, 1, needed - place + 1)) AS candidate"
+    )
+    ranked = with_position(best, ["circle"], _best_first(), "place")
+    leading = lookup(count_up_to(members.drop("hubs"), "needed", "place"), ranked, "circle", "place", how="inner")
+
+    known = lookup(counts, members.select("account", "circle"), "account")
+    known = lookup(known, targets.select("candidate", "cohort"), "candidate")
+    known = lookup(known, overlaps.selectExpr("circle", "cohort", "via_count AS through_hubs"), "circle", "cohort")
     return (
-        stack(known, leading)
+        stack(known.withColumn("via_count", F.expr("via_count + coalesce(through_hubs, 0)")), leading)
         .groupBy("account", "candidate")
         .agg(F.max("via_count").alias("via_count"), F.expr("any(followed IS TRUE) AS followed"))
     )

@@ -119,11 +119,11 @@ def test_colliding_hashes_are_drawn_again(spark, monkeypatch):
     assert graph.edges.select("src").distinct().count() == 5
 
 
-@pytest.mark.parametrize("hub_degree", [0, 6, 200])
-def test_suggestions_are_exact_whichever_keys_count_as_hubs(spark, hub_degree):
-    hubs = {pair for hub in (0, 1, 2) for other in range(3 + hub, 60, hub + 1) for pair in [(hub, other), (other, hub)]}
-    edges = random_edges(range(70), 250) | hubs
-    follows = {node: {b for a, b in edges if a == node} for node in range(70)}
+@pytest.mark.parametrize("nodes, hub_count, hub_degree", [(70, 3, 0), (70, 3, 6), (70, 3, 200), (400, 100, 12)])
+def test_suggestions_are_exact_whichever_keys_count_as_hubs(spark, nodes, hub_count, hub_degree):
+    spokes = {(hub, other) for hub in range(hub_count) for other in range(hub_count + hub, nodes - 10, hub % 13 + 1)}
+    edges = random_edges(range(nodes), nodes * 25 // 7) | spokes | {(other, hub) for hub, other in spokes}
+    follows = {node: {b for a, b in edges if a == node} for node in range(nodes)}
     expected = []
     for account, followees in follows.items():
         counts = {key: sum(key in follows[via] for via in followees) for key in follows.keys() - followees - {account}}
@@ -156,8 +156,10 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert expected and found == expected
 
 
-@pytest.mark.parametrize("crowd", [0, 60])
-def test_lists_of_popular_keys_lose_hardly_a_pair_and_no_identical_one(spark, crowd):
-    found, expected = similar_pairs(spark, Likeness(crowd=crowd))
-    assert found <= expected and len(found) >= 0.99 * len(expected)
-    assert all(similarity < 1 for *_, similarity in expected - found)
+def test_lists_of_nothing_but_popular_keys_lose_no_pair(spark):
+    chance, lists = random.Random(7), []
+    for pair in range(4000):
+        keys = [str(key) for key in chance.sample(range(50), 20)]
+        lists += [(f"{pair}a", keys[:18]), (f"{pair}b", keys[2:])]
+    found = bag(similar_lists(spark.createDataFrame(lists, ["follower", "followees"])))
+    assert found >= bag((f"{pair}a", f"{pair}b", 16, 0.8) for pair in range(4000))

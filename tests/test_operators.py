@@ -105,9 +105,10 @@ def test_lookup_lets_spark_split_a_hot_key_against_fresh_aggregates(spark):
     assert "skew=true" in executed_plan(split)
 
 
-def test_tiled_join_equals_a_join_and_shares_out_a_large_key(spark):
-    left = spark.range(8000).selectExpr("'k' AS key", "id")
-    right = spark.range(3).selectExpr("'k' AS key", "id AS other")
-    joined = tiled_join(left, right, "key", spread_by="id", condition="id != other")
-    assert bag(joined) == bag(("k", id, other) for id in range(8000) for other in range(3) if id != other)
+@pytest.mark.parametrize("lefts, rights", [(8000, 3), (3, 8000)])
+def test_tiled_join_equals_a_join_and_shares_out_a_large_key(spark, lefts, rights):
+    left = spark.range(lefts).selectExpr("'k' AS key", "id")
+    right = spark.range(rights).selectExpr("'k' AS key", "id AS other")
+    joined = tiled_join(left, right, "key", "id != other")
+    assert bag(joined) == bag(("k", id, other) for id in range(lefts) for other in range(rights) if id != other)
     assert largest_task(joined) < 12_000

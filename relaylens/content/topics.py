@@ -2,15 +2,15 @@
 
 The model is a mixture of multinomials: each note has one topic, which suits short texts better
 than a blend. It is fitted by classification EM: starting from arbitrary topics, a naive Bayes
-classifier is trained on all notes and relabels them, again and again. Topics that the texts do not
-support lose their notes and vanish.
+classifier is trained on all notes and relabels them, until hardly any note changes. Each pass raises
+the likelihood, so that point comes. Topics that the texts do not support lose their notes and vanish.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaylens.content.notes import content_events
@@ -18,7 +18,8 @@ from relaylens.entities import created_until, engagements
 from relaylens.functions.sql import weight_of
 from relaylens.functions.tags import hashtags
 from relaylens.kinds import NOTE
-from relaylens.operators.joins import stack
+from relaylens.operators.joins import lookup, stack
+from relaylens.operators.ranking import top_per_key
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.storage.scratch import materialize
 
@@ -32,60 +33,82 @@ WORDS = (
 
 @dataclass(frozen=True)
 class TopicOptions:
-    """The size of the model and the effort spent on it.
+    """The size of the model, and the share of notes that may still change topic when the fit ends.
 
-    The vocabulary holds the commonest words that occur in ``min_notes`` notes or more and in at
-    most ``max_share`` of all notes, which leaves out the filler words of every language. The model
-    that is sent to the tasks has ``max_topics`` times ``vocabulary_size`` numbers at most.
+    Every word is hashed to one of ``features``, so none is left out, and the model that is sent to the
+    tasks has ``max_topics`` times that many numbers whatever the vocabulary.
     """
 
     max_topics: int = 24
-    vocabulary_size: int = 30_000
-    min_notes: int = 3
-    max_share: float = 0.1
-    iterations: int = 8
+    features: int = 1 << 18
+    tolerance: float = 0.01
     words_shown: int = 8
     seed: int = 1
 
 
-def _vocabulary(notes: DataFrame, options: TopicOptions) -> list[str]:
-    frequencies = notes.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = F.col("count").between(options.min_notes, options.max_share * notes.count())
-    commonest = frequencies.where(usable).orderBy(F.desc("count"), "word").limit(options.vocabulary_size)
-    return [row.word for row in commonest.collect()]
+def _weight(notes_with: Column, all_notes: int) -> Column:
+    """Near 1 for most words. It fades for those in very few notes, and for fillers that over a tenth have."""
+    return (notes_with / (notes_with + 2) * F.least(F.log10((all_notes + 1) / notes_with), F.lit(1))) ** 2
 
 
-def _fit(vectors: DataFrame, options: TopicOptions) -> NaiveBayesModel:
+def _vectors(notes: DataFrame, all_notes: int, options: TopicOptions) -> DataFrame:
+    """Stored notes with weighted ``features``. Only the hash values that occur get a place in them."""
+    slots = f"array_distinct(transform(words, word -> string(pmod(xxhash64(word), {options.features:d}))))"
+    hashed = notes.withColumn("slots", F.expr(slots))
+    frequencies = hashed.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    used, weights = zip(*sorted(frequencies.select("slot", _weight(F.col("count"), all_notes)).collect()))
+    counted = CountVectorizerModel.from_vocabulary(list(used), "slots", "counts").transform(hashed)
+    weighing = ElementwiseProduct(scalingVec=list(weights), inputCol="counts", outputCol="features")
+    return materialize(weighing.transform(counted).drop("slots", "counts"))
+
+
+def _first_guess(options: TopicOptions) -> Column:
+    """A topic by one word of the note, drawn by weight. Notes with the same words draw the same one."""
+
+    def draw(feature: Column, weight: Column) -> Column:
+        lot = F.xxhash64(F.lit(options.seed), feature)
+        return F.struct((-F.log(lot / 2.0**64 + 0.5) / weight).alias("time"), lot.alias("lot"))
+
+    vector = F.unwrap_udt("features")
+    return F.pmod(F.array_min(F.zip_with(vector["indices"], vector["values"], draw))["lot"], F.lit(options.max_topics))
+
+
+def _fit(vectors: DataFrame, all_notes: int, options: TopicOptions) -> NaiveBayesModel:
     learner = NaiveBayes(predictionCol="topic", probabilityCol="", rawPredictionCol="")
-    arbitrary = F.pmod(F.xxhash64(F.lit(options.seed), "id"), F.lit(options.max_topics))
-    model = learner.fit(vectors.withColumn("label", arbitrary))
-    for _ in range(options.iterations - 1):
-        model = learner.fit(model.transform(vectors).withColumnRenamed("topic", "label"))
-    return model
+    model = learner.fit(vectors.withColumn("label", _first_guess(options)))
+    while True:
+        labelled = model.transform(vectors).withColumnRenamed("topic", "label")
+        model = learner.fit(labelled)
+        moves = model.transform(labelled).groupBy("label", "topic").count().collect()
+        # The new model numbers the labels that are left from 0.
+        labels = sorted({move.label for move in moves})
+        if sum(notes for label, topic, notes in moves if labels.index(label) != topic) <= options.tolerance * all_notes:
+            return model
+
+
+def _top_words(placed: DataFrame, all_notes: int, shown: int) -> DataFrame:
+    """Per topic, the words that it uses most and other topics least."""
+    uses = materialize(placed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count())
+    uses = lookup(uses, uses.groupBy("word").agg(F.sum("count").alias("overall")), "word")
+    merit = F.col("count") * F.col("count") / F.col("overall") * _weight(F.col("overall"), all_notes)
+    best = top_per_key(uses.withColumn("merit", merit), ["topic"], [F.desc("merit"), "word"], shown, "place")
+    return best.groupBy("topic").agg(F.expr("array_join(sort_array(collect_list((place, word))).word, ' ') AS top_words"))
 
 
 def with_topics(notes: DataFrame, options: TopicOptions = TopicOptions()) -> DataFrame:
-    """Replace the ``words`` of stored notes, which need an ``id``, with ``topic`` and ``top_words``.
+    """Replace the ``words`` of stored notes with ``topic`` and ``top_words``.
 
-    Both are null for a note without any word of the vocabulary.
+    Both are null only for a note without words.
     """
-    kept = notes.drop("words").columns
-    vocabulary = _vocabulary(notes, options)
-    if not vocabulary:
-        return notes.selectExpr(*kept, "int(NULL) AS topic", "string(NULL) AS top_words")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(counter.transform(notes).drop("words"))
-    has_words = F.size(F.unwrap_udt("features").getField("values")) > 0
-    model = _fit(vectors.where(has_words), options)
-    top_words = [
-        " ".join(vocabulary[word] for word in (-weights).argsort(kind="stable")[: options.words_shown])
-        for weights in model.theta.toArray()
-    ]
-    topic = F.col("topic").cast("int")
-    placed = model.transform(vectors.where(has_words)).select(
-        *kept, topic.alias("topic"), F.get(F.lit(top_words), topic).alias("top_words")
-    )
-    return stack(placed, vectors.where(~has_words).select(*kept))
+    kept, worded = notes.drop("words").columns, notes.where("size(words) > 0")
+    wordless = notes.where("size(words) = 0").selectExpr(*kept, "int(NULL) AS topic", "string(NULL) AS top_words")
+    all_notes = worded.count()
+    if not all_notes:
+        return wordless
+    vectors = _vectors(worded, all_notes, options)
+    placed = _fit(vectors, all_notes, options).transform(vectors).withColumn("topic", F.col("topic").cast("int"))
+    named = placed.join(F.broadcast(_top_words(placed, all_notes, options.words_shown)), "topic")
+    return stack(named.select(wordless.columns), wordless)
 
 
 def topic_trends(
@@ -94,7 +117,7 @@ def topic_trends(
     """Per creation day up to today and topic: its notes, their authors and their engagement.
 
     ``untagged_notes`` are those that hashtag trends cannot see. ``note_share`` is the topic's part
-    of the day's notes. Notes that fit no topic are counted under a null one, so the days are whole.
+    of the day's notes. Notes without words are counted under a null topic, so the days are whole.
     """
     events = materialize(
         content_events(

@@ -1,5 +1,8 @@
 """Densely connected communities by the Louvain method (Blondel and others, 2008)."""
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +11,12 @@ from relaylens.operators.joins import lookup, stack
 from relaylens.storage.scratch import materialize, materialize_measuring
 
 
-def communities(edges: DataFrame, tolerance: float = 0.05, max_levels: int | None = None) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """A community ``label`` for each ``node`` of undirected edges, given as one (src, dst) each.
 
-    Nodes move to the neighbouring community that raises modularity most. Then each community
-    becomes a node of a smaller graph and the same is done there, until no further merging could add
-    more than ``tolerance`` to the modularity, a level adds nothing, or ``max_levels`` are done.
+    Nodes move to the neighbouring community that raises modularity most, until a sweep over all of
+    them adds less than ``tolerance`` to it. Then each community becomes a node of a smaller graph and
+    the same is done there, until a level adds less than that or no further merging could.
     Nothing is random, and labels only travel along edges, so no community spans two components.
     """
     ends = both_ways(edges)
@@ -28,32 +31,36 @@ def communities(edges: DataFrame, tolerance: float = 0.05, max_levels: int | Non
     )
     labels = _singletons(links).select("node", "label")
     level, best = 0, float("-inf")
-    while graph["weight"] and level != max_levels:
-        nodes = _singletons(links)
-        for open_links in _sweeps(level):
-            nodes = _move(links.where(f"src = dst OR ({open_links})"), nodes, graph["weight"])
-        links, modularity, headroom = _coarsen(links, nodes, graph["weight"])
-        if modularity <= best:
+    while graph["weight"]:
+        before, nodes, kept = best, _singletons(links), None
+        for turns in _sweeps(level):
+            for open_links in turns:
+                nodes = _move(links.where(f"src = dst OR ({open_links})"), nodes, graph["weight"])
+            coarse, modularity, headroom = _coarsen(links, nodes, graph["weight"])
+            gain = modularity - best
+            if gain > 0:
+                best, kept = modularity, (nodes, coarse, headroom)
+            if gain < tolerance:
+                break
+        if kept is None:
             break
+        nodes, links, headroom = kept
         merged = nodes.selectExpr("node AS label", "label AS merged")
-        labels = lookup(labels, merged, "label").selectExpr("node", "merged AS label")
-        if headroom <= tolerance:
+        labels, level = lookup(labels, merged, "label").selectExpr("node", "merged AS label"), level + 1
+        if min(best - before, headroom) < tolerance:
             break
-        level, best = level + 1, modularity
     return labels
 
 
-def _sweeps(level: int) -> list[str]:
-    """For each sweep of a level, the links along which a node may move.
+def _sweeps(level: int) -> Iterator[tuple[str, str]]:
+    """For the two turns of each sweep of a level, the links along which a node may move.
 
-    Neighbours that move at once would swap places. So one half of the nodes first joins nodes of the
-    other half, then that half has its turn, and then a new half may think again.
+    Neighbours that move at once would swap places, so the nodes take turns in halves, drawn anew for
+    each sweep. At the very first turn, nodes only join those of the half that stays put.
     """
-
-    def drawn(node: str, draw: int) -> str:
-        return f"(xxhash64({node}, {level}, {draw}) & 1) = 1"
-
-    return [f"{drawn('src', 0)} AND NOT {drawn('dst', 0)}", f"NOT {drawn('src', 0)}", drawn("src", 1)]
+    for sweep in count():
+        moves, other_moves = (f"(xxhash64({node}, {level}, {sweep}) & 1) = 1" for node in ("src", "dst"))
+        yield moves if sweep else f"{moves} AND NOT {other_moves}", f"NOT {moves}"
 
 
 def _singletons(links: DataFrame) -> DataFrame:

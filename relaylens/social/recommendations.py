@@ -13,8 +13,6 @@ from relaylens.operators.sequences import count_up_to, with_position
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.storage.scratch import materialize
 
-_COMMUNITY_LEVELS = 2
-
 
 def recommend_authors(
     events: DataFrame,
@@ -46,7 +44,7 @@ def recommend_authors(
     # Everyone engages with the famous, so those pairs say nothing about taste.
     telling = materialize(seen.join(famous, "author", "left_anti"))
     ties = telling.selectExpr("least(account, author) AS src", "greatest(account, author) AS dst")
-    labels = communities(ties.distinct(), max_levels=_COMMUNITY_LEVELS)
+    labels = communities(ties.distinct())
     members = materialize(labels.toDF("account", "community"))
 
     # An account reads the chart of its community and that of everyone. It skips itself and the

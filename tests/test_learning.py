@@ -10,7 +10,7 @@ import pytest
 from relaylens.activity.segments import segment_accounts
 from relaylens.cli import jobs
 from relaylens.content.forecast import forecast_first_day
-from relaylens.content.topics import TopicOptions, topic_trends
+from relaylens.content.topics import topic_trends
 from tests import messy_network
 from tests.helpers import bag, exact, january, profile, sighting, sightings_frame, write_tables
 
@@ -155,7 +155,7 @@ def test_topics_separate_planted_vocabularies(spark):
         for number in range(120)
     ]
     rows += [sighting("wordless", at=january(1), content=None), sighting("like", 7, tags=[["e", "sea0"]])]
-    found = topic_trends(sightings_frame(spark, rows), options=TopicOptions(max_share=0.5)).collect()
+    found = topic_trends(sightings_frame(spark, rows)).collect()
     assert [row.note_count for row in found if row.topic is None] == [1]
     for row in (row for row in found if row.topic is not None):
         assert all(word.startswith(subjects[row.topic_date.day - 1]) for word in row.top_words.split())
@@ -163,6 +163,17 @@ def test_topics_separate_planted_vocabularies(spark):
     assert sum(row.total_points for row in found) == 1
 
 
+def test_a_rare_language_gets_its_topic_among_more_words_than_any_vocabulary_held(spark):
+    chance = random.Random(8)
+    common = [f"word{number}" for number in range(32_000)] * 7
+    chance.shuffle(common)
+    texts = [(1, common[start : start + 80]) for start in range(0, len(common), 80)]
+    texts += [(2, [f"λέξη{(note + step) % 12}" for step in range(6)]) for note in range(12)]
+    rows = [sighting(str(id), at=january(day), content=" ".join(words)) for id, (day, words) in enumerate(texts)]
+    rare = [row for row in topic_trends(sightings_frame(spark, rows)).collect() if row.topic_date.day == 2]
+    assert sum(row.note_count for row in rare if row.topic is not None) == 12 and len(rare) <= 3
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
 def test_topics_account_for_every_note_and_point(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -54,7 +54,7 @@ def flat_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flat table with the latest copy of every event, after the delivery is merged in."""
-    table = flat_table(spark, scratch_path(spark, "merged-events"))
+    table = upserts.event_table(spark, scratch_path(spark, "merged-events"))
     for source in (HISTORY, DELIVERY):
         upserts.merge_events(table, read_sightings(spark, data_dir, table=source))
     return table.read().select(

@@ -1,10 +1,14 @@
 """Tables that take in a new delivery without reading the raw history again.
 
-Every merge reads the stored table and the delivery, and rewrites only the partitions that change.
-The first merge into a missing table builds it. Repeating a merge changes nothing, so a failed one
-is simply run again.
+A merge writes only the rows that the delivery changes, as a new batch of an :class:`UpsertSink`, and
+finds them by the stored keys and versions alone. Nothing that it reads is overwritten, so it may
+stop at any point and is then simply run again. The first merge into a missing table builds it, and
+repeating a merge changes nothing. The activity table replaces days, but only with what its
+append-only ledger can always give again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,93 +18,71 @@ from relaylens.functions.sql import one_of, weighted_sum
 from relaylens.functions.times import utc_day
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST
 from relaylens.models.staging import PROFILE_SCHEMA, latest_profiles
-from relaylens.operators.joins import lookup
 from relaylens.operators.ranking import latest_per_key
 from relaylens.settings import DEFAULTS, Settings
-from relaylens.storage.partitioned import BucketedTable, PartitionedTable
+from relaylens.sources.flatten import SIGHTINGS_SCHEMA
+from relaylens.storage.partitioned import PartitionedTable
 from relaylens.storage.scratch import materialize
-
-DEFAULT_BUCKETS = 16
+from relaylens.storage.sink import UpsertSink
 
 _COPY_VERSION = ("ingestion_date", "arrived_at", "raw_payload")
-_PROFILE_KEY = "coalesce(pubkey_hex, npub)"
-_LIST_VERSION = "struct(created_at, source_event_id, ingested_on, copy_hash)"
-_EDGE_SCHEMA = """
-    follower STRING, followee STRING, source_event_id STRING, created_at TIMESTAMP,
-    ingested_on DATE, copy_hash BIGINT, bucket INT
+_LIST_VERSION = ("created_at", "source_event_id", "ingested_on", "copy_hash")
+_LIST_SCHEMA = """
+    follower STRING, links ARRAY<STRING>, source_event_id STRING, created_at TIMESTAMP,
+    ingested_on DATE, copy_hash BIGINT
 """
 _LEDGER_SCHEMA = "id STRING, kind BIGINT, pubkey STRING, activity_date DATE"
 
 
-def merge_events(table: PartitionedTable, sightings: DataFrame) -> None:
-    """Keep one row per id in a flat table: newest ingestion day, then arrival, then payload.
+def _append_unless(table: UpsertSink, incoming: DataFrame, version: Sequence[str], outdone: str) -> None:
+    """Append the rows for whose key no stored row meets ``outdone``, a condition on ``held`` and ``offered``."""
+    [key], fields = table.keys, ", ".join(version)
+    stored = table.history().selectExpr(f"{key} AS held_key", f"struct({fields}) AS held")
+    offered = incoming.selectExpr("*", f"struct({fields}) AS offered")
+    table.append(offered.join(stored, F.expr(f"{key} <=> held_key AND ({outdone})"), "left_anti").drop("offered"))
+
+
+def event_table(spark: SparkSession, path: str) -> UpsertSink:
+    """The table at ``path`` with one flat row per event id."""
+    return UpsertSink(spark, path, SIGHTINGS_SCHEMA, ["id"], _COPY_VERSION)
 
-    Stored days that the delivery does not change are read in four narrow columns only.
+
+def merge_events(table: UpsertSink, sightings: DataFrame) -> None:
+    """Keep one row per id: that with the newest ingestion day, then arrival, then payload.
+
+    Stored payloads are not read. A copy that differs in nothing else is added, and reading decides.
     """
     incoming = latest_per_key(sightings.where("id IS NOT NULL"), ["id"], _COPY_VERSION)
-    if not table.stored_partitions():
-        table.replace_partitions(incoming)
-        return
-    stored = table.read().selectExpr("id", "struct(ingestion_date, arrived_at, payload_hash) AS held")
-    contenders = materialize(
-        incoming.join(stored, "id", "left").where(
-            "held IS NULL OR held != struct(ingestion_date, arrived_at, payload_hash)"
-            " AND struct(ingestion_date, arrived_at) >= struct(held.ingestion_date, held.arrived_at)"
-        )
-    )
-    gaining = table.partitions_of(contenders)
-    if not gaining:
-        return
-    losing = table.partitions_of(contenders.where("held IS NOT NULL").select("held.ingestion_date"))
-    rivals = table.read(gaining | losing).unionByName(contenders.drop("held"))
-    surviving = table.partitions_of(
-        rivals.groupBy("id").agg(F.max("ingestion_date").alias("ingestion_date"))
-    )
-    table.replace_partitions(latest_per_key(rivals, ["id"], _COPY_VERSION))
-    for day in losing - surviving:
-        table.empty_partition(day)
+    earlier = "struct(offered.ingestion_date, offered.arrived_at) < struct(held.ingestion_date, held.arrived_at)"
+    _append_unless(table, incoming, ["ingestion_date", "arrived_at", "payload_hash"], f"offered = held OR {earlier}")
 
 
-def profile_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+def profile_table(spark: SparkSession, path: str) -> UpsertSink:
     """The table of current profiles at ``path``."""
-    schema = f"{PROFILE_SCHEMA}, bucket INT"
-    return BucketedTable(spark, path, schema, "bucket", "pubkey_hex", buckets)
+    return UpsertSink(spark, path, f"{PROFILE_SCHEMA}, account STRING", ["account"])
 
 
-def merge_profiles(table: BucketedTable, sightings: DataFrame) -> None:
+def merge_profiles(table: UpsertSink, sightings: DataFrame) -> None:
     """Insert the profiles of new accounts and replace older ones. Stale profiles change nothing."""
-    incoming = table.with_bucket(latest_profiles(sightings), _PROFILE_KEY)
-    if not table.stored_partitions():
-        table.replace_partitions(incoming)
-        return
-    account = f"{_PROFILE_KEY} AS account"
-    stored = table.read().selectExpr(account, "struct(created_at, event_id) AS held")
-    newer = materialize(
-        lookup(incoming.selectExpr("*", account), stored, "account")
-        .where("held IS NULL OR struct(created_at, event_id) > held")
-        .drop("held")
-    )
-    if buckets := table.partitions_of(newer):
-        rivals = table.read(buckets).selectExpr("*", account).unionByName(newer)
-        current = latest_per_key(rivals, ["account"], ["created_at", "event_id"])
-        table.replace_partitions(current.drop("account"))
+    incoming = latest_profiles(sightings).selectExpr("*", "coalesce(pubkey_hex, npub) AS account")
+    _append_unless(table, incoming, ["created_at", "event_id"], "offered <= held")
 
 
-def stored_profiles(table: BucketedTable) -> DataFrame:
+def stored_profiles(table: UpsertSink) -> DataFrame:
     """The current profiles in the table."""
-    return table.read().drop("bucket")
+    return table.read().drop("account")
 
 
-def follow_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
-    """The table of follow edges at ``path``.
+def follow_table(spark: SparkSession, path: str) -> UpsertSink:
+    """The table of follow edges at ``path``, with all edges of a follower in one row.
 
-    An account whose list is empty keeps one row without a followee. It holds the list's version,
-    without which a stale list that arrives later would bring the old edges back.
+    An account whose list is empty keeps its row. It holds the list's version, without which a stale
+    list that arrives later would bring the old edges back.
     """
-    return BucketedTable(spark, path, _EDGE_SCHEMA, "bucket", "follower", buckets)
+    return UpsertSink(spark, path, _LIST_SCHEMA, ["follower"])
 
 
-def merge_follows(table: BucketedTable, sightings: DataFrame) -> None:
+def merge_follows(table: UpsertSink, sightings: DataFrame) -> None:
     """Replace all edges of every account for which the delivery holds a newer contact list."""
     events = distinct_events(
         sightings, [CONTACT_LIST], LINKS, "ingestion_date AS ingested_on", "payload_hash AS copy_hash"
@@ -108,29 +90,12 @@ def merge_follows(table: BucketedTable, sightings: DataFrame) -> None:
     lists = newest_per_account(events, CONTACT_LIST).selectExpr(
         "pubkey AS follower", "id AS source_event_id", "* EXCEPT (pubkey, id, kind)"
     )
-    incoming = table.with_bucket(lists, "follower")
-    if not table.stored_partitions():
-        table.replace_partitions(_edge_rows(incoming))
-        return
-    stored = table.read().selectExpr("follower", f"{_LIST_VERSION} AS held").distinct()
-    newer = materialize(
-        incoming.join(stored, "follower", "left")
-        .where(f"held IS NULL OR {_LIST_VERSION} > held")
-        .drop("held")
-    )
-    if buckets := table.partitions_of(newer):
-        unchanged = table.read(buckets).join(newer, "follower", "left_anti")
-        table.replace_partitions(unchanged.unionByName(_edge_rows(newer)))
+    _append_unless(table, lists, _LIST_VERSION, "offered <= held")
 
 
-def stored_follows(table: BucketedTable) -> DataFrame:
+def stored_follows(table: UpsertSink) -> DataFrame:
     """The current edges in the table, each with the list that it comes from."""
-    edges = table.read().where("followee IS NOT NULL")
-    return edges.select("follower", "followee", "source_event_id", "created_at")
-
-
-def _edge_rows(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("* EXCEPT (links)", "explode_outer(links) AS followee")
+    return table.read().selectExpr("follower", "explode(links) AS followee", "source_event_id", "created_at")
 
 
 def activity_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -180,12 +145,12 @@ def stored_activity(table: PartitionedTable) -> DataFrame:
     return table.read().select("pubkey", "activity_date", *ACTION_COLUMNS.values(), "activity_score")
 
 
-def sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table at ``path`` with one sketch of the active accounts per day, filed by year."""
-    return PartitionedTable(spark, path, "created_date DATE, accounts BINARY, year INT", "year", "created_date")
+def sketch_table(spark: SparkSession, path: str) -> UpsertSink:
+    """The table at ``path`` with one sketch of the active accounts per day."""
+    return UpsertSink(spark, path, "created_date DATE, accounts BINARY", ["created_date"])
 
 
-def merge_sketches(table: PartitionedTable, sightings: DataFrame) -> None:
+def merge_sketches(table: UpsertSink, sightings: DataFrame) -> None:
     """Add the accounts that acted in the delivery to the sketches of their creation days.
 
     A sketch counts an account once however often it is added, so copies need no removing and no
@@ -194,7 +159,6 @@ def merge_sketches(table: PartitionedTable, sightings: DataFrame) -> None:
     acted = sightings.where(one_of("kind", ACTION_COLUMNS)).selectExpr(
         "pubkey", f"{utc_day('created_at')} AS created_date", "id"
     )
-    delivered = materialize(daily_sketches(acted.dropna()).withColumn("year", F.year("created_date")))
-    if years := table.partitions_of(delivered):
-        days = table.read(years).unionByName(delivered).groupBy("year", "created_date")
-        table.replace_partitions(days.agg(F.hll_union_agg("accounts").alias("accounts")))
+    delivered = materialize(daily_sketches(acted.dropna()))
+    days = table.read().join(delivered, "created_date", "left_semi").unionByName(delivered)
+    table.append(days.groupBy("created_date").agg(F.hll_union_agg("accounts").alias("accounts")))

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 # Most stored bytes are hex digits. Zstandard's fastest level halves them in the time Snappy takes.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Folder:

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from relaylens.storage.files import PARQUET_OPTIONS, Folder
+from relaylens.storage.files import NULL_PARTITION, PARQUET_OPTIONS, Folder
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TABLE_MARK = "_relaylens_table"
 
 type Conversion = Callable[[DataFrame], DataFrame] | None
@@ -57,10 +56,10 @@ class PartitionedTable:
         prefix = f"{self.partition_by}="
         names = Folder(self.spark, self.path).names()
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return [None if value == _NULL_PARTITION else value for value in values]
+        return [None if value == NULL_PARTITION else value for value in values]
 
     def partitions_of(self, rows: DataFrame) -> set[object]:
-        """The partitions that ``rows`` fall in: one value per day or bucket."""
+        """The partitions that ``rows`` fall in: one value per day."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
     def replace_all(self, rows: DataFrame, convert: Conversion = None) -> None:
@@ -97,29 +96,7 @@ class PartitionedTable:
         return arranged.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
 
     def _folder(self, partition: object) -> str:
-        return f"{self.path}/{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
+        return f"{self.path}/{self.partition_by}={NULL_PARTITION if partition is None else partition}"
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
-
-
-@dataclass(frozen=True)
-class BucketedTable(PartitionedTable):
-    """A table partitioned by a hash of its key, so that an upsert rewrites only some buckets."""
-
-    buckets: int
-
-    def with_bucket(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the partition column for the SQL expression ``key``.
-
-        The first call records the number of buckets. Another number later would look for keys in
-        the wrong place, and is refused.
-        """
-        self.create()
-        folder, marker = Folder(self.spark, self.path), f"_buckets-{self.buckets}"
-        recorded = [name for name in folder.names() if name.startswith("_buckets-")]
-        if recorded not in ([], [marker]):
-            raise ValueError(f"{self.path} was written with {recorded[0]}, not with {self.buckets}")
-        folder.mark(marker)
-        bucket = F.expr(f"int(pmod(xxhash64({key}), {self.buckets:d}))")
-        return rows.withColumn(self.partition_by, bucket)

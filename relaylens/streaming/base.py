@@ -1,13 +1,14 @@
 """What all streaming jobs share: a folder for output and checkpoint, and the way they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from relaylens.session import configured
+
 # State that never expires outgrows the heap. RocksDB keeps it on disk and uploads only changes.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,22 +19,6 @@ _STATE_STORE = {
 }
 
 
-@contextmanager
-def _while_starting(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so ``options`` are set only until then."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in ``folder``. Started there again, it resumes."""
 
@@ -52,7 +37,8 @@ class StreamJob(ABC):
             options["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(raw).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _while_starting(raw.sparkSession, options):
+        # A query copies the session's settings as it starts, so they are needed only until then.
+        with configured(raw.sparkSession, options):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
@@ -64,6 +50,11 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
 
+def days_of(rows: DataFrame, day: str = "day") -> set:
+    """The distinct values of the expression ``day``, by which a batch picks the partitions that it reads."""
+    return {row[0] for row in rows.selectExpr(day).distinct().collect()}
+
+
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of a stream for each key, however late its copies come.
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from relaylens.content.notes import by_note
 from relaylens.entities import LINKS
-from relaylens.functions.sql import one_of, weight_of
+from relaylens.functions.sql import weight_of
 from relaylens.functions.tags import targets
 from relaylens.functions.times import elapsed, time_slot
 from relaylens.kinds import ENGAGEMENT_COLUMNS
@@ -14,8 +14,8 @@ from relaylens.operators.joins import lookup
 from relaylens.operators.ranking import top_per_key
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
-from relaylens.streaming.base import StreamJob
-from relaylens.streaming.sink import UpsertSink
+from relaylens.storage.sink import UpsertSink
+from relaylens.streaming.base import StreamJob, days_of
 
 
 class NoteEngagementStream(StreamJob):
@@ -34,7 +34,7 @@ class NoteEngagementStream(StreamJob):
             spark,
             f"{folder}/filed",
             "note_id STRING, is_note BOOLEAN, id STRING, kind BIGINT, created_at TIMESTAMP, day BIGINT",
-            cluster_by="day",
+            partition_by="day",
         )
         self.counts = UpsertSink(
             spark,
@@ -50,12 +50,12 @@ class NoteEngagementStream(StreamJob):
     def apply(self, sighted: DataFrame, batch: int) -> None:
         """File a batch's rows and count the notes that they concern."""
         self.filed.write(batch, sighted.distinct().withColumn("day", F.expr(time_slot("created_at", 86400))))
-        filed, new = self.filed.read(), self.filed.written_by(batch)
-        days = {row.day for row in new.select("day").distinct().collect()}
+        new = self.filed.written_by(batch)
+        days = days_of(new)
         note_days = days | {day - 1 for day in days}
         engagement_days = note_days | {day + 1 for day in days}
-        nearby_notes = filed.where(f"is_note AND {one_of('day', note_days)}")
-        nearby_engagements = filed.where(f"NOT is_note AND {one_of('day', engagement_days)}")
+        nearby_notes = self.filed.read(partitions=note_days).where("is_note")
+        nearby_engagements = self.filed.read(partitions=engagement_days).where("NOT is_note")
         notes = (
             lookup(nearby_notes, new.select("note_id").distinct(), "note_id", how="left_semi")
             .selectExpr("note_id", "created_at AS published_at")

@@ -1,14 +1,13 @@
 """The daily network statistics from a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from relaylens.functions.sql import select_from
 from relaylens.models.activity import NETWORK_COUNTS, NETWORK_USERS, network_totals_sql, participants_sql
 from relaylens.sources.flatten import flatten
-from relaylens.streaming.base import StreamJob
-from relaylens.streaming.sink import UpsertSink
+from relaylens.storage.sink import UpsertSink
+from relaylens.streaming.base import StreamJob, days_of
 
 
 def _counters(*names: str) -> str:
@@ -31,7 +30,7 @@ class NetworkDailyStream(StreamJob):
             f"{folder}/participants",
             f"activity_date DATE, npub STRING, {counts}",
             ["npub", "activity_date"],
-            cluster_by="activity_date",
+            partition_by="activity_date",
         )
         self.days = UpsertSink(
             spark,
@@ -47,8 +46,7 @@ class NetworkDailyStream(StreamJob):
     def apply(self, changed: DataFrame, batch: int) -> None:
         """Store a batch's changed counters and the new statistics of their days."""
         self.participants.write(batch, changed)
-        days = self.participants.written_by(batch).select("activity_date").distinct().collect()
-        touched = self.participants.read().where(F.col("activity_date").isin([row[0] for row in days]))
+        touched = self.participants.read(partitions=days_of(self.participants.written_by(batch), "activity_date"))
         self.days.write(batch, select_from(touched, network_totals_sql))
 
     def result(self) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from relaylens.kinds import PROFILE
 from relaylens.models.staging import PROFILE_COLUMNS, PROFILE_KEY, PROFILE_SCHEMA
 from relaylens.sources.flatten import flatten
+from relaylens.storage.sink import UpsertSink
 from relaylens.streaming.base import StreamJob
-from relaylens.streaming.sink import UpsertSink
 
 
 class LatestProfilesStream(StreamJob):

@@ -11,14 +11,16 @@ from relaylens.operators.joins import stack
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
 from relaylens.storage.scratch import clearing_steps, materialize
-from relaylens.streaming.base import StreamJob, unseen_rows
-from relaylens.streaming.sink import UpsertSink
+from relaylens.storage.sink import UpsertSink
+from relaylens.streaming.base import StreamJob, days_of, unseen_rows
 
 _ACTION = ["pubkey", "id", "kind", "created_at"]
 _SESSION_SCHEMA = """
     pubkey STRING, session_start TIMESTAMP, session_end TIMESTAMP, event_count BIGINT,
-    activity_score BIGINT
+    activity_score BIGINT, day BIGINT
 """
+_SESSION_KEY = ["pubkey", "session_start", "day"]
+_DAY = 86400
 
 
 class UserSessionsStream(StreamJob):
@@ -26,7 +28,8 @@ class UserSessionsStream(StreamJob):
 
     Spark's session windows need a watermark to emit changes, and would drop late actions. Here the
     state only removes copies. Each batch's new actions are reduced to spans and merged with the
-    stored sessions of their accounts.
+    stored sessions of their accounts. These are filed under the day on which they start, so a batch
+    reads only the days around its own. The few that last over a day are filed under no day as well.
     """
 
     def __init__(
@@ -35,7 +38,7 @@ class UserSessionsStream(StreamJob):
         super().__init__(spark, folder)
         self.settings = settings
         self.gap_seconds = gap_seconds
-        self.sessions = UpsertSink(spark, f"{folder}/sessions", _SESSION_SCHEMA, ["pubkey", "session_start"])
+        self.sessions = UpsertSink(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION_KEY, partition_by="day")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         sighted = flatten(raw, body=[]).where(one_of("kind", ACTION_COLUMNS)).select(*_ACTION).dropna()
@@ -46,12 +49,17 @@ class UserSessionsStream(StreamJob):
         """Upsert the sessions that a batch's new actions open or change, and delete those absorbed."""
         # The spans are read twice. Were they only cached, both reads could run the stateful step.
         spans = materialize(self._spans(actions))
-        stored = self.sessions.read(before=batch).join(spans, "pubkey", "left_semi")
+        first_day = f"floor((unix_seconds(session_start) - {self.gap_seconds + _DAY:d}) / {_DAY})"
+        last_day = f"floor((unix_seconds(session_end) + {self.gap_seconds:d}) / {_DAY})"
+        nearby = self.sessions.read(batch, {None, *days_of(spans, f"explode(sequence({first_day}, {last_day}))")})
+        stored = nearby.drop("day").distinct().join(spans, "pubkey", "left_semi")
         pieces = stack(stored.selectExpr("*", "false AS is_new"), spans.selectExpr("*", "true AS is_new"))
-        self.sessions.write(batch, self._merge(pieces))
+        day, long = time_slot("session_start", _DAY), f"unix_seconds(session_end) - unix_seconds(session_start) > {_DAY}"
+        filed_under = F.expr(f"explode(if({long}, array({day}, NULL), array({day})))")
+        self.sessions.write(batch, self._merge(pieces).withColumn("day", filed_under))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().where("day IS NOT NULL").drop("day")
 
     def _spans(self, actions: DataFrame) -> DataFrame:
         """Actions within one slot of the gap's length are in one session, so they become one row.

@@ -1,17 +1,20 @@
 """Unfollows from a stream of contact lists that may come in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from relaylens.functions.tags import contacts
+from relaylens.functions.times import time_slot
 from relaylens.kinds import CONTACT_LIST
 from relaylens.models.follows import LIST_SLICINGS
 from relaylens.operators.joins import lookup, stack
 from relaylens.operators.ranking import latest_per_key
 from relaylens.operators.sequences import with_previous
 from relaylens.sources.flatten import flatten
-from relaylens.streaming.base import StreamJob
-from relaylens.streaming.sink import UpsertSink
+from relaylens.storage.scratch import clearing_steps, materialize
+from relaylens.storage.sink import UpsertSink
+from relaylens.streaming.base import StreamJob, days_of
 
 _LIST = ["follower", "created_at", "id"]
 _LIST_SCHEMA = "follower STRING, created_at TIMESTAMP, id STRING"
@@ -22,12 +25,14 @@ class UnfollowsStream(StreamJob):
 
     A new list changes two comparisons: its own and that of the list after it. Storing the second
     again withdraws the unfollows that a late list makes wrong. The lists are kept in a table and
-    not in per-account state, which a bot's history would overflow.
+    not in per-account state, which a bot's history would overflow. That state holds only the days on
+    which the account has lists, so a batch reads just the days on which its lists have neighbours.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.lists = UpsertSink(spark, f"{folder}/lists", f"{_LIST_SCHEMA}, listed ARRAY<STRING>")
+        filed = f"{_LIST_SCHEMA}, day BIGINT, listed ARRAY<STRING>"
+        self.lists = UpsertSink(spark, f"{folder}/lists", filed, partition_by="day")
         self.drops = UpsertSink(spark, f"{folder}/drops", f"{_LIST_SCHEMA}, dropped ARRAY<STRING>", _LIST)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
@@ -35,12 +40,20 @@ class UnfollowsStream(StreamJob):
             flatten(raw, ["tags"], [CONTACT_LIST])
             .selectExpr("pubkey AS follower", "created_at", "id", f"{contacts('tags', 'pubkey')} AS listed")
             .dropna(subset=_LIST)
+            .withColumn("day", F.expr(time_slot("created_at", 86400)))
         )
-        return sighted.writeStream.foreachBatch(self.apply)
+        calendars = sighted.groupBy("follower").agg(F.sort_array(F.collect_set("day")).alias("days"))
+        return stack(sighted, calendars).writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, sighted: DataFrame, batch: int) -> None:
+    @clearing_steps()
+    def apply(self, changes: DataFrame, batch: int) -> None:
         """Store a batch's unseen lists and compare each with its two neighbours."""
-        known = self.lists.read(before=batch).select(*_LIST)
+        changes = materialize(changes)
+        sighted = changes.where("days IS NULL").drop("days")
+        around = "transform(days, (day, at) -> struct(day, array(get(days, at - 1), day, get(days, at + 1)) AS around))"
+        calendars = changes.selectExpr("follower", f"inline({around})")
+        days = days_of(calendars.join(sighted, ["follower", "day"], "left_semi"), "explode(around)")
+        known = self.lists.read(batch, days).select(*_LIST)
         self.lists.write(batch, latest_per_key(sighted, _LIST, ["listed"]).join(known, _LIST, "left_anti"))
         new = self.lists.written_by(batch).selectExpr(*_LIST, "true AS is_new")
 
@@ -52,7 +65,7 @@ class UnfollowsStream(StreamJob):
             .where("previous IS NOT NULL AND (is_new OR previous.is_new)")
             .selectExpr(*_LIST, "previous.created_at AS previous_at", "previous.id AS previous_id")
         )
-        lists = self.lists.read()
+        lists = self.lists.read(batch + 1, days).drop("day")
         earlier = lists.toDF("follower", "previous_at", "previous_id", "listed_before")
         compared = pairs.join(earlier, ["follower", "previous_at", "previous_id"]).join(lists, _LIST)
         self.drops.write(batch, compared.selectExpr(*_LIST, "array_except(listed_before, listed) AS dropped"))

@@ -13,7 +13,7 @@ from relaylens.models.activity import network_daily
 from relaylens.models.staging import latest_profiles
 from relaylens.sources.flatten import FLAT_COLUMNS
 from relaylens.sources.tables import stream_raw
-from relaylens.streaming.sink import UpsertSink
+from relaylens.storage.sink import UpsertSink
 from tests import messy_network, plain
 from tests.helpers import arrow_table, bag, contact_list, january, sighting, sightings_frame
 
@@ -154,8 +154,8 @@ def test_a_late_action_joins_two_sessions_and_an_empty_batch_changes_nothing(spa
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_the_sink_reads_the_same_across_snapshots_replays_and_unfinished_writes(spark, tmp_path, keys):
-    sink = UpsertSink(spark, str(tmp_path), "key STRING, value INT", keys, snapshot_every=2)
+def test_the_sink_reads_the_same_across_merges_replays_and_unfinished_writes(spark, tmp_path, keys):
+    sink = UpsertSink(spark, str(tmp_path), "key STRING, value INT", keys, merge_every=2)
     changes = [
         [("a", 0, False), (None, 0, False)],
         [("a", 1, False), ("b", 1, False)],
@@ -171,8 +171,51 @@ def test_the_sink_reads_the_same_across_snapshots_replays_and_unfinished_writes(
             sink.write(batch, spark.createDataFrame(rows, "key STRING, value INT, deleted BOOLEAN"))
         assert bag(sink.read(before=batch)) == before
         assert bag(sink.read()) == bag(stored)
-    unfinished = tmp_path / "changes" / f"{4:012d}"
+    unfinished = tmp_path / f"{4:012d}-{4:012d}"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("half a file")
     assert bag(sink.read()) == bag(stored)
-    assert all("snapshots" in file for file in sink.read().inputFiles())
+    assert all(f"{0:012d}-{3:012d}" in file for file in sink.read().inputFiles())
+
+
+def test_merging_copies_only_recent_batches_and_keeps_their_deletions(spark, tmp_path):
+    sink = UpsertSink(spark, str(tmp_path), "key BIGINT", ["key"], merge_every=2)
+    for batch in range(6):
+        sink.write(batch, spark.range(1).selectExpr(f"id + {batch % 5} AS key", f"{batch == 5} AS deleted"))
+    assert sorted(row.key for row in sink.read().collect()) == [1, 2, 3, 4]
+    assert pq.read_table(tmp_path / f"{4:012d}-{5:012d}").num_rows == 2
+
+
+@pytest.mark.parametrize(
+    "job_type, table, results",
+    [
+        (streaming.UnfollowsStream, "lists", 3),
+        (streaming.UserSessionsStream, "sessions", 4),
+        (streaming.NoteEngagementStream, "filed", 4),
+    ],
+)
+def test_a_batch_opens_no_file_of_distant_days(spark, tmp_path, job_type, table, results):
+    def deliver(*days):
+        rows = [contact_list(f"list{day}", "ann", [str(day)], at=january(day)) for day in days]
+        rows += [sighting(f"{kind}-{day}", kind, at=january(day), tags=[["e", f"1-{day}"]]) for day in days for kind in (1, 7)]
+        pq.write_table(arrow_table(rows), tmp_path / "landing" / f"{days[0]}.parquet")
+        job.start(stream_raw(spark, str(tmp_path / "landing")), partitions=2).awaitTermination()
+
+    job = job_type(spark, str(tmp_path / "job"))
+    (tmp_path / "landing").mkdir()
+    deliver(1, 10, 20)
+    distant = [f"job/{table}/*/part={int(january(day).timestamp()) // 86400}/*.parquet" for day in (1, 10)]
+    contents = {file: file.read_bytes() for pattern in distant for file in tmp_path.glob(pattern)}
+    for file in contents:
+        file.write_text("corrupted for the test")
+    deliver(25)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(contents) == 2 and job.result().count() == results
+
+
+def test_a_session_of_many_days_is_found_from_its_end_and_from_before_its_start(spark, tmp_path):
+    times = [january(5) + timedelta(minutes=30 * step) for step in range(250)]
+    rows = [sighting(str(step), at=at) for step, at in enumerate(times)]
+    found = run(spark, tmp_path, streaming.UserSessionsStream, [rows[1:-1], rows[:1], rows[-1:]])
+    assert found == bag([("ann", times[0], times[-1], 250, 500)])

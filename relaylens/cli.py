@@ -17,13 +17,14 @@ from relaylens.plans.targets import Target, load_seed
 from relaylens.session import start_session
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten
-from relaylens.sources.parsed import flat_table
-from relaylens.sources.tables import KINDS_SCHEMA, RAW_SCHEMA, stream_raw
+from relaylens.sources.listing import RAW_SCHEMA, record_arrivals
+from relaylens.sources.parsed import Mirror, flat_table
+from relaylens.sources.tables import KINDS_SCHEMA, stream_raw
 from relaylens.storage.scratch import clearing_steps
 from relaylens.streaming import STREAMS
 
 AREAS = ("models", "loads", "plans", "quality", "activity", "content", "payments", "social", "identity")
-LOADS = ("refresh", "incremental", "append", "backfill", "events", "profiles", "follows", "activity", "sketches")
+LOADS = ("refresh", "incremental", "append", "backfill", "mirror", "events", "profiles", "follows", "activity", "sketches")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -96,7 +97,7 @@ def _build(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 
 def _test(spark: SparkSession, args: argparse.Namespace, _: Settings) -> int:
-    report = build.inspect_published(spark, _target(args), args.select)
+    report = build.inspect_published(spark, _target(args), args.select, args.not_null)
     report.models.show(truncate=False)
     report.tests.show(truncate=False)
     return 0 if report.passed else 1
@@ -120,13 +121,15 @@ def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
             flat.load_incremental(table, raw, flat.Strategy.APPEND)
         case "backfill":
             flat.backfill(table, raw).where("rewritten").show()
+        case "mirror":
+            Mirror(table, args.source).refresh()
         case "events":
-            upserts.merge_events(table, flatten(raw))
+            upserts.merge_events(upserts.event_table(spark, args.table), flatten(raw))
         case "profiles":
-            profiles = upserts.profile_table(spark, args.table, args.buckets)
+            profiles = upserts.profile_table(spark, args.table)
             upserts.merge_profiles(profiles, flatten(raw, ["content"], [PROFILE]))
         case "follows":
-            follows = upserts.follow_table(spark, args.table, args.buckets)
+            follows = upserts.follow_table(spark, args.table)
             upserts.merge_follows(follows, flatten(raw, ["tags"], [CONTACT_LIST]))
         case "activity":
             activity = upserts.activity_table(spark, f"{args.table}/days")
@@ -137,6 +140,11 @@ def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return 0
 
 
+def _arrivals(spark: SparkSession, args: argparse.Namespace, _: Settings) -> int:
+    record_arrivals(spark, args.source)
+    return 0
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
     stream = STREAMS[args.stream]
     job = stream(spark, args.folder, **_accepted_by(stream, settings=settings))
@@ -165,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--shared-schemas", nargs="*", default=Target.shared_schemas)
     selection = argparse.ArgumentParser(add_help=False, parents=[target])
     selection.add_argument("--select", nargs="+", help="models; +name adds those that it reads")
+    selection.add_argument("--not-null", nargs="+", default=(), metavar="MODEL.COLUMN", help="further data tests")
 
     parser = argparse.ArgumentParser(prog="relaylens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -198,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     option("load", choices=LOADS)
     option("--source", required=True, help="raw rows: all for the flat table, the new ones for a merge")
     option("--table", required=True, help="the folder of the table")
-    option("--buckets", type=int, default=upserts.DEFAULT_BUCKETS, help="for profiles and follows")
+
+    option = command("arrivals", _arrivals, session, "record each raw file's latest arrival, for lookbacks to skip by")
+    option("--source", required=True, help="the raw event table")
 
     option = command("stream", _stream, session, "run or resume a streaming job")
     option("stream", choices=STREAMS)

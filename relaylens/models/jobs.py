@@ -10,6 +10,11 @@ from relaylens.sources.tables import read_kinds, read_sightings
 from relaylens.storage.scratch import scratch_path
 
 
+def _recent(spark: SparkSession, data_dir: str, settings: Settings, days: int | None = None, **parts) -> DataFrame:
+    since = settings.days_ago(settings.lookback_days if days is None else days)
+    return read_sightings(spark, data_dir, arrived_since=None if settings.rolling else since, **parts)
+
+
 def flat_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Ninety days of payloads as typed columns, straight from the source."""
     return staging.flat_events(read_sightings(spark, data_dir), settings)
@@ -34,7 +39,7 @@ def latest_contact_lists(
 
 def zap_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last month's payment receipts, taken apart into columns."""
-    return staging.zap_events(read_sightings(spark, data_dir, kinds=[ZAP]), settings)
+    return staging.zap_events(_recent(spark, data_dir, settings, settings.zap_lookback_days, kinds=[ZAP]), settings)
 
 
 def follows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,30 +49,31 @@ def follows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
 
 def unfollows_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which keys lost followers on which day, and to whom."""
-    lists = read_sightings(spark, data_dir, body=["tags"], kinds=[CONTACT_LIST])
+    lists = _recent(spark, data_dir, settings, body=["tags"], kinds=[CONTACT_LIST])
     return follow_models.unfollows_daily(lists, settings)
 
 
 def user_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each user did per day, with a weighted score."""
-    return activity.user_activity(read_sightings(spark, data_dir, body=[]), settings)
+    return activity.user_activity(_recent(spark, data_dir, settings, body=[]), settings)
 
 
 def content_engagement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How recent notes were received, with a weighted score."""
-    return engagement.content_engagement(read_sightings(spark, data_dir, kinds=ENGAGEMENT_COLUMNS), settings)
+    return engagement.content_engagement(_recent(spark, data_dir, settings, kinds=ENGAGEMENT_COLUMNS), settings)
 
 
 def top_notes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chart of the hundred best received notes since yesterday."""
-    return engagement.top_notes(read_sightings(spark, data_dir, kinds=ENGAGEMENT_COLUMNS), settings)
+    sightings = _recent(spark, data_dir, settings, settings.top_notes_lookback_days, kinds=ENGAGEMENT_COLUMNS)
+    return engagement.top_notes(sightings, settings)
 
 
 def network_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Traffic and active users of the whole network for the last days."""
-    return activity.network_daily(read_sightings(spark, data_dir, body=[]), settings)
+    return activity.network_daily(_recent(spark, data_dir, settings, body=[]), settings)
 
 
 def top_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

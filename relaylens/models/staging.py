@@ -6,7 +6,6 @@ from relaylens.functions.documents import as_columns
 from relaylens.functions.profiles import profile_fields
 from relaylens.functions.sql import literal, select_from
 from relaylens.functions.tags import tag_value
-from relaylens.functions.times import midnight
 from relaylens.functions.zaps import zap_msats
 from relaylens.kinds import CONTACT_LIST, PROFILE, ZAP
 from relaylens.operators.ranking import first_per_key_sql
@@ -44,7 +43,8 @@ def flat_events(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def arrivals_sql(sightings: str, settings: Settings, days: int) -> str:
     """The relation that a model counts: what arrived in the last ``days`` days, with or without copies."""
-    recent = f"SELECT * FROM {sightings} WHERE arrived_at >= {midnight(settings.days_ago(days))}"
+    midnight = f"timestamp_seconds(unix_date({settings.days_ago_sql(days)}) * 86400L)"
+    recent = f"SELECT * FROM {sightings} WHERE arrived_at >= {midnight}"
     if settings.count_copies:
         return f"({recent})"
     last_copy = "ingestion_date DESC, payload_hash DESC, arrived_at DESC"
@@ -55,7 +55,7 @@ def dedup_events_sql(sightings: str, settings: Settings) -> str:
     """The statement behind :func:`dedup_events`."""
     recent = f"""(
         SELECT {", ".join(FLAT_COLUMNS)} FROM {sightings}
-        WHERE ingestion_date >= {literal(settings.days_ago(settings.lookback_days))}
+        WHERE ingestion_date >= {settings.days_ago_sql(settings.lookback_days)}
     )"""
     order = "ingestion_date DESC, relay_url NULLS LAST, raw_payload NULLS LAST"
     return first_per_key_sql(recent, "id", order)
@@ -103,7 +103,7 @@ def zap_events_sql(sightings: str, settings: Settings) -> str:
     tagged = ", ".join(f"{tag_value('tags', tag)} AS {name}" for name, tag in _RECEIPT_TAGS.items())
     return f"""
         SELECT id AS event_id, pubkey AS zapper_pubkey, created_at, {tagged},
-               {zap_msats("tags", settings.zap_amount_by)} AS amount_msats, content, raw_payload
+               {zap_msats("tags", settings.zap_amount_by, settings.zap_amount_path)} AS amount_msats, content, raw_payload
         FROM {arrivals_sql(sightings, settings, settings.zap_lookback_days)}
         WHERE kind = {ZAP}
     """

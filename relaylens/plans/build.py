@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.functions.sql import identifier, literal
 from relaylens.loads import flat
+from relaylens.plans.columns import DESCRIPTIONS
 from relaylens.plans.data_tests import measure_models, not_null_outcomes
 from relaylens.plans.registry import MODELS, Model, select_models
 from relaylens.plans.targets import RAW_SCHEMA_NAME, Target, materialization, register_table, register_view, store_table
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import flatten_sql
+from relaylens.sources.listing import RAW_SCHEMA
 from relaylens.sources.parsed import flat_table
-from relaylens.sources.tables import HISTORY, RAW_SCHEMA
+from relaylens.sources.tables import HISTORY
 from relaylens.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,10 +48,11 @@ def publish(
     strategy: flat.Strategy = flat.Strategy.REPLACE_DAYS,
     as_tables: Collection[str] = (),
 ) -> None:
-    """Publish the selected models, each after the one that it reads.
+    """Publish the selected models, each after those that it reads.
 
     The views are plain catalog views: any session on the same metastore can query them without
-    this library. They hold the dates of ``settings``, so a daily build moves their lookbacks on.
+    this library. They hold the dates of ``settings``, so a daily build moves their lookbacks on,
+    unless ``settings.rolling`` makes them follow the clock. Columns carry their descriptions.
     The flat table is loaded incrementally if it has data and ``full_refresh`` is not asked for.
 
     A view is computed again by every query. The models named in ``as_tables`` are computed once
@@ -63,12 +66,15 @@ def publish(
     for model in models:
         schema, name = target.schema_for(model.custom_schema), published_name(model, target)
         target.create_schema(spark, schema)
-        if model.view:
+        if model.job:
+            inputs = (spark.table(published_name(MODELS[read], target)) for read in model.reads)
+            store_table(model.job(*inputs, settings), target, schema, model.name, DESCRIPTIONS)
+        elif model.view:
             statement = model.view(_input_of(model, target), settings)
             if model.name in as_tables:
-                store_table(spark.sql(statement), target, schema, model.name)
+                store_table(spark.sql(statement), target, schema, model.name, DESCRIPTIONS)
             else:
-                register_view(spark, name, statement)
+                register_view(spark, name, statement, DESCRIPTIONS)
         else:
             table = flat_table(spark, target.table_path(schema, model.name))
             if full_refresh or flat.newest_day(table) is None:
@@ -80,12 +86,15 @@ def publish(
 
 
 def inspect_published(
-    spark: SparkSession, target: Target, selection: Iterable[str] | None = None
+    spark: SparkSession, target: Target, selection: Iterable[str] | None = None, not_null: Collection[str] = ()
 ) -> Report:
-    """Count and test the selected models through their catalog names. All tests always run."""
+    """Count and test the selected models through their catalog names. All tests always run.
+
+    ``not_null`` adds tests to the built-in ones, each as ``model.column``.
+    """
     models = select_models(selection)
     measures = materialize(
-        measure_models({model.name: spark.table(published_name(model, target)) for model in models})
+        measure_models({model.name: spark.table(published_name(model, target)) for model in models}, not_null)
     )
     tests = not_null_outcomes(measures)
     outcomes = tests.collect()
@@ -112,5 +121,5 @@ def inspect_published(
 
 def _input_of(model: Model, target: Target) -> str:
     if model.reads:
-        return published_name(MODELS[model.reads], target)
+        return published_name(MODELS[model.reads[0]], target)
     return f"({flatten_sql(_SOURCE, model.body, model.kinds)})"

@@ -1,6 +1,6 @@
 """Data tests on models. Failures are rows of a report, never exceptions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +18,18 @@ def _measure(model: str, rows: DataFrame, not_null: Sequence[str]) -> DataFrame:
     )
 
 
-def measure_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Each model's ``row_count`` and the ``nulls`` in its tested columns, in one pass over it."""
-    return stack(*(_measure(name, rows, MODELS[name].not_null) for name, rows in models.items()))
+def measure_models(models: Mapping[str, DataFrame], not_null: Collection[str] = ()) -> DataFrame:
+    """Each model's ``row_count`` and the ``nulls`` in its tested columns, in one pass over it.
+
+    These are the model's own and those that ``not_null`` names as ``model.column``.
+    """
+    tested = {name: dict.fromkeys(MODELS[name].not_null) for name in models}
+    for test in not_null:
+        name, _, column = test.partition(".")
+        if name not in models or column not in models[name].columns:
+            raise ValueError(f"{test!r} is no column of a selected model")
+        tested[name][column] = None
+    return stack(*(_measure(name, rows, list(tested[name])) for name, rows in models.items()))
 
 
 def not_null_outcomes(measures: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The eleven published models: their layer, what they read and which columns must not be null."""
+"""The published models: their layer, what they read and which columns must not be null."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from relaylens.identity import flags
 from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS, PROFILE, ZAP
-from relaylens.models import activity, engagement, follows, staging
+from relaylens.models import activity, engagement, follows, reports, staging
 from relaylens.settings import Settings
 from relaylens.sources.flatten import BODY
 
@@ -14,26 +17,30 @@ class Model:
     """A published model.
 
     ``view`` gives its statement from the relation that it reads and the settings; the flat table
-    has none. ``reads`` names the upstream model. Without one a model reads the source, because the
+    has none. ``reads`` names the upstream models. Without any a model reads the source, because the
     flat table is filed by ingestion day and lacks old, undated and backfilled rows. ``body`` and
     ``kinds`` then say how much of it has to be parsed.
+
+    A model with a ``job`` in place of a view is built only when selected. The job gets the models
+    that it reads and the settings, and its result is stored as a table.
     """
 
     name: str
     custom_schema: str
     view: Callable[[str, Settings], str] | None = None
-    reads: str | None = None
+    reads: tuple[str, ...] = ()
     body: tuple[str, ...] = BODY
     kinds: tuple[int, ...] | None = None
     not_null: tuple[str, ...] = ()
+    job: Callable[..., DataFrame] | None = None
 
 
-# Every model comes after the one that it reads.
+# Every model comes after those that it reads.
 MODELS = {
     model.name: model
     for model in (
         Model("flat_events", "shared"),
-        Model("dedup_events", "staging", staging.dedup_events_sql, reads="flat_events"),
+        Model("dedup_events", "staging", staging.dedup_events_sql, reads=("flat_events",)),
         Model(
             "latest_profiles",
             "staging",
@@ -45,14 +52,14 @@ MODELS = {
             "latest_contact_lists",
             "staging",
             lambda rows, _: staging.latest_contact_lists_sql(rows),
-            reads="dedup_events",
+            reads=("dedup_events",),
         ),
         Model("zap_events", "staging", staging.zap_events_sql, kinds=(ZAP,)),
         Model(
             "follows",
             "marts",
             lambda rows, _: follows.follows_sql(rows),
-            reads="latest_contact_lists",
+            reads=("latest_contact_lists",),
         ),
         Model("unfollows_daily", "marts", follows.unfollows_daily_sql, body=("tags",), kinds=(CONTACT_LIST,)),
         Model(
@@ -71,22 +78,32 @@ MODELS = {
         ),
         Model("top_notes", "marts", engagement.top_notes_sql, kinds=tuple(ENGAGEMENT_COLUMNS)),
         Model("network_daily", "marts", activity.network_daily_sql, body=()),
+        Model("follower_counts", "intermediate", reads=("follows",), job=lambda rows, _: reports.follower_counts(rows)),
+        Model(
+            "profile_frequency",
+            "intermediate",
+            reads=("latest_profiles",),
+            job=lambda rows, _: flags.profile_frequency(rows),
+        ),
+        Model("impersonator_flags", "marts", reads=("latest_profiles", "follower_counts"), job=flags.impersonator_flags),
     )
 }
 
 
+def _upstream(name: str) -> set[str]:
+    return {name}.union(*map(_upstream, MODELS[name].reads))
+
+
 def select_models(selection: Iterable[str] | None = None) -> list[Model]:
-    """The chosen models in build order, or all. ``+name`` also chooses all that ``name`` reads."""
+    """The chosen models in build order, or all without a job. ``+name`` also chooses all that ``name`` reads."""
     if selection is None:
-        return list(MODELS.values())
+        return [model for model in MODELS.values() if not model.job]
     chosen = set()
     for choice in selection:
         name = choice.removeprefix("+")
         if name not in MODELS:
             raise ValueError(f"unknown model {name!r}; choose from {', '.join(MODELS)}")
-        chosen.add(name)
-        while choice.startswith("+") and (name := MODELS[name].reads):
-            chosen.add(name)
+        chosen |= _upstream(name) if choice.startswith("+") else {name}
     if not chosen:
         raise ValueError("no model is selected")
     return [model for model in MODELS.values() if model.name in chosen]

@@ -1,6 +1,6 @@
 """Deployment targets, and the schemas and tables that they get in the catalog."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -60,11 +60,16 @@ def _replaceable_entry(spark: SparkSession, name: str) -> str | None:
     return materialization(spark, name)
 
 
-def register_view(spark: SparkSession, name: str, statement: str) -> None:
+def _comment(column: str, descriptions: Mapping[str, str]) -> str:
+    return f"COMMENT {literal(descriptions[column])}" if column in descriptions else ""
+
+
+def register_view(spark: SparkSession, name: str, statement: str, descriptions: Mapping[str, str]) -> None:
     """Make the catalog entry ``name`` a view of ``statement``. No file is touched."""
     if _replaceable_entry(spark, name) == "table":
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    columns = ", ".join(f"{identifier(column)} {_comment(column, descriptions)}" for column in spark.sql(statement).columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS {statement}")
 
 
 def register_table(
@@ -79,7 +84,7 @@ def register_table(
         spark.catalog.recoverPartitions(name)
 
 
-def store_table(rows: DataFrame, target: Target, schema: str, table: str) -> DataFrame:
+def store_table(rows: DataFrame, target: Target, schema: str, table: str, descriptions: Mapping[str, str]) -> DataFrame:
     """Make ``rows`` the contents of a catalog table, and return it.
 
     They go to a new folder, named after the time, to which the catalog points once it is complete.
@@ -89,7 +94,7 @@ def store_table(rows: DataFrame, target: Target, schema: str, table: str) -> Dat
     folder = f"{target.table_path(schema, table)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     target.create_schema(spark, schema)
-    columns = ", ".join(f"{identifier(column)} {data_type}" for column, data_type in rows.dtypes)
+    columns = ", ".join(f"{identifier(column)} {kind} {_comment(column, descriptions)}" for column, kind in rows.dtypes)
     register_table(spark, name, folder, columns)
     return spark.table(name)
 
@@ -99,4 +104,4 @@ def load_seed(spark: SparkSession, target: Target, table: str, path: str, schema
 
     Seeds lie in the same schema on every target.
     """
-    return store_table(read_seed(spark, path, schema), target, RAW_SCHEMA_NAME, table)
+    return store_table(read_seed(spark, path, schema), target, RAW_SCHEMA_NAME, table, {})

@@ -5,6 +5,10 @@ from dataclasses import dataclass, field
 from datetime import date, timedelta
 from decimal import Decimal
 
+from relaylens.functions.documents import path_steps
+from relaylens.functions.sql import literal
+from relaylens.functions.times import utc_day
+from relaylens.functions.zaps import AMOUNT_PATH
 from relaylens.kinds import CONTACT_LIST, NOTE, PROFILE, REACTION, REPOST, ZAP
 
 # Default points per event kind: for the account that acts, for the note that is engaged with, and
@@ -19,12 +23,14 @@ class Settings:
     """Parameters of a run. Lookbacks count UTC days back from ``today`` and have no upper end.
 
     ``today`` is never read from the clock, so that a run can be repeated; a scheduler passes the
-    date that it runs for. ``zap_amount_by`` says where the models look for the amount in a payment
-    request: in its second tag (``"position"``) or in the tag called amount (``"name"``). With
+    date that it runs for. With ``rolling`` the published views follow the clock instead.
+    ``zap_amount_by`` says where the models look for the amount in a payment request: at
+    ``zap_amount_path`` (``"position"``) or in the tag called amount (``"name"``). With
     ``count_copies`` off, the models count an event once, however many relays delivered it.
     """
 
     today: date = date(2024, 1, 30)
+    rolling: bool = False
 
     lookback_days: int = 3
     full_refresh_days: int = 90
@@ -38,6 +44,7 @@ class Settings:
     trending_points: Mapping[int, int] = field(default_factory=TRENDING_POINTS.copy)
     points_per_sat: Decimal = Decimal("0.1")
     zap_amount_by: str = "position"
+    zap_amount_path: str = AMOUNT_PATH
 
     username_frequency_threshold: int = 5
     description_frequency_threshold: int = 3
@@ -46,6 +53,7 @@ class Settings:
     def __post_init__(self) -> None:
         if self.zap_amount_by not in ("position", "name"):
             raise ValueError(f"zap_amount_by must be position or name, not {self.zap_amount_by!r}")
+        path_steps(self.zap_amount_path)
         for weights, defaults in (
             (self.action_weights, ACTION_WEIGHTS),
             (self.engagement_points, ENGAGEMENT_POINTS),
@@ -58,5 +66,11 @@ class Settings:
         """The first day of a lookback of ``days`` days."""
         return self.today - timedelta(days=days)
 
+    def days_ago_sql(self, days: int) -> str:
+        """:meth:`days_ago` as SQL. If ``rolling``, it counts from the UTC day on which the query runs."""
+        if self.rolling:
+            return f"date_sub({utc_day('current_timestamp()')}, {days:d})"
+        return literal(self.days_ago(days))
+
 
 DEFAULTS = Settings()

@@ -4,6 +4,7 @@ Parsing JSON is the main cost of every job. A job that reads this table instead
 its scan skips the days, kinds and columns that it does not need.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from relaylens.functions.sql import one_of
 from relaylens.operators.joins import stack
 from relaylens.sources.flatten import BODY, SIGHTINGS_SCHEMA, flatten
+from relaylens.sources.listing import RAW_SCHEMA, list_files
+from relaylens.storage.files import Folder
 from relaylens.storage.partitioned import PartitionedTable
 
 
@@ -34,24 +37,45 @@ def reconcile_days(table: PartitionedTable, raw: DataFrame) -> DataFrame:
     )
 
 
-def _whole_days(table: PartitionedTable, raw: DataFrame) -> list[date]:
-    if not table.stored_partitions():
-        return []
-    whole = reconcile_days(table, raw).where("stored_rows = source_rows")
-    return sorted(table.partitions_of(whole))
+def _file_hashes(spark: SparkSession, path: str) -> dict[date, int]:
+    """For any day, one hash of all files that can hold its rows. No file is opened."""
+    days = list_files(spark, path).groupBy("day", "unfiled").agg(F.bit_xor("file").alias("files")).collect()
+    unfiled = sum(row.files for row in days if row.unfiled)
+    return defaultdict(lambda: unfiled, {row.day: row.files ^ unfiled for row in days if row.day})
 
 
-def flatten_reusing(
-    table: PartitionedTable, raw: DataFrame, body: Collection[str] = BODY, kinds: Collection[int] | None = None
-) -> DataFrame:
-    """The rows of ``flatten(raw, body, kinds)``, taken from ``table`` for the days that it holds whole.
+class Mirror:
+    """A flat table that stands in for the days of the raw table ``source`` that it was parsed from.
 
-    The source only grows, so a day is whole if it has as many rows as there. All other rows, such as
-    new, backfilled and undated ones, are parsed: a table that lags behind costs time but no rows.
+    Each such day is marked with hashes of the source's files and of its own. If either side changes,
+    through a backfill or any other load, the mark no longer fits and the day is parsed again.
     """
-    days = _whole_days(table, raw)
-    if not days:
-        return flatten(raw, body, kinds)
-    fresh = flatten(raw.where(f"ingestion_date IS NULL OR NOT {one_of('ingestion_date', days)}"), body, kinds)
-    stored = table.read(days).select(fresh.columns)
-    return stack(stored if kinds is None else stored.where(one_of("kind", kinds)), fresh)
+
+    def __init__(self, table: PartitionedTable, source: str) -> None:
+        self._table, self._marks = table, Folder(table.spark, f"{table.path}/_mirrored")
+        # The files are hashed before they are listed for reading, so one that lands in between voids the mark.
+        self._source_hashes = _file_hashes(table.spark, source)
+        self._raw = table.spark.read.schema(RAW_SCHEMA).parquet(source)
+
+    def _current_marks(self) -> dict[date, str]:
+        stored = _file_hashes(self._table.spark, self._table.path)
+        return {day: f"{day}_{self._source_hashes[day]}_{files}" for day, files in stored.items()}
+
+    def _whole_days(self) -> list[date]:
+        marks = set(self._marks.names())
+        return sorted(day for day, mark in self._current_marks().items() if mark in marks) if marks else []
+
+    def refresh(self) -> None:
+        """Replace the days that are new or have changed."""
+        stale = self._raw.where(f"ingestion_date IS NOT NULL AND NOT {one_of('ingestion_date', self._whole_days())}")
+        self._table.replace_partitions(stale, flatten)
+        marks = self._current_marks()
+        for day in self._table.partitions_of(stale):
+            self._marks.mark(marks[day])
+
+    def sightings(self, body: Collection[str] = BODY, kinds: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``flatten(source, body, kinds)``. A mirror that lags behind costs time but no rows."""
+        days = self._whole_days()
+        fresh = flatten(self._raw.where(f"ingestion_date IS NULL OR NOT {one_of('ingestion_date', days)}"), body, kinds)
+        stored = self._table.read(days).select(fresh.columns)
+        return stack(stored if kinds is None else stored.where(one_of("kind", kinds)), fresh)

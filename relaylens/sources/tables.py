@@ -1,19 +1,20 @@
 """The source tables, read with declared schemas from a folder of ``<name>.parquet`` entries."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.sources.flatten import BODY, flatten
-from relaylens.sources.parsed import flat_table, flatten_reusing
+from relaylens.sources.listing import RAW_SCHEMA, read_arrived_since
+from relaylens.sources.parsed import Mirror, flat_table
 
-RAW_SCHEMA = "payload STRING, arrived_at TIMESTAMP, ingestion_date DATE"
 KINDS_SCHEMA = "kind BIGINT, kind_name STRING, kind_note STRING"
 VERDICTS_SCHEMA = "review_id BIGINT, pubkey STRING, is_impersonator BOOLEAN, reviewed_at TIMESTAMP"
 
 HISTORY = "raw_events"
 DELIVERY = "raw_delivery"
-FLAT_HISTORY = "flat_events"
+MIRROR_SETTING = "spark.relaylens.mirror"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -37,15 +38,20 @@ def read_sightings(
     body: Collection[str] = BODY,
     kinds: Collection[int] | None = None,
     table: str = HISTORY,
+    arrived_since: date | None = None,
+    mirror: str | None = None,
 ) -> DataFrame:
     """A raw table as typed sightings. See :func:`flatten` for ``body`` and ``kinds``.
 
-    If the history has been loaded into a flat table in ``data_dir``, its days are not parsed again.
+    With ``arrived_since``, files that are recorded to hold only earlier arrivals may be left out.
+    ``mirror``, or else the session's ``spark.relaylens.mirror``, names a :class:`Mirror` of the
+    history, whose days are then not parsed again.
     """
-    raw = read_raw(spark, data_dir, table)
-    if table != HISTORY:
-        return flatten(raw, body, kinds)
-    return flatten_reusing(flat_table(spark, table_path(data_dir, FLAT_HISTORY)), raw, body, kinds)
+    source, mirror = table_path(data_dir, table), mirror or spark.conf.get(MIRROR_SETTING, None)
+    if mirror and table == HISTORY:
+        return Mirror(flat_table(spark, mirror), source).sightings(body, kinds)
+    raw = read_arrived_since(spark, source, arrived_since) if arrived_since else read_raw(spark, data_dir, table)
+    return flatten(raw, body, kinds)
 
 
 def stream_raw(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:

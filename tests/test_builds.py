@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from relaylens import Settings, cli
+from relaylens.identity.jobs import impersonator_flags
 from relaylens.models.engagement import content_engagement
 from relaylens.models.jobs import unfollows_daily
 from relaylens.models.reports import export_unfollows
-from relaylens.plans.build import inspect_published, publish
-from relaylens.plans.registry import select_models
+from relaylens.models.staging import zap_events
+from relaylens.plans.build import inspect_published, publish, published_name
+from relaylens.plans.registry import MODELS, select_models
 from relaylens.plans.targets import Target, load_seed, register_table
 from relaylens.session import configured
 from relaylens.sources.tables import KINDS_SCHEMA
@@ -79,6 +81,36 @@ def test_a_model_stored_as_a_table_stays_put_until_the_next_build(spark, tmp_pat
         publish(spark, source, target, selection=["user_activity"], as_tables=["follows"])
 
 
+def test_a_rolling_view_counts_from_the_day_on_which_it_is_read(spark, tmp_path):
+    now, target = datetime.now(UTC), Target("stage", str(tmp_path / "tables"), "rolling")
+    rows = [(sighting(str(age))[0], now - timedelta(days=age), None) for age in (0, 2, 5)]
+    source = f"{write_tables(tmp_path, raw_events=rows)}/raw_events.parquet"
+    for rolling, days in [(False, 3), (True, 2)]:
+        publish(spark, source, target, Settings(rolling=rolling), ["network_daily"])
+        assert spark.table("rolling.network_daily").count() == days
+
+
+def test_impersonation_models_column_descriptions_and_further_tests(spark, small_dir, tmp_path):
+    target = Target("prod", str(tmp_path), "full", shared_schemas=())
+    assert len(select_models()) == 11 and len(select_models(["+impersonator_flags"])) == 7
+    publish(spark, f"{small_dir}/raw_events.parquet", target, selection=MODELS)
+    assert bag(spark.table("full_marts.impersonator_flags")) == bag(impersonator_flags(spark, small_dir))
+    described = (spark.table(published_name(model, target)) for model in MODELS.values() if model.view or model.job)
+    assert [field.name for rows in described for field in rows.schema if not field.metadata.get("comment")] == []
+    tests = ["follows.relay_hint", "follows.followed_pubkey_hex"]
+    report = inspect_published(spark, target, ["follows"], tests)
+    assert {row.column_name: row.passed for row in report.tests.collect()} == {"relay_hint": False, "followed_pubkey_hex": True}
+    with pytest.raises(ValueError, match="no column"):
+        inspect_published(spark, target, ["follows"], ["follows.nothing"])
+
+
+def test_the_amount_may_lie_at_any_path(spark):
+    rows = sightings_frame(spark, [sighting("z", 9735, tags=[["description", '{"pay": {"msats": [1, 21]}}']])])
+    assert zap_events(rows, Settings(zap_amount_path="$.pay.msats[1]")).first().amount_msats == 21
+    with pytest.raises(ValueError, match="JSON path"):
+        Settings(zap_amount_path="pay")
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from relaylens import Settings, flatten, read_sightings
 from relaylens.activity.active_users import active_accounts_from_sketches
+from relaylens.cli import jobs
 from relaylens.loads import flat, upserts
 from relaylens.session import configured
-from relaylens.sources.parsed import flat_table
+from relaylens.sources.listing import record_arrivals
+from relaylens.sources.parsed import Mirror, flat_table
 from relaylens.storage.partitioned import PartitionedTable
 from tests.helpers import bag, contact_list, january, profile, raw_frame, sighting, sightings_frame
 
@@ -130,25 +132,52 @@ def test_merge_moves_ids_to_their_newest_day_in_either_order(spark, tmp_path):
     later = [sighting("a", content="moved", filed=21), sighting("b", filed=5), sighting("d", filed=21)]
     results = []
     for name, deliveries in {"forward": (HISTORY, later), "backward": (later, HISTORY)}.items():
-        table = flat_table(spark, str(tmp_path / name))
+        table = upserts.event_table(spark, str(tmp_path / name))
         for rows in deliveries:
             upserts.merge_events(table, sightings_frame(spark, rows))
-        written = files(table)
         upserts.merge_events(table, sightings_frame(spark, deliveries[1]))
-        assert files(table) == written
+        assert table.written_by(2).isEmpty()
         results.append(bag(table.read().selectExpr("id", "day(ingestion_date)", "content")))
     assert results == [bag([("a", 21, "moved"), ("b", 20, ""), ("c", 20, ""), ("d", 21, "")])] * 2
 
 
-def test_stale_profiles_rewrite_nothing_and_bucket_counts_cannot_change(spark, tmp_path):
+def test_stale_profiles_write_nothing(spark, tmp_path):
     table = upserts.profile_table(spark, str(tmp_path))
     upserts.merge_profiles(table, sightings_frame(spark, [profile("2", "ann", "new"), profile("3", None, "x")]))
-    written = files(table)
-    stale = sightings_frame(spark, [profile("1", "ann", "old"), profile("9", None, "y", at=None)])
-    upserts.merge_profiles(table, stale)
-    assert files(table) == written
-    with pytest.raises(ValueError, match="buckets-16"):
-        upserts.merge_profiles(upserts.profile_table(spark, str(tmp_path), buckets=4), stale)
+    upserts.merge_profiles(table, sightings_frame(spark, [profile("1", "ann", "old"), profile("9", None, "y", at=None)]))
+    assert table.written_by(1).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "open_table, merge, row",
+    [
+        (upserts.event_table, upserts.merge_events, lambda key, day: sighting(key, at=january(day), filed=day)),
+        (upserts.profile_table, upserts.merge_profiles, lambda key, day: profile(key, key, "x", at=january(day))),
+        (upserts.follow_table, upserts.merge_follows, lambda key, day: contact_list(key, key, "xy", at=january(day))),
+    ],
+    ids=["events", "profiles", "follows"],
+)
+def test_a_merge_writes_only_changed_keys_and_survives_a_stop_while_publishing(spark, tmp_path, open_table, merge, row):
+    table = open_table(spark, str(tmp_path))
+    merge(table, sightings_frame(spark, [row(str(key), 10) for key in range(200)]))
+    before, old_files = bag(table.read()), set(tmp_path.rglob("*.parquet"))
+    delivery = sightings_frame(spark, [row("0", 20), row("new", 20), row("1", 5), row("2", 10)])
+    merge(table, delivery)
+    assert table.written_by(1).count() == 2 and old_files < set(tmp_path.rglob("*.parquet"))
+
+    # The state that a stop in the middle of publishing leaves: half a file and no mark of success.
+    published = max(tmp_path.glob("*/_SUCCESS"))
+    published.unlink()
+    next(published.parent.glob("*.parquet")).write_text("corrupted for the test")
+    assert bag(table.read()) == before
+    merge(table, delivery)
+    assert bag(table.read().select("created_at")) == bag([(january(10),)] * 199 + [(january(20),)] * 2)
+
+
+def test_a_merge_leaves_a_folder_of_other_data_alone(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("kept")
+    with pytest.raises(ValueError, match="holds other data"):
+        upserts.merge_events(upserts.event_table(spark, str(tmp_path)), sightings_frame(spark, HISTORY))
 
 
 def test_a_stale_list_does_not_bring_back_deleted_edges(spark, tmp_path):
@@ -199,13 +228,48 @@ def test_the_stored_table_can_stand_in_for_flattened_rows(spark, table):
     assert bag(table.read()) == bag(flatten(raw))
 
 
+def collect_into(spark, folder, rows, by_day=True):
+    source = str(folder / "raw_events.parquet")
+    raw_frame(spark, rows).write.partitionBy(["ingestion_date"] * by_day).parquet(source, mode="append")
+    return source
+
+
 @pytest.mark.parametrize("body, kinds", [(["content", "tags"], None), ([], [7])])
-def test_jobs_parse_only_the_days_that_the_flat_table_lacks(spark, tmp_path, body, kinds):
-    flat.load_incremental(flat_table(spark, str(tmp_path / "flat_events.parquet")), raw_frame(spark, HISTORY))
-    raw = raw_frame(spark, [*HISTORY, sighting("backfilled", 7, filed=10), sighting("new", filed=21)])
-    raw.write.partitionBy("ingestion_date").parquet(str(tmp_path / "raw_events.parquet"))
-    sightings = read_sightings(spark, str(tmp_path), body, kinds)
-    # The one day that is stored whole is made unreadable in the source, to show that it is not read.
+def test_jobs_parse_only_the_days_that_the_mirror_lacks(spark, table, tmp_path, body, kinds):
+    Mirror(table, collect_into(spark, tmp_path, HISTORY)).refresh()
+    later, sound_day = [sighting("backfilled", 7, filed=10), sighting("new", filed=21)], files(table, "2024-01-20")
+    source = collect_into(spark, tmp_path, later)
+    sightings = read_sightings(spark, str(tmp_path), body, kinds, mirror=table.path)
+    Mirror(table, source).refresh()
+    assert ids(table) == "abbackfilledcnew" and files(table, "2024-01-20") == sound_day
+    # The one day that was stored whole is made unreadable in the source, to show that it is not read.
     for file in tmp_path.glob("raw_events.parquet/ingestion_date=2024-01-20/*.parquet"):
         file.write_text("corrupted for the test")
-    assert bag(sightings) == bag(flatten(raw, body, kinds))
+    assert bag(sightings) == bag(flatten(raw_frame(spark, HISTORY + later), body, kinds))
+
+
+@pytest.mark.parametrize("by_day", [True, False])
+def test_a_day_that_another_load_changed_does_not_stand_in_for_the_source(spark, table, tmp_path, by_day):
+    def read():
+        return sorted(row.id for row in read_sightings(spark, str(tmp_path), mirror=table.path).collect())
+
+    Mirror(table, collect_into(spark, tmp_path, [sighting("a")], by_day)).refresh()
+    flat.load_incremental(table, raw_frame(spark, [sighting("a")]), flat.Strategy.APPEND)
+    assert (ids(table), read()) == ("aa", ["a"])
+    collect_into(spark, tmp_path, [sighting("b")], by_day)
+    assert read() == ["a", "b"]
+
+
+def test_lookbacks_skip_old_files_but_not_backfilled_undated_or_unrecorded_ones(spark, tmp_path):
+    def arriving_today(id, filed):
+        return sighting(id)[0], january(30), filed and date(2024, 1, filed)
+
+    source = collect_into(spark, tmp_path, [sighting("old", filed=10)])
+    old_files = {f"file://{file}" for file in tmp_path.rglob("part-*.parquet")}
+    record_arrivals(spark, collect_into(spark, tmp_path, [arriving_today("a", 10), arriving_today("b", None)]))
+    record_arrivals(spark, source)
+    collect_into(spark, tmp_path, [arriving_today("c", 10)])
+    assert jobs()["network_daily"](spark, str(tmp_path)).first().total_events == 3
+    for name in ("network_daily", "user_activity", "content_engagement", "top_notes", "zap_events", "unfollows_daily"):
+        opened = set(jobs()[name](spark, str(tmp_path), Settings(zap_lookback_days=5)).inputFiles())
+        assert opened == {f"file://{file}" for file in Path(source).rglob("part-*.parquet")} - old_files

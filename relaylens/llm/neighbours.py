@@ -93,7 +93,8 @@ class _ColumnBlocks:
         distances = np.zeros((len(asking), len(self.ids)), np.float32)
         alive = queries.ids[asking, None] != self.ids
         seen, width = 0, self.vectors.shape[1]
-        for block, squares, query_block, query_squares in zip(self.blocks, self.squares, queries.blocks, queries.squares):
+        columns = zip(self.blocks, self.squares, queries.blocks, queries.squares)
+        for block, squares, query_block, query_squares in columns:
             if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
                 distances += query_squares[asking, None] + squares - 2 * query_block[asking] @ block.T
             else:
@@ -272,7 +273,8 @@ def build_index(
     sample = drawn.orderBy(lot).limit(size).toArrow()
     centroids = _centroids(_unit(sample["vector"], width), lists) if len(sample) else np.ones((1, width), np.float32)
 
-    rows = materialize(add_columns(rows, partial(_assign_lists, centroids=centroids), "list int", vector=F.col("vector")))
+    assign = partial(_assign_lists, centroids=centroids)
+    rows = materialize(add_columns(rows, assign, "list int", vector=F.col("vector")))
     sizes = np.zeros(len(centroids), np.int64)
     for number, size in rows.groupBy("list").count().collect():
         sizes[number] = size

@@ -65,7 +65,8 @@ def cheapest_plan(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[n
     sizes, prices = map(np.array, zip(*sorted(costs.items())))
     plans = []
     for smallest in sizes:
-        bins, starts, fills = map(np.array, best_fit(lengths, {size: costs[size] for size in costs if size >= smallest}))
+        openable = {size: cost for size, cost in costs.items() if size >= smallest}
+        bins, starts, fills = map(np.array, best_fit(lengths, openable))
         downsized = np.where(sizes >= fills[:, None], prices, np.inf).argmin(axis=1)
         plans.append((prices[downsized].sum(), (bins, starts, fills, sizes[downsized])))
     return min(plans, key=lambda plan: plan[0])[1]

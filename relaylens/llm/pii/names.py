@@ -15,7 +15,8 @@ GIVEN_NAMES = {
         ahmed alejandro andreas andrew antoine antonio carlos charles daniel david diego edward françois george
         hans henry jacques james javier john jorge josé joseph juan jürgen klaus louis luis matthew michael
         miguel nicolas oliver paul peter pierre rahul richard robert stefan thomas william""".split(),
-    ("CYRILLIC", FEMALE): "анастасия анна дарья екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
+    ("CYRILLIC", FEMALE): """
+        анастасия анна дарья екатерина елена ирина мария наталья ольга светлана татьяна юлия""".split(),
     ("CYRILLIC", MALE): "александр алексей андрей борис владимир дмитрий иван михаил николай павел пётр сергей".split(),
     ("GREEK", FEMALE): "αγγελική βασιλική γεωργία δήμητρα ελένη κατερίνα μαρία σοφία".split(),
     ("GREEK", MALE): "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος".split(),

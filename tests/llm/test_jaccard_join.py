@@ -75,7 +75,8 @@ def test_families_chains_boilerplate_and_odd_rows(spark, monkeypatch, threshold,
 
     sets = [shingles(text) for _, text in rows]
     labels = classes(sets, threshold)
-    ids = [[doc_id for (doc_id, _), other in zip(rows, labels) if other == label and doc_id is not None] for label in labels]
+    named = [(doc_id, label) for (doc_id, _), label in zip(rows, labels) if doc_id is not None]
+    ids = [[doc_id for doc_id, other in named if other == label] for label in labels]
     expected = [(doc_id, len(own), min(near, default=None)) for (doc_id, _), own, near in zip(rows, sets, ids)]
     result = near_duplicate_classes(documents(spark, rows), threshold=float(threshold), tile_shingles=tile_shingles)
     assert bag(result.drop("text")) == bag(expected)
@@ -88,7 +89,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, rows).withColumns(dict.fromkeys(["digest", "_digest", "_place", "leads"], F.lit("own")))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.where("_digest = 'own' AND _place = 'own'").collect()) == [3, 5, 6, 7, 8, 9]
+    intact = kept.where("_digest = 'own' AND _place = 'own'").collect()
+    assert sorted(row.doc_id for row in intact) == [3, 5, 6, 7, 8, 9]
 
 
 def test_an_empty_table(spark):

@@ -19,7 +19,8 @@ def shingles(text):
 
 
 def assert_like_brute_force(result, rows):
-    templates = [(row.license, row.form, shingles(row.text)) for row in standard_templates(result.sparkSession).collect()]
+    standard = standard_templates(result.sparkSession).collect()
+    templates = [(row.license, row.form, shingles(row.text)) for row in standard]
     expected = [
         (doc_id, license, form, len(own & template))
         for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in set(rows))
@@ -60,7 +61,7 @@ def test_the_closest_of_similar_templates_is_best(spark):
 
 
 def test_own_templates_and_an_empty_table(spark):
-    rows = [("own", "a", "Für den Hausgebrauch"), ("own", "a", "Für den Hausgebrauch"), ("short", "a", "den"), (None,) * 3]
+    rows = [("own", "a", "Für den Hausgebrauch")] * 2 + [("short", "a", "den"), (None, None, None)]
     templates = frame(spark, rows, license=pa.string(), form=pa.string(), text=pa.string())
     result = scan_licenses(documents(spark, [(1, "Nur FÜR den Hausgebrauch.")]), templates)
     assert result.collect() == [(1, "own", "a", 1, 1, 1.0, 1, True)]

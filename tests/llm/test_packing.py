@@ -29,7 +29,8 @@ def fill_of(plan, capacities):
         for row in sorted(pieces, key=lambda row: row.sequence_offset):
             assert row.sequence_offset == end
             end += row.n_tokens
-        assert {(row.sequence_tokens, row.capacity) for row in pieces} == {(end, min(c for c in capacities if c >= end))}
+        smallest = min(capacity for capacity in capacities if capacity >= end)
+        assert {(row.sequence_tokens, row.capacity) for row in pieces} == {(end, smallest)}
     return sum(row.n_tokens for row in plan) / sum(pieces[0].capacity for pieces in sequences.values())
 
 

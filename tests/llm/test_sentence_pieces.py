@@ -20,7 +20,8 @@ from relaylens.llm.piece_model import BPE, UNIGRAM, PieceModel
 from relaylens.llm.sentence_pieces import PieceCodec
 from tests.llm.corpora import documents
 
-AWKWARD = ["", " ", "  a  b ", "<s> </s><unk>", "<0x41>", "a▁ ▁b", "\x00\t\r\n", "😀梦ﬁ", *(" " * n + "the" for n in range(70))]
+AWKWARD = ["", " ", "  a  b ", "<s> </s><unk>", "<0x41>", "a▁ ▁b", "\x00\t\r\n", "😀梦ﬁ"]
+AWKWARD += [" " * spaces + "the" for spaces in range(70)]
 
 
 def public_model():
@@ -50,9 +51,11 @@ def handmade_model(algorithm, byte_fallback, normalising):
     dice = random.Random(12)
     stems = ["".join(letters) for length in (1, 2, 3) for letters in product("abc", repeat=length)]
     stems = [stem for stem in stems if len(set(stem)) == len(stem)]
-    pieces = [("<unk>", 0.0, piece_model.UNKNOWN), ("<s>", 0.0, piece_model.CONTROL), ("[X]", 0.0, piece_model.USER_DEFINED)]
+    special = {"<unk>": piece_model.UNKNOWN, "<s>": piece_model.CONTROL, "[X]": piece_model.USER_DEFINED}
+    pieces = [(piece, 0.0, kind) for piece, kind in special.items()]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
-    pieces += [(piece, -dice.uniform(3, 9), piece_model.NORMAL) for piece in [*"▁<>s", *stems, *(f"▁{s}" for s in stems)]]
+    normal = [*"▁<>s", *stems, *(f"▁{stem}" for stem in stems)]
+    pieces += [(piece, -dice.uniform(3, 9), piece_model.NORMAL) for piece in normal]
     character_map = files("sentencepiece").joinpath("package_data/nmt_nfkc.bin").read_bytes() * normalising
     return message(
         *((1, message((1, piece.encode()), (2, score), (3, kind))) for piece, score, kind in pieces),

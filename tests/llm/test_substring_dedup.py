@@ -33,7 +33,8 @@ def assert_like_brute_force(spark, rows, window, **options):
     first, expected = first_documents(split, window), []
     for doc_id, words in split:
         starts = range(len(words) - window + 1 if doc_id is not None else 0)
-        removed = {start + step for start in starts if first[words[start : start + window]] < doc_id for step in range(window)}
+        repeats = [start for start in starts if first[words[start : start + window]] < doc_id]
+        removed = {start + step for start in repeats for step in range(window)}
         kept = tuple(word for place, word in enumerate(words) if place not in removed)
         expected.append((doc_id, len(words), len(removed), kept))
     result = remove_repeated_passages(documents(spark, rows), window, **options).collect()

@@ -40,7 +40,8 @@ def test_skewed_lengths_ties_and_many_shards(spark, element, coordinates_from):
     matrix[20], matrix[40] = 0, -matrix[41]
     matrix, ids = matrix.astype(element.to_pandas_dtype()), list(range(-1000, 2000))
     rows = vectors(spark, zip(ids, matrix.tolist()), element)
-    found = top_inner_products(rows.where("vec_id % 20 = 0"), rows, coordinates_from=coordinates_from, shard_numbers=1800)
+    queries = rows.where("vec_id % 20 = 0")
+    found = top_inner_products(queries, rows, coordinates_from=coordinates_from, shard_numbers=1800)
     assert bag(found) == bag(brute_force(ids, matrix, ids[::20], 10))
 
 
@@ -52,9 +53,11 @@ def test_coordinates_prune_most_of_a_bucket_but_nothing_that_reaches_the_thresho
 
 def test_products_of_odd_rows(spark, tmp_path):
     rows = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [2.0**40, 1.0]), (4, [1e30])]
-    vectors(spark, rows + UNUSABLE).selectExpr("*", "1 AS id", "2 AS length").write.parquet(f"{tmp_path}/embeddings.parquet")
+    table = vectors(spark, rows + UNUSABLE).selectExpr("*", "1 AS id", "2 AS length")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
     expected = [(4, 2**63 - 1), (3, 2**60 - 1024), (1, 2**19), (1, 2**19), (2, 0)]
-    assert sorted(jobs.exact_top_k(spark, tmp_path).collect()) == [(0, rank, *row) for rank, row in enumerate(expected, 1)]
+    found = sorted(jobs.exact_top_k(spark, tmp_path).collect())
+    assert found == [(0, rank, *row) for rank, row in enumerate(expected, 1)]
 
 
 def test_recall_and_scores_on_the_sample_vectors(spark, large_dir):
@@ -90,7 +93,7 @@ def test_far_rows_are_abandoned_before_their_later_dimensions_are_read():
 
 
 def test_neighbours_of_odd_rows(spark):
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1e200]), (1, [1e-200, 0.0]), (3, [-3.0, 4.0]), (50, [0.0, 0.0]), (4, [])]
+    rows = [(0, [1.0, 0.0])] * 2 + [(2, [1e200]), (1, [1e-200, 0.0]), (3, [-3.0, 4.0]), (50, [0.0, 0.0]), (4, [])]
     rows = vectors(spark, rows + UNUSABLE).selectExpr("*", "1 AS id", "2 AS list")
     found = nearest_neighbours(rows.where("vec_id % 50 = 0"), build_index(rows)).drop("sample_recall")
     assert sorted(found.collect()) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, -0.6)]

@@ -39,7 +39,8 @@ def test_the_sample_pages_match_the_statement(spark, small_dir):
 def test_odd_pages_go_there_and_back(spark, tmp_path, revisit_from_bytes, of_empty):
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", random.Random(15).randbytes(2_000_000).hex()
     rows = [(2, "http://a.example/\r\nX: y", tricky), (1, None, tricky), (1, None, tricky), (None, "", tricky)]
-    rows += [(4, "http://ü.example/", long), (5, "http://b.example/", None), (6, "http://b.example/", ""), (None, None, "?")]
+    rows += [(4, "http://ü.example/", long), (5, "http://b.example/", None), (6, "http://b.example/", "")]
+    rows.append((None, None, "?"))
     table = pages(spark, rows).withColumns(dict.fromkeys(["id", "text", "digest", "original"], F.lit("own")))
     folder, date = tmp_path / "with space", datetime(2024, 1, 30, tzinfo=UTC)
     written = write_warc(table, str(folder), revisit_from_bytes=revisit_from_bytes, date=date, file_bytes=900).collect()
@@ -49,7 +50,10 @@ def test_odd_pages_go_there_and_back(spark, tmp_path, revisit_from_bytes, of_emp
 
     records = resolve_revisits(read_warc(spark, str(folder))).where("record_type != 'warcinfo' AND error IS NULL")
     refers_to = [1, None, None, 1, None, None, of_empty, None]
-    expected = [(row[0], (row[2] or "").encode(), to, "revisit" if to else "response") for row, to in zip(rows, refers_to)]
+    expected = [
+        (page_id, (html or "").encode(), to, "revisit" if to else "response")
+        for (page_id, _, html), to in zip(rows, refers_to)
+    ]
     assert bag(records.select("page_id", "payload", "refers_to", "record_type")) == bag(expected)
     assert records.where("page_id = 2").first().url == "http://a.example/%0D%0AX:%20y"
     with pytest.raises(FileExistsError):

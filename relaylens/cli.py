@@ -24,7 +24,7 @@ from relaylens.storage.scratch import clearing_steps
 from relaylens.streaming import STREAMS
 
 AREAS = ("models", "loads", "plans", "quality", "activity", "content", "payments", "social", "identity")
-LOADS = ("refresh", "incremental", "append", "backfill", "mirror", "events", "profiles", "follows", "activity", "sketches")
+LOADS = "refresh incremental append backfill mirror events profiles follows activity sketches".split()
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

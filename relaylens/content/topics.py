@@ -92,7 +92,8 @@ def _top_words(placed: DataFrame, all_notes: int, shown: int) -> DataFrame:
     uses = lookup(uses, uses.groupBy("word").agg(F.sum("count").alias("overall")), "word")
     merit = F.col("count") * F.col("count") / F.col("overall") * _weight(F.col("overall"), all_notes)
     best = top_per_key(uses.withColumn("merit", merit), ["topic"], [F.desc("merit"), "word"], shown, "place")
-    return best.groupBy("topic").agg(F.expr("array_join(sort_array(collect_list((place, word))).word, ' ') AS top_words"))
+    listed = F.expr("array_join(sort_array(collect_list((place, word))).word, ' ')")
+    return best.groupBy("topic").agg(listed.alias("top_words"))
 
 
 def with_topics(notes: DataFrame, options: TopicOptions = TopicOptions()) -> DataFrame:

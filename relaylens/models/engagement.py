@@ -39,7 +39,8 @@ def _engaged_notes_sql(sightings: str, settings: Settings, days: int, kinds: Col
     return f"""
         WITH engaging AS (
             SELECT kind, npub, tags,
-                   if(kind = {ZAP}, {zap_msats("tags", settings.zap_amount_by, settings.zap_amount_path)}, NULL) AS msats
+                   if(kind = {ZAP}, {zap_msats("tags", settings.zap_amount_by, settings.zap_amount_path)}, NULL)
+                       AS msats
             FROM {recent} WHERE {one_of("kind", kinds)}
         ), per_engager AS (
             SELECT target, kind, npub, count(*) AS mentions, try_sum(coalesce(msats, 0)) AS msats

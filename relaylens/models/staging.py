@@ -103,7 +103,8 @@ def zap_events_sql(sightings: str, settings: Settings) -> str:
     tagged = ", ".join(f"{tag_value('tags', tag)} AS {name}" for name, tag in _RECEIPT_TAGS.items())
     return f"""
         SELECT id AS event_id, pubkey AS zapper_pubkey, created_at, {tagged},
-               {zap_msats("tags", settings.zap_amount_by, settings.zap_amount_path)} AS amount_msats, content, raw_payload
+               {zap_msats("tags", settings.zap_amount_by, settings.zap_amount_path)} AS amount_msats,
+               content, raw_payload
         FROM {arrivals_sql(sightings, settings, settings.zap_lookback_days)}
         WHERE kind = {ZAP}
     """

@@ -85,7 +85,12 @@ MODELS = {
             reads=("latest_profiles",),
             job=lambda rows, _: flags.profile_frequency(rows),
         ),
-        Model("impersonator_flags", "marts", reads=("latest_profiles", "follower_counts"), job=flags.impersonator_flags),
+        Model(
+            "impersonator_flags",
+            "marts",
+            reads=("latest_profiles", "follower_counts"),
+            job=flags.impersonator_flags,
+        ),
     )
 }
 

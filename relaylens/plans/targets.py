@@ -68,7 +68,8 @@ def register_view(spark: SparkSession, name: str, statement: str, descriptions:
     """Make the catalog entry ``name`` a view of ``statement``. No file is touched."""
     if _replaceable_entry(spark, name) == "table":
         spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{identifier(column)} {_comment(column, descriptions)}" for column in spark.sql(statement).columns)
+    outputs = spark.sql(statement).columns
+    columns = ", ".join(f"{identifier(column)} {_comment(column, descriptions)}" for column in outputs)
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS {statement}")
 
 

@@ -73,7 +73,8 @@ class UpsertSink:
     def _store(self, first: int, last: int, rows: DataFrame) -> None:
         writer = rows.write
         if self.partition_by:
-            writer = rows.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part").write.partitionBy("part")
+            filed = rows.withColumn("part", F.col(self.partition_by))
+            writer = filed.hint("rebalance", "part").write.partitionBy("part")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.options(**PARQUET_OPTIONS).parquet(self._folder(first, last), mode="overwrite")
 

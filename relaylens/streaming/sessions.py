@@ -54,7 +54,8 @@ class UserSessionsStream(StreamJob):
         nearby = self.sessions.read(batch, {None, *days_of(spans, f"explode(sequence({first_day}, {last_day}))")})
         stored = nearby.drop("day").distinct().join(spans, "pubkey", "left_semi")
         pieces = stack(stored.selectExpr("*", "false AS is_new"), spans.selectExpr("*", "true AS is_new"))
-        day, long = time_slot("session_start", _DAY), f"unix_seconds(session_end) - unix_seconds(session_start) > {_DAY}"
+        day = time_slot("session_start", _DAY)
+        long = f"unix_seconds(session_end) - unix_seconds(session_start) > {_DAY}"
         filed_under = F.expr(f"explode(if({long}, array({day}, NULL), array({day})))")
         self.sessions.write(batch, self._merge(pieces).withColumn("day", filed_under))
 

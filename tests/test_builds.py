@@ -99,7 +99,8 @@ def test_impersonation_models_column_descriptions_and_further_tests(spark, small
     assert [field.name for rows in described for field in rows.schema if not field.metadata.get("comment")] == []
     tests = ["follows.relay_hint", "follows.followed_pubkey_hex"]
     report = inspect_published(spark, target, ["follows"], tests)
-    assert {row.column_name: row.passed for row in report.tests.collect()} == {"relay_hint": False, "followed_pubkey_hex": True}
+    passed = {row.column_name: row.passed for row in report.tests.collect()}
+    assert passed == {"relay_hint": False, "followed_pubkey_hex": True}
     with pytest.raises(ValueError, match="no column"):
         inspect_published(spark, target, ["follows"], ["follows.nothing"])
 

@@ -163,7 +163,7 @@ def test_topics_separate_planted_vocabularies(spark):
     assert sum(row.total_points for row in found) == 1
 
 
-def test_a_rare_language_gets_its_topic_among_more_words_than_any_vocabulary_held(spark):
+def test_a_rare_language_keeps_together_among_tens_of_thousands_of_commoner_words(spark):
     chance = random.Random(8)
     common = [f"word{number}" for number in range(32_000)] * 7
     chance.shuffle(common)

@@ -197,7 +197,8 @@ def test_merging_copies_only_recent_batches_and_keeps_their_deletions(spark, tmp
 def test_a_batch_opens_no_file_of_distant_days(spark, tmp_path, job_type, table, results):
     def deliver(*days):
         rows = [contact_list(f"list{day}", "ann", [str(day)], at=january(day)) for day in days]
-        rows += [sighting(f"{kind}-{day}", kind, at=january(day), tags=[["e", f"1-{day}"]]) for day in days for kind in (1, 7)]
+        for day in days:
+            rows += [sighting(f"{kind}-{day}", kind, at=january(day), tags=[["e", f"1-{day}"]]) for kind in (1, 7)]
         pq.write_table(arrow_table(rows), tmp_path / "landing" / f"{days[0]}.parquet")
         job.start(stream_raw(spark, str(tmp_path / "landing")), partitions=2).awaitTermination()
 

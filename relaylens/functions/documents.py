@@ -15,6 +15,8 @@ _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'error')"
 )
+# The key of the envelope's last field. JSON has only one way to spell this control character.
+_SEAL, _SEAL_IN_JSON = identifier("\x01"), r"\u0001"
 _STEP = re.compile(r"""\.([^.\[]+)|\['([^']+)'\]|\["([^"]+)"\]|\[(\d+)\]""")
 # A JSON string. It may lack its closing quote, so that a cut payload is scanned only once.
 _JSON_STRING = r'"([^"\\]*(?:\\.[^"\\]*)*+"?)'
@@ -22,8 +24,8 @@ _TYPE_BY_START = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f
 
 
 def seal_of(text: str) -> str:
-    """A value that ``text`` cannot be made to contain: its own digest."""
-    return f"sha1({text})"
+    """A value that ``text`` cannot put under the seal's key: its own digest, if it spells that key at all."""
+    return f"if(contains({text}, {literal(_SEAL_IN_JSON)}), sha1({text}), '')"
 
 
 def parse_enveloped(text: str, seal: str, schema: str) -> str:
@@ -33,14 +35,15 @@ def parse_enveloped(text: str, seal: str, schema: str) -> str:
     last field, the ``seal``, is reached only if nothing does; :func:`is_intact` tells. A text that
     closes the envelope itself cannot supply that seal.
     """
-    envelope = f"""concat('{{"body":[', {text}, '],"seal":"', {seal}, '"}}')"""
-    envelope_schema = literal(f"body ARRAY<{schema}>, seal STRING, error STRING")
+    closing = literal(f'],"{_SEAL_IN_JSON}":"')
+    envelope = f"""concat('{{"body":[', {text}, {closing}, {seal}, '"}}')"""
+    envelope_schema = literal(f"body ARRAY<{schema}>, {_SEAL} STRING, error STRING")
     return f"from_json({envelope}, {envelope_schema}, {_STRICT_OPTIONS})"
 
 
 def is_intact(envelope: str, seal: str) -> str:
     """True where an envelope holds exactly one valid value."""
-    return f"({envelope}.seal = {seal} AND {envelope}.error IS NULL AND size({envelope}.body) = 1)"
+    return f"({envelope}.{_SEAL} = {seal} AND {envelope}.error IS NULL AND size({envelope}.body) = 1)"
 
 
 def parse_whole(text: str, schema: str, accept: Callable[[str], str] | None = None) -> str:
@@ -48,9 +51,11 @@ def parse_whole(text: str, schema: str, accept: Callable[[str], str] | None = No
 
     ``accept`` gives a further condition that the value must meet.
     """
-    condition = is_intact("_parsed", "_seal") + (f" AND {accept('get(_parsed.body, 0)')}" if accept else "")
-    parsed = let("_parsed", parse_enveloped("_text", "_seal", schema), f"if({condition}, get(_parsed.body, 0), NULL)")
-    return let("_text", text, let("_seal", seal_of("_text"), parsed))
+    if not text.isidentifier():
+        return let("_text", text, parse_whole("_text", schema, accept))
+    seal, value = seal_of(text), "get(_parsed.body, 0)"
+    condition = is_intact("_parsed", seal) + (f" AND {accept(value)}" if accept else "")
+    return let("_parsed", parse_enveloped(text, seal, schema), f"if({condition}, {value}, NULL)")
 
 
 def marked(text: str) -> str:

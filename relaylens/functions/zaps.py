@@ -1,8 +1,16 @@
 """The payment request that a zap receipt carries, as JSON text, in its description tag."""
 
-from relaylens.functions.documents import integer, marked_at, marked_elements, marked_fields, marked_scalar
-from relaylens.functions.sql import let
-from relaylens.functions.tags import marked_tags, tag_value
+from relaylens.functions.documents import (
+    integer,
+    marked_at,
+    marked_elements,
+    marked_fields,
+    marked_scalar,
+    parse_whole,
+    scalar_text,
+)
+from relaylens.functions.sql import let, literal
+from relaylens.functions.tags import TAGS_TYPE, marked_tags, tag_value
 
 # The value of a request's second tag.
 AMOUNT_PATH = "$.tags[1][1]"
@@ -19,15 +27,22 @@ def request_fields(tags: str, amount_path: str = AMOUNT_PATH) -> str:
     Most wallets put the amount at ``amount_path``, and the published models rely on that.
     Looking for the tag called amount also finds it elsewhere.
     """
-    by_position = marked_scalar(marked_at("_doc", amount_path))
-    by_name = tag_value(marked_tags(marked_elements(marked_at("_doc", "$.tags"))), "amount")
-    return let(
-        "_doc",
-        marked_fields(request_text(tags)),
-        f"named_struct('payer', {marked_scalar(marked_at('_doc', '$.pubkey'))},"
-        f" 'msats_by_position', {let('_amount', by_position, integer('_amount'))},"
-        f" 'msats_by_name', {let('_amount', by_name, integer('_amount'))})",
-    )
+
+    def fields(payer: str, by_position: str, request_tags: str) -> str:
+        texts = by_position, tag_value(request_tags, "amount")
+        amounts = [let("_amount", text, integer("_amount")) for text in texts]
+        return f"named_struct('payer', {payer}, 'msats_by_position', {amounts[0]}, 'msats_by_name', {amounts[1]})"
+
+    payer, amount, entries = (marked_at("_fields", path) for path in ("$.pubkey", amount_path, "$.tags"))
+    thorough = fields(marked_scalar(payer), marked_scalar(amount), marked_tags(marked_elements(entries)))
+    read = let("_fields", marked_fields("_request"), thorough)
+    # Variants are faster, so the usual paths are read that way unless it fails.
+    if amount_path.startswith("$.tags["):
+        amount = f"try_variant_get(_doc.tags, {literal(amount_path.replace('.tags', '', 1))}, 'STRING')"
+        quick = fields(scalar_text("_doc.pubkey"), amount, f"try_cast(_doc.tags AS {TAGS_TYPE})")
+        document = parse_whole("_request", "STRUCT<pubkey: VARIANT, tags: VARIANT>")
+        read = let("_doc", document, f"if(_doc IS NULL, {read}, {quick})")
+    return let("_request", request_text(tags), read)
 
 
 def zap_msats(tags: str, by: str, amount_path: str = AMOUNT_PATH) -> str:

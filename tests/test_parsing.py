@@ -211,7 +211,7 @@ def test_quoting_survives_any_text(spark):
     assert spark.sql(f"SELECT {literal(text)} AS {identifier('a`b')}").first().asDict() == {"a`b": text}
 
 
-@pytest.mark.parametrize("suffix", ['],"closed":true} junk', '],"seal":""} junk', '],"seal":null}', "]}"])
+@pytest.mark.parametrize("suffix", ['],"closed":true} junk', r'],"\u0001":""} junk', '],"\x01":""}', "]}"])
 def test_a_text_cannot_close_the_envelope_itself(spark, suffix):
     def read(expression, text):
         return evaluate(spark, expression, [text + suffix])[text + suffix]

@@ -60,7 +60,8 @@ def _second_try(body: Collection[str]) -> str:
         return "NULL"
     fields = [f"'{key}', _doc.{key}" for key in _HEADER]
     fields += [f"'{key}', CAST({string_field('_doc', key, 'payload')} AS VARIANT)" for key in body]
-    document = parse_whole("payload", object_type([*_HEADER, *body]))
+    # Most failures are cut payloads, which no second parse can mend.
+    document = parse_whole(r"if(payload RLIKE r'\}\s*\z', payload, NULL)", object_type([*_HEADER, *body]))
     return let("_doc", document, f"if(_doc IS NULL, NULL, array(named_struct({', '.join(fields)})))")
 
 
@@ -97,7 +98,7 @@ def flatten_sql(raw: str, body: Collection[str] = BODY, kinds: Collection[int] |
 
 
 def flatten(raw: DataFrame, body: Collection[str] = BODY, kinds: Collection[int] | None = None) -> DataFrame:
-    """One typed sighting per raw row, from a single parse of its payload.
+    """One typed sighting per raw row, from a single parse of its payload unless that fails.
 
     A field that is missing or cannot be converted is null; no row is lost and none raises.
     ``readable`` is false where the payload is not a JSON object. ``payload_hash`` lets later steps

@@ -11,6 +11,7 @@
 4. Only the texts that did not connect with the central one meet the other tiles of their group.
 
 Blocks report which texts they connected, not which pairs link, so a group of n copies costs n rows.
+Where links are to be counted, all tiles of a group meet, and blocks report one sum per text.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from relaylens.graph.components import connected_components
 from relaylens.llm.arrays import numbered, offsets, owners, ranges, runs, scaled
 from relaylens.llm.batches import Batches, Columns, map_batches, utf8, whole_groups
 from relaylens.llm.frames import attach, spare_name, text_digest
-from relaylens.llm.segments import Partition, Similarity, connect, shingle_sets
+from relaylens.llm.segments import Partition, Similarity, connect, count_partners, shingle_sets
 from relaylens.llm.words import WORD
 from relaylens.operators.joins import lookup, stack
 from relaylens.operators.ranking import top_per_key
@@ -206,9 +207,8 @@ def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+def _links(sets: DataFrame, members: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """(src, dst) edges between nodes that connect exactly what all links would."""
-    members = _group_members(sets)
     groups, found = materialize_measuring(
         members.groupBy("group").agg(
             F.ceil(F.sum("weight") / tile_shingles).alias("tiles"),
@@ -229,16 +229,55 @@ def _links(sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataF
     return joined.where("node != root").selectExpr("node AS src", "root AS dst")
 
 
-def _classes(texts: DataFrame, shingle_words: int, threshold: float, tile_shingles: int) -> DataFrame:
+def _count_blocks(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
+    for blocks in whole_groups(batches, "block", 1 << 20):
+        counts = []
+        for start, length in zip(*runs(blocks["block"].to_numpy(), blocks["group"].to_numpy())):
+            block = blocks.slice(start, length)
+            tile, other, copies = (block[name].to_numpy() for name in ("tile", "other", "copies"))
+            # A tile may be empty, and its partner in the block then has nobody to meet.
+            probing = np.count_nonzero(tile == tile[0]) if tile[-1] == other[0] else 0
+            counts.append(count_partners(utf8(block["text"]), copies, probing, block["earlier"], similarity))
+        yield {"node": blocks["node"], "n_links": np.concatenate(counts)}
+
+
+def _link_counts(sets: DataFrame, members: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """Per node, ``n_links`` to other rows, given each set's ``copies``. A pair counts in the first group it shares."""
+    tiles = members.groupBy("group").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
+    blocks = (
+        lookup(members, tiles, "group")
+        .join(members.groupBy("node").agg(F.collect_list("group").alias("groups")), "node")
+        .join(sets.select("node", "text", "copies"), "node")
+        .withColumn("earlier", F.filter("groups", lambda group: group < F.col("group")))
+        .withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
+        .withColumn("other", F.expr("explode(sequence(0L, tiles - 1))"))
+        .withColumn("block", F.xxhash64("group", F.least("tile", "other"), F.greatest("tile", "other")))
+        .select("block", "group", "tile", "other", "node", "text", "copies", "earlier")
+        .repartition("block")
+        .sortWithinPartitions("block", "group", "tile")
+    )
+    across = map_batches(blocks, partial(_count_blocks, similarity=similarity), "node long, n_links long")
+    among_copies = sets.selectExpr("node", "copies - 1 AS n_links")
+    return stack(across, among_copies).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _classes(
+    texts: DataFrame, shingle_words: int, threshold: float, tile_shingles: int, count_links: bool = False
+) -> DataFrame:
     """Per ``digest`` of a text with words: n_shingles, component_id, and whether it ``leads`` its class."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold lies above 0 and up to 1")
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    sets = _probing_sets(texts.toDF("doc_id", "text").where("text IS NOT NULL"), similarity)
-    labels = connected_components(materialize(_links(sets, similarity, tile_shingles).distinct()))
+    texts = texts.toDF("doc_id", "text").where("text IS NOT NULL")
+    sets = _probing_sets(texts, similarity)
+    grouped = _group_members(sets)
+    labels = connected_components(materialize(_links(sets, grouped, similarity, tile_shingles).distinct()))
     members = materialize(labels.join(sets.select("node", "doc_id", "digest"), "node"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     firsts = lookup(members, members.groupBy("label").agg(first), "label").select("node", "first")
+    if count_links:
+        copies = materialize(texts.groupBy(text_digest(F.col("text"))).count().toDF("digest", "copies"))
+        sets = sets.join(_link_counts(sets.join(copies, "digest"), grouped, similarity, tile_shingles), "node")
     return (
         sets.where("n_shingles > 0")
         .join(firsts, "node", "left")
@@ -247,6 +286,7 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, tile_shingl
             "n_shingles",
             "coalesce(first.doc_id, doc_id) AS component_id",
             "coalesce(first.digest = digest, true) AS leads",
+            *(["n_links"] if count_links else []),
         )
     )
 
@@ -259,22 +299,25 @@ def near_duplicate_classes(
     id_col: str = "doc_id",
     text_col: str = "text",
     tile_shingles: int = 150_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest integer id that links lead to.
 
     A document's set is its distinct shingles of ``shingle_words`` words, with A-Z lower-cased; a
     shorter text is one shingle. Two documents link if the Jaccard similarity of their sets reaches
     ``threshold``. ``tile_shingles`` bounds the memory of a task and does not change the result.
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. It verifies every
+    linked pair of distinct texts, which takes time quadratic in a group of near copies.
 
-    The two columns replace those of the same names, and others pass through. A null or blank text
+    These columns replace those of the same names, and others pass through. A null or blank text
     has no shingles and is a class of its own. Texts of any length count whole. Every row is a
     document, so repeated rows get the same result, and an id does not link its rows. A null id links
     like any other but names no class. An empty table gives an empty one.
     """
     doc_id, text = F.col(id_col).cast("long"), F.col(text_col)
-    classes = _classes(docs.select(doc_id, text), shingle_words, threshold, tile_shingles)
+    classes = _classes(docs.select(doc_id, text), shingle_words, threshold, tile_shingles, count_links)
     docs, added = attach(docs, classes.drop("leads"), digest=text_digest(text))
-    defaults = {"n_shingles": F.lit(0), "component_id": doc_id}
+    defaults = {"n_shingles": F.lit(0), "component_id": doc_id, "n_links": F.lit(0)}
     return docs.withColumns({name: F.coalesce(added[name], defaults[name]) for name in added}).drop(*added.values())
 
 

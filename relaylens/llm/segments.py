@@ -13,6 +13,7 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from relaylens.llm.arrays import mixed, numbered, offsets, owners, ranges, runs, scaled, sliding
 from relaylens.llm.words import Words, phrase_fingerprints
@@ -104,7 +105,7 @@ class _Lists:
         starts = self._signatures.searchsorted(signatures)
         return starts, self._signatures.searchsorted(signatures, "right") - starts
 
-    def read(self, found: tuple[np.ndarray, np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    def read(self, found: tuple[np.ndarray, np.ndarray], chosen: np.ndarray | slice) -> np.ndarray:
         """The sets on the ``chosen`` ones of the lists that were ``found``."""
         return self._sets[ranges(found[0][chosen], found[1][chosen])]
 
@@ -157,6 +158,26 @@ def allocate(first_cost: np.ndarray, second_cost: np.ndarray, probes: int) -> np
     return chosen.reshape(2, -1)
 
 
+def count_partners(
+    texts: Sequence[bytes], copies: np.ndarray, probing: int, elsewhere: pa.ListArray, similarity: Similarity
+) -> np.ndarray:
+    """For each text, the ``copies`` of the others that it links with.
+
+    Only links from the first ``probing`` texts to the rest count, or all if there is no rest. A pair
+    whose lists in ``elsewhere`` share a number is left to another block.
+    """
+    index, partners = SegmentIndex(texts, similarity), np.zeros(len(texts), np.int64)
+    met = _Lists(elsewhere.flatten().to_numpy(), owners(elsewhere.value_lengths().to_numpy()))
+    for text in range(probing):
+        candidates = index.candidates(text)
+        candidates[: probing if probing < len(texts) else text + 1] = False
+        candidates[met.read(met.find(elsewhere[text].values.to_numpy()), slice(None))] = False
+        linked = index.verified(text, np.flatnonzero(candidates))
+        partners[text] += copies[linked].sum()
+        partners[linked] += copies[text]
+    return partners
+
+
 def connect(texts: Sequence[bytes], linked: np.ndarray, similarity: Similarity) -> np.ndarray:
     """For each text, the first one that links lead to. The ``linked`` ones come first and are connected already.
 

@@ -1,6 +1,7 @@
 """The Jaccard join, against all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -78,8 +79,9 @@ def test_families_chains_boilerplate_and_odd_rows(spark, monkeypatch, threshold,
     named = [(doc_id, label) for (doc_id, _), label in zip(rows, labels) if doc_id is not None]
     ids = [[doc_id for doc_id, other in named if other == label] for label in labels]
     expected = [(doc_id, len(own), min(near, default=None)) for (doc_id, _), own, near in zip(rows, sets, ids)]
-    result = near_duplicate_classes(documents(spark, rows), threshold=float(threshold), tile_shingles=tile_shingles)
-    assert bag(result.drop("text")) == bag(expected)
+    n_links, docs = Counter(row for pair in links(sets, threshold) for row in pair), documents(spark, rows)
+    result = near_duplicate_classes(docs, threshold=float(threshold), tile_shingles=tile_shingles, count_links=True)
+    assert bag(result.drop("text")) == bag((*known, n_links[row]) for row, known in enumerate(expected))
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
@@ -95,3 +97,4 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
+    assert near_duplicate_classes(documents(spark, []), count_links=True).select("n_links").collect() == []

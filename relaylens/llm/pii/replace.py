@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.llm.batches import Batches, Columns, add_columns, map_batches, text_slices
-from relaylens.llm.frames import attach, broadcast_if_small, spare_name, text_digest
+from relaylens.llm.frames import text_digest
 from relaylens.llm.pii.detect import MAY_HAVE_MENTIONS, find_mentions
 from relaylens.llm.pii.surrogates import propose, spelled_like
 from relaylens.operators.joins import lookup, stack
@@ -18,13 +18,14 @@ from relaylens.storage.scratch import materialize
 
 _ENTITY = ["kind", "value"]
 _MOST_PROPOSALS = 64
+_MENTIONS = "mentions array<struct<start: int, end: int, kind: string, value: string>>"
+_REWRITTEN = "text string, surrogates array<struct<start: int, end: int, kind: string>>"
 
 
 def _detect(batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        texts = batch["text"].filter(pc.match_substring_regex(batch["text"], MAY_HAVE_MENTIONS)).unique()
-        found = [(sha256(text.as_buffer()).digest(), find_mentions(text.as_py())) for text in texts]
-        yield {"digest": [digest for digest, _ in found], "mentions": [mentions for _, mentions in found]}
+    for rows in text_slices(batches):
+        suspects = zip(rows["text"], pc.match_substring_regex(rows["text"], MAY_HAVE_MENTIONS).to_pylist())
+        yield {"mentions": [find_mentions(text.as_py()) if suspect else [] for text, suspect in suspects]}
 
 
 def _propose(batches: Batches, key: bytes) -> Iterator[Columns]:
@@ -60,9 +61,7 @@ def _key_of_corpus(found: DataFrame) -> bytes:
     return sha256(repr(tuple(found.agg(*parts).first())).encode()).digest()
 
 
-def _rewritten(text: str | None, edits: list[dict] | None) -> tuple[str | None, list[tuple[int, int, str]]]:
-    if not edits:
-        return None, []
+def _rewritten(text: str, edits: list[dict]) -> tuple[str, list[tuple[int, int, str]]]:
     parts, spans, done, shift = [], [], 0, 0
     for edit in edits:
         start, end, kind = edit["start"], edit["end"], edit["kind"]
@@ -73,10 +72,10 @@ def _rewritten(text: str | None, edits: list[dict] | None) -> tuple[str | None,
     return "".join([*parts, text[done:]]), spans
 
 
-def _rewrite(batches: Batches, into: str) -> Iterator[Columns]:
+def _rewrite(batches: Batches) -> Iterator[Columns]:
     for rows in text_slices(batches):
         texts, spans = zip(*map(_rewritten, rows["text"].to_pylist(), rows["edits"].to_pylist()))
-        yield {into: texts, "surrogates": spans}
+        yield {"text": texts, "surrogates": spans}
 
 
 def replace_personal_data(docs: DataFrame, key: bytes | None = None, *, text_col: str = "text") -> DataFrame:
@@ -87,6 +86,7 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, *, text_col
     their length, separators, country and checksum validity. Under the same secret ``key`` another
     corpus gets the same surrogates, but for collisions. Without one, the key is derived from the
     texts that hold personal data. The stored steps hold originals: work inside ``clearing_steps``.
+    Only the rows with personal data are stored and shuffled. The others pass through a second scan.
 
     Returns every row with its new text and ``surrogates``, the (start, end, kind) of each
     replacement in characters of the new text, in place of any column of that name. No other column
@@ -94,20 +94,22 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, *, text_col
     with no surrogates; equal texts get equal results; an empty table gives an empty one.
     """
     text = F.col(text_col)
-    schema = "digest binary, mentions array<struct<start: int, end: int, kind: string, value: string>>"
-    found = map_batches(docs.select(text.alias("text")), _detect, schema).where("size(mentions) > 0")
-    found = materialize(first_per_key(found, ["digest"], ["digest"]))
+    packed = docs.select(F.struct("*").withField(text_col, F.lit("")).alias("row"), text.alias("text"))
+    searched = add_columns(packed, _detect, _MENTIONS, text=F.col("text"))
+    private = materialize(searched.where("size(mentions) > 0").withColumn("digest", text_digest(F.col("text"))))
+
+    found = materialize(first_per_key(private.select("digest", "mentions"), ["digest"], ["digest"]))
     mentions = found.select("digest", F.inline("mentions"))
     surrogates = assign_surrogates(mentions, key or _key_of_corpus(found))
+    # Surrogates and edits grow with the corpus, so neither is ever broadcast.
     edits = (
-        lookup(mentions, surrogates, *_ENTITY)
+        lookup(mentions, surrogates.hint("merge"), *_ENTITY)
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
     )
+    edited = lookup(private.drop("mentions"), edits.hint("merge"), "digest")
+    rewritten = add_columns(edited, _rewrite, _REWRITTEN, text=F.col("text"), edits=F.col("edits"))
+    clean = searched.where("size(mentions) = 0").withColumn("surrogates", F.array())
 
-    docs, added = attach(docs, broadcast_if_small(edits), digest=text_digest(text))
-    edits, rewritten = F.col(added["edits"]), spare_name(docs, "rewritten")
-    schema = f"{rewritten} string, surrogates array<struct<start: int, end: int, kind: string>>"
-    task = partial(_rewrite, into=rewritten)
-    docs = add_columns(docs, task, schema, text=F.when(edits.isNotNull(), text), edits=edits)
-    return docs.withColumn(text_col, F.coalesce(rewritten, text)).drop(rewritten, added["edits"])
+    row = F.col("row").withField(text_col, F.col("text")).withField("surrogates", F.col("surrogates"))
+    return stack(clean, rewritten).select(row.alias("row")).select("row.*")

@@ -43,6 +43,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield number, value
 
 
+def without_normaliser(serialized: bytes) -> bytes:
+    """The model for text that is normalised and has its dummy prefix. Of repeated fields the last one counts."""
+    switched_off = bytes([8 * _CHARACTER_MAP + 2, 0, 8 * _DUMMY_PREFIX, 0, 8 * _SQUEEZE_SPACES, 0])
+    return serialized + bytes([8 * _NORMALISER + 2, len(switched_off)]) + switched_off
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """What encoding and decoding need of a model. A piece's id is its place in ``pieces``."""

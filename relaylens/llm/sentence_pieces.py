@@ -4,7 +4,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from relaylens.llm.arrays import offsets
 from relaylens.llm.batches import Batches, Columns, add_columns, text_slices, utf8
-from relaylens.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
+from relaylens.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel, without_normaliser
 
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
@@ -25,24 +25,29 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class _WordEncoder:
-    """Encodes texts word by word. Each distinct word goes through the tokenizer once and is remembered."""
+    """Encodes texts word by word. Each distinct word is encoded and checked once, and is remembered."""
 
-    def __init__(self, tokenizer: Tokenizer, splits_at_words: bool) -> None:
+    def __init__(self, tokenizer: Tokenizer, serialized: bytes, splits_at_words: bool) -> None:
         self._tokenizer, self._splits_at_words = tokenizer, splits_at_words
+        self._original = SentencePieceProcessor(model_proto=without_normaliser(serialized))
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self._differs = np.zeros(0, bool)
 
     def _learn(self, words: pa.Array) -> None:
-        parts = [self._ids]
+        parts, differs = [self._ids], [self._differs]
         for start in range(0, len(words), 64 * _WORDS_PER_CALL):
             calls = list(batched(words.slice(start, 64 * _WORDS_PER_CALL).to_pylist(), _WORDS_PER_CALL))
             encodings = self._tokenizer.encode_batch(calls, is_pretokenized=True, add_special_tokens=False)
             for call, encoding in zip(calls, encodings):
                 bounds = np.searchsorted(encoding.word_ids, np.arange(len(call) + 1))
-                parts.append(pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.int32())))
+                ids, expected = encoding.ids, self._original.encode(list(call), num_threads=1)
+                parts.append(pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32())))
+                differs.append([ids[a:b] != own for (a, b), own in zip(pairwise(bounds.tolist()), expected)])
         self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(parts)
+        self._differs = np.concatenate(differs)
 
-    def encode(self, texts: list[bytes]) -> pa.ListArray:
-        """The ids of normalised texts."""
+    def encode(self, texts: list[bytes]) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of normalised texts, and whether SentencePiece gives the same ones for all words of each."""
         data, origins = b"".join(texts), offsets([len(text) for text in texts])
         begins = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
@@ -54,12 +59,15 @@ class _WordEncoder:
 
         # Frequent words tend to come first, so forgetting the later half loses little.
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+            half = len(self._words) // 2
+            self._words, self._ids, self._differs = self._words[:half], self._ids[:half], self._differs[:half]
         known = len(self._words)
         numbers = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._learn(numbers.dictionary[known:])
-        ids = self._ids.take(numbers.indices[known:])
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(origins)), ids.values)
+        number, bounds = numbers.indices[known:], cuts.searchsorted(origins)
+        ids, differing = self._ids.take(number), np.flatnonzero(self._differs[number.to_numpy()])
+        agrees = np.diff(differing.searchsorted(bounds)) == 0
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values), agrees
 
 
 class _Decoder:
@@ -108,23 +116,22 @@ class PieceCodec:
         os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM=str(threads > 1).lower())
         model, original = self.model, SentencePieceProcessor(model_proto=self._serialized)
         normaliser, decoder = model.normaliser(), _Decoder(model)
-        encoder = _WordEncoder(Tokenizer.from_str(self._tokenizer_json), model.splits_at_words)
+        encoder = _WordEncoder(Tokenizer.from_str(self._tokenizer_json), self._serialized, model.splits_at_words)
         for rows in text_slices(batches, _SLICE_BYTES):
             normal = texts = utf8(rows["text"])
             if normaliser is not None:
                 normal = [normaliser.normalize_str(text.decode()).encode() for text in texts]
             prefix = b" " * model.dummy_prefix
-            ids = encoder.encode([text and prefix + text.replace(MARKER.encode(), b" ") for text in normal])
-
-            def agrees(row: int, text: bytes) -> bool | None:
-                chosen = zlib.crc32(text) < parity_share * 2**32
-                return np.array_equal(original.encode(text), ids[row].values) if chosen else None
+            ids, parity = encoder.encode([text and prefix + text.replace(MARKER.encode(), b" ") for text in normal])
+            for row, text in enumerate(texts):
+                if normaliser is not None or zlib.crc32(text) < parity_share * 2**32:
+                    parity[row] &= np.array_equal(original.encode(text), ids[row].values)
 
             columns = {
                 "token_ids": ids,
                 "n_tokens": pc.list_value_length(ids),
                 "round_trip": pa.array([back == text for back, text in zip(decoder.decode(ids), texts)]),
-                "parity": pa.array([agrees(row, text) for row, text in enumerate(texts)], pa.bool_()),
+                "parity": pa.array(parity),
             }
             known = pa.array(np.arange(len(rows)), mask=np.asarray(rows["text"].is_null()))
             yield {name: column.take(known) for name, column in columns.items()}
@@ -136,9 +143,9 @@ class PieceCodec:
 
         ``round_trip`` says whether the ids decode to the very text, which they do not if the model
         normalises it or it holds the space marker itself. ``parity`` says whether the SentencePiece
-        library gives the same ids. That library is several times slower, so it checks the share
-        ``parity_share`` of the texts, chosen by their hash, and the others get null. Each task
-        encodes with ``threads`` threads.
+        library gives the same ids for every word of the text. That library also encodes texts in one
+        piece, which is several times slower: all of them if the model normalises, and otherwise the
+        share ``parity_share``, chosen by their hash. Each task encodes with ``threads`` threads.
 
         Texts of any length are encoded whole and without control ids; the names of control pieces
         are ordinary text. An empty text has no ids, and a null one has null in all four columns.

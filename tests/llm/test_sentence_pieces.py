@@ -1,5 +1,6 @@
 """The rebuilt tokenizer, against the SentencePiece library."""
 
+import json
 import os
 import random
 import struct
@@ -91,6 +92,17 @@ def test_other_kinds_of_models(monkeypatch, algorithm, byte_fallback, normalisin
     assert disagreements(handmade_model(algorithm, byte_fallback, normalising), texts) == []
 
 
+def test_one_wrong_word_in_any_text_breaks_its_parity():
+    codec = PieceCodec(public_model().read_bytes())
+    # A fault made up for the test: the rebuilt tokenizer can no longer form one piece.
+    rebuilt = json.loads(codec._tokenizer_json)
+    rebuilt["model"]["merges"] = [pair for pair in rebuilt["model"]["merges"] if "".join(pair) != "▁house"]
+    codec._tokenizer_json = json.dumps(rebuilt)
+    texts = ["a tree", "a tree " * 999 + "house", "", None, "house a", "tree"]
+    [result] = codec._encode([pa.record_batch({"text": texts})], threads=2, parity_share=0)
+    assert result["parity"].to_pylist() == [True, False, True, None, False, True]
+
+
 @pytest.mark.parametrize("serialized", [b"", b"\x0a\xff", handmade_model(3, 0, 0)], ids=["empty", "cut", "words"])
 def test_other_files_are_refused(serialized):
     with pytest.raises(ValueError, match="SentencePiece"):
@@ -101,7 +113,7 @@ def test_all_sample_documents_get_the_ids_of_the_library(spark, small_dir):
     original = SentencePieceProcessor(model_file=str(public_model()))
     docs = jobs.read_table(spark, small_dir, "documents")
     rows = jobs.sentencepiece_tokens(spark, small_dir).join(docs, "doc_id").collect()
-    assert len(rows) == docs.count() and {row.parity for row in rows} == {None, True}
+    assert len(rows) == docs.count() and {row.parity for row in rows} == {True}
     assert all(row.round_trip and row.token_ids == original.encode(row.text) for row in rows)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaylens.operators.joins import lookup
-from relaylens.storage.scratch import materialize_measuring
+from relaylens.storage.scratch import materialize, materialize_measuring
 
 BROADCAST_LIMIT = "spark.relaylens.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 << 20
+# A sieve has at most so many 64-bit words. With ten million keys it lets about 6% of other rows pass.
+_SIEVE_WORDS = 1 << 20
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -32,6 +34,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if (size["bytes"] or 0) <= limit else stored
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, words: int = _SIEVE_WORDS) -> DataFrame:
+    """All rows whose ``key`` is ``wanted``, and a few others. The key has the same type on both sides.
+
+    This is a blocked Bloom filter, in which a key sets three bits of one word. At most ``words`` of
+    them are broadcast however many keys there are, and ``rows`` are not shuffled.
+    """
+    word, bits, lot = spare_name(rows, "word"), spare_name(rows, "bits"), f"xxhash64(`{key}`)"
+    place = F.expr(f"shiftrightunsigned({lot}, 18) % {words}")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({lot}, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    return rows.join(F.broadcast(sieve), (place == F.col(word)) & (mask.bitwiseAND(F.col(bits)) == mask), "left_semi")
+
+
+def sparse_lookup(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` of details that few rows have, which spares most of the others the shuffle."""
+    details = materialize(details)
+    return lookup(sieved(rows, details, key), details.hint("merge"), key, how="inner")
+
+
 def attach(
     rows: DataFrame, details: DataFrame, how: str = "left", /, **keys: Column
 ) -> tuple[DataFrame, dict[str, str]]:

@@ -1,7 +1,7 @@
 """Find licence notices: MinHash bands retrieve templates, and exact containment verifies them.
 
 Everything is built-in Spark functions. The retrieval runs in one generated loop over windows and
-bands, and only its rare hits are shuffled.
+bands, and only its rare hits and their texts are shuffled.
 
 A band compares a template's least hash with that of every window. Say a text holds c of a
 template's t shingles, each in a window of w. Should any of these c be the least among the template
@@ -16,9 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relaylens.llm.frames import broadcast_if_small
+from relaylens.llm.frames import broadcast_if_small, sparse_lookup
 from relaylens.llm.license_templates import standard_templates
-from relaylens.operators.joins import lookup
 
 
 def bands_needed(window_shingles: int, threshold: float, miss_probability: float) -> int:
@@ -56,16 +55,16 @@ def _template_bands(templates: DataFrame, bands: int) -> DataFrame:
 
 
 def _window_bands(texts: DataFrame, width: int, window_shingles: int, bands: int) -> DataFrame:
-    """(text_hash, minhash) for every band of every window. Windows overlap so that each shingle lies in one."""
+    """(row_hash, minhash) for every band of every window. Windows overlap so that each shingle lies in one."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)), F.lit(window_shingles))
     words = [F.get("words", F.col("start") + place) for place in range(window_shingles + width - 1)]
     hashes = {f"hash_{place}": F.xxhash64(*words[place : place + width]) for place in range(window_shingles)}
     return (
-        texts.select("text_hash", _words("text").alias("words"))
-        .select("text_hash", "words", F.explode(starts).alias("start"))
+        texts.select("row_hash", _words("text").alias("words"))
+        .select("row_hash", "words", F.explode(starts).alias("start"))
         .withColumns(hashes)
-        .select("text_hash", *hashes, _seeds(bands))
-        .select("text_hash", F.least(*(_in_band(F.col(name)) for name in hashes)).alias("minhash"))
+        .select("row_hash", *hashes, _seeds(bands))
+        .select("row_hash", F.least(*(_in_band(F.col(name)) for name in hashes)).alias("minhash"))
     )
 
 
@@ -75,7 +74,7 @@ def _best_readings(matches: DataFrame) -> DataFrame:
     A match is better if its shingles found outnumber its shingles missed by more.
     """
     merit = 2 * F.size("shared") - F.col("n_shingles")
-    rivals = F.collect_list(F.struct(merit.alias("merit"), "shared")).over(Window.partitionBy("id", "text_hash"))
+    rivals = F.collect_list(F.struct(merit.alias("merit"), "shared")).over(Window.partitionBy("id", "row_hash"))
 
     def outdoes(rival: Column) -> Column:
         return (rival["merit"] > merit) & (2 * F.size(F.array_intersect("shared", rival["shared"])) > F.size("shared"))
@@ -115,21 +114,22 @@ def scan_licenses(
         .withColumn("template", F.xxhash64(F.to_json(F.struct("license", "form", "words"))))
         .select("template", "license", "form", F.array_distinct(_shingles("words", shingle_words)).alias("shingles"))
     )
-    texts = docs.select(id_col, text_col).toDF("id", "text").withColumn("text_hash", F.xxhash64("text"))
+    # With the id in the key, the copies of one text spread over all tasks.
+    texts = docs.select(id_col, text_col).toDF("id", "text").withColumn("row_hash", F.xxhash64("id", "text"))
 
     retrieved = (
         _window_bands(texts, shingle_words, window_shingles, bands)
         .join(broadcast_if_small(_template_bands(templates, bands)), "minhash")
-        .select("text_hash", "template")
+        .select("row_hash", "template")
         .distinct()
-        .groupBy("text_hash")
+        .groupBy("row_hash")
         .agg(F.collect_list("template").alias("retrieved"))
     )
     matches = (
-        lookup(texts, broadcast_if_small(retrieved), "text_hash", how="inner")
+        sparse_lookup(texts, retrieved, "row_hash")
         .withColumn("words", _words("text"))
         .withColumn("own", _shingles("words", shingle_words))
-        .select("id", "text_hash", "own", F.explode("retrieved").alias("template"))
+        .select("id", "row_hash", "own", F.explode("retrieved").alias("template"))
         .join(broadcast_if_small(templates), "template")
         .withColumns({"shared": F.array_intersect("own", "shingles"), "n_shingles": F.size("shingles")})
         .withColumn("containment", F.size("shared") / F.col("n_shingles"))

@@ -4,6 +4,7 @@ Both use Spark's file sink, whose log of committed files makes every row appear
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from relaylens.sources.flatten import FLAT_COLUMNS, flatten
@@ -18,8 +19,13 @@ class FlatEventsStream(StreamJob):
     columns = FLAT_COLUMNS
 
     def rows(self, raw: DataFrame) -> DataFrame:
-        """The rows to append."""
-        return flatten(raw)
+        """The rows to append, in equal ranges of day and kind.
+
+        A batch thus writes about one file per day plus one per task, not their product, and readers
+        skip files by kind. The kind is only guessed here, so that choosing the ranges parses nothing.
+        """
+        kind = F.regexp_extract("payload", r'"kind":\s*"?(\d+)', 1).try_cast("long")
+        return flatten(raw.repartitionByRange("ingestion_date", kind, F.xxhash64("payload", "arrived_at")))
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         sink = self.rows(raw).writeStream.format("parquet").partitionBy("ingestion_date")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from relaylens import Settings, streaming
 from relaylens.models.activity import network_daily
 from relaylens.models.staging import latest_profiles
+from relaylens.session import configured
 from relaylens.sources.flatten import FLAT_COLUMNS
 from relaylens.sources.tables import stream_raw
 from relaylens.storage.sink import UpsertSink
@@ -52,6 +53,22 @@ def test_flat_events_hold_every_row_once(spark, tmp_path):
     assert run(spark, tmp_path, streaming.FlatEventsStream) == bag(plain.fields(row, FLAT_COLUMNS) for row in PARSED)
 
 
+def test_a_batch_of_many_files_writes_few_that_are_clustered_by_kind(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for file in range(8):
+        rows = [sighting(f"{file}-{day}", filed=day) for day in range(1, 6)]
+        rows += [sighting(f"{file}-{row}", kind=row % 8) for row in range(6, 46)]
+        pq.write_table(arrow_table(rows), tmp_path / "landing" / f"{file}.parquet")
+    job = streaming.FlatEventsStream(spark, str(tmp_path / "job"))
+    # Spark would give so small a batch to one task.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job.start(stream_raw(spark, str(tmp_path / "landing")), partitions=4).awaitTermination()
+    assert job.result().count() == 360 and len(list(tmp_path.glob("job/events/*/*.parquet"))) < 6 + 4
+    busy = [pq.read_table(file)["kind"].to_pylist() for file in tmp_path.glob("job/events/*-30/*.parquet")]
+    spans = sorted((min(kinds), max(kinds)) for kinds in busy)
+    assert len(spans) == 4 and all(one[1] <= other[0] for one, other in pairwise(spans))
+
+
 def test_files_of_an_uncommitted_batch_are_not_read(spark, tmp_path):
     committed = run(spark, tmp_path, streaming.FlatEventsStream, [[sighting("a")]])
     [written] = tmp_path.glob("job/events/*/*.parquet")

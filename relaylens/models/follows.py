@@ -7,12 +7,13 @@ from relaylens.functions.tags import dropped_entries, tag_values, tags_named
 from relaylens.functions.times import utc_day
 from relaylens.kinds import CONTACT_LIST
 from relaylens.models.staging import arrivals_sql
-from relaylens.operators.sequences import by_minute_and_day, with_previous_sql
+from relaylens.operators.sequences import by_minute_and_day, with_previous, with_previous_sql
 from relaylens.settings import DEFAULTS, Settings
 
 # Lists in the order of time and id are first sliced by instant and the start of the id, so that
 # even an account whose clock is stuck spreads over many tasks.
 LIST_SLICINGS = ("struct(created_at, substr(id, 1, 3))", *by_minute_and_day("created_at"))
+_LIST_ORDER = "created_at, id, listed"
 
 
 def follows_sql(lists: str) -> str:
@@ -30,15 +31,31 @@ def follows(lists: DataFrame) -> DataFrame:
     return select_from(lists, follows_sql)
 
 
-def unfollows_daily_sql(sightings: str, settings: Settings) -> str:
-    """The statement behind :func:`unfollows_daily`."""
+def _recent_lists_sql(sightings: str, settings: Settings) -> str:
     # Equal copies follow each other and drop nobody, so one of them stands for all.
-    lists = f"""(
+    return f"""(
         SELECT DISTINCT npub AS follower, created_at, id, {tag_values("tags", "p")} AS listed
         FROM {arrivals_sql(sightings, settings, settings.lookback_days)}
         WHERE kind = {CONTACT_LIST}
     )"""
-    pairs = with_previous_sql(lists, "follower", "created_at, id, listed", "listed", LIST_SLICINGS)
+
+
+def list_versions(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each distinct, recently arrived contact list beside its account's list before.
+
+    The columns are ``follower``, ``created_at``, ``id`` and ``listed``, and the ``prev_listed`` and
+    ``prev_event_date`` of that earlier list, null for the first. A change was made between the two dates.
+    """
+    lists = select_from(sightings, _recent_lists_sql, settings)
+    pairs = with_previous(lists, "follower", _LIST_ORDER, "struct(listed, created_at)", LIST_SLICINGS)
+    return pairs.selectExpr(
+        *lists.columns, "previous.listed AS prev_listed", f"{utc_day('previous.created_at')} AS prev_event_date"
+    )
+
+
+def unfollows_daily_sql(sightings: str, settings: Settings) -> str:
+    """The statement behind :func:`unfollows_daily`."""
+    pairs = with_previous_sql(_recent_lists_sql(sightings, settings), "follower", _LIST_ORDER, "listed", LIST_SLICINGS)
     return f"""
         SELECT {utc_day("created_at")} AS date, dropped AS npub, count(*) AS unfollows,
                sort_array(collect_set(follower)) AS unfollowed_by

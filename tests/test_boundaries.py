@@ -8,7 +8,8 @@ import pytest
 
 from relaylens.cli import jobs
 from relaylens.identity.flags import impersonator_flags
-from tests.helpers import bag, contact_list, january, profile, sighting, write_tables
+from relaylens.models.follows import list_versions, unfollows_daily
+from tests.helpers import bag, contact_list, january, profile, sighting, sightings_frame, write_tables
 
 JOBS = jobs()
 
@@ -245,3 +246,11 @@ def test_three_days_are_not_yet_late(run):
     times = [january(30, 20), january(30, 20, 0, 1), january(27, 20), january(26, 20), None]
     rows = [arriving(sighting("a", at=at), january(30, 20), day(30 if at else 29)) for at in times]
     assert run("arrival_lag_daily", rows) == bag([(day(30), 5, 1, 1, 1, 1, 3 * 86400, 4 * 86400)])
+
+
+def test_a_list_version_knows_the_day_and_the_entries_of_the_one_before(spark):
+    rows = [contact_list("a", "ann", ["x", "y"], at=january(28, 0)), contact_list("b", "ann", ["y"])] * 2
+    sightings = sightings_frame(spark, [*rows, contact_list("c", "bob", [])])
+    versions = list_versions(sightings).select("id", "prev_listed", "prev_event_date")
+    assert bag(versions) == bag([("a", None, None), ("b", ["x", "y"], day(28)), ("c", None, None)])
+    assert bag(unfollows_daily(sightings)) == bag([(day(30), "x", 1, ["npub-ann"])])

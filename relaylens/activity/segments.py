@@ -25,7 +25,7 @@ def segment_accounts(actions: DataFrame, segments: int = 5, seed: int = 1) -> Da
     columns = list(ACTION_COLUMNS.values())
     counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in ACTION_COLUMNS.items())
     accounts = materialize(actions.groupBy("pubkey").agg(*counts))
-    points = accounts.groupBy(*columns).count()
+    points = materialize(accounts.groupBy(*columns).count())
     size = points.count()
     if size <= 1:
         return accounts.withColumn("segment", F.lit(0))

@@ -1,4 +1,4 @@
-"""The payment request that a zap receipt carries, as JSON text, in its description tag."""
+"""What a zap receipt carries: the request, as JSON text in its description tag, and the invoice."""
 
 from relaylens.functions.documents import (
     integer,
@@ -14,6 +14,8 @@ from relaylens.functions.tags import TAGS_TYPE, marked_tags, tag_value
 
 # The value of a request's second tag.
 AMOUNT_PATH = "$.tags[1][1]"
+# The units of an invoice (milli, micro, nano and pico bitcoin), as powers of ten of a tenth of an msat.
+_INVOICE_UNITS = {"m": 9, "u": 6, "n": 3, "p": 0}
 
 
 def request_text(tags: str) -> str:
@@ -48,3 +50,15 @@ def request_fields(tags: str, amount_path: str = AMOUNT_PATH) -> str:
 def zap_msats(tags: str, by: str, amount_path: str = AMOUNT_PATH) -> str:
     """The amount of a receipt, found ``by`` position or by name."""
     return f"{request_fields(tags, amount_path)}.msats_by_{by}"
+
+
+def invoice_msats(tags: str) -> str:
+    """The amount that a receipt's invoice begins with; null if unstated, fractional or beyond 64 bits.
+
+    The number is scaled as text, so that no length of it overflows.
+    """
+    stated = rf"regexp_extract(lower({tag_value(tags, 'bolt11')}), r'\Aln[a-z]+([0-9]+[munp])1')"
+    zeros = " ".join(f"WHEN '{unit}' THEN '{'0' * power}'" for unit, power in _INVOICE_UNITS.items())
+    tenths = f"concat('0', left(_stated, length(_stated) - 1), CASE right(_stated, 1) {zeros} END)"
+    whole = "if(endswith(_tenths, '0'), try_cast(left(_tenths, length(_tenths) - 1) AS BIGINT), NULL)"
+    return let("_tenths", let("_stated", stated, tenths), whole)

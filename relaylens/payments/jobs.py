@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.entities import payments
 from relaylens.kinds import ZAP
-from relaylens.payments import flows, rings
+from relaylens.payments import flows, invoices, rings
+from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.tables import read_sightings
 
 
@@ -35,3 +36,9 @@ def zap_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def zap_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose payments can come back to them, grouped into rings."""
     return rings.payment_rings(_read_payments(spark, data_dir))
+
+
+def zap_invoice_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each day's volume by the invoices and by the requests' `zap_amount_path`, and how often they differ."""
+    receipts = read_sightings(spark, data_dir, body=["tags"], kinds=[ZAP])
+    return invoices.reconcile_invoices(receipts, settings.zap_amount_path)

@@ -18,6 +18,7 @@ from relaylens.functions.sql import one_of, weighted_sum
 from relaylens.functions.times import utc_day
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST
 from relaylens.models.staging import PROFILE_SCHEMA, latest_profiles
+from relaylens.operators.joins import stack
 from relaylens.operators.ranking import latest_per_key
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import SIGHTINGS_SCHEMA
@@ -26,7 +27,7 @@ from relaylens.storage.scratch import materialize
 from relaylens.storage.sink import UpsertSink
 
 _COPY_VERSION = ("ingestion_date", "arrived_at", "raw_payload")
-_LIST_VERSION = ("created_at", "source_event_id", "ingested_on", "copy_hash")
+_LIST_COPY = "struct(source_event_id, ingested_on, copy_hash)"
 _LIST_SCHEMA = """
     follower STRING, links ARRAY<STRING>, source_event_id STRING, created_at TIMESTAMP,
     ingested_on DATE, copy_hash BIGINT
@@ -74,23 +75,35 @@ def stored_profiles(table: UpsertSink) -> DataFrame:
 
 
 def follow_table(spark: SparkSession, path: str) -> UpsertSink:
-    """The table of follow edges at ``path``, with all edges of a follower in one row.
-
-    An account whose list is empty keeps its row. It holds the list's version, without which a stale
-    list that arrives later would bring the old edges back.
-    """
+    """The table of follow edges at ``path``, with all edges of a follower in one row."""
     return UpsertSink(spark, path, _LIST_SCHEMA, ["follower"])
 
 
 def merge_follows(table: UpsertSink, sightings: DataFrame) -> None:
-    """Replace all edges of every account for which the delivery holds a newer contact list."""
+    """Replace all edges of every account whose newest contact list the delivery changes.
+
+    A later copy of a list may name another time or signer, so that an older list is the newest again.
+    The table therefore keeps the last copy of every list in its folder ``_lists``. Winners are chosen
+    from their keys and times, and only the contacts of new winners are taken from there.
+    """
+    lists = UpsertSink(table.spark, f"{table.path}/_lists", _LIST_SCHEMA, ["source_event_id"])
     events = distinct_events(
         sightings, [CONTACT_LIST], LINKS, "ingestion_date AS ingested_on", "payload_hash AS copy_hash"
     )
-    lists = newest_per_account(events, CONTACT_LIST).selectExpr(
-        "pubkey AS follower", "id AS source_event_id", "* EXCEPT (pubkey, id, kind)"
+    delivered = materialize(events.drop("kind").withColumnsRenamed({"pubkey": "follower", "id": "source_event_id"}))
+    _append_unless(lists, delivered, ["ingested_on", "created_at", "copy_hash"], "offered <= held")
+
+    # Taken from the delivery, not from what was new in it, so that a stop between the two writes is mended.
+    former_owners = table.history().join(delivered, "source_event_id", "left_semi")
+    accounts = delivered.select("follower").union(former_owners.select("follower")).dropna().distinct()
+    candidates = lists.read().drop("links").join(accounts, "follower", "left_semi")
+    winners = latest_per_key(candidates, ["follower"], ["created_at", "source_event_id"])
+    held = table.read().join(accounts, "follower", "left_semi").selectExpr("follower", f"{_LIST_COPY} AS held")
+    changes = materialize(
+        winners.selectExpr("follower", f"{_LIST_COPY} AS copy").join(held, "follower", "full").where("NOT copy <=> held")
     )
-    _append_unless(table, lists, _LIST_VERSION, "offered <= held")
+    replaced = lists.history().join(changes.select("copy"), F.expr(f"{_LIST_COPY} = copy"), "left_semi")
+    table.append(stack(replaced, changes.where("copy IS NULL").selectExpr("follower", "true AS deleted")))
 
 
 def stored_follows(table: UpsertSink) -> DataFrame:

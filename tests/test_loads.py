@@ -188,6 +188,27 @@ def test_a_stale_list_does_not_bring_back_deleted_edges(spark, tmp_path):
         assert sorted(row.followee for row in upserts.stored_follows(table).collect()) == list(stored)
 
 
+@pytest.mark.parametrize(
+    "signer, created, filed, edges",
+    [
+        ("a", 20, 22, ["az"]),
+        ("a", 5, 22, ["ax"]),
+        ("b", 20, 22, ["ax", "bz"]),
+        (None, 20, 22, ["ax"]),
+        ("a", 25, 15, ["ay"]),
+    ],
+)
+def test_the_last_copy_of_a_list_counts_whatever_differs(spark, tmp_path, signer, created, filed, edges):
+    table = upserts.follow_table(spark, str(tmp_path))
+    stored = [contact_list(key, "a", key, at=january(day), filed=day) for key, day in [("x", 10), ("y", 20)]]
+    upserts.merge_follows(table, sightings_frame(spark, [*stored, contact_list("only", "c", "x", filed=1)]))
+    copies = [contact_list("y", signer, "z", at=january(created), filed=filed), contact_list("only", None, "x")]
+    for _ in range(2):
+        upserts.merge_follows(table, sightings_frame(spark, copies))
+        assert sorted(row.follower + row.followee for row in upserts.stored_follows(table).collect()) == edges
+    assert table.written_by(2).isEmpty()
+
+
 def test_activity_counts_an_action_once_and_rewrites_only_its_days(spark, tmp_path):
     table = upserts.activity_table(spark, str(tmp_path / "days"))
     ledger = upserts.activity_ledger(spark, str(tmp_path / "ledger"))

@@ -30,7 +30,8 @@ class _Journal:
         table.create()
         self._folder = Folder(table.spark, f"{table.path}/_loads")
         names = self._folder.names()
-        self._load = f"{sum(name.endswith('.done') for name in names):08d}"
+        self.finished_loads = sum(name.endswith(".done") for name in names)
+        self._load = f"{self.finished_loads:08d}"
         prefix = f"{self._load}.from-"
         begun = [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
         self.unfinished_since = min(begun, default=None)
@@ -57,6 +58,11 @@ def newest_day(table: PartitionedTable) -> date | None:
     return next((day for day in days if not table.read([day]).isEmpty()), None)
 
 
+def was_loaded(table: PartitionedTable) -> bool:
+    """Whether a load has finished, even one that found no rows, or the table got rows in another way."""
+    return _Journal(table).finished_loads > 0 or newest_day(table) is not None
+
+
 def load_incremental(
     table: PartitionedTable, raw: DataFrame, strategy: Strategy | str = Strategy.REPLACE_DAYS
 ) -> date:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from relaylens.activity.active_users import active_accounts_from_sketches
 from relaylens.kinds import CONTACT_LIST, PROFILE
-from relaylens.loads import flat, upserts
+from relaylens.loads import flat, landing, upserts
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import FLAT_COLUMNS
 from relaylens.sources.parsed import flat_table
@@ -96,3 +96,11 @@ def active_users_upsert_approx(spark: SparkSession, data_dir: str, settings: Set
     for source in (HISTORY, DELIVERY):
         upserts.merge_sketches(table, read_sightings(spark, data_dir, body=[], table=source))
     return active_accounts_from_sketches(table.read().where(F.col("created_date") <= settings.today))
+
+
+def raw_source_landing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The days of a source table in which the history and the delivery land, the latter offered twice."""
+    table = landing.source_table(spark, scratch_path(spark, "source"))
+    for source in (HISTORY, DELIVERY, DELIVERY):
+        landing.land(table, source, read_raw(spark, data_dir, source))
+    return landing.landed_days(table, settings.days_ago(settings.lookback_days))

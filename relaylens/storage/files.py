@@ -1,5 +1,8 @@
 """How files are written, and the few operations on them that DataFrames lack."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Most stored bytes are hex digits. Zstandard's fastest level halves them in the time Snappy takes.
@@ -12,10 +15,14 @@ class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self.path = spark, path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def uri(self) -> str:
         """The full path. The catalog would take a relative one to lie in its own folders."""
         return self._files.makeQualified(self._path).toString()
@@ -34,6 +41,28 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def data_files(self) -> dict[str, int]:
+        """The bytes of each file that Spark would read, by name."""
+        entries = ((entry.getPath().getName(), entry) for entry in self._files.listStatus(self._path))
+        return {name: entry.getLen() for name, entry in entries if not name.startswith(("_", "."))}
+
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Create the small text file ``name``, which must be new."""
+        with closing(self._files.create(self._new_path(self._path, name), False)) as stream:
+            stream.write("\n".join(lines).encode())
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of the small text file ``name``."""
+        with closing(self._files.open(self._new_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
+    def move(self, name: str, folder: "Folder", new_name: str | None = None) -> None:
+        """Move the relative path ``name`` to another folder of the same file system. Nothing is overwritten."""
+        source, target = self._new_path(self._path, name), self._new_path(folder._path, new_name or name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot move {source} to {target}")
+
     def mark(self, name: str) -> None:
         """Create the empty file ``name``, which is either there or not after a crash."""
         self._files.createNewFile(self._new_path(self._path, name))

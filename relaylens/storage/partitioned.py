@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from relaylens.storage.changes import Changes
 from relaylens.storage.files import NULL_PARTITION, PARQUET_OPTIONS, Folder
 
 _TABLE_MARK = "_relaylens_table"
@@ -33,14 +34,19 @@ class PartitionedTable:
     cluster_by: str
 
     def create(self) -> None:
-        """Make the table, empty, unless it exists."""
+        """Make the table, empty, unless it exists. If it does, finish a change that was stopped."""
         folder = Folder(self.spark, self.path)
         if folder.holds(_TABLE_MARK):
+            self.changes().finish()
             return
         if any(not name.startswith(("_", ".")) for name in folder.names()):
             raise ValueError(f"{self.path} holds other data and is left as it is; name a new folder")
         folder.mark(_TABLE_MARK)
 
+    def changes(self) -> Changes:
+        """The changes that add and take out single files."""
+        return Changes(Folder(self.spark, self.path))
+
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The stored rows, none if the table is missing. Given ``partitions``, no other is even listed."""
         if partitions is None:
@@ -86,6 +92,14 @@ class PartitionedTable:
         """Add ``rows`` and remove nothing."""
         self._writer(rows, convert).parquet(self.path, mode="append")
 
+    def append_once(self, label: str, rows: DataFrame) -> bool:
+        """Add ``rows`` unless some were added under ``label``, and say whether they were new."""
+        writer, changes = self._writer(rows, None), self.changes()
+        if changes.has(label):
+            return False
+        changes.make(label, writer)
+        return True
+
     def _writer(self, rows: DataFrame, convert: Conversion) -> DataFrameWriter:
         self.create()
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.

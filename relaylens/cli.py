@@ -3,16 +3,20 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.kinds import CONTACT_LIST, PROFILE
-from relaylens.loads import flat, upserts
+from relaylens.loads import flat, landing, upkeep, upserts
 from relaylens.plans import build
+from relaylens.plans.clock import set_reading_date
+from relaylens.plans.declarations import Declaration, parse_declarations
 from relaylens.plans.targets import Target, load_seed
 from relaylens.session import start_session
 from relaylens.settings import DEFAULTS, Settings
@@ -71,6 +75,13 @@ def _setting(text: str) -> tuple[str, object]:
     return name, parsed
 
 
+def _declarations(path: str) -> list[Declaration]:
+    try:
+        return parse_declarations(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path} holds no valid declarations: {error}") from error
+
+
 def _accepted_by(function: Callable[..., object], **arguments: object) -> dict[str, object]:
     return {name: value for name, value in arguments.items() if name in inspect.signature(function).parameters}
 
@@ -90,9 +101,8 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> i
 
 
 def _build(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
-    build.publish(
-        spark, args.source, _target(args), settings, args.select, args.full_refresh, args.strategy, args.as_tables
-    )
+    options = args.select, args.full_refresh, args.strategy, args.as_tables, args.declare
+    build.publish(spark, args.source, _target(args), settings, *options)
     return _test(spark, args, settings)
 
 
@@ -100,7 +110,29 @@ def _test(spark: SparkSession, args: argparse.Namespace, _: Settings) -> int:
     report = build.inspect_published(spark, _target(args), args.select, args.not_null)
     report.models.show(truncate=False)
     report.tests.show(truncate=False)
-    return 0 if report.passed else 1
+    passed = report.passed
+    if args.declare:
+        declared = build.run_declared_tests(spark, _target(args), args.declare)
+        declared.show(declared.count(), truncate=False)
+        passed &= declared.where("NOT passed").isEmpty()
+    return 0 if passed else 1
+
+
+def _clock(spark: SparkSession, args: argparse.Namespace, _: Settings) -> int:
+    set_reading_date(spark, _target(args), args.date)
+    return 0
+
+
+def _land(spark: SparkSession, args: argparse.Namespace, _: Settings) -> int:
+    raw = spark.read.schema(RAW_SCHEMA).parquet(args.source)
+    is_new = landing.land(landing.source_table(spark, args.table), args.name, raw)
+    print(f"landed {args.name}" if is_new else f"{args.name} had landed before")
+    return 0
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> int:
+    upkeep.keep_up(flat_table(spark, args.table), settings.days_ago(args.keep_days), args.file_bytes)
+    return 0
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace, _: Settings) -> int:
@@ -174,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     selection = argparse.ArgumentParser(add_help=False, parents=[target])
     selection.add_argument("--select", nargs="+", help="models; +name adds those that it reads")
     selection.add_argument("--not-null", nargs="+", default=(), metavar="MODEL.COLUMN", help="further data tests")
+    selection.add_argument("--declare", type=_declarations, default=(), help="a JSON file of descriptions and tests")
 
     parser = argparse.ArgumentParser(prog="relaylens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -198,6 +231,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command("test", _test, selection, "run the data tests of published models")
 
+    option = command("clock", _clock, target, "set the date from which rolling views count")
+    option("date", nargs="?", type=date.fromisoformat, help="without it they follow the real UTC date again")
+
+    option = command("land", _land, session, "append a delivery to the raw event table, once")
+    option("name", help="the delivery's name, by which it is recognised")
+    option("--source", required=True, help="the delivery's raw rows")
+    option("--table", required=True, help="the folder of the raw event table")
+
+    option = command("upkeep", _upkeep, session, "expire the flat table's old days and merge its small files")
+    option("--table", required=True, help="the folder of the table")
+    option("--keep-days", type=int, default=DEFAULTS.full_refresh_days)
+    option("--file-bytes", type=int, default=upkeep.FILE_BYTES, help="the size that merged files aim at")
+
     option = command("seed", _seed, target, "load a CSV seed into the schema raw")
     option("file")
     option("--table", default="event_kinds")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaylens.functions.sql import select_from
 from relaylens.operators.joins import lookup
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.storage.scratch import materialize
@@ -12,10 +13,18 @@ from relaylens.storage.scratch import materialize
 COMPARED_FIELDS = ("username", "description")
 
 
+def _values_sql(profiles: str) -> str:
+    return f"{profiles} UNPIVOT (value FOR field IN ({', '.join(COMPARED_FIELDS)})) WHERE value != ''"
+
+
+def profile_frequency_sql(profiles: str) -> str:
+    """The statement behind :func:`profile_frequency`."""
+    return f"SELECT field, value, count(*) AS account_count FROM {_values_sql(profiles)} GROUP BY field, value"
+
+
 def profile_frequency(profiles: DataFrame) -> DataFrame:
     """The number of profiles per ``field`` and non-empty ``value``, compared exactly."""
-    values = profiles.unpivot([], list(COMPARED_FIELDS), "field", "value").where("value != ''")
-    return values.groupBy("field", "value").agg(F.count("*").alias("account_count"))
+    return select_from(profiles, profile_frequency_sql)
 
 
 def with_sharing(profiles: DataFrame, fields: Sequence[str], followers: str) -> DataFrame:
@@ -53,11 +62,43 @@ def impersonator_flags(
             profiles.select("pubkey_hex", "npub", *COMPARED_FIELDS), follower_counts, "pubkey_hex"
         ).fillna({"follower_count": 0})
     )
+    return select_from(with_sharing(followed, COMPARED_FIELDS, "follower_count"), _flagged_sql, settings)
+
+
+def impersonator_flags_sql(profiles: str, follower_counts: str, frequency: str, settings: Settings) -> str:
+    """:func:`impersonator_flags` as a statement over three published models, which can store no step.
+
+    Both fields look their values up in the same relation by one key, so that it is computed once.
+    """
+    measures = ", ".join(
+        f"coalesce(by_{field}.account_count, 0) AS {field}_frequency,"
+        f" try_divide(follower_count, by_{field}.most_followers) AS {field}_follower_ratio"
+        for field in COMPARED_FIELDS
+    )
+    lookups = " ".join(
+        f"LEFT JOIN holders AS by_{field} ON by_{field}.text <=> concat('{field}:', {field})" for field in COMPARED_FIELDS
+    )
+    return f"""
+        WITH followed AS (
+            SELECT pubkey_hex, npub, {", ".join(COMPARED_FIELDS)}, coalesce(follower_count, 0) AS follower_count
+            FROM {profiles} LEFT JOIN {follower_counts} USING (pubkey_hex)
+        ), leaders AS (
+            SELECT field, value, max(follower_count) AS most_followers FROM {_values_sql("followed")} GROUP BY 1, 2
+        ), holders AS (
+            SELECT concat(field, ':', value) AS text, account_count, most_followers
+            FROM {frequency} JOIN leaders USING (field, value)
+        )
+        {_flagged_sql(f"(SELECT followed.*, {measures} FROM followed {lookups})", settings)}
+    """
+
+
+def _flagged_sql(compared: str, settings: Settings) -> str:
     least_frequency = {
         "username": settings.username_frequency_threshold,
         "description": settings.description_frequency_threshold,
     }
-    flags = (
+    measures = ", ".join(f"{field}_{name}" for name in ("frequency", "follower_ratio") for field in COMPARED_FIELDS)
+    flags = ", ".join(
         f"({field}_frequency >= {least:d}"
         f" AND {field}_follower_ratio <= {settings.follower_ratio_threshold!r}D) IS TRUE AS {field}_flag"
         for field, least in least_frequency.items()
@@ -66,17 +107,8 @@ def impersonator_flags(
         f"{field}_frequency / ({field}_frequency + 1) * (1 - coalesce({field}_follower_ratio, 1) / 2)"
         for field in COMPARED_FIELDS
     )
-    return (
-        with_sharing(followed, COMPARED_FIELDS, "follower_count")
-        .selectExpr(
-            "pubkey_hex",
-            "npub",
-            "username",
-            "follower_count",
-            *(f"{field}_frequency" for field in COMPARED_FIELDS),
-            *(f"{field}_follower_ratio" for field in COMPARED_FIELDS),
-            *flags,
-            f"{risk} AS risk_score",
-        )
-        .where("username_flag OR description_flag")
-    )
+    return f"""
+        SELECT * FROM (
+            SELECT pubkey_hex, npub, username, follower_count, {measures}, {flags}, {risk} AS risk_score FROM {compared}
+        ) WHERE username_flag OR description_flag
+    """

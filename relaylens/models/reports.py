@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaylens.functions.sql import select_from
 from relaylens.functions.tags import tags_named
 from relaylens.operators.joins import lookup
 from relaylens.operators.ranking import first_per_key
@@ -53,11 +54,14 @@ def trending_notes(
     return fresh.orderBy(F.desc("engagement_score"), *fresh.columns).limit(limit)
 
 
+def follower_counts_sql(follows: str) -> str:
+    """The statement behind :func:`follower_counts`."""
+    return f"SELECT followed_pubkey_hex AS pubkey_hex, count(DISTINCT npub) AS follower_count FROM {follows} GROUP BY 1"
+
+
 def follower_counts(follows: DataFrame) -> DataFrame:
     """The number of distinct npubs that list each key in the follows model."""
-    return follows.groupBy(F.col("followed_pubkey_hex").alias("pubkey_hex")).agg(
-        F.count_distinct("npub").alias("follower_count")
-    )
+    return select_from(follows, follower_counts_sql)
 
 
 def with_kind_names(events: DataFrame, kinds: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relaylens.functions.sql import identifier, literal
 from relaylens.loads import flat
+from relaylens.operators.joins import stack
+from relaylens.plans.clock import install_clock
 from relaylens.plans.columns import DESCRIPTIONS
 from relaylens.plans.data_tests import measure_models, not_null_outcomes
+from relaylens.plans.declarations import Declaration
 from relaylens.plans.registry import MODELS, Model, select_models
 from relaylens.plans.targets import RAW_SCHEMA_NAME, Target, materialization, register_table, register_view, store_table
 from relaylens.settings import DEFAULTS, Settings
@@ -22,6 +26,7 @@ from relaylens.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 _SOURCE = identifier(RAW_SCHEMA_NAME, HISTORY)
+_OUTCOMES = "model STRING, column_name STRING, test_name STRING, description STRING, failures BIGINT"
 
 
 @dataclass(frozen=True)
@@ -47,13 +52,15 @@ def publish(
     full_refresh: bool = False,
     strategy: flat.Strategy = flat.Strategy.REPLACE_DAYS,
     as_tables: Collection[str] = (),
+    declarations: Collection[Declaration] = (),
 ) -> None:
     """Publish the selected models, each after those that it reads.
 
     The views are plain catalog views: any session on the same metastore can query them without
     this library. They hold the dates of ``settings``, so a daily build moves their lookbacks on,
-    unless ``settings.rolling`` makes them follow the clock. Columns carry their descriptions.
-    The flat table is loaded incrementally if it has data and ``full_refresh`` is not asked for.
+    unless ``settings.rolling`` makes them follow the target's clock. Columns carry the built-in
+    descriptions, or those of ``declarations``.
+    The flat table is loaded incrementally if it was loaded before and ``full_refresh`` is not asked for.
 
     A view is computed again by every query. The models named in ``as_tables`` are computed once
     instead and stored until the next build, which suits those that dashboards read all day.
@@ -63,21 +70,22 @@ def publish(
         raise ValueError(f"only selected models can be stored as tables, not {', '.join(sorted(unselected))}")
     target.create_schema(spark, RAW_SCHEMA_NAME)
     register_table(spark, _SOURCE, source_path, RAW_SCHEMA)
+    if settings.rolling:
+        settings = replace(settings, clock=install_clock(spark, target))
     for model in models:
         schema, name = target.schema_for(model.custom_schema), published_name(model, target)
         target.create_schema(spark, schema)
-        if model.job:
-            inputs = (spark.table(published_name(MODELS[read], target)) for read in model.reads)
-            store_table(model.job(*inputs, settings), target, schema, model.name, DESCRIPTIONS)
-        elif model.view:
-            statement = model.view(_input_of(model, target), settings)
+        if model.view:
+            statement = model.view(*_inputs_of(model, target), settings)
+            rows = spark.sql(statement)
+            descriptions = _descriptions(model, rows.columns, declarations)
             if model.name in as_tables:
-                store_table(spark.sql(statement), target, schema, model.name, DESCRIPTIONS)
+                store_table(rows, target, schema, model.name, descriptions)
             else:
-                register_view(spark, name, statement, DESCRIPTIONS)
+                register_view(spark, name, statement, descriptions)
         else:
             table = flat_table(spark, target.table_path(schema, model.name))
-            if full_refresh or flat.newest_day(table) is None:
+            if full_refresh or not flat.was_loaded(table):
                 flat.full_refresh(table, spark.table(_SOURCE), settings)
             else:
                 flat.load_incremental(table, spark.table(_SOURCE), strategy)
@@ -119,7 +127,43 @@ def inspect_published(
     return Report(summary, tests, passed)
 
 
-def _input_of(model: Model, target: Target) -> str:
+def run_declared_tests(spark: SparkSession, target: Target, declarations: Collection[Declaration]) -> DataFrame:
+    """One stored row per declared test: the column's description in the catalog, and the failing rows.
+
+    All tests run, and failures are reported, not raised. A tested model is computed once, however
+    many tests it has: its declared columns are stored first.
+    """
+
+    def published(model: str) -> DataFrame:
+        return spark.table(published_name(select_models([model])[0], target))
+
+    outcomes = [spark.createDataFrame([], _OUTCOMES).limit(0)]
+    for model in sorted({declared.model for declared in declarations}):
+        tests = [(each.column, test) for each in declarations if each.model == model for test in each.tests]
+        view = published(model).select(*sorted({identifier(column) for column, _ in tests}))
+        rows = materialize(view) if len(tests) > 1 else view
+        for column, test in tests:
+            values = rows.selectExpr(f"{identifier(column)} AS value", "1L AS rows")
+            outcomes.append(
+                test.failing(values, published).select(
+                    F.lit(model).alias("model"),
+                    F.lit(column).alias("column_name"),
+                    F.lit(test.name).alias("test_name"),
+                    F.lit(view.schema[column].metadata.get("comment")).cast("string").alias("description"),
+                    F.zeroifnull(F.sum("rows")).alias("failures"),
+                )
+            )
+    return materialize(stack(*outcomes).selectExpr("*", "failures = 0 AS passed"))
+
+
+def _inputs_of(model: Model, target: Target) -> list[str]:
     if model.reads:
-        return published_name(MODELS[model.reads[0]], target)
-    return f"({flatten_sql(_SOURCE, model.body, model.kinds)})"
+        return [published_name(MODELS[read], target) for read in model.reads]
+    return [f"({flatten_sql(_SOURCE, model.body, model.kinds)})"]
+
+
+def _descriptions(model: Model, columns: list[str], declarations: Iterable[Declaration]) -> dict[str, str | None]:
+    declared = {each.column: each.description for each in declarations if each.model == model.name}
+    if unknown := declared.keys() - set(columns):
+        raise ValueError(f"{model.name} has no column {', '.join(sorted(unknown))}")
+    return {column: DESCRIPTIONS.get(column) for column in columns} | declared

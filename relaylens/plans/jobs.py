@@ -1,17 +1,33 @@
 """Builds and data tests over the source tables in ``data_dir``."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from relaylens.kinds import ACTION_COLUMNS
+from relaylens.loads.landing import land, source_table
 from relaylens.models.jobs import content_engagement, user_activity
-from relaylens.plans.build import inspect_published, publish
+from relaylens.operators.joins import stack
+from relaylens.plans.build import inspect_published, publish, run_declared_tests
+from relaylens.plans.clock import reading_on
 from relaylens.plans.data_tests import measure_models, not_null_outcomes
+from relaylens.plans.declarations import AcceptedValues, Declaration, NotNull, Relationships, Unique, declared_models
 from relaylens.plans.targets import PRODUCTION, Target
 from relaylens.settings import DEFAULTS, Settings
-from relaylens.sources.tables import HISTORY, table_path
+from relaylens.sources.tables import DELIVERY, HISTORY, read_raw, table_path
 from relaylens.storage.scratch import scratch_path
 
+DECLARATIONS = (
+    Declaration("zap_events", "amount_msats", "Amount paid", [NotNull()]),
+    Declaration("latest_profiles", "username", "Shown name", [NotNull()]),
+    Declaration("content_engagement", "note_id", "The note's id", [Unique()]),
+    Declaration("dedup_events", "kind", "Kind, as a number", [AcceptedValues(sorted(ACTION_COLUMNS))]),
+    Declaration("follows", "followed_pubkey_hex", tests=[Relationships("latest_profiles", "pubkey_hex")]),
+)
+
 
 def build_all_models(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Target | None = None
@@ -42,3 +58,42 @@ def check_not_null(spark: SparkSession, data_dir: str, settings: Settings = DEFA
         "content_engagement": content_engagement(spark, data_dir, settings),
     }
     return not_null_outcomes(measure_models(models))
+
+
+def build_impersonation_models(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Target | None = None
+) -> DataFrame:
+    """Publish the impersonator flags under the settings' thresholds, with all that they read, and list the sizes."""
+    target, selection = target or Target(PRODUCTION, scratch_path(spark, "warehouse")), ["+impersonator_flags"]
+    publish(spark, table_path(data_dir, HISTORY), target, settings, selection)
+    return inspect_published(spark, target, selection).models.drop("tests_run", "tests_failed")
+
+
+def build_documented_models(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: Target | None = None,
+    declarations: Sequence[Declaration] = DECLARATIONS,
+) -> DataFrame:
+    """Publish models with declared column descriptions, and list how the declared data tests went."""
+    target = target or Target(PRODUCTION, scratch_path(spark, "warehouse"))
+    selection = declared_models(declarations)
+    publish(spark, table_path(data_dir, HISTORY), target, settings, selection, declarations=declarations)
+    return run_declared_tests(spark, target, declarations)
+
+
+def rolling_model_views(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: Target | None = None, days_later: int = 2
+) -> DataFrame:
+    """The sizes of models that are published once and read today, and again when the delivery has been loaded."""
+    target = target or Target(PRODUCTION, scratch_path(spark, "warehouse"))
+    source, readings = source_table(spark, scratch_path(spark, "source")), []
+    later = settings.today + timedelta(days=days_later)
+    for day, delivery, selection in ((settings.today, HISTORY, None), (later, DELIVERY, ["flat_events"])):
+        land(source, delivery, read_raw(spark, data_dir, delivery))
+        publish(spark, source.path, target, replace(settings, today=day, rolling=True), selection)
+        with reading_on(spark, target, day):
+            sizes = inspect_published(spark, target).models
+        readings.append(sizes.select(F.lit(day).alias("read_date"), "model", "row_count"))
+    return stack(*readings)

@@ -3,12 +3,9 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from relaylens.identity import flags
 from relaylens.kinds import CONTACT_LIST, ENGAGEMENT_COLUMNS, PROFILE, ZAP
 from relaylens.models import activity, engagement, follows, reports, staging
-from relaylens.settings import Settings
 from relaylens.sources.flatten import BODY
 
 
@@ -16,23 +13,22 @@ from relaylens.sources.flatten import BODY
 class Model:
     """A published model.
 
-    ``view`` gives its statement from the relation that it reads and the settings; the flat table
+    ``view`` gives its statement from the relations that it reads and the settings; the flat table
     has none. ``reads`` names the upstream models. Without any a model reads the source, because the
     flat table is filed by ingestion day and lacks old, undated and backfilled rows. ``body`` and
     ``kinds`` then say how much of it has to be parsed.
 
-    A model with a ``job`` in place of a view is built only when selected. The job gets the models
-    that it reads and the settings, and its result is stored as a table.
+    An ``optional`` model is built only when selected.
     """
 
     name: str
     custom_schema: str
-    view: Callable[[str, Settings], str] | None = None
+    view: Callable[..., str] | None = None
     reads: tuple[str, ...] = ()
     body: tuple[str, ...] = BODY
     kinds: tuple[int, ...] | None = None
     not_null: tuple[str, ...] = ()
-    job: Callable[..., DataFrame] | None = None
+    optional: bool = False
 
 
 # Every model comes after those that it reads.
@@ -78,18 +74,26 @@ MODELS = {
         ),
         Model("top_notes", "marts", engagement.top_notes_sql, kinds=tuple(ENGAGEMENT_COLUMNS)),
         Model("network_daily", "marts", activity.network_daily_sql, body=()),
-        Model("follower_counts", "intermediate", reads=("follows",), job=lambda rows, _: reports.follower_counts(rows)),
+        Model(
+            "follower_counts",
+            "staging",
+            lambda rows, _: reports.follower_counts_sql(rows),
+            reads=("follows",),
+            optional=True,
+        ),
         Model(
             "profile_frequency",
-            "intermediate",
+            "staging",
+            lambda rows, _: flags.profile_frequency_sql(rows),
             reads=("latest_profiles",),
-            job=lambda rows, _: flags.profile_frequency(rows),
+            optional=True,
         ),
         Model(
             "impersonator_flags",
             "marts",
-            reads=("latest_profiles", "follower_counts"),
-            job=flags.impersonator_flags,
+            flags.impersonator_flags_sql,
+            reads=("latest_profiles", "follower_counts", "profile_frequency"),
+            optional=True,
         ),
     )
 }
@@ -100,9 +104,9 @@ def _upstream(name: str) -> set[str]:
 
 
 def select_models(selection: Iterable[str] | None = None) -> list[Model]:
-    """The chosen models in build order, or all without a job. ``+name`` also chooses all that ``name`` reads."""
+    """The chosen models in build order, or all but the optional. ``+name`` also chooses all that ``name`` reads."""
     if selection is None:
-        return [model for model in MODELS.values() if not model.job]
+        return [model for model in MODELS.values() if not model.optional]
     chosen = set()
     for choice in selection:
         name = choice.removeprefix("+")

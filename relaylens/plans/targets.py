@@ -13,6 +13,8 @@ from relaylens.storage.files import PARQUET_OPTIONS, Folder
 PRODUCTION = "prod"
 RAW_SCHEMA_NAME = "raw"
 
+type Descriptions = Mapping[str, str | None]
+
 
 @dataclass(frozen=True)
 class Target:
@@ -60,16 +62,19 @@ def _replaceable_entry(spark: SparkSession, name: str) -> str | None:
     return materialization(spark, name)
 
 
-def _comment(column: str, descriptions: Mapping[str, str]) -> str:
-    return f"COMMENT {literal(descriptions[column])}" if column in descriptions else ""
+def _comment(column: str, descriptions: Descriptions) -> str:
+    return "" if descriptions.get(column) is None else f"COMMENT {literal(descriptions[column])}"
 
 
-def register_view(spark: SparkSession, name: str, statement: str, descriptions: Mapping[str, str]) -> None:
-    """Make the catalog entry ``name`` a view of ``statement``. No file is touched."""
+def register_view(spark: SparkSession, name: str, statement: str, descriptions: Descriptions) -> None:
+    """Make ``name`` a view of ``statement``, whose columns ``descriptions`` lists in order. No file is touched."""
     if _replaceable_entry(spark, name) == "table":
         spark.sql(f"DROP TABLE {name}")
-    outputs = spark.sql(statement).columns
-    columns = ", ".join(f"{identifier(column)} {_comment(column, descriptions)}" for column in outputs)
+    columns = ", ".join(f"{identifier(column)} {_comment(column, descriptions)}" for column in descriptions)
+    if None in descriptions.values():
+        # A column that is merely passed on would keep the comment that it has in the view before.
+        outputs = ", ".join(f"coalesce({column}) AS {column}" for column in map(identifier, descriptions))
+        statement = f"SELECT {outputs} FROM ({statement})"
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS {statement}")
 
 
@@ -85,7 +90,7 @@ def register_table(
         spark.catalog.recoverPartitions(name)
 
 
-def store_table(rows: DataFrame, target: Target, schema: str, table: str, descriptions: Mapping[str, str]) -> DataFrame:
+def store_table(rows: DataFrame, target: Target, schema: str, table: str, descriptions: Descriptions) -> DataFrame:
     """Make ``rows`` the contents of a catalog table, and return it.
 
     They go to a new folder, named after the time, to which the catalog points once it is complete.

@@ -17,13 +17,16 @@ ACTION_WEIGHTS = {PROFILE: 1, NOTE: 2, CONTACT_LIST: 1, REPOST: 3, REACTION: 1,
 ENGAGEMENT_POINTS = {NOTE: 2, REPOST: 3, REACTION: 1, ZAP: 1}
 TRENDING_POINTS = {REPOST: 3, REACTION: 1, ZAP: 10}
 
+UTC_TODAY = utc_day("current_timestamp()")
+
 
 @dataclass(frozen=True)
 class Settings:
     """Parameters of a run. Lookbacks count UTC days back from ``today`` and have no upper end.
 
     ``today`` is never read from the clock, so that a run can be repeated; a scheduler passes the
-    date that it runs for. With ``rolling`` the published views follow the clock instead.
+    date that it runs for. With ``rolling`` lookbacks count from ``clock`` instead, a SQL expression that
+    is evaluated whenever a query runs. Published views take it from their target.
     ``zap_amount_by`` says where the models look for the amount in a payment request: at
     ``zap_amount_path`` (``"position"``) or in the tag called amount (``"name"``). With
     ``count_copies`` off, the models count an event once, however many relays delivered it.
@@ -31,6 +34,7 @@ class Settings:
 
     today: date = date(2024, 1, 30)
     rolling: bool = False
+    clock: str = UTC_TODAY
 
     lookback_days: int = 3
     full_refresh_days: int = 90
@@ -67,9 +71,9 @@ class Settings:
         return self.today - timedelta(days=days)
 
     def days_ago_sql(self, days: int) -> str:
-        """:meth:`days_ago` as SQL. If ``rolling``, it counts from the UTC day on which the query runs."""
+        """:meth:`days_ago` as SQL. If ``rolling``, it counts from the ``clock`` when the query runs."""
         if self.rolling:
-            return f"date_sub({utc_day('current_timestamp()')}, {days:d})"
+            return f"date_sub({self.clock}, {days:d})"
         return literal(self.days_ago(days))
 
 

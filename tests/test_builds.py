@@ -92,10 +92,10 @@ def test_a_rolling_view_counts_from_the_day_on_which_it_is_read(spark, tmp_path)
 
 def test_impersonation_models_column_descriptions_and_further_tests(spark, small_dir, tmp_path):
     target = Target("prod", str(tmp_path), "full", shared_schemas=())
-    assert len(select_models()) == 11 and len(select_models(["+impersonator_flags"])) == 7
+    assert len(select_models()) == 11 and len(select_models(["+impersonator_flags"])) == 8
     publish(spark, f"{small_dir}/raw_events.parquet", target, selection=MODELS)
     assert bag(spark.table("full_marts.impersonator_flags")) == bag(impersonator_flags(spark, small_dir))
-    described = (spark.table(published_name(model, target)) for model in MODELS.values() if model.view or model.job)
+    described = (spark.table(published_name(model, target)) for model in MODELS.values() if model.view)
     assert [field.name for rows in described for field in rows.schema if not field.metadata.get("comment")] == []
     tests = ["follows.relay_hint", "follows.followed_pubkey_hex"]
     report = inspect_published(spark, target, ["follows"], tests)
@@ -246,3 +246,18 @@ def test_seed_and_stream_commands(spark, command, tmp_path, capsys):
 def test_load_commands_write_their_table(command, messy_dir, tmp_path, load):
     assert command(f"load {load} --source {messy_dir}/raw_delivery.parquet --table {tmp_path}/table") == 0
     assert list(tmp_path.glob("table/**/*.parquet"))
+
+
+def test_land_build_clock_and_upkeep_commands_work_together(spark, command, tmp_path):
+    write_tables(tmp_path, raw_events=[sighting("a", filed=20), sighting("b", 7)])
+    for _ in range(2):
+        assert command(f"land monday --source {tmp_path}/raw_events.parquet --table {tmp_path}/raw") == 0
+    target = f"--location {tmp_path}/tables --schema declared"
+    for kinds, status in [([1, 7], 0), ([7], 1)]:
+        declared = {"dedup_events.kind": {"tests": {"accepted_values": {"values": kinds}}}}
+        (tmp_path / "columns.json").write_text(json.dumps(declared))
+        assert command(f"clock 2024-01-21 {target}") == 0
+        options = f"--select +dedup_events --set rolling=true --declare {tmp_path}/columns.json"
+        assert command(f"build --source {tmp_path}/raw {target} {options}") == status
+    assert command(f"upkeep --table {tmp_path}/tables/shared/flat_events --keep-days 5") == 0
+    assert pq.read_table(tmp_path / "tables/shared/flat_events")["id"].to_pylist() == ["b"]

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from relaylens.llm.arrays import mixed, numbered, offsets, owners, ranges, runs
 from relaylens.llm.batches import Batches, Columns, add_columns, map_batches, text_slices, utf8
-from relaylens.llm.frames import broadcast_if_small
+from relaylens.llm.frames import sieved
 from relaylens.llm.words import Words
-from relaylens.operators.joins import stack
+from relaylens.operators.joins import lookup, stack
 from relaylens.storage.scratch import materialize, materialize_measuring
 
 _STEM_BYTES = 5
@@ -240,11 +240,13 @@ def fit_toxicity(
 
     ``labels`` marks toxic ids with 1 and ordinary ones with 0. Null labels, null ids and ids without
     a document are ignored. An id that is labelled both ways is toxic. With no labels, or with only
-    one class, nothing can be compared and all texts get the same score.
+    one class, nothing can be compared and all texts get the same score. Calibration judges texts where
+    they lie, and only their evidence is shuffled to the labels, however many those are.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    labelled_id = F.col(id_col).try_cast(texts.schema["doc_id"].dataType)
     labels = materialize(
-        labels.select(F.col(id_col).alias("doc_id"), (F.col(label_col).cast("int") > 0).alias("toxic"))
+        labels.select(labelled_id.alias("doc_id"), (F.col(label_col).cast("int") > 0).alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
@@ -256,9 +258,10 @@ def fit_toxicity(
     sample = texts.join(F.broadcast(sampled), "doc_id").select("text", "toxic").distinct()
     model = ToxicityModel(*_dictionaries(sample, window_words, dictionary_bytes), window_words)
 
-    unseen = texts.join(broadcast_if_small(labels.join(F.broadcast(sampled), "doc_id", "left_anti")), "doc_id")
+    unseen = labels.join(F.broadcast(sampled), "doc_id", "left_anti")
+    judged = add_columns(sieved(texts, unseen, "doc_id"), model._judge, "evidence array<double>", text=F.col("text"))
     histogram = sorted(
-        add_columns(unseen, model._judge, "evidence array<double>", text=F.col("text"))
+        lookup(judged.drop("text"), unseen.hint("merge"), "doc_id", how="inner")
         .groupBy("evidence")
         .agg(F.count_if("toxic"), F.count("*"))
         .collect()

@@ -76,7 +76,8 @@ def impersonator_flags_sql(profiles: str, follower_counts: str, frequency: str,
         for field in COMPARED_FIELDS
     )
     lookups = " ".join(
-        f"LEFT JOIN holders AS by_{field} ON by_{field}.text <=> concat('{field}:', {field})" for field in COMPARED_FIELDS
+        f"LEFT JOIN holders AS by_{field} ON by_{field}.text <=> concat('{field}:', {field})"
+        for field in COMPARED_FIELDS
     )
     return f"""
         WITH followed AS (

@@ -100,7 +100,9 @@ def merge_follows(table: UpsertSink, sightings: DataFrame) -> None:
     winners = latest_per_key(candidates, ["follower"], ["created_at", "source_event_id"])
     held = table.read().join(accounts, "follower", "left_semi").selectExpr("follower", f"{_LIST_COPY} AS held")
     changes = materialize(
-        winners.selectExpr("follower", f"{_LIST_COPY} AS copy").join(held, "follower", "full").where("NOT copy <=> held")
+        winners.selectExpr("follower", f"{_LIST_COPY} AS copy")
+        .join(held, "follower", "full")
+        .where("NOT copy <=> held")
     )
     replaced = lists.history().join(changes.select("copy"), F.expr(f"{_LIST_COPY} = copy"), "left_semi")
     table.append(stack(replaced, changes.where("copy IS NULL").selectExpr("follower", "true AS deleted")))

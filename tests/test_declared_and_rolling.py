@@ -39,7 +39,9 @@ def test_declared_tests_count_repeats_and_pass_nulls(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("document", [{"nothing.id": {}}, {"top_notes.id": {}}, {"follows.npub": {"tests": {"odd": {}}}}])
+@pytest.mark.parametrize(
+    "document", [{"nothing.id": {}}, {"top_notes.id": {}}, {"follows.npub": {"tests": {"odd": {}}}}]
+)
 def test_a_declaration_of_something_unknown_is_refused(spark, empty_dir, document):
     with pytest.raises(ValueError, match="unknown|no column"):
         build_documented_models(spark, empty_dir, declarations=parse_declarations(document))

@@ -14,7 +14,9 @@ AMOUNTS = {
     "lnbc0p1x": 0,
     f"lnbc{'0' * 50}7n1x": 700,
     f"lnbc{2**63 - 1}0p1x": 2**63 - 1,
-    **dict.fromkeys([f"lnbc{2**63}0p1x", f"lnbc{'9' * 50}m1x", "lnbc15p1x", "lnbc1x", "ln5u1", " lnbc5u1", "lnbc5u", ""]),
+    **dict.fromkeys(
+        [f"lnbc{2**63}0p1x", f"lnbc{'9' * 50}m1x", "lnbc15p1x", "lnbc1x", "ln5u1", " lnbc5u1", "lnbc5u", ""]
+    ),
 }
 
 

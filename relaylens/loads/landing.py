@@ -18,7 +18,7 @@ from relaylens.storage.partitioned import PartitionedTable
 
 def source_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The raw table at ``path``, whose files are sorted by arrival."""
-    return PartitionedTable(spark, path, RAW_SCHEMA, "ingestion_date", "arrived_at")
+    return PartitionedTable(spark, path, RAW_SCHEMA, "ingestion_date", "arrived_at", bulky=True)
 
 
 def land(table: PartitionedTable, delivery: str, raw: DataFrame) -> bool:

@@ -8,6 +8,7 @@ from relaylens.functions.sql import literal, select_from
 from relaylens.functions.tags import tag_value
 from relaylens.functions.zaps import zap_msats
 from relaylens.kinds import CONTACT_LIST, PROFILE, ZAP
+from relaylens.operators.joins import may_be_among_sql
 from relaylens.operators.ranking import first_per_key_sql
 from relaylens.settings import DEFAULTS, Settings
 from relaylens.sources.flatten import FLAT_COLUMNS
@@ -51,14 +52,34 @@ def arrivals_sql(sightings: str, settings: Settings, days: int) -> str:
     return f"({first_per_key_sql(f'({recent} AND id IS NOT NULL)', 'id, kind', last_copy)})"
 
 
-def dedup_events_sql(sightings: str, settings: Settings) -> str:
-    """The statement behind :func:`dedup_events`."""
-    recent = f"""(
-        SELECT {", ".join(FLAT_COLUMNS)} FROM {sightings}
+def _ingested_sql(sightings: str, settings: Settings, *columns: str) -> str:
+    return f"""(
+        SELECT {", ".join(columns)} FROM {sightings}
         WHERE ingestion_date >= {settings.days_ago_sql(settings.lookback_days)}
     )"""
-    order = "ingestion_date DESC, relay_url NULLS LAST, raw_payload NULLS LAST"
-    return first_per_key_sql(recent, "id", order)
+
+
+def _first_copy_sql(copies: str, payload: str) -> str:
+    return first_per_key_sql(copies, "id", f"ingestion_date DESC, relay_url NULLS LAST, {payload} NULLS LAST")
+
+
+def dedup_events_sql(sightings: str, settings: Settings) -> str:
+    """The statement behind :func:`dedup_events`."""
+    return _first_copy_sql(_ingested_sql(sightings, settings, *FLAT_COLUMNS), "raw_payload")
+
+
+def dedup_stored_events_sql(table: str, settings: Settings) -> str:
+    """The rows of :func:`dedup_events` from the flat table, whose short columns are cheap to read twice.
+
+    The payload decides only among differing copies of one id, day and relay. The stored hashes tell
+    which those are, so a reader that does not ask for payloads shuffles hardly any.
+    """
+    tie = "xxhash64(id, ingestion_date, relay_url)"
+    hashes = _ingested_sql(table, settings, f"{tie} AS key", "payload_hash")
+    contested = f"(SELECT key FROM {hashes} GROUP BY key HAVING min(payload_hash) != max(payload_hash))"
+    deciding = f"if({may_be_among_sql(tie, contested)}, raw_payload, NULL) AS _deciding"
+    copies = _ingested_sql(table, settings, *FLAT_COLUMNS, deciding)
+    return f"SELECT * EXCEPT (_deciding) FROM ({_first_copy_sql(copies, '_deciding')})"
 
 
 def dedup_events(sightings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

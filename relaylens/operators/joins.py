@@ -6,9 +6,11 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaylens.functions.sql import let
 from relaylens.storage.scratch import materialize
 
 _TILE_ROWS = 1000
+_SIEVE_WORDS = 1 << 16
 
 
 def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -33,6 +35,24 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def may_be_among_sql(key: str, keys: str) -> str:
+    """True where the 64-bit hash ``key`` is in the column ``key`` of the relation ``keys``, and for a few others.
+
+    Unlike a join it shuffles none of the tested rows. The keys set bits in a sieve of fixed size, so
+    more of them let more rows pass but take no more memory.
+    """
+    word = f"int(pmod(shiftright({{}}, 6), {_SIEVE_WORDS}))".format
+    bit = "int({} & 63)".format
+    words = f"SELECT {word('key')} AS word, bit_or(shiftleft(1L, {bit('key')})) AS bits FROM {keys} GROUP BY ALL"
+    gap = "array_repeat(0L, _set.word - coalesce(get(_words, _at - 1).word, -1) - 1)"
+    sieve = let(
+        "_words",
+        "sort_array(collect_list(struct(word, bits)))",
+        f"flatten(transform(_words, (_set, _at) -> concat({gap}, array(_set.bits))))",
+    )
+    return f"getbit(get((SELECT {sieve} FROM ({words})), {word(key)}), {bit(key)}) <=> 1"
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: str = "true") -> DataFrame:
     """A many-to-many inner join whose work for a large key is shared by many tasks.
 

@@ -36,7 +36,7 @@ MODELS = {
     model.name: model
     for model in (
         Model("flat_events", "shared"),
-        Model("dedup_events", "staging", staging.dedup_events_sql, reads=("flat_events",)),
+        Model("dedup_events", "staging", staging.dedup_stored_events_sql, reads=("flat_events",)),
         Model(
             "latest_profiles",
             "staging",

@@ -21,7 +21,7 @@ from relaylens.storage.partitioned import PartitionedTable
 
 def flat_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The flat event table at ``path``."""
-    return PartitionedTable(spark, path, SIGHTINGS_SCHEMA, "ingestion_date", "kind")
+    return PartitionedTable(spark, path, SIGHTINGS_SCHEMA, "ingestion_date", "kind", bulky=True)
 
 
 def reconcile_days(table: PartitionedTable, raw: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """A Parquet table with one partition column."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaylens.storage.changes import Changes
 from relaylens.storage.files import NULL_PARTITION, PARQUET_OPTIONS, Folder
+from relaylens.storage.sizing import small_splits
 
 _TABLE_MARK = "_relaylens_table"
+# The fewest rows that are worth a file of their own, and the most that a reading task should sort.
+_FILE_ROWS = 10_000
+_TASK_ROWS = 300_000
 
 type Conversion = Callable[[DataFrame], DataFrame] | None
 
@@ -24,7 +29,9 @@ class PartitionedTable:
     mistake, is never written to.
 
     A write shuffles the rows to their partitions. A step that makes rows larger can be passed as
-    ``convert``, and then runs after that shuffle.
+    ``convert``, and then runs after that shuffle. A ``bulky`` table takes wide rows that cost less to
+    read again than to shuffle. It first looks where they lie, and writes the partitions that already
+    come in large pieces from the tasks that read them.
     """
 
     spark: SparkSession
@@ -32,6 +39,7 @@ class PartitionedTable:
     schema: str
     partition_by: str
     cluster_by: str
+    bulky: bool = False
 
     def create(self) -> None:
         """Make the table, empty, unless it exists. If it does, finish a change that was stopped."""
@@ -80,8 +88,8 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, convert: Conversion = None) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others unwritten."""
-        writer = self._writer(rows, convert).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        with self._writing(rows, convert) as writer:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def empty_partition(self, partition: object) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
@@ -90,24 +98,48 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, convert: Conversion = None) -> None:
         """Add ``rows`` and remove nothing."""
-        self._writer(rows, convert).parquet(self.path, mode="append")
+        with self._writing(rows, convert) as writer:
+            writer.parquet(self.path, mode="append")
 
     def append_once(self, label: str, rows: DataFrame) -> bool:
         """Add ``rows`` unless some were added under ``label``, and say whether they were new."""
-        writer, changes = self._writer(rows, None), self.changes()
-        if changes.has(label):
+        self.create()
+        if self.changes().has(label):
             return False
-        changes.make(label, writer)
+        with self._writing(rows, None) as writer:
+            self.changes().make(label, writer)
         return True
 
-    def _writer(self, rows: DataFrame, convert: Conversion) -> DataFrameWriter:
+    @contextmanager
+    def _writing(self, rows: DataFrame, convert: Conversion) -> Iterator[DataFrameWriter]:
         self.create()
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        spread = rows.hint("rebalance", self.partition_by)
-        arranged = (convert(spread) if convert else spread).sortWithinPartitions(
-            self.partition_by, self.cluster_by
+        with small_splits(rows.sparkSession):
+            spread = self._spread(rows)
+            arranged = (convert(spread) if convert else spread).sortWithinPartitions(
+                self.partition_by, self.cluster_by
+            )
+            yield arranged.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a quiet day one file and splits a busy day over many tasks."""
+        gathered = self._gathered_partitions(rows) if self.bulky else []
+        if not gathered:
+            return rows.hint("rebalance", self.partition_by)
+        partition = F.col(self.partition_by)
+        scattered = rows.where(partition.isNull() | ~partition.isin(gathered))
+        return rows.where(partition.isin(gathered)).union(scattered.hint("rebalance", self.partition_by))
+
+    def _gathered_partitions(self, rows: DataFrame) -> list[object]:
+        """The partitions whose rows make neither small files nor large tasks if they stay where they are read."""
+        pieces = rows.select(self.partition_by, F.spark_partition_id().alias("_task"))
+        gathered = (
+            pieces.groupBy(self.partition_by, "_task")
+            .agg(F.count("*").alias("_rows"))
+            .withColumn("_task_rows", F.sum("_rows").over(Window.partitionBy("_task")))
+            .groupBy(self.partition_by)
+            .agg(((F.avg("_rows") >= _FILE_ROWS) & (F.max("_task_rows") <= _TASK_ROWS)).alias("_stays"))
         )
-        return arranged.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
+        return [partition for partition, stays in gathered.collect() if stays and partition is not None]
 
     def _folder(self, partition: object) -> str:
         return f"{self.path}/{self.partition_by}={NULL_PARTITION if partition is None else partition}"

@@ -2,7 +2,10 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from hashlib import sha256
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -108,3 +111,23 @@ def assert_matches_duckdb(result, data_dir, statement):
 def executed_plan(frame):
     """The physical plan as text; after an action on ``frame``, the final adaptive one."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def digest(value):
+    """Text that hardly compresses."""
+    return sha256(repr(value).encode()).hexdigest()
+
+
+@contextmanager
+def stages_run(spark):
+    """A list that holds, after the block, the metrics of the stages that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    stages.extend(map(status.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))

@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from relaylens import flatten
+from relaylens.loads import upkeep
 from relaylens.loads.landing import land, landed_days, source_table
 from relaylens.loads.upkeep import DayReport, keep_up
 from relaylens.sources.listing import read_arrived_since
 from relaylens.sources.parsed import flat_table
 from relaylens.storage.files import Folder
-from tests.helpers import bag, january, raw_frame, sighting
+from relaylens.storage.partitioned import PartitionedTable
+from tests.helpers import bag, january, raw_frame, sighting, stages_run
 
 HORIZON = date(2024, 1, 10)
 
@@ -78,6 +80,36 @@ def test_upkeep_leaves_large_files_alone_and_splits_by_the_target_size(spark, tm
     assert large.items() < after.items() and visible_files(tmp_path) == after and table.read().count() == 3160
 
 
+def test_upkeep_writes_files_in_the_order_of_kinds_without_holding_them_in_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "_BAND_BYTES", 1000, raising=False)
+    table = PartitionedTable(spark, str(tmp_path), "kind BIGINT, content STRING, day DATE", "day", "kind")
+    rows = spark.range(3000).selectExpr("id % 3 AS kind", "lpad(id, 50000, 'x') AS content", "DATE '2024-01-30' AS day")
+    for _ in range(2):
+        table.append(rows)
+    with stages_run(spark) as stages:
+        assert keep_up(table, HORIZON) == [DayReport(date(2024, 1, 30), 2, 1)]
+    [writing] = [stage for stage in stages if stage.outputRecords() == 6000]
+    assert writing.peakExecutionMemory() + writing.memoryBytesSpilled() < 6000 * 50000 / 10
+    [merged] = tmp_path.glob("day=*/*.parquet")
+    assert pq.ParquetFile(merged).read(["kind"])["kind"].to_pylist() == [0] * 2000 + [1] * 2000 + [2] * 2000
+
+
+def test_bands_keep_rare_and_missing_kinds_in_every_file_of_every_day(spark, tmp_path, monkeypatch):
+    table, kinds = flat_table(spark, str(tmp_path)), [9735, None, 5, 0, 4, 8, -1] + [7, 1] * 20
+    rows = raw_frame(spark, [sighting("same", kind, filed=day) for kind in kinds for day in (10, 11, None)])
+    for _ in range(4):
+        table.append(rows, flatten)
+    expected, size = bag(table.read()), 3 * max(path.stat().st_size for path in visible_files(tmp_path))
+    monkeypatch.setattr(upkeep, "_BAND_BYTES", size // 4 + 1)
+    assert [day.files_after for day in keep_up(table, HORIZON, size)] == [2, 2, 2]
+    assert bag(table.read()) == expected
+    for path in visible_files(tmp_path):
+        stored = pq.ParquetFile(path).read()
+        kinds = stored["kind"].to_pylist()
+        assert kinds == sorted(kinds, key=lambda kind: (kind is not None, kind))
+        assert stored.column_names == table.read().columns[:-1]
+
+
 @pytest.mark.parametrize("method, call", [("mark", 1), ("move", 3), ("move", 7), ("mark", 2)])
 def test_a_stopped_upkeep_loses_and_doubles_nothing_even_if_a_load_comes_first(spark, tmp_path, method, call):
     table, late = fragmented(spark, tmp_path), raw_frame(spark, [sighting("late", filed=10)])

@@ -25,6 +25,7 @@ from relaylens.sources.flatten import SIGHTINGS_SCHEMA
 from relaylens.storage.partitioned import PartitionedTable
 from relaylens.storage.scratch import materialize
 from relaylens.storage.sink import UpsertSink
+from relaylens.storage.sizing import small_tasks
 
 _COPY_VERSION = ("ingestion_date", "arrived_at", "raw_payload")
 _LIST_COPY = "struct(source_event_id, ingested_on, copy_hash)"
@@ -45,17 +46,20 @@ def _append_unless(table: UpsertSink, incoming: DataFrame, version: Sequence[str
 
 def event_table(spark: SparkSession, path: str) -> UpsertSink:
     """The table at ``path`` with one flat row per event id."""
-    return UpsertSink(spark, path, SIGHTINGS_SCHEMA, ["id"], _COPY_VERSION)
+    return UpsertSink(spark, path, SIGHTINGS_SCHEMA, ["id"], _COPY_VERSION, bulky=True)
 
 
 def merge_events(table: UpsertSink, sightings: DataFrame) -> None:
     """Keep one row per id: that with the newest ingestion day, then arrival, then payload.
 
     Stored payloads are not read. A copy that differs in nothing else is added, and reading decides.
+    Whole events are sorted, so a larger delivery or table gets more tasks, not larger ones.
     """
     incoming = latest_per_key(sightings.where("id IS NOT NULL"), ["id"], _COPY_VERSION)
     earlier = "struct(offered.ingestion_date, offered.arrived_at) < struct(held.ingestion_date, held.arrived_at)"
-    _append_unless(table, incoming, ["ingestion_date", "arrived_at", "payload_hash"], f"offered = held OR {earlier}")
+    version = ["ingestion_date", "arrived_at", "payload_hash"]
+    with small_tasks(sightings, table.history()):
+        _append_unless(table, incoming, version, f"offered = held OR {earlier}")
 
 
 def profile_table(spark: SparkSession, path: str) -> UpsertSink:

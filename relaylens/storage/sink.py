@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from relaylens.operators.ranking import latest_per_key
 from relaylens.storage.files import NULL_PARTITION, PARQUET_OPTIONS, Folder
+from relaylens.storage.sizing import dealt_by
 
 _SPAN = re.compile(r"(\d{12})-(\d{12})")
 
@@ -25,6 +26,9 @@ class UpsertSink:
     Every ``merge_every`` batches are merged into one more folder, as are that many such folders, and
     so on. A row is thus copied a logarithmic number of times, and few folders are read. Within them
     rows are filed by the number or date ``partition_by``, which is one of the keys if there are any.
+
+    A ``bulky`` table has wide rows, and one per key in each batch. There is then nothing to thin out
+    before the shuffle, so reading sorts only after it, in tasks whose number follows the stored bytes.
     """
 
     spark: SparkSession
@@ -34,6 +38,7 @@ class UpsertSink:
     version: Sequence[str] = ("batch",)
     partition_by: str | None = None
     merge_every: int = 16
+    bulky: bool = False
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store the changes of a batch, again if it is replayed. A true column ``deleted`` removes a key."""
@@ -101,4 +106,6 @@ class UpsertSink:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.version) if self.keys else rows
+        if not self.keys:
+            return rows
+        return latest_per_key(dealt_by(rows, *self.keys) if self.bulky else rows, self.keys, self.version)

@@ -5,14 +5,20 @@ large for that, and with a fixed number of shuffle partitions each grows with th
 """
 
 import re
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from relaylens.session import configured
+from relaylens.storage.files import Folder
 
 TASK_BYTES = 32 << 20
 _SPLIT = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
@@ -20,3 +26,29 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT).lower()).groups()
     split = int(number) * 1024 ** "bkmgtp".index(unit or "b")
     return configured(spark, {_SPLIT: str(min(split, TASK_BYTES))})
+
+
+def tasks_for(*inputs: DataFrame) -> int:
+    """One task for every ``TASK_BYTES`` of the files behind ``inputs``. Their folders are listed, no file is opened."""
+    files = [unquote(uri).rpartition("/") for rows in inputs for uri in rows.inputFiles()]
+    sizes = {folder: Folder(inputs[0].sparkSession, folder).data_files() for folder in {file[0] for file in files}}
+    return ceil(sum(sizes[folder].get(name, 0) for folder, _, name in files) / TASK_BYTES)
+
+
+def _session_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+
+
+@contextmanager
+def small_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """:func:`small_splits`, and at least as many shuffle partitions as ``inputs`` need."""
+    spark = inputs[0].sparkSession
+    partitions = str(max(tasks_for(*inputs), _session_partitions(spark)))
+    with small_splits(spark), configured(spark, {_PARTITIONS: partitions, _INITIAL_PARTITIONS: partitions}):
+        yield
+
+
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Stored ``rows`` shuffled by ``keys`` to at least as many tasks as they need, whenever they are read."""
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks > _session_partitions(rows.sparkSession) else rows.repartition(*keys)

@@ -2,17 +2,20 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from relaylens import flatten, read_raw
-from relaylens.loads import flat
+from relaylens import flatten, read_raw, read_sightings
+from relaylens.loads import flat, upserts
 from relaylens.loads.landing import land, source_table
 from relaylens.models.staging import dedup_events
 from relaylens.operators.joins import may_be_among_sql
 from relaylens.plans.build import publish
 from relaylens.plans.targets import Target
 from relaylens.sources.parsed import flat_table
-from tests.helpers import bag, digest, sighting, sightings_frame, stages_run, write_tables
+from relaylens.session import configured
+from relaylens.storage import sizing
+from tests.helpers import arrow_table, bag, digest, sighting, sightings_frame, stages_run, write_tables
 
 
 def test_days_that_come_in_large_pieces_are_landed_and_loaded_without_a_shuffle(spark, tmp_path):
@@ -54,3 +57,22 @@ def test_the_sieve_passes_all_of_its_keys_and_few_others(spark):
     passes = may_be_among_sql("xxhash64(id)", "(SELECT xxhash64(id) AS key FROM range(5000))")
     passed = {row.id for row in spark.range(20_000).where(passes).collect()}
     assert set(range(5000)) <= passed and len(passed) < 5100
+
+
+def test_a_larger_merge_gets_more_tasks_whatever_the_session_says(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 20_000)
+    folder = tmp_path / "100% odd name"
+    folder.mkdir()
+    rows = arrow_table([sighting(digest(key)) for key in range(4000)])
+    pq.write_table(rows, folder / "raw_events.parquet", row_group_size=100)
+    table = upserts.event_table(spark, str(folder / "events"))
+    one_task = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, one_task), stages_run(spark) as stages:
+        split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        upserts.merge_events(table, read_sightings(spark, str(folder)))
+        stored = bag(table.read())
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    sorting = [stage.numTasks() for stage in stages if stage.peakExecutionMemory()]
+    assert len(sorting) == 3 and min(sorting) >= 10
+    assert stored == bag(read_sightings(spark, str(folder)))

rolling_model_views: let lookbacks skip old landed rows

Symptom: Every view read the whole landed history on both dates, also those that look back only one or three days.
Evidence: All 18 source scans of the views read all 517,117 or 586,025 rows. Unless the session said otherwise, landing wrote arrival times as INT96, on which Parquet filters cannot skip anything.
Fix: Landing always writes timestamps as microseconds, so the views' filter on arrival skips old row groups and pages. Rows are unchanged, and files landed earlier stay readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2120 -> 1850 s, shuffle 6.58 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 29.74 -> 17.29 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 8156 -> 6510 s, shuffle 39.69 -> 39.65 GB, spill 0.00 -> 0.00 GB, read 183.47 -> 103.05 GB, longest task 23 -> 40 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 2002 -> 1745 s, shuffle 6.58 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 29.74 -> 17.29 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from relaylens.functions.times import midnight
 from relaylens.operators.joins import stack
+from relaylens.session import configured
 from relaylens.sources.listing import RAW_SCHEMA, read_arrived_since, record_arrivals
 from relaylens.storage.partitioned import PartitionedTable
 
+# Spark's default timestamp encoding has no statistics, so a filter on arrival would read every row.
+_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def source_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The raw table at ``path``, whose files are sorted by arrival."""
@@ -26,9 +30,11 @@ def land(table: PartitionedTable, delivery: str, raw: DataFrame) -> bool:
 
     A landing that stops at any point is offered again. Each file's latest arrival is recorded, so
     that lookbacks skip old days and still open the files that a backfill has put among them.
+    Catalog views cannot use that record, and skip old rows by the files' own statistics.
     """
     label = f"delivery-{sha256(delivery.encode()).hexdigest()[:32]}"
-    is_new = table.append_once(label, raw.select("payload", "arrived_at", "ingestion_date"))
+    with configured(raw.sparkSession, _TIME_STATISTICS):
+        is_new = table.append_once(label, raw.select("payload", "arrived_at", "ingestion_date"))
     record_arrivals(table.spark, table.path)
     return is_new
 

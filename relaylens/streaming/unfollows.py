stream_unfollows: read each batch and the stored contacts once

Symptom: Every batch read and parsed its source files twice, and read and shuffled the stored contact lists twice.
Evidence: The lists and the per-account calendar were two branches of a union, each with its own scan: 1,034,234 rows for 517,117 events. The earlier and the later list of a pair were fetched by separate joins, which shuffled 225 MB.
Fix: Both branches start from one salted shuffle of the parsed lists, one join fetches both lists of a pair, and the stored batch is split by a filter that reaches Parquet. The stored tables and the calendar state keep their form.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1070 -> 1069 s, shuffle 3.84 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.73 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 2725 -> 1946 s, shuffle 23.18 -> 22.18 GB, spill 0.00 -> 0.00 GB, read 30.54 -> 20.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1115 -> 746 s, shuffle 3.83 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -1,6 +1,6 @@
 """Unfollows from a stream of contact lists that may come in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,6 +42,10 @@ class UnfollowsStream(StreamJob):
             .dropna(subset=_LIST)
             .withColumn("day", F.expr(time_slot("created_at", 86400)))
         )
+        # Spark reads and parses the source for each branch of a union, unless they start from the same
+        # shuffle. One by all columns is the same for both, and the salt spreads a flood of copies.
+        salted = sighted.withColumn("_salt", F.spark_partition_id())
+        sighted = salted.repartition(*salted.columns).drop("_salt")
         calendars = sighted.groupBy("follower").agg(F.sort_array(F.collect_set("day")).alias("days"))
         return stack(sighted, calendars).writeStream.outputMode("update").foreachBatch(self.apply)
 
@@ -49,25 +53,29 @@ class UnfollowsStream(StreamJob):
     def apply(self, changes: DataFrame, batch: int) -> None:
         """Store a batch's unseen lists and compare each with its two neighbours."""
         changes = materialize(changes)
-        sighted = changes.where("days IS NULL").drop("days")
+        sighted = changes.where("day IS NOT NULL").drop("days")
         around = "transform(days, (day, at) -> struct(day, array(get(days, at - 1), day, get(days, at + 1)) AS around))"
-        calendars = changes.selectExpr("follower", f"inline({around})")
+        calendars = changes.where("day IS NULL").selectExpr("follower", f"inline({around})")
         days = days_of(calendars.join(sighted, ["follower", "day"], "left_semi"), "explode(around)")
         known = self.lists.read(batch, days).select(*_LIST)
         self.lists.write(batch, latest_per_key(sighted, _LIST, ["listed"]).join(known, _LIST, "left_anti"))
         new = self.lists.written_by(batch).selectExpr(*_LIST, "true AS is_new")
 
-        # Neighbours are found on the keys alone. Only the lists to compare are then fetched.
+        # Neighbours are found on the keys alone. Both lists of each pair are then fetched in one join.
         sequences = stack(new, lookup(known, new.select("follower").distinct(), "follower", how="left_semi"))
         neighbour = "struct(created_at, id, is_new)"
-        pairs = (
+        both = "stack(2, previous.created_at, previous.id, created_at, id) AS (created_at, id)"
+        wanted = (
             with_previous(sequences, "follower", "created_at, id", neighbour, LIST_SLICINGS)
             .where("previous IS NOT NULL AND (is_new OR previous.is_new)")
-            .selectExpr(*_LIST, "previous.created_at AS previous_at", "previous.id AS previous_id")
+            .selectExpr("follower", "created_at AS later_at", "id AS later_id", both)
+        )
+        pair = Window.partitionBy("follower", "later_at", "later_id").orderBy("created_at", "id")
+        compared = (
+            wanted.join(self.lists.read(batch + 1, days), _LIST)
+            .withColumn("listed_before", F.lag("listed").over(pair))
+            .where("listed_before IS NOT NULL")
         )
-        lists = self.lists.read(batch + 1, days).drop("day")
-        earlier = lists.toDF("follower", "previous_at", "previous_id", "listed_before")
-        compared = pairs.join(earlier, ["follower", "previous_at", "previous_id"]).join(lists, _LIST)
         self.drops.write(batch, compared.selectExpr(*_LIST, "array_except(listed_before, listed) AS dropped"))
 
     def result(self) -> DataFrame:

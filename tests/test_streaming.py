@@ -105,6 +105,23 @@ def test_a_late_list_withdraws_the_unfollows_that_it_makes_wrong(spark, tmp_path
     assert run(spark, tmp_path, streaming.UnfollowsStream, batches) == bag(expected)
 
 
+def test_unfollows_read_each_row_once_and_cope_with_ties_copies_and_nulls(spark, tmp_path):
+    batches = [
+        [*[contact_list("1", "a", "bcd")] * 50, contact_list("3", "a", "b"), contact_list("1", "z", "b")],
+        [contact_list("2", "a", "bce"), contact_list("3", "a", "x"), sighting("3", 3, "z", tags=None)],
+        [contact_list(None, "a", ""), contact_list("4", None, ""), contact_list("4", "a", "", at=None), (None,) * 3],
+    ]
+    job = streaming.UnfollowsStream(spark, str(tmp_path / "job"))
+    (tmp_path / "landing").mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table(rows), tmp_path / "landing" / f"{number}.parquet")
+        query = job.start(stream_raw(spark, str(tmp_path / "landing")), partitions=2)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    expected = [("a", "d", "2"), ("a", "c", "3"), ("a", "e", "3"), ("z", "b", "3")]
+    assert bag(job.result().drop("unfollowed_at")) == bag(expected)
+
+
 def test_note_engagement_counts_the_first_day_whichever_side_comes_first(spark, tmp_path):
     dated = [row for row in PARSED if row.id is not None and row.created_at]
     expected = []

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from relaylens.functions.sql import one_of, select_from, weighted_sum
 from relaylens.functions.times import utc_day
 from relaylens.kinds import ACTION_COLUMNS, CONTACT_LIST, NOTE, PROFILE, REACTION, REPOST, ZAP
-from relaylens.models.staging import arrivals_sql
+from relaylens.models.staging import arrivals_sql, extract_sql
 from relaylens.settings import DEFAULTS, Settings
 
 # The network statistics per kind: the column that counts sightings, and the one that counts users.
@@ -26,6 +26,11 @@ NETWORK_USERS = {
 }
 
 
+def activity_extract_sql(sightings: str, settings: Settings) -> str:
+    """All that :func:`user_activity` and :func:`network_daily` read of ``sightings``."""
+    return extract_sql(sightings, settings, settings.lookback_days, "kind", "npub", "pubkey", "created_at")
+
+
 def user_activity_sql(sightings: str, settings: Settings) -> str:
     """The statement behind :func:`user_activity`."""
     counts = ", ".join(

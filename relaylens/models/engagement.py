@@ -5,11 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from relaylens.functions.sql import literal, one_of, select_from, weighted_sum
-from relaylens.functions.tags import targets
+from relaylens.functions.tags import tags_named, targets
 from relaylens.functions.times import utc_day
 from relaylens.functions.zaps import zap_msats
 from relaylens.kinds import ENGAGEMENT_COLUMNS, NOTE, REACTION, REPOST, ZAP
-from relaylens.models.staging import arrivals_sql
+from relaylens.models.staging import arrivals_sql, extract_sql
 from relaylens.settings import DEFAULTS, Settings
 
 # The column that counts the distinct npubs behind each kind of engagement.
@@ -23,6 +23,18 @@ REPORT_PREVIEW_CHARS = 280
 CHART_PREVIEW_CHARS = 200
 
 
+def engagement_extract_sql(sightings: str, settings: Settings) -> str:
+    """All that :func:`content_engagement` and :func:`top_notes` read of ``sightings``.
+
+    Of the content that is a note's preview, and of the tags the targets and a zap's request.
+    """
+    days = max(settings.lookback_days, settings.top_notes_lookback_days)
+    chars = max(REPORT_PREVIEW_CHARS, CHART_PREVIEW_CHARS)
+    content = f"if(kind = {NOTE}, substr(content, 1, {chars}), NULL) AS content"
+    tags = f"{tags_named('tags', 'e', 'description')} AS tags"
+    return extract_sql(sightings, settings, days, "id", "kind", "npub", "pubkey", "created_at", content, tags)
+
+
 def _engaged_notes_sql(sightings: str, settings: Settings, days: int, kinds: Collection[int]) -> str:
     """Every sighting of a note that was engaged with, beside its counts by kind.
 

@@ -1,5 +1,7 @@
 """The staging models: deduplicated events, current profiles and lists, and parsed receipts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from relaylens.functions.documents import as_columns
@@ -52,6 +54,13 @@ def arrivals_sql(sightings: str, settings: Settings, days: int) -> str:
     return f"({first_per_key_sql(f'({recent} AND id IS NOT NULL)', 'id, kind', last_copy)})"
 
 
+def extract_sql(sightings: str, settings: Settings, days: int, *columns: str) -> str:
+    """``columns`` of all sightings of the last ``days`` days, and those that :func:`arrivals_sql` needs."""
+    copies = () if settings.count_copies else ("id", "kind", "ingestion_date", "payload_hash")
+    kept = dict.fromkeys((*columns, *copies, "arrived_at"))
+    return f"SELECT {', '.join(kept)} FROM {arrivals_sql(sightings, replace(settings, count_copies=True), days)}"
+
+
 def _ingested_sql(sightings: str, settings: Settings, *columns: str) -> str:
     return f"""(
         SELECT {", ".join(columns)} FROM {sightings}

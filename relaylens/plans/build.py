@@ -1,9 +1,11 @@
 """Build the models into the session's catalog, then test them."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +72,12 @@ def publish(
         raise ValueError(f"only selected models can be stored as tables, not {', '.join(sorted(unselected))}")
     target.create_schema(spark, RAW_SCHEMA_NAME)
     register_table(spark, _SOURCE, source_path, RAW_SCHEMA)
-    if settings.rolling:
-        settings = replace(settings, clock=install_clock(spark, target))
+    settings = _with_clock(spark, target, settings)
     for model in models:
         schema, name = target.schema_for(model.custom_schema), published_name(model, target)
         target.create_schema(spark, schema)
         if model.view:
-            statement = model.view(*_inputs_of(model, target), settings)
+            statement = model.view(*_inputs_of(model, target, settings), settings)
             rows = spark.sql(statement)
             descriptions = _descriptions(model, rows.columns, declarations)
             if model.name in as_tables:
@@ -93,17 +94,47 @@ def publish(
         log.info("published the %s %s", materialization(spark, name), name)
 
 
+@contextmanager
+def sharing_extracts(spark: SparkSession, target: Target, settings: Settings, names: Iterable[str]) -> Iterator[None]:
+    """Within the block the named views, published with ``settings``, parse each of their extracts only once.
+
+    The extracts are cached, since Spark puts a cached relation into the views that contain it, which
+    it cannot do with a stored step. They lie on the executors' disks until the block ends, and the
+    catalog stays as it is.
+    """
+    settings = _with_clock(spark, target, settings)
+    relations = {_source_of(MODELS[name], settings) for name in names}
+    extracts = [spark.sql(relation).persist(StorageLevel.DISK_ONLY) for relation in sorted(relations)]
+    try:
+        # Readers that start together on an unfilled cache could each compute it.
+        stack(*extracts).count()
+        yield
+    finally:
+        for extract in extracts:
+            extract.unpersist()
+
+
 def inspect_published(
-    spark: SparkSession, target: Target, selection: Iterable[str] | None = None, not_null: Collection[str] = ()
+    spark: SparkSession,
+    target: Target,
+    selection: Iterable[str] | None = None,
+    not_null: Collection[str] = (),
+    settings: Settings | None = None,
 ) -> Report:
     """Count and test the selected models through their catalog names. All tests always run.
 
-    ``not_null`` adds tests to the built-in ones, each as ``model.column``.
+    ``not_null`` adds tests to the built-in ones, each as ``model.column``. Given the ``settings``
+    that they were published with, views with a common extract share one parse of the source.
     """
     models = select_models(selection)
-    measures = materialize(
-        measure_models({model.name: spark.table(published_name(model, target)) for model in models}, not_null)
-    )
+    pending = measure_models({model.name: spark.table(published_name(model, target)) for model in models}, not_null)
+    if settings and (sharing := [model.name for model in models if model.extract]):
+        # The other models go first, so that their shuffles have left the disks before the extracts fill them.
+        others = materialize(pending.where(~F.col("model").isin(sharing)))
+        with sharing_extracts(spark, target, settings, sharing):
+            measures = stack(others, materialize(pending.where(F.col("model").isin(sharing))))
+    else:
+        measures = materialize(pending)
     tests = not_null_outcomes(measures)
     outcomes = tests.collect()
     for test in outcomes:
@@ -156,10 +187,19 @@ def run_declared_tests(spark: SparkSession, target: Target, declarations: Collec
     return materialize(stack(*outcomes).selectExpr("*", "failures = 0 AS passed"))
 
 
-def _inputs_of(model: Model, target: Target) -> list[str]:
+def _with_clock(spark: SparkSession, target: Target, settings: Settings) -> Settings:
+    return replace(settings, clock=install_clock(spark, target)) if settings.rolling else settings
+
+
+def _inputs_of(model: Model, target: Target, settings: Settings) -> list[str]:
     if model.reads:
         return [published_name(MODELS[read], target) for read in model.reads]
-    return [f"({flatten_sql(_SOURCE, model.body, model.kinds)})"]
+    return [_source_of(model, settings)]
+
+
+def _source_of(model: Model, settings: Settings) -> str:
+    sightings = f"({flatten_sql(_SOURCE, model.body, model.kinds)})"
+    return f"({model.extract(sightings, settings)})" if model.extract else sightings
 
 
 def _descriptions(model: Model, columns: list[str], declarations: Iterable[Declaration]) -> dict[str, str | None]:

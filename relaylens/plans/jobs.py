@@ -35,7 +35,7 @@ def build_all_models(
     """Publish and test every model, by default for production, and list them with their sizes."""
     target = target or Target(PRODUCTION, scratch_path(spark, "warehouse"))
     publish(spark, table_path(data_dir, HISTORY), target, settings)
-    return inspect_published(spark, target).models.drop("tests_run", "tests_failed")
+    return inspect_published(spark, target, settings=settings).models.drop("tests_run", "tests_failed")
 
 
 def build_selected_models(
@@ -92,8 +92,9 @@ def rolling_model_views(
     later = settings.today + timedelta(days=days_later)
     for day, delivery, selection in ((settings.today, HISTORY, None), (later, DELIVERY, ["flat_events"])):
         land(source, delivery, read_raw(spark, data_dir, delivery))
-        publish(spark, source.path, target, replace(settings, today=day, rolling=True), selection)
+        rolling = replace(settings, today=day, rolling=True)
+        publish(spark, source.path, target, rolling, selection)
         with reading_on(spark, target, day):
-            sizes = inspect_published(spark, target).models
+            sizes = inspect_published(spark, target, settings=rolling).models
         readings.append(sizes.select(F.lit(day).alias("read_date"), "model", "row_count"))
     return stack(*readings)

@@ -16,7 +16,8 @@ class Model:
     ``view`` gives its statement from the relations that it reads and the settings; the flat table
     has none. ``reads`` names the upstream models. Without any a model reads the source, because the
     flat table is filed by ingestion day and lacks old, undated and backfilled rows. ``body`` and
-    ``kinds`` then say how much of it has to be parsed.
+    ``kinds`` then say how much of it has to be parsed, and an ``extract`` narrows the parsed rows to a
+    relation that several models have in common.
 
     An ``optional`` model is built only when selected.
     """
@@ -27,6 +28,7 @@ class Model:
     reads: tuple[str, ...] = ()
     body: tuple[str, ...] = BODY
     kinds: tuple[int, ...] | None = None
+    extract: Callable[..., str] | None = None
     not_null: tuple[str, ...] = ()
     optional: bool = False
 
@@ -63,6 +65,7 @@ MODELS = {
             "marts",
             activity.user_activity_sql,
             body=(),
+            extract=activity.activity_extract_sql,
             not_null=("npub", "activity_date"),
         ),
         Model(
@@ -70,10 +73,17 @@ MODELS = {
             "marts",
             engagement.content_engagement_sql,
             kinds=tuple(ENGAGEMENT_COLUMNS),
+            extract=engagement.engagement_extract_sql,
             not_null=("note_id", "published_at"),
         ),
-        Model("top_notes", "marts", engagement.top_notes_sql, kinds=tuple(ENGAGEMENT_COLUMNS)),
-        Model("network_daily", "marts", activity.network_daily_sql, body=()),
+        Model(
+            "top_notes",
+            "marts",
+            engagement.top_notes_sql,
+            kinds=tuple(ENGAGEMENT_COLUMNS),
+            extract=engagement.engagement_extract_sql,
+        ),
+        Model("network_daily", "marts", activity.network_daily_sql, body=(), extract=activity.activity_extract_sql),
         Model(
             "follower_counts",
             "staging",

@@ -1,13 +1,23 @@
-"""How much of their source views and streams read. All events are made up for the tests."""
+"""How much of their source the published views read. All events are made up for the tests."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
+import pytest
+
+from relaylens import Settings
+from relaylens.cli import jobs
 from relaylens.loads.landing import land, source_table
 from relaylens.models.activity import network_daily
-from relaylens.plans.build import publish
+from relaylens.plans.build import publish, sharing_extracts
+from relaylens.plans.clock import reading_on
+from relaylens.plans.jobs import build_all_models
 from relaylens.plans.targets import Target
 from relaylens.session import configured
-from tests.helpers import bag, january, raw_frame, sighting, sightings_frame, stages_run
+from tests import messy_network
+from tests.helpers import bag, executed_plan, january, raw_frame, sighting, sightings_frame, stages_run, write_tables
+
+SHARING = ("user_activity", "network_daily", "content_engagement", "top_notes")
 
 
 def rows_read(stages):
@@ -37,3 +47,34 @@ def test_a_view_skips_landed_rows_before_its_lookback_whatever_the_session_write
     rows = old + odd + in_default_encoding
     assert days == bag(network_daily(sightings_frame(spark, rows))) and len(days) == 4
     assert bag(source.read()) == bag(rows)
+
+
+def test_a_build_reads_the_source_once_for_each_extract(spark, tmp_path):
+    rows = [sighting(str(number), tags=[["e", "0"]]) for number in range(1000)]
+    target = Target("stage", str(tmp_path / "tables"), "counted", shared_schemas=())
+    with stages_run(spark) as stages:
+        models = build_all_models(spark, write_tables(tmp_path, raw_events=rows), target=target)
+    passes = {"flat load": 2, "flat table and its views": 5, "extracts": 2, "other views": 3}
+    assert rows_read(stages) // len(rows) <= sum(passes.values())
+    assert [row.row_count for row in models.collect() if row.model in SHARING] == [1, 1, 0, 1]
+    assert "InMemoryRelation" not in executed_plan(spark.table("counted.content_engagement"))
+
+
+@pytest.mark.parametrize("settings", [Settings(rolling=True), Settings(count_copies=False, top_notes_lookback_days=9)])
+def test_shared_extracts_leave_the_rows_of_the_views_as_they_are(spark, tmp_path, settings):
+    zap = [None, ["p", "ann"], ["e", "long"], ["e"], ["description", '{"tags": [[], ["amount", "21000"]]}']]
+    odd = [
+        *[sighting("long", content="é" * 300), sighting("zap", 9735, None, tags=zap)] * 2,
+        sighting("long", content=None, filed=23),
+        sighting(None, at=None, tags=[["e", "long"]]),
+        (None, january(30), None),
+    ]
+    data_dir = write_tables(tmp_path, raw_events=messy_network.tables(seed=3, events=500)["raw_events"] + odd)
+    expected = {name: bag(jobs()[name](spark, data_dir, replace(settings, rolling=False))) for name in SHARING}
+    target = Target("stage", str(tmp_path / "tables"), "sharing")
+    publish(spark, f"{data_dir}/raw_events.parquet", target, settings, SHARING)
+    with reading_on(spark, target, settings.today), sharing_extracts(spark, target, settings, SHARING):
+        for name, rows in expected.items():
+            view = spark.table(f"sharing.{name}")
+            assert "InMemoryRelation" in executed_plan(view)
+            assert rows and bag(view) == rows
